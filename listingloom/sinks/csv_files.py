@@ -1,0 +1,26 @@
+"""Records as flat UTF-8 CSV."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from listingloom.operators.records import MAX_FLAT_COLUMNS, widen
+from listingloom.storage import Folder
+
+# Quotes are doubled and values stay as they are. Spark would use backslashes, trim, and write '' as "".
+CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
+    "maxColumns": str(MAX_FLAT_COLUMNS),
+}
+
+
+def write_csv_files(records: DataFrame, header: Sequence[str], folder: Folder) -> None:
+    """Write the flat table into a new folder, as files that each start with the same header."""
+    widen(records, header).toDF(*header).write.options(**CSV_DIALECT).csv(folder.path, header=True)

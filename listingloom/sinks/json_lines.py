@@ -1,0 +1,28 @@
+"""Records as UTF-8 JSON Lines."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from listingloom.operators.records import has_phone_member, text_members
+from listingloom.storage import Folder
+
+
+def write_json_lines(records: DataFrame, folder: Folder) -> None:
+    """Write one object per record into a new folder, with labels as top-level members and the token kept.
+
+    Fields that a record lacks are left out, but a failed lookup shows as ``"phone": null``.
+    """
+    members = F.concat_ws(
+        ",",
+        _members_of(F.map_from_entries(text_members())),
+        F.when(F.col("ajax_data").isNotNull(), _members_of(F.struct("ajax_data"))),
+        F.when(has_phone_member(), _members_of(F.struct("phone"))),
+    )
+    records.select(F.concat(F.lit("{"), members, F.lit("}"))).write.text(folder.path)
+
+
+def _members_of(value: Column) -> Column:
+    """A map or struct as JSON without its outer braces."""
+    return F.regexp_extract(F.to_json(value, {"ignoreNullFields": "false"}), r"(?s)\A\{(.*)\}\z", 1)

@@ -1,0 +1,59 @@
+"""A Parquet table that takes upserts in numbered batches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from listingloom.operators.keys import last_per_key
+from listingloom.sinks.tables import replace_table
+from listingloom.storage import Folder
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per ``key``, stored as a snapshot and the batches written since.
+
+    A batch writes only its own rows and appears all at once, and writing it again replaces it. Where
+    rows share a key, ``pick`` chooses by ``order``: by default the row of the latest batch.
+    """
+
+    folder: Folder
+    schema: str
+    key: Sequence[str]
+    order: Sequence[str] = ("batch",)
+    pick: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = last_per_key
+    batches_per_snapshot: int = 32
+
+    def next_batch(self) -> int:
+        return max(self._numbers("batch"), default=-1) + 1
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Store ``rows``, which have distinct keys, as the given batch."""
+        numbered = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch).cast("bigint").alias("batch"))
+        replace_table(numbered, self._part("batch", batch))
+        if (batch + 1) % self.batches_per_snapshot == 0:
+            replace_table(self._merged(batch + 1), self._part("snapshot", batch))
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table's rows: as they were ``before`` a batch, and ``only`` for the keys in that frame, if given."""
+        return self._merged(self.next_batch() if before is None else before, only).drop("batch")
+
+    def _merged(self, before: int, only: DataFrame | None = None) -> DataFrame:
+        snapshot = max((number for number in self._numbers("snapshot") if number < before), default=-1)
+        parts = [self._part("batch", number) for number in self._numbers("batch") if snapshot < number < before]
+        if snapshot >= 0:
+            parts.append(self._part("snapshot", snapshot))
+        stored = self.folder.spark.read.schema(f"{self.schema}, batch bigint").parquet(*[part.path for part in parts])
+        rows = stored if only is None else stored.join(only.select(*self.key).distinct(), list(self.key), "left_semi")
+        return (self.pick(rows, self.key, self.order) if len(parts) > 1 else rows).select(stored.columns)
+
+    def _numbers(self, kind: str) -> list[int]:
+        return [int(name.removeprefix(f"{kind}-")) for name in self.folder.names() if name.startswith(f"{kind}-")]
+
+    def _part(self, kind: str, number: int) -> Folder:
+        return self.folder / f"{kind}-{number:09d}"
