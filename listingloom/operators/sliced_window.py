@@ -42,6 +42,16 @@ class SlicedWindow:
         carried = F.when(F.col("_first"), F.lag(value).over(across)).otherwise(F.col(name))
         return local.withColumn(name, carried).drop("_slice", "_first", "_last")
 
+    def around(self, rows: DataFrame, name: str, value: Column, reach: int) -> DataFrame:
+        """Add a list of distinct values that includes those of the row and the ``reach`` rows on either side.
+
+        Near the edge of a slice the list may hold up to ``2 * reach`` further values of the key.
+        """
+        near = F.collect_list(value)
+        local = rows.withColumn("_slice", self.slice).withColumn(name, near.over(self._inside().rowsBetween(-reach, reach)))
+        across = self._across(F.size(name) <= 2 * reach).rowsBetween(-reach, reach)
+        return local.withColumn(name, F.array_union(name, near.over(across))).drop("_slice")
+
     def running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of a non-null ``value`` up to and including each row."""
         return self._running(rows, name, value, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from listingloom.functions.labels import label_lines
 from listingloom.operators import listings
 from listingloom.profile import PROPERTY_SITE, SiteProfile
-from listingloom.sinks.tables import replace_table, stored_like
+from listingloom.sinks.tables import replace_table, replace_tables
 from listingloom.sources.tables import CARD_KEY, read_crawl, read_table
-from listingloom.storage import materialize, output_folder, staged
+from listingloom.storage import materialize, output_folder
 
 
 def build_listings(
@@ -24,13 +24,13 @@ def build_listings(
 
     Writes the tables ``listings`` and ``rejected_rows``; neither is replaced until both are complete.
     """
-    out = output_folder(spark, out_dir)
     trace = materialize(listings.trace_records(read_crawl(spark, data_dir), profile, keep_images))
-    records = listings.final_records(trace)
-    with staged(out / "listings") as records_stage, staged(out / "rejected_rows") as report_stage:
-        records.write.parquet(records_stage.path)
-        listings.rejections(trace, profile).write.parquet(report_stage.path)
-    return listings.flat_records(stored_like(records, out / "listings"), *CARD_KEY)
+    records, _ = replace_tables(
+        output_folder(spark, out_dir),
+        listings=listings.final_records(trace),
+        rejected_rows=listings.rejections(trace, profile),
+    )
+    return listings.flat_records(records, *CARD_KEY)
 
 
 def rejected_rows(

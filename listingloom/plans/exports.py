@@ -14,7 +14,7 @@ from listingloom.profile import PROPERTY_SITE, SiteProfile
 from listingloom.sinks.exports import export_records
 from listingloom.sinks.tables import replace_table
 from listingloom.sources.exports import CELL_SCHEMA, count_exports, read_csv_cells, read_json_members, read_workbook_cells
-from listingloom.sources.tables import CARD_KEY, CRAWL_ORDER, RECORD_FIELDS, read_crawl, read_table
+from listingloom.sources.tables import CARD_KEY, CRAWL_ORDER, RECORD_FIELDS, read_crawl, read_saved
 from listingloom.storage import Folder, materialize, output_folder
 
 _log = logging.getLogger(__name__)
@@ -51,12 +51,12 @@ def write_xlsx_shards(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def discover_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns of the flat export: every field and label of the saved records, in first-seen order."""
-    return records.discover_columns(read_table(spark, data_dir, "saved_listings"), CRAWL_ORDER)
+    return records.discover_columns(read_saved(spark, data_dir), CRAWL_ORDER)
 
 
 def widen_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the table ``wide_listings``, with a text column for each field or label, and return its usual columns."""
-    saved = read_table(spark, data_dir, "saved_listings")
+    saved = read_saved(spark, data_dir)
     flat = records.widen(records.distinct_records(saved), records.flat_header(saved, CRAWL_ORDER), "record_id")
     wide = replace_table(flat, output_folder(spark, out_dir) / "wide_listings")
 
@@ -68,6 +68,6 @@ def widen_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def _export_saved(spark: SparkSession, data_dir: str, out_dir: str | None, export_format: str) -> Folder | None:
-    saved = read_table(spark, data_dir, "saved_listings")
+    saved = read_saved(spark, data_dir)
     out = output_folder(spark, out_dir)
     return export_records(saved, CRAWL_ORDER, out, [export_format], drop_copies=True).get(export_format)

@@ -14,7 +14,7 @@ from listingloom.profile import PROPERTY_SITE, SiteProfile
 from listingloom.sinks.tables import replace_table
 from listingloom.sources.capture_lines import load_lines
 from listingloom.sources.export_files import RECORD_KEY, accepted, import_rows, read_csv_files, read_json_files
-from listingloom.sources.tables import RECORD_FIELDS, read_crawl, read_for_parsing, read_table
+from listingloom.sources.tables import RECORD_FIELDS, read_crawl, read_for_parsing, read_saved, read_table
 from listingloom.storage import materialize, output_folder
 
 
@@ -38,7 +38,7 @@ def import_csv_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the saved records and the records of exported JSON and CSV files, whose fields differ."""
-    saved = distinct_records(read_table(spark, data_dir, "saved_listings")).withColumn("record_pos", F.lit(0))
+    saved = distinct_records(read_saved(spark, data_dir)).withColumn("record_pos", F.lit(0))
     files = read_for_parsing(spark, data_dir, "export_files")
     by_file = {"file_id": "source_id", "written_at": "as_of"}
     stacked = stack_batches(
@@ -61,7 +61,7 @@ def upsert_current_listings(
     The runs are dealt into ``batches`` merges, each of which is a point that a restart resumes from.
     """
     current = CurrentListings(output_folder(spark, out_dir) / "current_listings")
-    current.create(read_table(spark, data_dir, "saved_listings"))
+    current.create(read_saved(spark, data_dir))
     built = materialize(final_records(materialize(trace_records(read_crawl(spark, data_dir), profile))))
     for batch in range(batches):
         current.merge_runs(built.where(F.pmod(F.xxhash64("crawl_id"), F.lit(batches)) == batch))

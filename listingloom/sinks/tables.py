@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,14 @@ def replace_table(rows: DataFrame, folder: Folder) -> DataFrame:
     return stored_like(rows, folder)
 
 
+def replace_tables(out: Folder, **tables: DataFrame) -> list[DataFrame]:
+    """Replace several tables below ``out``, but none before all are complete, and give the stored tables."""
+    with ExitStack() as unfinished:
+        for name, rows in tables.items():
+            rows.write.parquet(unfinished.enter_context(staged(out / name)).path)
+    return [stored_like(rows, out / name) for name, rows in tables.items()]
+
+
 def append_new(rows: DataFrame, folder: Folder, key: Sequence[str]) -> DataFrame:
     """Add the rows whose key the table lacks, so a repeated or interrupted load ends with each row once."""
     fresh = rows.join(stored_like(rows, folder), list(key), "left_anti") if folder.exists() else rows

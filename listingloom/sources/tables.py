@@ -67,8 +67,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "saved_listings")
+
+
+def read_captures(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three capture tables by kind."""
+    return {kind: read_table(spark, data_dir, name) for kind, name in CAPTURE_TABLES.items()}
+
+
 def read_crawl(spark: SparkSession, data_dir: str) -> Crawl:
-    return Crawl(*[read_table(spark, data_dir, name) for name in ("crawl_runs", *CAPTURE_TABLES.values())])
+    return Crawl(read_table(spark, data_dir, "crawl_runs"), *read_captures(spark, data_dir).values())
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
