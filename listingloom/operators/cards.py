@@ -42,6 +42,11 @@ def raw_cards(captures: DataFrame, profile: SiteProfile, fields: Sequence[str],
     return cards.select(*page_columns, "card_pos", "card.*")
 
 
+def linked_cards(cards: DataFrame) -> DataFrame:
+    """The cards that have a link; an empty ``href`` is one too."""
+    return cards.where(F.col("href").isNotNull())
+
+
 def tidy_cards(cards: DataFrame, profile: SiteProfile) -> DataFrame:
     """Give raw cards their ``url`` and ``listing_id``, both null without a link, and clean up their fields."""
     root = F.lit(profile.root)
@@ -58,9 +63,9 @@ def tidy_field(name: str, raw: Column, profile: SiteProfile) -> Column:
 
 
 def previews(captures: DataFrame, profile: SiteProfile, fields: Sequence[str] = PREVIEW_FIELDS) -> DataFrame:
-    """The linked cards of all answered captures among those given. An empty ``href`` is a link too."""
+    """The linked cards of all answered captures among those given."""
     cards = raw_cards(captures.where(is_answered()), profile, fields)
-    return tidy_cards(cards.where(F.col("href").isNotNull()), profile).drop("href", "status", "answered")
+    return tidy_cards(linked_cards(cards), profile).drop("href", "status", "answered")
 
 
 def latest_previews(captures: DataFrame, profile: SiteProfile, fields: Sequence[str] = PREVIEW_FIELDS) -> DataFrame:

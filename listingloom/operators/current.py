@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.operators.keys import lookup
-from listingloom.sinks.keyed_table import KeyedTable
+from listingloom.sinks.batch_tables import KeyedTable
 from listingloom.sources.tables import CARD_KEY
 from listingloom.storage import Folder
 
@@ -35,7 +35,7 @@ class CurrentListings:
         """Start the table from saved records, unless it exists. Copies of a record count once."""
         if self._listings.next_batch() == 0:
             distinct = saved.dropDuplicates(["record_id"]).withColumn("built", F.lit(False))
-            self._listings.upsert(_combine(_as_rows(distinct)), 0)
+            self._listings.write(_combine(_as_rows(distinct)), 0)
 
     def merge_runs(self, records: DataFrame) -> None:
         """Merge the records of whole runs as one batch, skipping the runs that were merged before."""
@@ -47,8 +47,8 @@ class CurrentListings:
         if fresh.isEmpty():
             return
         rows = _as_rows(fresh.withColumns({"built": F.lit(True), "record_id": F.lit(0).cast("bigint")}))
-        self._ledger.upsert(fresh.groupBy("crawl_id").agg(F.count("*").alias("sightings")), batch)
-        self._listings.upsert(_combine(rows.unionByName(self._listings.read(before=batch, only=rows))), batch)
+        self._ledger.write(fresh.groupBy("crawl_id").agg(F.count("*").alias("sightings")), batch)
+        self._listings.write(_combine(rows.unionByName(self._listings.read(before=batch, only=rows))), batch)
 
     def read(self) -> DataFrame:
         last_seen = F.col("rank.seen_at").alias("last_seen")

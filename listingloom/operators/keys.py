@@ -49,7 +49,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join on columns of the same names, in which null matches null."""
+    """An inner, left or semi join on columns of the same names, in which null matches null."""
     renamed = {name: f"_right_{name}" for name in key}
     equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

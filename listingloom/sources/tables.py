@@ -23,6 +23,8 @@ CRAWL_ORDER = (*CARD_KEY, "record_id")
 
 CAPTURE_TABLES = {"index": "index_captures", "detail": "detail_captures", "phone": "phone_captures"}
 
+LABELS_TYPE = "array<struct<key:string,value:string>>"
+TOKEN_TYPE = "struct<id:string,t:string,h:string,rf:string>"
 _REPLY = "fetched_at timestamp, status int, body string"
 SCHEMAS = {
     "crawl_runs": "crawl_id bigint, started_at timestamp, max_pages int",
@@ -34,9 +36,8 @@ SCHEMAS = {
     "saved_listings": (
         "record_id bigint, crawl_id bigint, page_start bigint, card_pos int, seen_at timestamp, "
         "listing_id string, url string, title string, category string, price string, "
-        "listing_code string, full_title string, attrs array<struct<key:string,value:string>>, "
-        "description string, contact_name string, date string, "
-        "ajax_data struct<id:string,t:string,h:string,rf:string>, phone string"
+        f"listing_code string, full_title string, attrs {LABELS_TYPE}, "
+        f"description string, contact_name string, date string, ajax_data {TOKEN_TYPE}, phone string"
     ),
     "export_files": "file_id bigint, file_name string, written_at timestamp, file_text string",
     "repost_labels": "pair_id bigint, listing_a string, listing_b string, same_property int, reviewed_at timestamp",

@@ -41,6 +41,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._location).isFile()
+
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted; none if it does not exist."""
         if not self.exists():
