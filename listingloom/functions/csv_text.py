@@ -1,4 +1,4 @@
-"""Strict splitting of CSV held in a column, where each text has columns of its own."""
+"""Strict CSV as text in a column, for tables whose columns are not known in advance."""
 
 from __future__ import annotations
 
@@ -21,6 +21,16 @@ def csv_cells(record: Column) -> Column:
     return F.transform(cells, _unquoted)
 
 
+def csv_line(cells: Column) -> Column:
+    """The cells as one record without its line end. Null is an empty cell, and nothing is trimmed."""
+    return F.array_join(F.transform(cells, _quoted), ",", "")
+
+
+def _quoted(cell: Column) -> Column:
+    escaped = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(cell.rlike(r'[",\r\n]'), escaped).otherwise(cell)
+
+
 def _unquoted(cell: Column) -> Column:
     inner = cell.substr(F.lit(2), F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -5,22 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from listingloom.operators.records import MAX_FLAT_COLUMNS, widen
+from listingloom.functions.csv_text import csv_line
+from listingloom.operators.records import flat_cells
 from listingloom.storage import Folder
 
-# Quotes are doubled and values stay as they are. Spark would use backslashes, trim, and write '' as "".
-CSV_DIALECT = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\n",
-    "maxColumns": str(MAX_FLAT_COLUMNS),
-}
+# ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
+_ROW_BITS = 33
 
 
 def write_csv_files(records: DataFrame, header: Sequence[str], folder: Folder) -> None:
-    """Write the flat table into a new folder, as files that each start with the same header."""
-    widen(records, header).toDF(*header).write.options(**CSV_DIALECT).csv(folder.path, header=True)
+    """Write the flat table into a new folder, as one file per partition that starts with the header.
+
+    Lines are built from an array of cells. Spark's CSV writer would need a column per name, and it
+    rewrites names that are blank or stand in single quotes.
+    """
+    starts_file = F.monotonically_increasing_id() % 2**_ROW_BITS == 0
+    lines = F.concat_ws("\n", F.when(starts_file, csv_line(F.lit(list(header)))), csv_line(flat_cells(header)))
+    records.select(lines).write.option("maxRecordsPerFile", 0).text(folder.path)

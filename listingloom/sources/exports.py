@@ -14,14 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.functions.text import empty_if_null
-from listingloom.operators.records import stack_batches
-from listingloom.sinks.csv_files import CSV_DIALECT
+from listingloom.operators.records import MAX_FLAT_COLUMNS, stack_batches
 from listingloom.sinks.exports import FORMATS
 from listingloom.sinks.workbooks import SHEET_NAMESPACE, SHEET_PART, column_position
 from listingloom.storage import Folder, materialize
 
 CELL_SCHEMA = "record_no bigint, column_no int, column_name string, value string"
 
+# Quotes are doubled and line breaks inside cells stay as they are.
+_CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "lineSep": "\n",
+    "maxColumns": MAX_FLAT_COLUMNS,
+}
 _ROWS_PER_BATCH = 2048
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 _TEXTS = pa.list_(pa.string())
@@ -80,7 +87,7 @@ def _json_rows(folder: Folder) -> DataFrame:
 
 
 def _csv_rows(folder: Folder) -> DataFrame:
-    reader = folder.spark.read.options(**CSV_DIALECT, multiLine=True)
+    reader = folder.spark.read.options(**_CSV_DIALECT)
     lines = reader.csv(folder.path)
     header = F.lit([name or "" for name in lines.head()])
     records = reader.schema(lines.schema).csv(folder.path, header=True)
