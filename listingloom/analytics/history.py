@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingloom.analytics.typed import PRICE_COLUMNS, sightings
+from listingloom.analytics.typed import PRICE_COLUMNS, current_listings, sightings
 from listingloom.functions.times import utc_day, utc_week
 from listingloom.operators.keys import last_per_key
 from listingloom.operators.sliced_window import SlicedWindow
@@ -81,8 +81,7 @@ def price_periods(records: DataFrame) -> DataFrame:
 
 def lifespans(records: DataFrame, *names: str) -> DataFrame:
     """Each listing's ``first_day`` and ``last_day`` with the named values of its current record."""
-    first_day = utc_day(F.min("seen_at")).alias("first_day")
-    current = last_per_key(sightings(records, *names), ["listing_id"], SIGHTING_ORDER, first_day)
+    current = current_listings(records, *names, first_day=utc_day(F.min("seen_at")))
     return current.select("listing_id", *names, "first_day", utc_day("seen_at").alias("last_day"))
 
 

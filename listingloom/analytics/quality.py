@@ -5,37 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingloom.analytics.typed import label_text, typed_column
-from listingloom.functions.text import WHITESPACE_CLASS, null_if_empty, trimmed, without_whitespace
+from listingloom.analytics.typed import source_text, typed_column
+from listingloom.functions.binding import settled
+from listingloom.functions.text import WHITESPACE_CLASS, null_if_empty, plain_text, trimmed, without_whitespace
 from listingloom.functions.values import code_number
 from listingloom.operators.keys import lookup
 from listingloom.operators.records import distinct_records
 from listingloom.storage import materialize
 
 
-def broken_rules() -> Column:
-    """The names of the rules that a record breaks."""
+def check_records(records: DataFrame) -> DataFrame:
+    """Each record once, with the names of the ``rules`` that it breaks."""
+    readings = {
+        **{name: typed_column(name) for name in ("amount", "city", "area_m2", "rooms", "floor", "floors")},
+        **{f"{label}_text": plain_text(source_text(label)) for label in ("listed_price", "area", "rooms")},
+    }
 
     def missing_or_zero(name: str) -> Column:
-        return F.coalesce(typed_column(name), F.lit(0)) == 0
+        return F.coalesce(name, F.lit(0)) == 0
 
     rules = {
         "no_title": trimmed("title") == "",
         "no_price": missing_or_zero("amount"),
-        "price_conflict": without_whitespace(null_if_empty("price")) != without_whitespace(label_text("listed_price")),
-        "no_city": typed_column("city").isNull(),
-        "bad_area": label_text("area").isNotNull() & missing_or_zero("area_m2"),
-        "bad_rooms": label_text("rooms").isNotNull() & missing_or_zero("rooms"),
-        "floor_above_top": typed_column("floor") > typed_column("floors"),
+        "price_conflict": without_whitespace(null_if_empty("price")) != without_whitespace("listed_price_text"),
+        "no_city": F.col("city").isNull(),
+        "bad_area": F.col("area_text").isNotNull() & missing_or_zero("area_m2"),
+        "bad_rooms": F.col("rooms_text").isNotNull() & missing_or_zero("rooms"),
+        "floor_above_top": F.col("floor") > F.col("floors"),
     }
-    return F.array_remove(F.array(*[F.when(broken, rule).otherwise("") for rule, broken in rules.items()]), "")
+    broken = F.array_compact(F.array(*[F.when(is_broken, rule) for rule, is_broken in rules.items()]))
+    return settled(distinct_records(records).withColumns(readings)).select(*records.columns, broken.alias("rules"))
 
 
-def split_by_validity(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The clean records, and the others with their broken ``rules``. Each record is in exactly one of the two."""
-    checked = records.withColumn("rules", broken_rules())
+def split_by_validity(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The checked records that break no rule, and the others."""
     is_clean = F.size("rules") == 0
-    return distinct_records(checked.where(is_clean).drop("rules")), distinct_records(checked.where(~is_clean))
+    return checked.where(is_clean).drop("rules"), checked.where(~is_clean)
 
 
 def audit_listing_ids(records: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.functions import values
-from listingloom.functions.labels import USUAL_LABELS, plain_value
+from listingloom.functions.binding import settled
+from listingloom.functions.labels import USUAL_LABELS, label_value
+from listingloom.functions.text import plain_text
 from listingloom.operators.keys import last_per_key
 from listingloom.operators.records import distinct_records
 from listingloom.sources.tables import SIGHTING_ORDER
@@ -15,43 +19,54 @@ HOME_CURRENCY = "AZN"
 PRICE_COLUMNS = ("amount", "currency", "deal")
 TYPED_COLUMNS = (*PRICE_COLUMNS, "property_type", "city", "rooms", "floor", "floors", "area_m2")
 
-
-def label_text(name: str) -> Column:
-    """The plain value of one of the usual labels."""
-    return plain_value(F.col("attrs"), USUAL_LABELS[name])
+# For each typed value, the field or usual label that it is read from, and how.
+_READINGS: dict[str, tuple[str, Callable[[Column], Column]]] = {
+    "amount": ("price", values.price_amount),
+    "currency": ("price", values.price_currency),
+    "deal": ("price", values.price_deal),
+    "district": ("title", values.district),
+    "metro": ("title", values.metro_station),
+    "property_type": ("property_type", plain_text),
+    "city": ("city", plain_text),
+    "rooms": ("rooms", values.small_number),
+    "floor": ("floor", values.small_number),
+    "floors": ("floors", values.small_number),
+    "area_m2": ("area", values.square_metres),
+    "address": ("address", values.comparable_address),
+}
+_SIGHTING = ("listing_id", *SIGHTING_ORDER)
+
+
+def source_text(source: str) -> Column:
+    """A record's field, or the value of a usual label with or without a colon after it."""
+    if label := USUAL_LABELS.get(source):
+        return label_value(F.col("attrs"), label, f"{label}:")
+    return F.col(source)
 
 
 def typed_column(name: str) -> Column:
-    """The value of that name read from a record's text; any other name gives the record's own column."""
-    if name in PRICE_COLUMNS:
-        return values.price_parts(F.col("price"))[name]
-    if name in ("property_type", "city"):
-        return label_text(name)
-    if name in ("rooms", "floor", "floors"):
-        return values.small_number(label_text(name))
-    if name == "area_m2":
-        return values.square_metres(label_text("area"))
-    if name == "address":
-        return values.comparable_address(label_text(name))
-    if name in ("district", "metro"):
-        return values.title_part(F.col("title"), values.DISTRICT_ENDING if name == "district" else values.METRO_ENDING)
-    return F.col(name)
+    source, read = _READINGS[name]
+    return read(source_text(source))
 
 
 def sightings(records: DataFrame, *names: str) -> DataFrame:
-    """Each row's listing, time and record id with the named values. Copies of a record stay."""
-    return records.select("listing_id", *SIGHTING_ORDER, *[typed_column(name).alias(name) for name in names])
+    """Each row's listing, time and record id with the named typed values or fields. Copies of a record stay."""
+    return _read(_sources(records, names), names)
 
 
-def current_listings(records: DataFrame, *names: str) -> DataFrame:
-    """The named values of each listing's last record. They are read first, so that only narrow rows are shuffled."""
-    return last_per_key(sightings(records, *names), ["listing_id"], SIGHTING_ORDER)
+def current_listings(records: DataFrame, *names: str, **totals: Column) -> DataFrame:
+    """Like :func:`sightings` for each listing's last record, with any ``totals`` over all its rows.
+
+    Only the few texts that are needed get shuffled, and only those of the last record get read.
+    """
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    return _read(last_per_key(_sources(records, names), ["listing_id"], SIGHTING_ORDER, *aggregates), [*names, *totals])
 
 
 def typed_records(records: DataFrame) -> DataFrame:
     """One row per record with its typed values and whether it is its listing's current one."""
     current = current_listings(records).select("record_id", F.lit(True).alias("is_current"))
-    typed = distinct_records(sightings(records, *TYPED_COLUMNS)).join(current, "record_id", "left")
+    typed = _read(distinct_records(_sources(records, TYPED_COLUMNS)).join(current, "record_id", "left"), ["is_current", *TYPED_COLUMNS])
     return typed.select("record_id", "listing_id", "seen_at", "is_current", *TYPED_COLUMNS).fillna({"is_current": False})
 
 
@@ -65,3 +80,13 @@ def on_the_market(typed: DataFrame) -> DataFrame:
 def priced_listings(records: DataFrame, *names: str) -> DataFrame:
     """The listings whose current record has a comparable price, with deal, amount, area and the named values."""
     return on_the_market(current_listings(records, *PRICE_COLUMNS, "area_m2", *names))
+
+
+def _sources(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    sources = dict.fromkeys(_READINGS[name][0] if name in _READINGS else name for name in names)
+    return records.select(*_SIGHTING, *[source_text(source).alias(source) for source in sources])
+
+
+def _read(sources: DataFrame, names: Sequence[str]) -> DataFrame:
+    readings = {name: read(F.col(source)) for name, (source, read) in _READINGS.items() if name in names}
+    return settled(sources.withColumns(readings).select(*_SIGHTING, *names))

@@ -1,10 +1,10 @@
-"""Name an intermediate value inside one column expression."""
+"""Keep Spark from computing a costly expression more than once per row."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,12 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     Spark shares no work between the branches of a CASE or the calls of an array function.
     """
     return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a one-row generator that later filters cannot pass.
+
+    A filter on a computed column is otherwise pushed below the projection with a copy of the column's
+    whole expression for each mention. Select only the columns needed first, as none is pruned later.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))

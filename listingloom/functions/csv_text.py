@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from listingloom.functions.binding import bind
+
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 _BARE_CELL = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 _CELL = f"(?>{_QUOTED_CELL}|{_BARE_CELL})"
@@ -21,9 +23,20 @@ def csv_cells(record: Column) -> Column:
     return F.transform(cells, _unquoted)
 
 
-def csv_line(cells: Column) -> Column:
-    """The cells as one record without its line end. Null is an empty cell, and nothing is trimmed."""
-    return F.array_join(F.transform(cells, _quoted), ",", "")
+def csv_line(cells: Column, width: int) -> Column:
+    """One record of ``width`` cells without its line end, from the ordered ``(position, value)`` of those filled."""
+
+    def line(filled: Column) -> Column:
+        def position_before(index: Column) -> Column:
+            return F.coalesce(F.get(filled, index - 1)["position"], F.lit(0))
+
+        def with_commas(cell: Column, index: Column) -> Column:
+            return F.concat(F.repeat(F.lit(","), cell["position"] - position_before(index)), _quoted(cell["value"]))
+
+        last_commas = F.repeat(F.lit(","), width - 1 - position_before(F.size(filled)))
+        return F.concat_ws("", F.transform(filled, with_commas), last_commas)
+
+    return bind(cells, line)
 
 
 def _quoted(cell: Column) -> Column:

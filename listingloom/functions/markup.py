@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html import escape, unescape
 from itertools import accumulate
 
@@ -22,18 +22,21 @@ PAGE = 0
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _WORD_LISTS = ("class", "rel")
 _ASCII_SPACE = " \t\n\r\f"
+# The text of an element with more tokens than this is cut from the page's whole text, which is joined once.
+_FEW_TOKENS = 16
 
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 _TOKEN = re.compile(
-    r"""<(?:
-        ( (script|style)(?=[\s/>]) | /?[a-z][^\s/>]*+ )          # name, with its slash in an end tag
-        ( (?: [^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')? )*+ ) >      # attributes
-        (?(2) (?: (?<=/>) | (.*?)(?=</\2\s*>|\Z) ))              # the code inside a script or style
-      | !--.*?(?:-->|\Z)                                         # comment
-      | [!?/][^>]*+>?                                            # declaration or nameless end tag
-      | [a-z].*                                                  # a tag that the page's end cuts off
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    rf"""(<(?:
+        (?i:script)(?=[\s/>]){_ATTRIBUTES}(?<!/)> .*? (?=</(?i:script)\s*>|\Z)   # a start tag and its code
+      | (?i:style)(?=[\s/>]){_ATTRIBUTES}(?<!/)> .*? (?=</(?i:style)\s*>|\Z)
+      | /?[A-Za-z]{_ATTRIBUTES}>?                                                # any other tag
+      | !--.*?(?:-->|\Z)                                                         # a comment
+      | [!?/][^>]*+>?                                                            # a declaration
+    ))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_TAG = re.compile(rf"<(/?)([A-Za-z][^\s/>]*+)({_ATTRIBUTES})>(.*)", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 
 
@@ -51,44 +54,73 @@ def _text_node(source: str) -> str:
     return "\n" if "\n" in text else " "
 
 
-def _closes_itself(attributes: str) -> bool:
-    """Whether a tag's final slash stands alone, rather than ending an unquoted value."""
-    return _ATTRIBUTE.sub(" ", attributes).endswith("/")
+class Token:
+    """A tag that ``opens`` or ``closes`` an element. Comments, declarations and cut-off tags do neither."""
+
+    def __init__(self, source: str) -> None:
+        parts = _TAG.match(source)
+        slash, name, self._rest, self._code = parts.groups() if parts else ("/", "", "", "")
+        self.opens, self.closes = ("", name.lower()) if slash else (name.lower(), "")
+        # A final slash closes the tag unless it ends an unquoted value.
+        closes_itself = self._rest.endswith("/") and _ATTRIBUTE.sub(" ", self._rest).endswith("/")
+        self.holds_content = bool(self.opens) and self.opens not in _VOID_TAGS and not closes_itself
+        self._attributes: dict[str, str] | None = None
+
+    def attributes(self) -> dict[str, str]:
+        if self._attributes is None:
+            found = _ATTRIBUTE.findall(self._rest)
+            self._attributes = {name.lower(): _decoded(one or two or bare) for name, two, one, bare in found}
+        return self._attributes
+
+    def has(self, attribute: str, wanted: str | None) -> bool:
+        value = self.attributes().get(attribute)
+        if value is None or wanted is None or value == wanted:
+            return value is not None
+        return attribute in _WORD_LISTS and (wanted in value.split() or wanted.split() == value.split())
+
+    def tidy(self) -> str:
+        """The start tag in lower case with sorted, quoted attributes, and complete if it holds nothing."""
+        tag = self.opens
+        for name, value in sorted(self.attributes().items()) if self._rest else ():
+            tag += ' {}="{}"'.format(name, escape(value, quote=False).replace('"', "&quot;"))
+        if self.holds_content:
+            return f"<{tag}>{self._code}"
+        return f"<{tag}/>" if self.opens in _VOID_TAGS else f"<{tag}></{self.opens}>"
 
 
 class Page:
-    """A parsed page. An element is the number of its start tag, and ``PAGE`` stands for the whole."""
+    """A parsed page. An element is the number of its start tag, and ``PAGE`` stands for the whole.
+
+    Pages of one site share most of their tags, so it pays to pass a ``read_token`` that remembers them.
+    """
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, read_token: Callable[[str], Token] = Token) -> None:
         parts = _TOKEN.split(html)
-        self._names = names = ["", *[name.lower() if name else "/" for name in parts[1::5]]]
-        self._attributes = attributes = ["", *parts[3::5]]
-        self._code = [None, *parts[4::5]]
-        self._texts = [source and _text_node(source) for source in parts[0::5]]
-        self._offsets = [0, *accumulate(map(len, self._texts))]
-        self._all_text = "".join(self._texts)
-        self._ends = ends = [len(names)] * len(names)
+        self._tokens = tokens = [read_token(""), *map(read_token, parts[1::2])]
+        self._texts = parts[0::2]
+        self._ends = ends = list(range(len(tokens)))
         self._by_name = by_name = defaultdict(list)
-        self._cut_short = set()
+        self._cut_short: set[int] = set()
         self._matches: dict[Selector, list[int]] = {}
-
-        stack, open_count = [], defaultdict(int)
-        for token in range(1, len(names)):
-            name = names[token]
-            if name[0] != "/":
-                by_name[name].append(token)
-                if name in _VOID_TAGS or (attributes[token][-1:] == "/" and _closes_itself(attributes[token])):
-                    ends[token] = token
-                else:
-                    stack.append(token)
-                    open_count[name] += 1
-            elif open_count[name := name[1:]]:
-                while names[element := stack.pop()] != name:
-                    ends[element] = token
-                    open_count[names[element]] -= 1
-                    self._cut_short.add(element)
-                ends[element] = token
-                open_count[name] -= 1
+        self._whole_text: tuple[str, list[int]] | None = None
+
+        stack, open_by_name = [PAGE], defaultdict(list)
+        for place, token in enumerate(tokens):
+            if token.opens:
+                by_name[token.opens].append(place)
+                if token.holds_content:
+                    stack.append(place)
+                    open_by_name[token.opens].append(place)
+            elif candidates := open_by_name[token.closes]:
+                element = candidates.pop()
+                ends[element] = place
+                while (inner := stack.pop()) != element:
+                    ends[inner] = place
+                    open_by_name[tokens[inner].opens].pop()
+                    self._cut_short.add(inner)
+        for element in stack:
+            ends[element] = len(tokens)
+        self._cut_short.update(stack)
 
     def first(self, selector: Selector, inside: int) -> int | None:
         """The first matching element at any depth, in document order."""
@@ -101,75 +133,59 @@ class Page:
         return matches[bisect_right(matches, inside) : bisect_left(matches, self._ends[inside])]
 
     def name(self, element: int) -> str:
-        return self._names[element]
+        return self._tokens[element].opens
 
     def attributes(self, element: int) -> dict[str, str]:
-        found = _ATTRIBUTE.findall(self._attributes[element])
-        return {name.lower(): _decoded(double or single or bare) for name, double, single, bare in found}
+        return self._tokens[element].attributes()
 
     def text(self, element: int) -> str:
         """All text inside the element, without comments, scripts and styles."""
-        return self._all_text[self._offsets[element] : self._offsets[self._ends[element]]]
+        end = self._ends[element]
+        if end - element <= _FEW_TOKENS:
+            return "".join([_text_node(source) for source in self._texts[element:end]])
+        if self._whole_text is None:
+            nodes = [_text_node(source) for source in self._texts]
+            self._whole_text = "".join(nodes), [0, *accumulate(map(len, nodes))]
+        text, offsets = self._whole_text
+        return text[offsets[element] : offsets[end]]
 
     def text_after(self, element: int) -> str | None:
         """The sibling text node directly after the element, if there is one."""
-        end = self._ends[element]
-        return None if end == len(self._texts) or element in self._cut_short else self._texts[end] or None
+        return None if element in self._cut_short else _text_node(self._texts[self._ends[element]]) or None
 
     def children(self, element: int) -> Iterator[str]:
         """The direct children written out: text as it reads, elements as markup."""
-        token, end = element, self._ends[element]
-        while token < end:
-            yield self._texts[token]
-            token += 1
-            if token < end and self._names[token][0] != "/":
-                yield self.markup(token)
-                token = self._ends[token]
+        place, end = element, self._ends[element]
+        while place < end:
+            yield _text_node(self._texts[place])
+            place += 1
+            if place < end and self._tokens[place].opens:
+                yield self.markup(place)
+                place = self._ends[place]
 
     def markup(self, element: int) -> str:
-        """The element as tidy markup: lower-case names, sorted and quoted attributes, end tags supplied."""
-        end = self._ends[element]
-        if end == element:
-            return self._start_tag(element)
+        """The element as tidy markup, with its text escaped and all end tags supplied."""
+        if not self._tokens[element].holds_content:
+            return self._tokens[element].tidy()
         written, stack = [], []
-        for token in range(element, end + 1):
-            while stack and self._ends[stack[-1]] == token:
-                written.append(f"</{self._names[stack.pop()]}>")
-            if token == end:
-                break
-            if self._names[token][0] != "/":
-                written.append(self._start_tag(token))
-                if self._ends[token] != token:
-                    stack.append(token)
-            written.append(escape(self._texts[token], quote=False))
+        for place in range(element, self._ends[element]):
+            token = self._tokens[place]
+            if token.opens:
+                written.append(token.tidy())
+            if token.holds_content:
+                stack.append(place)
+            written.append(escape(_text_node(self._texts[place]), quote=False))
+            while stack and self._ends[stack[-1]] == place + 1:
+                written.append(f"</{self._tokens[stack.pop()].opens}>")
         return "".join(written)
 
-    def _start_tag(self, element: int) -> str:
-        name = tag = self._names[element]
-        if self._attributes[element]:
-            for attribute, value in sorted(self.attributes(element).items()):
-                tag += ' {}="{}"'.format(attribute, escape(value, quote=False).replace('"', "&quot;"))
-        if self._ends[element] != element:
-            return f"<{tag}>{self._code[element] or ''}"
-        return f"<{tag}/>" if name in _VOID_TAGS else f"<{tag}></{name}>"
-
     def _select(self, selector: Selector) -> list[int]:
         matches = self._matches.get(selector)
         if matches is None:
-            if selector.tag == "*":
-                matches = sorted(element for elements in self._by_name.values() for element in elements)
-            else:
-                matches = self._by_name[selector.tag]
-            if selector.attribute:
-                matches = [element for element in matches if self._attributes[element] and self._has(element, selector)]
+            tag, attribute, value = selector
+            tokens = self._tokens
+            matches = [place for place, token in enumerate(tokens) if token.opens] if tag == "*" else self._by_name[tag]
+            if attribute:
+                matches = [element for element in matches if tokens[element].has(attribute, value)]
             self._matches[selector] = matches
         return matches
-
-    def _has(self, element: int, selector: Selector) -> bool:
-        value = self.attributes(element).get(selector.attribute)
-        if value is None or selector.value is None:
-            return value is not None
-        if value == selector.value or selector.attribute not in _WORD_LISTS:
-            return value == selector.value
-        words = value.split()
-        return selector.value in words or selector.value == " ".join(words)

@@ -27,8 +27,9 @@ def without_whitespace(text: Column | str) -> Column:
     return F.regexp_replace(text, f"[{WHITESPACE_CLASS}]+", "")
 
 
-def without_tags(text: Column | str) -> Column:
-    return F.regexp_replace(text, "<[^>]*+>", "")
+def plain_text(markup: Column | str) -> Column:
+    """The text without tags and trimmed; null if nothing remains."""
+    return null_if_empty(trimmed(F.regexp_replace(markup, "<[^>]*+>", "")))
 
 
 def without_byte_order_mark(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from listingloom.functions.text import WHITESPACE_CLASS, null_if_empty, trimmed, without_whitespace
+from listingloom.functions.text import WHITESPACE_CLASS, null_if_empty, plain_text, trimmed, without_whitespace
 
 # What follows the currency in a price, and the kind of deal that it means.
 DEALS = {"": "sale", "/Ay": "month", "/Gün": "day"}
@@ -21,39 +21,44 @@ MIN_PHONE_DIGITS = 7
 _PRICE = rf"\A([0-9]{{1,12}})([A-Za-z]+)({'|'.join(DEALS)})\z"
 
 
-def price_parts(price: Column) -> dict[str, Column]:
-    """The ``amount``, upper-case ``currency`` and ``deal`` of a price such as ``1 450 Azn/ Ay``."""
-    compact = without_whitespace(price)
-    amount, letters, period = (F.regexp_extract(compact, _PRICE, group) for group in (1, 2, 3))
-    deals = F.create_map(*[F.lit(text) for pair in DEALS.items() for text in pair])
-    return {
-        "amount": null_if_empty(amount).cast("bigint"),
-        "currency": F.translate(null_if_empty(letters), ascii_lowercase, ascii_uppercase),
-        "deal": F.when(amount != "", deals[period]),
-    }
+def price_amount(price: Column) -> Column:
+    """The number in a price such as ``1 450 Azn/ Ay``."""
+    return null_if_empty(_price_part(price, 1)).cast("bigint")
 
 
-def small_number(text: Column) -> Column:
-    """A count of rooms or floors: one to four digits and nothing else."""
-    return F.regexp_substr(text, F.lit(r"\A[0-9]{1,4}\z")).cast("int")
+def price_currency(price: Column) -> Column:
+    """The currency of such a price, in upper case."""
+    return F.translate(null_if_empty(_price_part(price, 2)), ascii_lowercase, ascii_uppercase)
 
 
-def square_metres(text: Column) -> Column:
-    """An area such as ``48 m²`` or ``48,5 m²``."""
-    number = F.regexp_substr(text, F.lit(r"\A[0-9]{1,7}(?:[.,][0-9]{1,2})?(?= m²\z)"))
-    return F.replace(number, F.lit(","), F.lit(".")).cast("decimal(9,2)")
+def price_deal(price: Column) -> Column:
+    """Whether such a price is for a sale, a month or a day."""
+    deals = F.map_from_arrays(F.lit(list(DEALS)), F.lit(list(DEALS.values())))
+    return F.when(_price_part(price, 1) != "", deals[_price_part(price, 3)])
 
 
-def title_part(title: Column, ending: str) -> Column:
-    """The first comma-separated piece of the title that has the ending, without it."""
-    pieces = F.transform(F.split(title, ","), lambda piece: trimmed(piece))
-    marked = F.filter(pieces, lambda piece: piece.endswith(ending))
-    return F.get(F.transform(marked, lambda piece: trimmed(F.left(piece, F.length(piece) - len(ending)))), 0)
+def small_number(value: Column) -> Column:
+    """A label's count of rooms or floors: one to four digits and nothing else."""
+    return null_if_empty(F.regexp_extract(plain_text(value), r"\A[0-9]{1,4}\z", 0)).cast("int")
 
 
-def comparable_address(address: Column) -> Column:
-    """The address as lower-case words, so that spacing, punctuation and the word for street make no difference."""
-    words = F.regexp_extract_all(F.lower(address), F.lit(f"[^{WHITESPACE_CLASS},.]+"), 0)
+def square_metres(value: Column) -> Column:
+    """A label's area such as ``48 m²`` or ``48,5 m²``."""
+    number = F.regexp_extract(plain_text(value), r"\A([0-9]{1,7}(?:[.,][0-9]{1,2})?) m²\z", 1)
+    return null_if_empty(F.replace(number, F.lit(","), F.lit("."))).cast("decimal(9,2)")
+
+
+def district(title: Column) -> Column:
+    return _title_part(title, DISTRICT_ENDING)
+
+
+def metro_station(title: Column) -> Column:
+    return _title_part(title, METRO_ENDING)
+
+
+def comparable_address(value: Column) -> Column:
+    """A label's address as lower-case words, so that spacing, punctuation and the word for street do not matter."""
+    words = F.regexp_extract_all(F.lower(plain_text(value)), F.lit(f"[^{WHITESPACE_CLASS},.]+"), 0)
     for street in STREET_WORDS:
         words = F.array_remove(words, street)
     return null_if_empty(F.array_join(words, " "))
@@ -68,3 +73,13 @@ def phone_numbers(phone: Column) -> Column:
 def code_number(listing_code: Column) -> Column:
     """The last run of digits in a listing code."""
     return F.try_element_at(F.regexp_extract_all(listing_code, F.lit("[0-9]+"), 0), F.lit(-1))
+
+
+def _price_part(price: Column, group: int) -> Column:
+    return F.regexp_extract(without_whitespace(price), _PRICE, group)
+
+
+def _title_part(title: Column, ending: str) -> Column:
+    """The first comma-separated piece of the title that has the ending once trimmed, without that ending."""
+    space = f"[{WHITESPACE_CLASS}]*+"
+    return trimmed(null_if_empty(F.regexp_extract(title, rf"(?:\A|,){space}([^,]+?)\Q{ending}\E{space}(?:,|\z)", 1)))

@@ -6,6 +6,7 @@ Only raw strings come back from Python. Trimming, link resolution, filters and j
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from typing import Any, NamedTuple
 
@@ -14,8 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from listingloom.functions.markup import PAGE, Page
+from listingloom.functions.markup import PAGE, Page, Token
 from listingloom.profile import Selector
+from listingloom.storage import spread_if_small
+
+_REMEMBERED_TAGS = 1024
 
 
 class Read(NamedTuple):
@@ -87,13 +91,14 @@ def text_digest() -> Read:
 
 def extract(pages: DataFrame, html: Column, keep: list[str], **reads: Read) -> DataFrame:
     """One row per page with the ``keep`` columns and a column for each read. Null HTML is an empty page."""
-    source = pages.select(*keep, html.cast("binary").alias("_html"))
+    source = spread_if_small(pages.select(*keep, html.cast("binary").alias("_html")))
     page_read = record(**reads)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read_token = lru_cache(_REMEMBERED_TAGS)(Token)
         for batch in batches:
             texts = ((body or b"").decode(errors="replace") for body in batch.column("_html").to_pylist())
-            values = pa.array([page_read.run(Page(text), PAGE) for text in texts], page_read.type)
+            values = pa.array([page_read.run(Page(text, read_token), PAGE) for text in texts], page_read.type)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *values.flatten()], [*keep, *reads])
 
     added = [StructField(name, from_arrow_type(read.type)) for name, read in reads.items()]

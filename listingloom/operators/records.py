@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from listingloom.functions.labels import entry
 from listingloom.operators.phones import calls_for_lookup
 from listingloom.operators.sliced_window import sum_before
-from listingloom.sources.tables import ARTICLE_FIELDS, CARD_FIELDS, HEADER_FIELDS
+from listingloom.sources.tables import ARTICLE_FIELDS, CARD_FIELDS, HEADER_FIELDS, RECORD_FIELDS
 
 # Any bold phrase on a page becomes a label, so a header is checked against a limit before it is fetched.
 MAX_FLAT_COLUMNS = 100_000
@@ -38,10 +38,18 @@ def has_phone_member() -> Column:
     return F.col("phone").isNotNull() | calls_for_lookup()
 
 
-def flat_members() -> Column:
-    """All that a record gives to a flat table, in order."""
-    phone = F.when(has_phone_member(), F.array(entry(F.lit("phone"), F.col("phone")))).otherwise(F.array())
-    return F.concat(text_members(), phone)
+def member_names() -> Column:
+    """The names that a record gives to a flat table, in order."""
+
+    def named(name: str, present: Column) -> Column:
+        return F.when(present, F.lit([name])).otherwise(F.array())
+
+    def filled(names: Sequence[str]) -> list[Column]:
+        return [named(name, F.col(name).isNotNull()) for name in names]
+
+    labels = F.coalesce("attrs.key", F.array())
+    phone = named("phone", has_phone_member())
+    return F.concat(F.lit(list(CARD_FIELDS)), *filled(HEADER_FIELDS), labels, *filled(ARTICLE_FIELDS), phone)
 
 
 def discover_columns(records: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -49,25 +57,35 @@ def discover_columns(records: DataFrame, order: Sequence[str]) -> DataFrame:
 
     ``order`` must tell records apart; copies of a record count once.
     """
-    names = records.select(*order, flat_members()["key"].alias("names")).distinct()
-    numbered = sum_before(_first_appearances(names, order), ["first_seen"], "column_no", F.lit(1))
+    names = _first_appearances(_layouts(records, order).distinct(), order)
+    numbered = sum_before(names, ["first_seen"], "column_no", F.lit(1))
     return numbered.select("column_name", F.col("column_no").cast("int"), "records")
 
 
 def flat_header(records: DataFrame, order: Sequence[str], max_columns: int = MAX_FLAT_COLUMNS) -> list[str]:
     """The column names of the flat table, in order of first appearance; none without records."""
-    names = _first_appearances(records.select(*order, flat_members()["key"].alias("names")), order)
+    names = _first_appearances(_layouts(records, order), order)
     header = names.orderBy("first_seen").select("column_name").take(max_columns + 1)
     if len(header) > max_columns:
         raise ValueError(f"The records need more than {max_columns:,} columns; merge their labels or export JSON.")
     return [row.column_name for row in header]
 
 
-def flat_cells(header: Sequence[str]) -> Column:
-    """A record's values in the order of ``header``, null where it lacks a name."""
-    names = F.lit(list(header)).cast("array<string>")
-    blanks = F.map_from_arrays(names, F.array_repeat(F.lit(True), len(header)))
-    return F.map_values(F.map_zip_with(blanks, F.map_from_entries(flat_members()), lambda name, blank, value: value))
+def filled_cells(header: Sequence[str]) -> Column:
+    """A record's non-empty values as ``(position, value)`` under ``header``, from left to right.
+
+    A record fills few of the columns, so its cost does not grow with the header.
+    """
+    columns = F.lit(list(header))
+    names = F.concat(F.lit(list(RECORD_FIELDS)), F.coalesce("attrs.key", F.array()))
+    values = F.concat(F.array(*RECORD_FIELDS), F.coalesce("attrs.value", F.array()))
+    placed = F.zip_with(names, values, lambda name, value: _cell(F.array_position(columns, name).cast("int") - 1, value))
+    return F.sort_array(F.filter(placed, lambda cell: cell["value"] != ""))
+
+
+def header_cells(header: Sequence[str]) -> Column:
+    """The header's names in the form of :func:`filled_cells`."""
+    return F.transform(F.lit(list(header)), lambda name, position: _cell(position, name))
 
 
 def widen(records: DataFrame, header: Sequence[str], *keep: str) -> DataFrame:
@@ -76,12 +94,14 @@ def widen(records: DataFrame, header: Sequence[str], *keep: str) -> DataFrame:
     Names may be empty, hold dots or differ only in case, so each column is called by its position and
     a simplified name, and carries the exact name as ``label`` in its metadata.
     """
-    cells = records.select(*keep, flat_cells(header).alias("_cells"))
-    columns = [
-        F.col("_cells")[position].alias(_column_name(position, name), metadata={"label": name})
-        for position, name in enumerate(header)
-    ]
-    return cells.select(*keep, *columns)
+
+    def column(position: int, name: str) -> Column:
+        label = F.try_element_at("_labels", F.lit(name))
+        value = F.coalesce(name, label) if name in RECORD_FIELDS else label
+        return value.alias(_column_name(position, name), metadata={"label": name})
+
+    labelled = records.withColumn("_labels", F.map_from_entries("attrs"))
+    return labelled.select(*keep, *[column(position, name) for position, name in enumerate(header)])
 
 
 def wide_columns(wide: DataFrame) -> dict[str, str]:
@@ -95,11 +115,22 @@ def stack_batches(**batches: DataFrame) -> DataFrame:
     return reduce(lambda stacked, batch: stacked.unionByName(batch, allowMissingColumns=True), tagged)
 
 
-def _first_appearances(names: DataFrame, order: Sequence[str]) -> DataFrame:
+def _cell(position: Column, value: Column) -> Column:
+    return F.struct(position.alias("position"), value.alias("value"))
+
+
+def _layouts(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    return records.select(*order, F.to_json(member_names()).alias("layout"))
+
+
+def _first_appearances(layouts: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Most records have the same list of names, so the lists are counted before they are taken apart."""
     return (
-        names.select(*order, F.posexplode("names").alias("pos", "column_name"))
+        layouts.groupBy("layout")
+        .agg(F.min(F.struct(*order)).alias("record"), F.count("*").alias("records"))
+        .select("record", "records", F.posexplode(F.from_json("layout", "array<string>")).alias("pos", "column_name"))
         .groupBy("column_name")
-        .agg(F.min(F.struct(*order, "pos")).alias("first_seen"), F.count("*").alias("records"))
+        .agg(F.min(F.struct("record", "pos")).alias("first_seen"), F.sum("records").alias("records"))
     )
 
 

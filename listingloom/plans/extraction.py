@@ -18,7 +18,6 @@ from listingloom.sources.tables import (
     HEADER_FIELDS,
     PAGE_FIELDS,
     TOKEN_PARTS,
-    read_for_parsing,
     read_table,
 )
 
@@ -76,9 +75,9 @@ def phone_lookup_keys(spark: SparkSession, data_dir: str, profile: SiteProfile =
 
 def profile_extract_pages(spark: SparkSession, data_dir: str, profile: SiteProfile = PLAIN_PAGES) -> DataFrame:
     """Run the extraction on other sites' untidy pages by swapping the site profile."""
-    return summarize_pages(read_for_parsing(spark, data_dir, "pages"), profile)
+    return summarize_pages(read_table(spark, data_dir, "pages"), profile)
 
 
 def resolve_page_links(spark: SparkSession, data_dir: str, profile: SiteProfile = PLAIN_PAGES) -> DataFrame:
     """Make the links of pages from many sites absolute, each against its own site's root."""
-    return page_links(read_for_parsing(spark, data_dir, "pages"), profile)
+    return page_links(read_table(spark, data_dir, "pages"), profile)

@@ -14,24 +14,24 @@ from listingloom.profile import PROPERTY_SITE, SiteProfile
 from listingloom.sinks.tables import replace_table
 from listingloom.sources.capture_lines import load_lines
 from listingloom.sources.export_files import RECORD_KEY, accepted, import_rows, read_csv_files, read_json_files
-from listingloom.sources.tables import RECORD_FIELDS, read_crawl, read_for_parsing, read_saved, read_table
+from listingloom.sources.tables import RECORD_FIELDS, read_crawl, read_saved, read_table
 from listingloom.storage import materialize, output_folder
 
 
 def ingest_capture_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load raw JSON Lines into the three capture tables, quarantine the bad lines, and give each line's outcome."""
-    return load_lines(read_for_parsing(spark, data_dir, "capture_lines"), output_folder(spark, out_dir))
+    return load_lines(read_table(spark, data_dir, "capture_lines"), output_folder(spark, out_dir))
 
 
 def import_json_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read exported JSON files into the table ``json_imports/records``, setting broken files and elements aside."""
-    rows = read_json_files(read_for_parsing(spark, data_dir, "export_files"))
+    rows = read_json_files(read_table(spark, data_dir, "export_files"))
     return _as_text(import_rows(rows, output_folder(spark, out_dir) / "json_imports"), *RECORD_KEY)
 
 
 def import_csv_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read exported CSV files into the table ``csv_imports/records``, setting broken files aside."""
-    rows = read_csv_files(read_for_parsing(spark, data_dir, "export_files"))
+    rows = read_csv_files(read_table(spark, data_dir, "export_files"))
     stored = import_rows(rows, output_folder(spark, out_dir) / "csv_imports")
     return stored.select(*RECORD_KEY, *RECORD_FIELDS, label_lines("attrs").alias("attrs"))
 
@@ -39,7 +39,7 @@ def import_csv_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the saved records and the records of exported JSON and CSV files, whose fields differ."""
     saved = distinct_records(read_saved(spark, data_dir)).withColumn("record_pos", F.lit(0))
-    files = read_for_parsing(spark, data_dir, "export_files")
+    files = read_table(spark, data_dir, "export_files")
     by_file = {"file_id": "source_id", "written_at": "as_of"}
     stacked = stack_batches(
         saved=saved.withColumnsRenamed({"record_id": "source_id", "seen_at": "as_of"}),

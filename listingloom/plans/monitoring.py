@@ -9,7 +9,7 @@ from listingloom.analytics.selector_repair import repair_fields
 from listingloom.operators.cards import latest_previews
 from listingloom.profile import PROPERTY_SITE, SiteProfile
 from listingloom.sinks.tables import replace_table
-from listingloom.sources.tables import read_captures, read_for_parsing, read_table
+from listingloom.sources.tables import read_captures, read_table
 from listingloom.storage import output_folder
 
 
@@ -45,12 +45,12 @@ def page_overlap(spark: SparkSession, data_dir: str, profile: SiteProfile = PROP
 def cards_with_detail_as_of(spark: SparkSession, data_dir: str, profile: SiteProfile = PROPERTY_SITE) -> DataFrame:
     """Replay each card against its page as it was then, and check that the two show the same price."""
     previews = latest_previews(read_table(spark, data_dir, "index_captures"), profile, ["price"])
-    return page_history.cards_as_of(previews, read_for_parsing(spark, data_dir, "detail_captures"), profile)
+    return page_history.cards_as_of(previews, read_table(spark, data_dir, "detail_captures"), profile)
 
 
 def detail_change_log(spark: SparkSession, data_dir: str, profile: SiteProfile = PROPERTY_SITE) -> DataFrame:
     """Log every field and label that changed between successive captures of a listing's page."""
-    return page_history.change_log(read_for_parsing(spark, data_dir, "detail_captures"), profile)
+    return page_history.change_log(read_table(spark, data_dir, "detail_captures"), profile)
 
 
 def field_fill_drift(spark: SparkSession, data_dir: str, profile: SiteProfile = PROPERTY_SITE) -> DataFrame:
@@ -64,4 +64,4 @@ def selector_repair(spark: SparkSession, data_dir: str, profile: SiteProfile = P
 
 
 def _html_captures(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_for_parsing(spark, data_dir, name) for name in ("index_captures", "detail_captures")]
+    return [read_table(spark, data_dir, name) for name in ("index_captures", "detail_captures")]

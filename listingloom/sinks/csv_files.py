@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.functions.csv_text import csv_line
-from listingloom.operators.records import flat_cells
+from listingloom.operators.records import filled_cells, header_cells
 from listingloom.storage import Folder
 
 # ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
@@ -22,5 +22,6 @@ def write_csv_files(records: DataFrame, header: Sequence[str], folder: Folder) -
     rewrites names that are blank or stand in single quotes.
     """
     starts_file = F.monotonically_increasing_id() % 2**_ROW_BITS == 0
-    lines = F.concat_ws("\n", F.when(starts_file, csv_line(F.lit(list(header)))), csv_line(flat_cells(header)))
+    header_line = F.when(starts_file, csv_line(header_cells(header), len(header)))
+    lines = F.concat_ws("\n", header_line, csv_line(filled_cells(header), len(header)))
     records.select(lines).write.option("maxRecordsPerFile", 0).text(folder.path)

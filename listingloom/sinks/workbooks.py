@@ -20,8 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingloom.functions.text import null_if_empty
-from listingloom.operators.records import flat_cells
+from listingloom.operators.records import filled_cells, header_cells
 from listingloom.storage import Folder, work_folder
 
 # The limits of a worksheet.
@@ -34,7 +33,7 @@ MAX_SHEET_BYTES = 512 * 2**20
 SHEET_PART = "xl/worksheets/sheet1.xml"
 SHEET_NAMESPACE = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 
-_FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
+_FORBIDDEN_IN_XML = r"\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}"
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # Stands for the row's number until a task knows it. Being forbidden in XML, it cannot occur in a value.
 _ROW_NUMBER = "\x00"
@@ -76,8 +75,8 @@ def write_workbooks(records: DataFrame, header: Sequence[str], folder: Folder, m
         raise ValueError(f"A worksheet holds at most {MAX_COLUMNS:,} columns, but the records need {len(header):,}.")
     letters = F.lit([column_letters(position) for position in range(len(header))])
     one_row = folder.spark.range(1, numPartitions=1)
-    header_row = bytes(one_row.select(_row_xml(F.lit(list(header)), letters)).head()[0])
-    rows = records.select(_row_xml(F.transform(flat_cells(header), null_if_empty), letters))
+    header_row = bytes(one_row.select(_row_xml(header_cells(header), letters)).head()[0])
+    rows = records.select(_row_xml(filled_cells(header), letters))
     with work_folder(folder) as attempts:
         write = partial(_write_partition, folder.path, attempts.name, header_row, max_rows)
         rows.mapInArrow(write, "workbook string").write.format("noop").mode("append").save()
@@ -95,23 +94,30 @@ def column_position(letters: str) -> int:
     return 26 * higher + ord(letters[-1]) - ord("A")
 
 
-def _row_xml(values: Column, letters: Column) -> Column:
+def _row_xml(cells: Column, letters: Column) -> Column:
     """A sheet row of inline text cells, so that leading zeros stay and nothing is taken for a formula."""
 
-    def cell(value: Column, letter: Column) -> Column:
-        start = F.concat(F.lit('<c r="'), letter, F.lit(f'{_ROW_NUMBER}" t="inlineStr"><is><t xml:space="preserve">'))
-        return F.concat(start, _cell_text(value), F.lit("</t></is></c>"))
+    def cell_xml(cell: Column) -> Column:
+        return F.concat(
+            F.lit('<c r="'),
+            letters[cell["position"]],
+            F.lit(f'{_ROW_NUMBER}" t="inlineStr"><is><t xml:space="preserve">'),
+            _cell_text(cell["value"]),
+            F.lit("</t></is></c>"),
+        )
 
-    cells = F.array_join(F.zip_with(values, letters, cell), "")
-    return F.concat(F.lit(f'<row r="{_ROW_NUMBER}">'), cells, F.lit("</row>")).cast("binary").alias("row")
+    row = F.concat_ws("", F.lit(f'<row r="{_ROW_NUMBER}">'), F.transform(cells, cell_xml), F.lit("</row>"))
+    return row.cast("binary").alias("row")
 
 
 def _cell_text(value: Column) -> Column:
-    text = F.substring(F.regexp_replace(value, _FORBIDDEN_IN_XML, ""), 1, MAX_CELL_CHARS)
+    text = F.substring(F.regexp_replace(value, f"[{_FORBIDDEN_IN_XML}]", ""), 1, MAX_CELL_CHARS)
     for character, entity in _ENTITIES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     # Excel reads _x0041_ as the letter A unless the first underscore is itself written that way.
-    return F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_")
+    escaped = F.regexp_replace(text, "_(?=x[0-9A-Fa-f]{4}_)", "_x005F_")
+    needs_work = value.rlike(f"[{_FORBIDDEN_IN_XML}{''.join(_ENTITIES)}_]") | (F.octet_length(value) > MAX_CELL_CHARS)
+    return F.when(needs_work, escaped).otherwise(value)
 
 
 def _write_partition(

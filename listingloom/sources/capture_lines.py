@@ -10,7 +10,7 @@ from listingloom.functions.json_text import bare_value, integer_value, member, o
 from listingloom.functions.text import is_filled, trimmed
 from listingloom.sinks.tables import append_new
 from listingloom.sources.tables import CAPTURE_TABLES, SCHEMAS
-from listingloom.storage import Folder, materialize
+from listingloom.storage import Folder, materialize, spread_if_small
 
 _INTEGER_MEMBERS = {"capture_id": "bigint", "crawl_id": "bigint", "page_start": "bigint", "status": "int"}
 _OPTIONAL_STRINGS = ("body", "t", "h", "rf")
@@ -21,7 +21,7 @@ _UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z
 def check_lines(lines: DataFrame) -> DataFrame:
     """Each line with its typed members and the first ``fault`` found in it."""
     names = [*_INTEGER_MEMBERS, *_STRING_MEMBERS]
-    parsed = lines.withColumn("_members", object_members(F.col("line_text")))
+    parsed = spread_if_small(lines).withColumn("_members", object_members(F.col("line_text")))
     found = parsed.withColumns({f"_{name}": member(F.col("_members"), name) for name in names})
     typed = found.withColumns(
         {

@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingloom.functions.binding import bind
+from listingloom.functions.binding import bind, settled
 from listingloom.functions.csv_text import csv_cells, csv_records
 from listingloom.functions.json_text import array_elements, bare_value, member, object_members, string_value
 from listingloom.functions.labels import entry, label_value, labels_except, last_value_wins
 from listingloom.functions.text import is_filled, without_byte_order_mark
 from listingloom.sinks.tables import append_new
 from listingloom.sources.tables import RECORD_FIELDS, TOKEN_PARTS
-from listingloom.storage import Folder, cached
+from listingloom.storage import Folder, cached, spread_if_small
 
 RECORD_KEY = ("file_id", "record_pos")
 # The ``record_pos`` of a row that stands for a whole rejected file.
@@ -31,14 +31,9 @@ def read_json_files(files: DataFrame) -> DataFrame:
     A record is an object with a listing id and a URL whose members, the token aside, are strings or null.
     """
     file_fault = F.when(~is_filled("text"), "empty_file").when(F.col("elements").isNull(), "not_an_array")
-    elements = (
-        _texts(files, ".json")
-        .withColumn("elements", array_elements(F.col("text")))
-        .withColumn("reason", file_fault)
-        .select(*_FILE_COLUMNS, "reason", F.posexplode_outer("elements").alias("record_pos", "element"))
-        .where(F.col("record_pos").isNotNull() | F.col("reason").isNotNull())
-        .withColumn("members", last_value_wins(object_members(bare_value(F.col("element")))))
-    )
+    arrays = _texts(files, ".json").withColumn("elements", array_elements(F.col("text")))
+    elements = _one_row_each(arrays.select(*_FILE_COLUMNS, file_fault.alias("reason"), "elements"), "elements", "element")
+    elements = elements.withColumn("members", last_value_wins(object_members(bare_value(F.col("element")))))
     given = F.filter("members", lambda found: (found["key"] != "ajax_data") & found["value"].isNotNull())
     token = bind(bare_value(member(F.col("members"), "ajax_data")), lambda text: bind(object_members(text), _token))
     records = _split_fields(elements.withColumns({"given": given, "ajax_data": token}))
@@ -61,14 +56,14 @@ def read_csv_files(files: DataFrame) -> DataFrame:
         .when(F.size(F.array_except(F.lit(list(_REQUIRED_FIELDS)), header)) > 0, "no_id_or_url")
     )
     data_rows = F.when(F.col("reason").isNull(), F.slice("rows", 2, F.size("rows")))
-    rows = (
+    tables = (
         _texts(files, ".csv")
         .withColumn("records", csv_records(F.col("text")))
         .withColumn("rows", F.transform("records", csv_cells))
-        .withColumns({"reason": file_fault, "header": header})
-        .select(*_FILE_COLUMNS, "reason", "header", F.posexplode_outer(data_rows).alias("record_pos", "cells"))
-        .where(F.col("record_pos").isNotNull() | F.col("reason").isNotNull())
+        .withColumn("reason", file_fault)
+        .select(*_FILE_COLUMNS, "reason", header.alias("header"), data_rows.alias("rows"))
     )
+    rows = _one_row_each(tables, "rows", "cells")
     given = F.filter(F.zip_with("header", "cells", entry), lambda cell: cell["value"] != "")
     return _finish(_split_fields(rows.withColumn("given", given)))
 
@@ -86,10 +81,17 @@ def import_rows(rows: DataFrame, out: Folder) -> DataFrame:
 
 
 def _texts(files: DataFrame, ending: str) -> DataFrame:
-    named = files.where(F.col("file_name").endswith(ending))
+    named = spread_if_small(files.where(F.col("file_name").endswith(ending)))
     return named.select(*_FILE_COLUMNS, without_byte_order_mark("file_text").alias("text"))
 
 
+def _one_row_each(files: DataFrame, items: str, item: str) -> DataFrame:
+    """A row for each of a file's ``items``, and one for a rejected file."""
+    kept = files.drop(items).columns
+    rows = settled(files).select(*kept, F.posexplode_outer(items).alias("record_pos", item))
+    return rows.where(F.col("record_pos").isNotNull() | F.col("reason").isNotNull())
+
+
 def _token(members: Column) -> Column:
     parts = [string_value(member(members, part)).alias(part) for part in TOKEN_PARTS]
     return F.when(members.isNotNull(), F.struct(*parts))
@@ -104,4 +106,4 @@ def _split_fields(rows: DataFrame) -> DataFrame:
 
 def _finish(rows: DataFrame, *further: str) -> DataFrame:
     position = F.coalesce("record_pos", F.lit(WHOLE_FILE)).alias("record_pos")
-    return rows.select(*_FILE_COLUMNS, position, "reason", *RECORD_FIELDS, "attrs", *further)
+    return settled(rows.select(*_FILE_COLUMNS, position, "reason", *RECORD_FIELDS, "attrs", *further))

@@ -6,8 +6,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingloom.storage import Folder
-
 CARD_FIELDS = ("listing_id", "url", "title", "category", "price")
 HEADER_FIELDS = ("listing_code", "full_title")
 ARTICLE_FIELDS = ("description", "contact_name", "date")
@@ -44,11 +42,6 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-# Spark gives every core a share of a scan from about this many stored bytes per core.
-_BYTES_PER_SPLIT = 4 * 2**20
-# Fewer stored bytes than this are not worth a task of their own, even for parsing.
-_BYTES_PER_PARSE_TASK = 128 * 2**10
-
 
 class Crawl(NamedTuple):
     """The runs of the crawler and the responses that they captured."""
@@ -79,12 +72,3 @@ def read_captures(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def read_crawl(spark: SparkSession, data_dir: str) -> Crawl:
     return Crawl(read_table(spark, data_dir, "crawl_runs"), *read_captures(spark, data_dir).values())
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose every row will be parsed, dealing it out over the cores only if it is too small to split."""
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = Folder(spark, table_path(data_dir, name)).size()
-    tasks = min(cores, size // _BYTES_PER_PARSE_TASK)
-    return table.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_SPLIT else table

@@ -7,12 +7,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# By default Spark cuts files into splits of at least this size.
+_MIN_SPLIT_BYTES = 4 * 2**20
+# Fewer stored bytes than this are not worth a task of their own.
+_MIN_TASK_BYTES = 64 * 2**10
+
 
 class Folder:
     """A path on any file system that the session can reach."""
@@ -90,6 +96,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal the rows out over the cores before costly per-row work, but only if their files are few and small.
+
+    Spark sizes tasks by bytes, so it would leave such input to a single core. Larger input is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(files) < cores:
+        return rows
+    size = sum(Folder(spark, unquote(file)).size() for file in files)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the actions inside the block."""
@@ -123,6 +144,6 @@ def staged(target: Folder) -> Iterator[Folder]:
         stage = work / target.name
         yield stage
         if target.exists():
-            version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
             target.move_to(parent / f"_replaced/{target.name}-{version}")
         stage.move_to(target)
