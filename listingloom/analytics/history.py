@@ -53,10 +53,8 @@ def weekly_changes(records: DataFrame) -> DataFrame:
 def price_periods(records: DataFrame) -> DataFrame:
     """One row for each stretch of successive sightings in which a listing asked the same price."""
     priced = sightings(records, *PRICE_COLUMNS).distinct().where(F.col("amount") > 0)
-    timeline = SlicedWindow.over_time(["listing_id"], SIGHTING_ORDER)
     price = F.struct(*PRICE_COLUMNS)
-    steps = timeline.lag(priced, "before", price)
-    versioned = timeline.running_sum(steps, "version", (~F.col("before").eqNullSafe(price)).cast("int"))
+    versioned = SlicedWindow.over_time(["listing_id"], SIGHTING_ORDER).number_runs(priced, "version", price, "before")
 
     # The sighting that opens a period also closes the one before, so it is sent to both.
     opens = ~F.col("before").eqNullSafe(price)

@@ -2,8 +2,8 @@
 
 Listings outlive layouts. On a day when a field's fill rate collapsed, many units that lack it
 belong to a URL whose value is known from an earlier capture. An element that holds exactly that
-value votes for its tag and class, and a selector that is right often enough is applied to all units
-of those days that lack the field, known before or not.
+value votes for its tag, class and scope, and a selector that is right often enough is applied to
+all units of those days that lack the field, known before or not.
 """
 
 from __future__ import annotations
@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingloom.analytics.layout_drift import WHOLE_PAGE, field_values, fill_rates
-from listingloom.functions.text import is_filled, trimmed
+from listingloom.functions.text import is_filled, null_if_empty, trimmed
 from listingloom.functions.times import utc_day
 from listingloom.operators.cards import tidy_field
-from listingloom.operators.extract import TAG, TEXT, attribute, every, extract, record
+from listingloom.operators.extract import PLACE, TAG, TEXT, TEXT_AFTER, Read, attribute, every, extract, first, record
 from listingloom.operators.keys import first_per_key, last_per_key, lookup
 from listingloom.profile import Selector, SiteProfile
 from listingloom.storage import materialize
 
+_ANY = Selector("*")
 _UNIT = ("kind", "capture_id", "card_pos")
 _INCIDENT = ("field", "drift_start")
 # Days of drift that lie no further apart than this are taken for one change of layout.
@@ -73,39 +74,44 @@ def _gaps(units: DataFrame) -> DataFrame:
     return lookup(gaps, earlier, [*_INCIDENT, "url"])
 
 
-def _elements(index_captures: DataFrame, detail_captures: DataFrame, gaps: DataFrame, profile: SiteProfile) -> DataFrame:
+def _elements(
+    index_captures: DataFrame, detail_captures: DataFrame, gaps: DataFrame, profile: SiteProfile
+) -> DataFrame:
     """The elements of every unit in the captures that have a gap. No other capture is parsed again."""
-    names = {"classes": "class", "id": "id", "src": "src", "token_id": "data-id"}
-    inventory = every(Selector("*"), record(tag=TAG, text=TEXT, **{key: attribute(name) for key, name in names.items()}))
-
-    def with_gaps(captures: DataFrame, kind: str) -> DataFrame:
-        wanted = gaps.where(F.col("kind") == kind).select("kind", "capture_id").distinct()
-        return lookup(captures, wanted, ["capture_id"], "inner").dropDuplicates(["capture_id"])
-
-    keep = ["kind", "capture_id"]
-    cards = extract(with_gaps(index_captures, "index"), F.col("body"), keep, cards=every(profile.card, inventory))
-    pages = extract(with_gaps(detail_captures, "detail"), F.col("body"), keep, elements=inventory)
-    return cards.select(*keep, F.posexplode("cards").alias("card_pos", "elements")).unionByName(
-        pages.withColumn("card_pos", F.lit(WHOLE_PAGE))
+    attributes = {"classes": "class", "id": "id", "src": "src", "token_id": "data-id"}
+    reads = {name: attribute(written) for name, written in attributes.items()}
+    inventory = every(_ANY, record(place=PLACE, tag=TAG, text=TEXT, text_after=TEXT_AFTER, **reads))
+
+    def parse(captures: DataFrame, kind: str, **wanted: Read) -> DataFrame:
+        with_gaps = gaps.where(F.col("kind") == kind).select("kind", "capture_id").distinct()
+        chosen = lookup(captures, with_gaps, ["capture_id"], "inner").dropDuplicates(["capture_id"])
+        return extract(chosen, F.col("body"), with_gaps.columns, **wanted)
+
+    cards = parse(index_captures, "index", cards=every(profile.card, inventory))
+    pages = parse(detail_captures, "detail", elements=inventory, in_article=first(profile.article, every(_ANY, PLACE)))
+    return cards.select("kind", "capture_id", F.posexplode("cards").alias("card_pos", "elements")).unionByName(
+        pages.withColumn("card_pos", F.lit(WHOLE_PAGE)), allowMissingColumns=True
     )
 
 
 def _readings(gaps: DataFrame, elements: DataFrame, profile: SiteProfile) -> DataFrame:
     """What each candidate selector would read for each gap: like any selector, its first match in the unit."""
+    scope = F.when(F.array_contains("in_article", F.col("place")), "article ")
     classes = F.array_join(F.regexp_extract_all("classes", F.lit(r"\S+"), 0), ".")
     qualifier = F.when(classes != "", F.concat(F.lit("."), classes)).otherwise(F.concat(F.lit("#"), "id"))
+    selector = F.concat_ws("", scope, "tag", qualifier)
     field = F.col("field")
     value = (
         F.when(field == "token_id", F.col("token_id"))
         .when(field == "image_url", tidy_field("image_url", F.col("src"), profile))
         .when(field == "category", tidy_field("category", F.col("text"), profile))
+        .when(field == "contact_name", F.coalesce(null_if_empty(trimmed("text")), trimmed("text_after")))
         .otherwise(trimmed("text"))
     )
     candidates = (
         gaps.join(elements, list(_UNIT))
-        .select(*gaps.columns, F.posexplode("elements").alias("place", "element"))
-        .select(*gaps.columns, "place", "element.*")
-        .select(*gaps.columns, "place", F.concat_ws("", "tag", qualifier).alias("selector"), value.alias("value"))
+        .select(*gaps.columns, "in_article", F.inline("elements"))
+        .select(*gaps.columns, "place", selector.alias("selector"), value.alias("value"))
     )
     return first_per_key(candidates, [*_UNIT, "field", "selector"], ["place"]).where(is_filled("value"))
 

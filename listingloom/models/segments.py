@@ -49,5 +49,5 @@ def _fit_centres(points: DataFrame, scales: list[float], segments: int) -> list[
         .sortWithinPartitions("cell")
         .withColumn("features", array_to_vector(F.col("mean")))
     )
-    model = KMeans(k=segments, seed=_SEED, weightCol="weight", tol=0.01).fit(cells)
+    model = KMeans(k=segments, seed=_SEED, weightCol="weight", tol=0.01, solver="row").fit(cells)
     return sorted([round(float(value) * scale, 9) for value, scale in zip(centre, scales)] for centre in model.clusterCenters())

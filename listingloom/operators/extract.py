@@ -29,6 +29,7 @@ class Read(NamedTuple):
     run: Callable[[Page, int], Any]
 
 
+PLACE = Read(pa.int32(), lambda page, element: element)
 TAG = Read(pa.string(), Page.name)
 TEXT = Read(pa.string(), Page.text)
 TEXT_AFTER = Read(pa.string(), Page.text_after)

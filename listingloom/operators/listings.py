@@ -8,25 +8,32 @@ totals are all read off that one table, so pages are parsed once and the reports
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.functions.labels import label_lines, labels_except, labels_named
 from listingloom.operators.captures import latest_captures
-from listingloom.operators.cards import CARD_TEXTS, PREVIEW_FIELDS, raw_cards, tidy_cards
+from listingloom.operators.cards import CARD_TEXTS, raw_cards, tidy_cards
 from listingloom.operators.details import read_details, usable_details
 from listingloom.operators.frontier import frontier, page_url
 from listingloom.operators.keys import first_per_key, lookup
 from listingloom.operators.phones import calls_for_lookup, join_phones, phone_status
 from listingloom.profile import SiteProfile
 from listingloom.sources.tables import ARTICLE_FIELDS, CARD_KEY, PAGE_FIELDS, PAGE_KEY, RECORD_FIELDS, Crawl
+from listingloom.storage import materialize
 
 IMAGE_FIELDS = ("image_url", "images")
 DETAIL_FIELDS = (*PAGE_FIELDS, "attrs", "ajax_data")
 LISTING_COLUMNS = (*RECORD_FIELDS, "phone_status", "attrs", "ajax_data")
 
 
+class BuiltCrawl(NamedTuple):
+    records: DataFrame
+    trace: DataFrame
+
+
 def listing_pages(detail_captures: DataFrame, profile: SiteProfile, fields: Sequence[str]) -> DataFrame:
     """One row per captured URL with the ``fields`` of its latest capture and whether that is answered and usable."""
     details = read_details(latest_captures(detail_captures, ["url"]), profile, fields)
@@ -38,21 +45,29 @@ def join_details(previews: DataFrame, pages: DataFrame) -> DataFrame:
     return lookup(previews, pages.where("usable").drop("answered", "usable"), ["url"], "inner")
 
 
-def trace_records(crawl: Crawl, profile: SiteProfile, keep_images: bool = False) -> DataFrame:
-    """The trace with everything that a record needs. Images are not even extracted unless they are wanted."""
-    page_fields = (*DETAIL_FIELDS, "images") if keep_images else DETAIL_FIELDS
-    pages = join_phones(listing_pages(crawl.detail_captures, profile, page_fields), crawl.phone_captures)
-    return _trace(crawl, pages, profile, PREVIEW_FIELDS if keep_images else CARD_TEXTS)
+def build_records(crawl: Crawl, profile: SiteProfile, keep_images: bool = False) -> BuiltCrawl:
+    """The records that each run ends with, each seen when its index page was fetched, and the trace behind them.
+
+    Pages and trace are stored once. The long texts of a page are joined last, and only to the cards
+    that are kept; images are not even extracted unless they are wanted.
+    """
+    thumbnail, gallery = (["image_url"], ["images"]) if keep_images else ([], [])
+    pages = materialize(listing_pages(crawl.detail_captures, profile, [*DETAIL_FIELDS, *gallery]))
+    outcomes = join_phones(pages.select("url", "answered", "usable", "ajax_data"), crawl.phone_captures)
+    trace = materialize(_trace(crawl, outcomes, profile, [*CARD_TEXTS, *thumbnail]))
+    merged = merge_records(join_details(stop_at_empty_page(trace).drop("ajax_data"), pages))
+    records = merged.select(*CARD_KEY, F.col("fetched_at").alias("seen_at"), *LISTING_COLUMNS, *thumbnail, *gallery)
+    return BuiltCrawl(records, trace)
 
 
 def trace_outcomes(crawl: Crawl, profile: SiteProfile) -> DataFrame:
-    """A narrow trace that is enough for the rejections."""
+    """A trace with just enough for the rejections."""
     pages = join_phones(listing_pages(crawl.detail_captures, profile, ["ajax_data"]), crawl.phone_captures)
     return _trace(crawl, pages, profile, [])
 
 
 def trace_survival(crawl: Crawl, profile: SiteProfile) -> DataFrame:
-    """A narrow trace that is enough for page counts and stops."""
+    """A trace with just enough for page counts and stops."""
     return _trace(crawl, listing_pages(crawl.detail_captures, profile, []), profile, [])
 
 
@@ -111,13 +126,6 @@ def stop_at_empty_page(trace: DataFrame) -> DataFrame:
     return lookup(trace.where("usable"), stops, ["crawl_id"]).where(_before_stop()).drop("stop_start")
 
 
-def final_records(trace: DataFrame) -> DataFrame:
-    """The records that each run ends with, each seen when its index page was fetched."""
-    images = [name for name in IMAGE_FIELDS if name in trace.columns]
-    records = merge_records(stop_at_empty_page(trace))
-    return records.select(*CARD_KEY, F.col("fetched_at").alias("seen_at"), *LISTING_COLUMNS, *images)
-
-
 def run_totals(runs: DataFrame, counts: DataFrame) -> DataFrame:
     """Where and why each run stopped, what it kept and what the stop cost. Reads the page counts twice."""
     stops = run_stops(counts)

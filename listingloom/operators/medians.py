@@ -36,10 +36,10 @@ def exact_medians(rows: DataFrame, key: Sequence[str], value: Column) -> DataFra
         }
     ).where(_holds_middle())
 
-    below_in_bin = F.sum("_rows").over(Window.partitionBy(*key, "_bin").orderBy("_value")) - F.col("_rows")
+    by_value = group.orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         join_null_safe(tally, middle_bins.drop("_rows"), [*key, "_bin"], "inner")
-        .withColumn("_below", F.col("_below") + below_in_bin)
+        .withColumn("_below", F.min("_below").over(by_value) + F.sum("_rows").over(by_value) - F.col("_rows"))
         .where(_holds_middle())
         .groupBy(*key, "size", "least", "greatest")
         .agg(F.avg("_value").alias("median"))

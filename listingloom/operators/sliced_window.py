@@ -34,13 +34,25 @@ class SlicedWindow:
 
     def lag(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the ``value`` of the row before; null for a key's first row."""
-        inside = self._inside()
-        local = rows.withColumn("_slice", self.slice).withColumns(
-            {name: F.lag(value).over(inside), "_first": F.row_number().over(inside) == 1, "_last": self._is_last()}
+        return self._lag_across(self._lag_inside(rows, name, value), name, value).select(*rows.columns, name)
+
+    def number_runs(self, rows: DataFrame, name: str, value: Column, before: str) -> DataFrame:
+        """Number each key's runs of an equal, non-null ``value`` from 1, and add the value of the row ``before``.
+
+        This is a lag and a running sum of the changes, in the three shuffles that the sum takes alone.
+        """
+        changed = ~F.col(before).eqNullSafe(value)
+        inner_changes = F.count_if(changed & ~F.col("_first")).over(_so_far(self._inside()))
+        local = self._lag_inside(rows, before, value).withColumn(name, inner_changes)
+
+        # A slice's first row stands for the change that it makes, and its last row for all changes inside.
+        of_slice = F.when(F.col("_last"), F.col(name)).otherwise(0)
+        at_edges = F.sum((changed & F.col("_first")).cast("int") + of_slice).over(_so_far(self._across_ends()))
+        return (
+            self._lag_across(local, before, value)
+            .withColumn("_earlier", F.when(F.col("_first"), at_edges - of_slice))
+            .select(*rows.columns, before, (F.col(name) + self._from_edge("_earlier")).alias(name))
         )
-        across = self._across(F.col("_first") | F.col("_last"))
-        carried = F.when(F.col("_first"), F.lag(value).over(across)).otherwise(F.col(name))
-        return local.withColumn(name, carried).drop("_slice", "_first", "_last")
 
     def around(self, rows: DataFrame, name: str, value: Column, reach: int) -> DataFrame:
         """Add a list of distinct values that includes those of the row and the ``reach`` rows on either side.
@@ -68,17 +80,28 @@ class SlicedWindow:
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
-        so_far = self._inside().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         earlier_slices = self._across(F.col("_last")).rowsBetween(Window.unboundedPreceding, -1)
-        whole_slice = Window.partitionBy(*self.key, "_slice")
         return (
             rows.withColumn("_slice", self.slice)
-            .withColumns({name: aggregate(value).over(so_far), "_last": self._is_last()})
+            .withColumns({name: aggregate(value).over(_so_far(self._inside())), "_last": self._is_last()})
             .withColumn("_earlier", F.when(F.col("_last"), aggregate(F.col(name)).over(earlier_slices)))
-            .withColumn(name, combine(F.col(name), F.first("_earlier", ignorenulls=True).over(whole_slice)))
-            .drop("_slice", "_last", "_earlier")
+            .select(*rows.columns, combine(F.col(name), self._from_edge("_earlier")).alias(name))
+        )
+
+    def _lag_inside(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        inside = self._inside()
+        return rows.withColumn("_slice", self.slice).withColumns(
+            {name: F.lag(value).over(inside), "_first": F.row_number().over(inside) == 1, "_last": self._is_last()}
         )
 
+    def _lag_across(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        carried = F.lag(value).over(self._across_ends())
+        return rows.withColumn(name, F.when(F.col("_first"), carried).otherwise(F.col(name)))
+
+    def _from_edge(self, name: str) -> Column:
+        """The value that one edge row holds for its whole slice."""
+        return F.first(name, ignorenulls=True).over(Window.partitionBy(*self.key, "_slice"))
+
     def _inside(self) -> WindowSpec:
         return Window.partitionBy(*self.key, "_slice").orderBy(*self.order)
 
@@ -86,6 +109,9 @@ class SlicedWindow:
         """A key's edge rows come together, while all other rows stay apart in their slices."""
         return Window.partitionBy(*self.key, F.when(~is_edge, F.col("_slice"))).orderBy(*self.order)
 
+    def _across_ends(self) -> WindowSpec:
+        return self._across(F.col("_first") | F.col("_last"))
+
     def _is_last(self) -> Column:
         return F.lead(F.lit(True)).over(self._inside()).isNull()
 
@@ -95,3 +121,7 @@ def sum_before(rows: DataFrame, order: Sequence[str], name: str, value: Column)
     parts = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
     summed = SlicedWindow([], order, F.col("_part")).running_sum(parts, name, value)
     return summed.withColumn(name, F.col(name) - value).drop("_part")
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -24,12 +24,9 @@ def build_listings(
 
     Writes the tables ``listings`` and ``rejected_rows``; neither is replaced until both are complete.
     """
-    trace = materialize(listings.trace_records(read_crawl(spark, data_dir), profile, keep_images))
-    records, _ = replace_tables(
-        output_folder(spark, out_dir),
-        listings=listings.final_records(trace),
-        rejected_rows=listings.rejections(trace, profile),
-    )
+    built = listings.build_records(read_crawl(spark, data_dir), profile, keep_images)
+    report = listings.rejections(built.trace, profile)
+    records, _ = replace_tables(output_folder(spark, out_dir), listings=built.records, rejected_rows=report)
     return listings.flat_records(records, *CARD_KEY)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listingloom.functions.labels import USUAL_LABELS
 from listingloom.operators import records
-from listingloom.operators.listings import final_records, trace_records
+from listingloom.operators.listings import build_records
 from listingloom.profile import PROPERTY_SITE, SiteProfile
 from listingloom.sinks.exports import export_records
 from listingloom.sinks.tables import replace_table
@@ -27,7 +27,7 @@ def export_all(
 
     Logs the number of listings, and returns what each format holds when it is read back.
     """
-    listings = materialize(final_records(materialize(trace_records(read_crawl(spark, data_dir), profile))))
+    listings = materialize(build_records(read_crawl(spark, data_dir), profile).records)
     _log.info("Exporting %d listings", listings.count())
     return count_exports(export_records(listings, CARD_KEY, output_folder(spark, out_dir)))
 

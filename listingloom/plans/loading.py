@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listingloom.functions.labels import label_lines
 from listingloom.operators.captures import compact_captures
 from listingloom.operators.current import CurrentListings
-from listingloom.operators.listings import final_records, trace_records
+from listingloom.operators.listings import build_records
 from listingloom.operators.records import distinct_records, stack_batches
 from listingloom.profile import PROPERTY_SITE, SiteProfile
 from listingloom.sinks.tables import replace_table
@@ -62,7 +62,7 @@ def upsert_current_listings(
     """
     current = CurrentListings(output_folder(spark, out_dir) / "current_listings")
     current.create(read_saved(spark, data_dir))
-    built = materialize(final_records(materialize(trace_records(read_crawl(spark, data_dir), profile))))
+    built = materialize(build_records(read_crawl(spark, data_dir), profile).records)
     for batch in range(batches):
         current.merge_runs(built.where(F.pmod(F.xxhash64("crawl_id"), F.lit(batches)) == batch))
     return current.read()

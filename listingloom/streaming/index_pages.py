@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from listingloom.operators.captures import is_answered
 from listingloom.operators.cards import CARD_TEXTS, previews
 from listingloom.operators.keys import first_per_key
 from listingloom.operators.listings import DETAIL_FIELDS, join_details, listing_pages, merge_records
@@ -36,7 +36,7 @@ class EnrichedListings(LiveTable):
         self._table = BatchTable(folder / "rows", self._SCHEMA)
 
     def changes(self, index_captures: DataFrame) -> DataFrame:
-        return previews(index_captures, self._profile, CARD_TEXTS).dropDuplicates(["capture_id", "card_pos"])
+        return previews(index_captures.where(is_answered()).dropDuplicates(["capture_id"]), self._profile, CARD_TEXTS)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         with cached(changes):
