@@ -50,9 +50,11 @@ def seller_groups(records: DataFrame) -> DataFrame:
     anchored = lookup(uses, anchors, ["listing_id"])
     # A listing is counted at its least number only, so that counts add up within a group.
     numbers = anchored.groupBy("phone_number").agg(F.count_if(F.col("phone_number") == F.col("anchor")).alias("anchored"))
-    labelled = materialize(label_components(numbers, "phone_number", anchored.select("phone_number", "anchor"), "seller_id"))
-    sizes = labelled.groupBy("seller_id").agg(F.count("*").alias("numbers"), F.sum("anchored").alias("listings"))
-    return lookup(labelled.drop("anchored"), sizes, ["seller_id"])
+    labelled = materialize(label_components(numbers, "phone_number", anchored.select("phone_number", "anchor")))
+    sellers = labelled.groupBy("component").agg(
+        F.min("phone_number").alias("seller_id"), F.count("*").alias("numbers"), F.sum("anchored").alias("listings")
+    )
+    return lookup(labelled, sellers, ["component"]).drop("anchored", "component")
 
 
 def photo_clusters(galleries: DataFrame, max_pages_per_photo: int = 20) -> DataFrame:
@@ -66,6 +68,6 @@ def photo_clusters(galleries: DataFrame, max_pages_per_photo: int = 20) -> DataF
     photos = shown.groupBy("image").agg(F.count("*").alias("pages"), F.min("url").alias("anchor"))
     shared = photos.where(F.col("pages").between(2, max_pages_per_photo))
     links = lookup(shown, shared, ["image"], "inner").select("url", "anchor")
-    labelled = materialize(label_components(pages.select("url"), "url", links, "cluster_url"))
-    sizes = labelled.groupBy("cluster_url").agg(F.count("*").alias("cluster_size"))
-    return lookup(labelled, sizes, ["cluster_url"])
+    labelled = label_components(pages.select("url"), "url", links)
+    clusters = labelled.groupBy("component").agg(F.min("url").alias("cluster_url"), F.count("*").alias("cluster_size"))
+    return lookup(labelled, clusters, ["component"]).drop("component")

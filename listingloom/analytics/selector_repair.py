@@ -40,8 +40,10 @@ def repair_fields(
     share of the URLs on which it could be tried. It stays below 1 because prices and dates do change.
     """
     units = materialize(field_values(index_captures, detail_captures, profile))
-    gaps = materialize(_gaps(units))
-    elements = _elements(index_captures, detail_captures, gaps, profile)
+    drift = materialize(_drift_days(units))
+    gaps = materialize(_gaps(units, drift))
+    on_those_days = utc_day("fetched_at").isin([row.day for row in drift.select("day").distinct().collect()])
+    elements = _elements(index_captures.where(on_those_days), detail_captures.where(on_those_days), profile)
     readings = materialize(_readings(gaps, elements, profile))
     selectors = _elect(readings).where((F.col("votes") >= min_votes) & (F.col("agreement") >= min_agreement))
     repaired = lookup(readings, selectors, [*_INCIDENT, "selector"], "inner")
@@ -56,9 +58,8 @@ def _drift_days(units: DataFrame) -> DataFrame:
     return starts.select("field", "day", F.max("start").over(days).alias("drift_start"))
 
 
-def _gaps(units: DataFrame) -> DataFrame:
+def _gaps(units: DataFrame, drift: DataFrame) -> DataFrame:
     """The units that lack a field on a day when it drifted, with the ``expected`` value if the URL had one before."""
-    drift = materialize(_drift_days(units))
     values = units.select(*_UNIT, "url", "fetched_at", F.explode("values").alias("field", "value"))
     values = values.withColumn("day", utc_day("fetched_at"))
     gaps = lookup(values.where(~is_filled("value")), drift, ["field", "day"], "inner").drop("value", "day").distinct()
@@ -74,18 +75,15 @@ def _gaps(units: DataFrame) -> DataFrame:
     return lookup(gaps, earlier, [*_INCIDENT, "url"])
 
 
-def _elements(
-    index_captures: DataFrame, detail_captures: DataFrame, gaps: DataFrame, profile: SiteProfile
-) -> DataFrame:
-    """The elements of every unit in the captures that have a gap. No other capture is parsed again."""
+def _elements(index_captures: DataFrame, detail_captures: DataFrame, profile: SiteProfile) -> DataFrame:
+    """All elements of every card and detail page."""
     attributes = {"classes": "class", "id": "id", "src": "src", "token_id": "data-id"}
     reads = {name: attribute(written) for name, written in attributes.items()}
     inventory = every(_ANY, record(place=PLACE, tag=TAG, text=TEXT, text_after=TEXT_AFTER, **reads))
 
     def parse(captures: DataFrame, kind: str, **wanted: Read) -> DataFrame:
-        with_gaps = gaps.where(F.col("kind") == kind).select("kind", "capture_id").distinct()
-        chosen = lookup(captures, with_gaps, ["capture_id"], "inner").dropDuplicates(["capture_id"])
-        return extract(chosen, F.col("body"), with_gaps.columns, **wanted)
+        distinct = captures.dropDuplicates(["capture_id"]).withColumn("kind", F.lit(kind))
+        return extract(distinct, F.col("body"), ["kind", "capture_id"], **wanted)
 
     cards = parse(index_captures, "index", cards=every(profile.card, inventory))
     pages = parse(detail_captures, "detail", elements=inventory, in_article=first(profile.article, every(_ANY, PLACE)))

@@ -44,10 +44,8 @@ def last_value_wins(entries: Column) -> Column:
 
 
 def label_value(labels: Column, *spellings: str) -> Column:
-    """The value under whichever spelling comes last in a list of distinct keys; null without one."""
-    places = [F.array_position(labels["key"], spelling) for spelling in spellings]
-    place = F.greatest(*places) if len(places) > 1 else places[0]
-    return F.get(labels, place.cast("int") - 1)["value"]
+    """The value of the last label with one of the spellings; null without one."""
+    return F.try_element_at(F.filter(labels, lambda label: label["key"].isin(*spellings)), F.lit(-1))["value"]
 
 
 def labels_named(labels: Column, keys: Collection[str]) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,12 @@ def in_last_month(moment: str, table: DataFrame) -> Column:
     return utc_month(moment) == table.agg(utc_month(F.max(moment))).scalar()
 
 
-def term_counter(training: DataFrame, terms: str, output: str, max_terms: int) -> CountVectorizerModel:
-    """Turn lists of terms into vectors over the commonest training terms. Ties go by spelling, and other terms are ignored."""
-    counts = training.select(F.explode(terms).alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(max_terms)]
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], terms, output)
+def commonest(rows: DataFrame, value: Column, count: int) -> dict[str, int]:
+    """The ``count`` commonest values with their frequencies. Ties go by spelling, so that reruns agree."""
+    tally = rows.select(value.alias("value")).groupBy("value").count()
+    return dict(tally.orderBy(F.desc("count"), "value").take(count))
+
+
+def term_counter(vocabulary: Iterable[str], terms: str, output: str) -> CountVectorizerModel:
+    """Turn lists of terms into vectors over the vocabulary, which may be empty; other terms are ignored."""
+    return CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], terms, output)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.analytics.typed import priced_listings
-from listingloom.models.features import in_last_month, term_counter
+from listingloom.models.features import commonest, in_last_month, term_counter
 from listingloom.storage import Folder, materialize, staged
 
 # Each combination of values of these columns has an effect of its own.
@@ -65,7 +65,7 @@ def listing_features(records: DataFrame) -> DataFrame:
 
 def fit(training: DataFrame) -> PipelineModel:
     encoders = [
-        term_counter(training, "effects", "effect_flags", _MAX_EFFECTS),
+        term_counter(commonest(training, F.explode("effects"), _MAX_EFFECTS), "effects", "effect_flags"),
         VectorAssembler(inputCols=["effect_flags", "log_area", "years"], outputCol="features"),
     ]
     examples = PipelineModel(encoders).transform(training).select("features", F.ln("amount").alias("label"))

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.analytics.typed import current_listings
 from listingloom.functions.text import distinct_words, is_filled, trimmed
-from listingloom.models.features import in_last_month, term_counter
+from listingloom.models.features import commonest, in_last_month, term_counter
 from listingloom.storage import materialize
 
+# The model holds a weight for each of the commonest types and words.
+_MAX_TYPES = 128
 _MAX_WORDS = 2**14
+# A word is kept if its test statistic is this many times what chance alone gives on average.
+_TIMES_CHANCE = 3
 
 
 def predict_types(records: DataFrame) -> DataFrame:
@@ -36,11 +40,29 @@ def predict_types(records: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame) -> PipelineModel:
-    """Naive Bayes from ``words`` to ``property_type``. It is fitted from whole-number counts, so reruns agree exactly."""
-    types = StringIndexer(inputCol="property_type", outputCol="label").fit(training)
+    """Naive Bayes from ``words`` to ``property_type``. It rests on whole-number counts, so reruns agree."""
+    types = commonest(training, F.col("property_type"), _MAX_TYPES)
+    numbering = StringIndexerModel.from_labels(list(types), "property_type", "label", handleInvalid="skip")
+    examples = numbering.transform(training)
     stages = [
-        term_counter(training, "words", "features", _MAX_WORDS),
+        term_counter(_telling_words(examples, list(types.values())), "words", "features"),
         NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labelsArray[0]),
+        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(types)),
     ]
-    return Pipeline(stages=stages).fit(types.transform(training))
+    return Pipeline(stages=stages).fit(examples)
+
+
+def _telling_words(examples: DataFrame, type_sizes: list[int]) -> list[str]:
+    """The words that a G-test finds spread unevenly over the types. The many others would only add noise."""
+    uses = F.col("count")
+    share = F.lit([size / sum(type_sizes) for size in type_sizes])[F.col("label").cast("int")]
+    statistic = 2 * (F.sum(uses * F.ln(uses / share)) - F.sum(uses) * F.ln(F.sum(uses)))
+    words = (
+        examples.select("label", F.explode("words").alias("word"))
+        .groupBy("word", "label")
+        .count()
+        .groupBy("word")
+        .agg(F.round(statistic, 3).alias("statistic"))
+        .where(F.col("statistic") > _TIMES_CHANCE * (len(type_sizes) - 1))
+    )
+    return [row.word for row in words.orderBy(F.desc("statistic"), "word").take(_MAX_WORDS)]

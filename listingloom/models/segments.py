@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -21,9 +22,11 @@ def market_segments(records: DataFrame, segments: int = 8) -> DataFrame:
     """Put each listing for sale in the segment with the nearest centre, in log area and log price per square metre."""
     for_sale = priced_listings(records).where(F.col("deal") == "sale")
     points = materialize(for_sale.select("listing_id", F.ln("area_m2").alias(_AXES[0]), F.ln("per_m2").alias(_AXES[1])))
-    spreads = points.agg(*[F.when(F.max(axis) > F.min(axis), F.stddev_pop(axis)) for axis in _AXES]).head()
-    scales = [spread or 1.0 for spread in spreads]
-    centres = F.lit(_fit_centres(points, scales, segments)).cast("array<array<double>>")
+    summary = points.agg(*[F.array(F.min(axis), F.max(axis), F.stddev_pop(axis)) for axis in _AXES]).head()
+    lows, highs, deviations = zip(*summary)
+    scales = [1.0 if low == high else deviation for low, high, deviation in zip(lows, highs, deviations)]
+    found = [] if None in lows else np.clip(_fit_centres(points, scales, segments), lows, highs).tolist()
+    centres = F.lit(sorted(found)).cast("array<array<double>>")
 
     def candidate(centre: Column, number: Column) -> Column:
         across, up = ((F.col(axis) - centre[place]) / scales[place] for place, axis in enumerate(_AXES))
@@ -34,13 +37,11 @@ def market_segments(records: DataFrame, segments: int = 8) -> DataFrame:
     return nearest.select(*points.columns, "nearest.*").drop("distance")
 
 
-def _fit_centres(points: DataFrame, scales: list[float], segments: int) -> list[list[float]]:
-    """K-means centres in unscaled units, smallest area first.
+def _fit_centres(points: DataFrame, scales: list[float], segments: int) -> np.ndarray:
+    """K-means centres in unscaled units.
 
     The points are first summed up on a fine grid, so the iterations cost the same for any number of listings.
     """
-    if points.isEmpty():
-        return []
     scaled = [F.col(axis) / scale for axis, scale in zip(_AXES, scales)]
     cells = (
         points.groupBy(F.array(*[F.floor(value * _CELLS_PER_DEVIATION) for value in scaled]).alias("cell"))
@@ -50,4 +51,4 @@ def _fit_centres(points: DataFrame, scales: list[float], segments: int) -> list[
         .withColumn("features", array_to_vector(F.col("mean")))
     )
     model = KMeans(k=segments, seed=_SEED, weightCol="weight", tol=0.01, solver="row").fit(cells)
-    return sorted([round(float(value) * scale, 9) for value, scale in zip(centre, scales)] for centre in model.clusterCenters())
+    return np.round(np.array(model.clusterCenters()) * scales, 9)

@@ -1,49 +1,86 @@
-"""Connected components by alternating star steps.
+"""Connected components by randomised contraction.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
-never adds edges, about halves every chain in each pass, and needs only minimums and lookups, so a
-component may be of any size.
+The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+In each pass the nodes draw lots, and every node merges into the nearby node with the lowest. That
+shrinks the graph by a constant factor whatever its shape, and finished components drop out, so all
+passes together cost a small multiple of the first. No node's neighbours are ever gathered.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.operators.keys import lookup
 from listingloom.storage import materialize
 
+# A task looks at this many Arrow batches of edges at a time: a million edges, by default.
+_BATCHES_PER_CHUNK = 100
+
+
+def label_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
+    """Add to distinct ``nodes`` a ``component``, which is equal for those that the two-column ``links`` connect.
+
+    The label is one of the component's nodes, but which one is left to chance.
+    """
+    edges, mergers = _distinct_edges(links.toDF("one", "other")), []
+    while not edges.isEmpty():
+        merger = materialize(_draw_mergers(edges, seed=len(mergers)))
+        mergers.append(merger)
+        for end in edges.columns:
+            edges = lookup(edges, merger.toDF(end, "into"), [end]).drop(end).withColumnRenamed("into", end)
+        edges = _distinct_edges(edges)
 
-def label_components(nodes: DataFrame, node: str, links: DataFrame, label: str) -> DataFrame:
-    """Add to distinct ``nodes`` the least node that the two-column ``links`` connect each with, or else itself."""
-    left, right = links.columns
-    oriented = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges = materialize(oriented.where(F.col("high") != F.col("low")).distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    roots = edges.select(F.col("high").alias(node), F.col("low").alias(label))
-    return nodes.join(roots, node, "left").withColumn(label, F.coalesce(label, node))
+    if not mergers:
+        return nodes.withColumn("component", F.col(node))
+    labels = mergers.pop()
+    for merger in reversed(mergers):
+        onward = lookup(merger, labels.toDF("into", "final"), ["into"])
+        labels = materialize(onward.select("node", F.coalesce("final", "into").alias("into")))
+    labelled = nodes.join(labels.toDF(node, "component"), node, "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def _parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("parent"))
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    ordered = edges.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+    return materialize(ordered.where(F.col("one") != F.col("other")).distinct())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand every node's greater neighbours on to its least one."""
-    stepped = lookup(edges, _parents(edges).withColumnRenamed("high", "low"), ["low"])
-    return stepped.select("high", F.coalesce("parent", "low").alias("low"))
+def _draw_mergers(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the node that it merges ``into``: the one with the lowest lot that any task can reach."""
+    drawn = edges.select("one", "other", *[F.xxhash64(F.lit(seed), end).alias(f"{end}_lot") for end in edges.columns])
+    node_type = edges.schema["one"].dataType.simpleString()
+    offers = drawn.mapInArrow(_offer_mergers, f"node {node_type}, into {node_type}, lot bigint")
+    return offers.groupBy("node").agg(F.min_by("into", F.struct("lot", "into")).alias("into"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie every node and its lesser neighbours to the least of them."""
-    stepped = lookup(edges, _parents(edges), ["high"])
-    child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return stepped.select(child.alias("high"), F.col("parent").alias("low")).distinct()
+def _offer_mergers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        ends, end_lots = (
+            pa.concat_arrays([batch[name] for name in names for batch in chunk])
+            for names in (("one", "other"), ("one_lot", "other_lot"))
+        )
+        encoded = ends.dictionary_encode()
+        lots = np.empty(len(encoded.dictionary), np.int64)
+        lots[encoded.indices] = end_lots
+        by_lot = np.argsort(lots)
+        nodes, ranks = encoded.dictionary.take(by_lot), np.argsort(by_lot)
+        lowest = _lowest_connected(ranks[encoded.indices].reshape(2, -1), len(nodes))
+        yield pa.record_batch({"node": nodes, "into": nodes.take(lowest), "lot": lots[by_lot][lowest]})
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that points to a lesser one has no other edge."""
-    ends = edges.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.min("end").alias("end"))
-    return degrees.where((F.col("end") == 0) & (F.col("edges") > 1)).isEmpty()
+def _lowest_connected(edges: np.ndarray, count: int) -> np.ndarray:
+    """For each node below ``count``, the lowest that the edges, given as two rows, connect it with."""
+    lowest = np.arange(count)
+    while edges.size:
+        np.minimum.at(lowest, edges.max(axis=0), edges.min(axis=0))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        edges = lowest[edges]
+        edges = edges[:, edges[0] != edges[1]]
+    return lowest

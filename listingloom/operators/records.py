@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listingloom.functions.binding import bind
 from listingloom.functions.labels import entry
 from listingloom.operators.phones import calls_for_lookup
 from listingloom.operators.sliced_window import sum_before
@@ -76,10 +77,10 @@ def filled_cells(header: Sequence[str]) -> Column:
 
     A record fills few of the columns, so its cost does not grow with the header.
     """
-    columns = F.lit(list(header))
+    positions = F.map_from_arrays(F.lit(list(header)), F.sequence(F.lit(0), F.lit(len(header) - 1)))
     names = F.concat(F.lit(list(RECORD_FIELDS)), F.coalesce("attrs.key", F.array()))
     values = F.concat(F.array(*RECORD_FIELDS), F.coalesce("attrs.value", F.array()))
-    placed = F.zip_with(names, values, lambda name, value: _cell(F.array_position(columns, name).cast("int") - 1, value))
+    placed = F.zip_with(names, values, lambda name, value: _cell(F.try_element_at(positions, name), value))
     return F.sort_array(F.filter(placed, lambda cell: cell["value"] != ""))
 
 
@@ -94,14 +95,16 @@ def widen(records: DataFrame, header: Sequence[str], *keep: str) -> DataFrame:
     Names may be empty, hold dots or differ only in case, so each column is called by its position and
     a simplified name, and carries the exact name as ``label`` in its metadata.
     """
+    names = F.lit(list(header)).cast("array<string>")
+    labels = bind(F.map_from_entries("attrs"), lambda given: F.transform(names, lambda name: given[name]))
 
     def column(position: int, name: str) -> Column:
-        label = F.try_element_at("_labels", F.lit(name))
+        label = F.get("_labels", position)
         value = F.coalesce(name, label) if name in RECORD_FIELDS else label
         return value.alias(_column_name(position, name), metadata={"label": name})
 
-    labelled = records.withColumn("_labels", F.map_from_entries("attrs"))
-    return labelled.select(*keep, *[column(position, name) for position, name in enumerate(header)])
+    columns = [column(position, name) for position, name in enumerate(header)]
+    return records.withColumn("_labels", labels).select(*keep, *columns)
 
 
 def wide_columns(wide: DataFrame) -> dict[str, str]:

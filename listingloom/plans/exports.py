@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +13,7 @@ from listingloom.sinks.exports import export_records
 from listingloom.sinks.tables import replace_table
 from listingloom.sources.exports import CELL_SCHEMA, count_exports, read_csv_cells, read_json_members, read_workbook_cells
 from listingloom.sources.tables import CARD_KEY, CRAWL_ORDER, RECORD_FIELDS, read_crawl, read_saved
-from listingloom.storage import Folder, materialize, output_folder
-
-_log = logging.getLogger(__name__)
+from listingloom.storage import Folder, output_folder
 
 
 def export_all(
@@ -27,8 +23,7 @@ def export_all(
 
     Logs the number of listings, and returns what each format holds when it is read back.
     """
-    listings = materialize(build_records(read_crawl(spark, data_dir), profile).records)
-    _log.info("Exporting %d listings", listings.count())
+    listings = build_records(read_crawl(spark, data_dir), profile).records
     return count_exports(export_records(listings, CARD_KEY, output_folder(spark, out_dir)))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from contextlib import ExitStack
 
@@ -16,6 +17,10 @@ from listingloom.storage import Folder, cached, staged
 FORMATS = ("json", "csv", "xlsx")
 
 _FLAT_WRITERS = {"csv": write_csv_files, "xlsx": workbooks.write_workbooks}
+# Spark numbers part files with five digits, so more than these would not sort by name.
+_MAX_FILES = 100_000
+
+_log = logging.getLogger(__name__)
 
 
 def export_records(
@@ -29,15 +34,15 @@ def export_records(
     """
     if unknown := set(formats) - set(FORMATS):
         raise ValueError(f"Unknown export formats {sorted(unknown)}; choose among {FORMATS}.")
-    flat_formats = [name for name in formats if name in _FLAT_WRITERS]
-    max_columns = workbooks.MAX_COLUMNS if "xlsx" in formats else MAX_FLAT_COLUMNS
-    header = flat_header(records, order, max_columns) if flat_formats else []
-    written = {name: out / name for name in formats if name == "json" or header}
-
-    ordered = (records.dropDuplicates(list(order)) if drop_copies else records).orderBy(*order)
+    ordered = _in_file_order(records.dropDuplicates(list(order)) if drop_copies else records, order)
     with ExitStack() as unfinished:
-        if len(written) > 1:
-            ordered = unfinished.enter_context(cached(ordered))
+        if len(formats) > 1:
+            records = ordered = unfinished.enter_context(cached(ordered))
+            _log.info("Exporting %d listings", ordered.count())
+        max_columns = workbooks.MAX_COLUMNS if "xlsx" in formats else MAX_FLAT_COLUMNS
+        header = flat_header(records, order, max_columns) if _FLAT_WRITERS.keys() & formats else []
+
+        written = {name: out / name for name in formats if name == "json" or header}
         for name, folder in written.items():
             stage = unfinished.enter_context(staged(folder))
             if name == "json":
@@ -45,3 +50,9 @@ def export_records(
             else:
                 _FLAT_WRITERS[name](ordered, header, stage)
     return written
+
+
+def _in_file_order(records: DataFrame, order: Sequence[str]) -> DataFrame:
+    if int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES:
+        return records.repartitionByRange(_MAX_FILES, *order).sortWithinPartitions(*order)
+    return records.orderBy(*order)

@@ -20,7 +20,7 @@ def write_json_lines(records: DataFrame, folder: Folder) -> None:
         F.when(F.col("ajax_data").isNotNull(), _members_of(F.struct("ajax_data"))),
         F.when(has_phone_member(), _members_of(F.struct("phone"))),
     )
-    records.select(F.concat(F.lit("{"), members, F.lit("}"))).write.text(folder.path)
+    records.select(F.concat(F.lit("{"), members, F.lit("}"))).write.option("maxRecordsPerFile", 0).text(folder.path)
 
 
 def _members_of(value: Column) -> Column:

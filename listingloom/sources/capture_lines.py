@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from listingloom.functions.json_text import bare_value, integer_value, member, object_members, string_value
 from listingloom.functions.text import is_filled, trimmed
+from listingloom.operators.keys import first_per_key
 from listingloom.sinks.tables import append_new
 from listingloom.sources.tables import CAPTURE_TABLES, SCHEMAS
 from listingloom.storage import Folder, materialize, spread_if_small
@@ -39,14 +40,17 @@ def load_lines(lines: DataFrame, out: Folder) -> DataFrame:
     Captures and lines that the tables hold already are not added again.
     """
     checked = materialize(check_lines(lines))
-    firsts = checked.where(F.col("fault").isNull()).groupBy("kind", "capture_id").agg(F.min("line_id").alias("line_id"))
+    good = checked.where(F.col("fault").isNull())
+    for kind, table in CAPTURE_TABLES.items():
+        captures = good.where(F.col("kind") == kind).select("line_id", *StructType.fromDDL(SCHEMAS[table]).names)
+        distinct = first_per_key(captures, ["capture_id"], ["line_id"]).drop("line_id")
+        append_new(distinct, out / f"{table}.parquet", ["capture_id"])
+
+    firsts = good.groupBy("kind", "capture_id").agg(F.min("line_id").alias("line_id"))
     flagged = checked.join(firsts.select("line_id", F.lit("loaded").alias("outcome")), "line_id", "left")
     outcomes = flagged.withColumn("outcome", F.coalesce("fault", "outcome", F.lit("repeat")))
 
     is_loaded = F.col("outcome") == "loaded"
-    for kind, table in CAPTURE_TABLES.items():
-        captures = outcomes.where(is_loaded & (F.col("kind") == kind)).select(StructType.fromDDL(SCHEMAS[table]).names)
-        append_new(captures, out / f"{table}.parquet", ["capture_id"])
     reasons = outcomes.where(~is_loaded).select("line_id", F.col("outcome").alias("reason"))
     append_new(lines.join(reasons, "line_id"), out / "quarantine", ["file_name", "line_id"])
 

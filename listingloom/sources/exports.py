@@ -6,14 +6,15 @@ import re
 from collections.abc import Iterator, Mapping
 from io import BytesIO
 from itertools import islice
+from string import digits
 from xml.etree.ElementTree import iterparse
 from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from listingloom.functions.text import empty_if_null
 from listingloom.operators.records import MAX_FLAT_COLUMNS, stack_batches
 from listingloom.sinks.exports import FORMATS
 from listingloom.sinks.workbooks import SHEET_NAMESPACE, SHEET_PART, column_position
@@ -31,8 +32,8 @@ _CSV_DIALECT = {
 }
 _ROWS_PER_BATCH = 2048
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
-_TEXTS = pa.list_(pa.string())
-_SHEET_ROW = pa.struct([("file", pa.string()), ("line", pa.int64()), ("header", _TEXTS), ("cells", _TEXTS)])
+_CELL = pa.struct([("column_no", pa.int32()), ("column_name", pa.string()), ("value", pa.string())])
+_SHEET_ROW = pa.struct([("file", pa.string()), ("line", pa.int64()), ("width", pa.int64()), ("cells", pa.list_(_CELL))])
 
 
 def read_json_members(folder: Folder) -> DataFrame:
@@ -55,71 +56,78 @@ def read_workbook_cells(folder: Folder) -> DataFrame:
 
 def count_exports(written: Mapping[str, Folder]) -> DataFrame:
     """Count each format's records, field names and non-empty values; all are 0 for a format that was not written."""
-    members = F.map_filter("members", lambda name, value: name != "ajax_data")
-    objects = _json_rows(written["json"]).select(_filled(F.map_values(members)), F.posexplode(F.map_keys("members")))
-    is_first = F.col("pos") == 0
-    counts = {
-        "json": objects.agg(
-            F.count_if(is_first).alias("records"),
-            F.count_distinct("col").alias("field_names"),
-            F.sum(F.when(is_first, F.col("filled"))).alias("filled_values"),
-        )
-    }
-    for name in FORMATS[1:]:
-        if name in written:
-            rows = _csv_rows(written[name]) if name == "csv" else _workbook_rows(written[name])
-        else:
-            rows = objects.sparkSession.createDataFrame([], "header array<string>, cells array<string>")
-        counts[name] = rows.select("header", _filled(F.col("cells"))).agg(
-            F.count("*").alias("records"),
-            F.max(F.size("header")).cast("bigint").alias("field_names"),
-            F.sum("filled").alias("filled_values"),
-        )
-    return stack_batches(**counts).withColumnRenamed("source", "format").fillna(0)
+    spark = written["json"].spark
+    nothing = spark.createDataFrame([], from_arrow_type(_SHEET_ROW))
+    counts = stack_batches(
+        json=_count_objects(_json_rows(written["json"])),
+        csv=_count_flat_rows(_csv_rows(written["csv"]) if "csv" in written else nothing),
+        xlsx=_count_flat_rows(_workbook_rows(written["xlsx"]) if "xlsx" in written else nothing),
+    )
+    return counts.toDF("format", "records", "field_names", "filled_values").fillna(0)
 
 
-def _filled(values: Column) -> Column:
-    return F.size(F.filter(values, lambda value: value != "")).alias("filled")
+def _count_objects(rows: DataFrame) -> DataFrame:
+    members = rows.select(F.posexplode("members").alias("pos", "name", "value"))
+    return members.agg(
+        F.count_if(F.col("pos") == 0).alias("records"),
+        F.count_distinct("name").alias("names"),
+        F.count_if((F.col("name") != "ajax_data") & (F.col("value") != "")).alias("values"),
+    )
+
+
+def _count_flat_rows(rows: DataFrame) -> DataFrame:
+    filled = F.size(F.filter("cells.value", lambda value: value != ""))
+    return rows.agg(F.count("*").alias("records"), F.max("width").alias("names"), F.sum(filled).alias("values"))
 
 
 def _json_rows(folder: Folder) -> DataFrame:
-    return _with_place(folder.spark.read.text(folder.path), F.from_json("value", "map<string,string>").alias("members"))
+    members = F.from_json("value", "map<string,string>")
+    return _with_place(folder.spark.read.text(folder.path), members.alias("members"))
 
 
 def _csv_rows(folder: Folder) -> DataFrame:
     reader = folder.spark.read.options(**_CSV_DIALECT)
     lines = reader.csv(folder.path)
-    header = F.lit([name or "" for name in lines.head()])
+    header = [name or "" for name in lines.head()]
+    cells = F.arrays_zip(
+        F.sequence(F.lit(0), F.lit(len(header) - 1)).alias("column_no"),
+        F.lit(header).alias("column_name"),
+        F.array(*lines.columns).alias("value"),
+    )
     records = reader.schema(lines.schema).csv(folder.path, header=True)
-    return _with_place(records, header.alias("header"), F.array(*lines.columns).alias("cells"))
+    return _with_place(records, F.lit(len(header)).alias("width"), cells.alias("cells"))
 
 
 def _workbook_rows(folder: Folder) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for workbook in (workbook for batch in batches for workbook in batch.to_pylist()):
-            sheet = _sheet_rows(workbook["content"])
-            header = next(sheet)
-            rows = ((workbook["path"], line, header, cells) for line, cells in enumerate(sheet))
-            while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-                yield pa.RecordBatch.from_struct_array(pa.array(chunk, _SHEET_ROW))
-
     files = folder.spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder.path)
-    schema = "file string, line bigint, header array<string>, cells array<string>"
-    return files.select("path", "content").mapInArrow(read, schema).withColumn("split", F.lit(0))
+    rows = files.select("path", "content").mapInArrow(_read_workbooks, from_arrow_type(_SHEET_ROW))
+    return rows.withColumn("split", F.lit(0))
+
+
+def _read_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for workbook in (workbook for batch in batches for workbook in batch.to_pylist()):
+        sheet = _sheet_rows(workbook["content"])
+        header = {letters: (column_position(letters), name) for letters, name in next(sheet)}
+        rows = (
+            (workbook["path"], line, len(header), [(*header[letters], text) for letters, text in cells])
+            for line, cells in enumerate(sheet)
+        )
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, _SHEET_ROW))
 
 
-def _sheet_rows(workbook: bytes) -> Iterator[list[str | None]]:
-    """The rows of a workbook with inline text cells."""
+def _sheet_rows(workbook: bytes) -> Iterator[list[tuple[str, str]]]:
+    """The column letters and texts in each row of a workbook with inline text cells."""
     row_tag = f"{{{SHEET_NAMESPACE}}}row"
     with ZipFile(BytesIO(workbook)) as package, package.open(SHEET_PART) as sheet:
         for _, element in iterparse(sheet):
             if element.tag == row_tag:
-                values: list[str | None] = []
-                for cell in element:
-                    values += [None] * (column_position(cell.get("r").rstrip("0123456789")) - len(values))
-                    values.append(_ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), cell[0][0].text or ""))
+                yield [(cell.get("r").rstrip(digits), _unescaped(cell[0][0].text or "")) for cell in element]
                 element.clear()
-                yield values
+
+
+def _unescaped(text: str) -> str:
+    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
 def _with_place(rows: DataFrame, *columns: Column) -> DataFrame:
@@ -143,8 +151,4 @@ def _number_records(rows: DataFrame) -> DataFrame:
 
 
 def _filled_cells(rows: DataFrame) -> DataFrame:
-    cells = rows.select("record_no", F.posexplode(F.arrays_zip("header", "cells")).alias("column_no", "cell"))
-    named = cells.select(
-        "record_no", "column_no", empty_if_null("cell.header").alias("column_name"), F.col("cell.cells").alias("value")
-    )
-    return named.where(F.col("value") != "")
+    return rows.select("record_no", F.inline_outer("cells")).where(F.col("value") != "")

@@ -11,6 +11,7 @@ from listingloom.sources.tables import SCHEMAS, read_table, table_path
 from listingloom.storage import Folder
 
 _BYTES_PER_REPLAY_FILE = 256 * 2**10
+_MAX_FILES_PER_CORE = 4
 
 
 def arriving_files(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -19,17 +20,18 @@ def arriving_files(spark: SparkSession, folder: str, table: str, files_per_batch
 
 
 def replay(data_dir: str, table: str, out: Folder, batches: int) -> DataFrame:
-    """Stream a stored table in about ``batches`` micro-batches.
+    """Stream a stored table in about ``batches`` micro-batches, or in more where these would be very large.
 
     A folder is streamed in place, so a later run takes up only the files added since. A table held in
     a single file cannot be cut into batches, so it is first dealt into several files below ``out``.
     """
     spark, source = out.spark, Folder(out.spark, table_path(data_dir, table))
+    cores = spark.sparkContext.defaultParallelism
     if source.is_file():
         landing = out / f"replayed/{table}"
         if not landing.exists():
-            tasks = min(spark.sparkContext.defaultParallelism, ceil(source.size() / batches / _BYTES_PER_REPLAY_FILE))
+            tasks = min(cores, ceil(source.size() / batches / _BYTES_PER_REPLAY_FILE))
             replace_table(read_table(spark, data_dir, table).repartition(batches * tasks), landing)
         source = landing
     files = spark.read.schema(SCHEMAS[table]).parquet(source.path).inputFiles()
-    return arriving_files(spark, source.path, table, max(1, ceil(len(files) / batches)))
+    return arriving_files(spark, source.path, table, max(1, min(ceil(len(files) / batches), cores * _MAX_FILES_PER_CORE)))

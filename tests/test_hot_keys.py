@@ -103,6 +103,6 @@ def test_components_of_long_chains_and_a_large_star(spark, configure):
     shuffled, ascending, star = Random(5).sample(range(200), 200), list(range(200, 300)), list(range(300, 900))
     links = [*zip(shuffled, shuffled[1:]), *zip(ascending, ascending[1:]), *((star[-1], leaf) for leaf in star)]
     nodes = spark.range(901).withColumnRenamed("id", "node")
-    labelled = label_components(nodes, "node", spark.createDataFrame(links * 2, "one long, other long"), "root")
-    expected = {node: min(group) for group in (shuffled, ascending, star, [900]) for node in group}
-    assert {row["node"]: row["root"] for row in rows_of(labelled)} == expected
+    labelled = label_components(nodes, "node", spark.createDataFrame(links * 2, "one long, other long"))
+    found = [sorted(row["node"] for row in group) for group in grouped(rows_of(labelled), "component").values()]
+    assert sorted(found) == [sorted(shuffled), ascending, star, [900]]
