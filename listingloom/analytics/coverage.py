@@ -42,7 +42,8 @@ def failures_in_row(detail_captures: DataFrame) -> DataFrame:
     order = F.struct(*CAPTURE_ORDER)
     last_answers = detail_captures.where(is_answered()).groupBy("url").agg(F.max(order).alias("last_answer"))
     failures = detail_captures.where(~is_answered()).select("url", *CAPTURE_ORDER)
-    since = lookup(failures, last_answers, ["url"]).where(F.col("last_answer").isNull() | (order > F.col("last_answer")))
+    is_later = F.col("last_answer").isNull() | (order > F.col("last_answer"))
+    since = lookup(failures, last_answers, ["url"]).where(is_later)
     return since.groupBy("url").agg(F.count_distinct("capture_id").alias("failures_in_row"))
 
 
@@ -57,7 +58,8 @@ def page_overlap(previews: DataFrame, profile: SiteProfile) -> DataFrame:
         .where(F.col("cards") > 0)
     )
     page_slice = F.floor(F.col("page_start") / _OFFSETS_PER_SLICE)
-    showings = SlicedWindow(["crawl_id", "url"], ["page_start"], page_slice).lag(showings, "earlier", F.col("page_start"))
+    pages_of_url = SlicedWindow(["crawl_id", "url"], ["page_start"], page_slice)
+    showings = pages_of_url.lag(showings, "earlier", F.col("page_start"))
     counts = showings.groupBy(*PAGE_KEY).agg(
         F.sum("cards").alias("cards"),
         F.count("*").alias("urls"),

@@ -15,6 +15,8 @@ from listingloom.operators.keys import last_per_key
 from listingloom.operators.sliced_window import SlicedWindow
 from listingloom.sources.tables import SIGHTING_ORDER
 
+_CHANGE = "struct<week_start:date,change:string,old_price:string,new_price:string>"
+
 
 def weekly_changes(records: DataFrame) -> DataFrame:
     """The listings that are new, back, gone or changed in each week, judged by their last record of the week."""
@@ -34,7 +36,7 @@ def weekly_changes(records: DataFrame) -> DataFrame:
     )
 
     def change(week: Column, name: str, old: Column, new: Column) -> Column:
-        return F.struct(week.alias("week_start"), F.lit(name).alias("change"), old.alias("old_price"), new.alias("new_price"))
+        return F.struct(week, F.lit(name), old, new).cast(_CHANGE)
 
     week, price, absent = F.col("week"), F.col("card.price"), F.lit(None).cast("string")
     arrival = (

@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from listingloom.functions.text import is_filled
 from listingloom.functions.times import utc_day
-from listingloom.operators.cards import PREVIEW_FIELDS, previews
+from listingloom.operators.cards import PREVIEW_FIELDS, WHOLE_PAGE, previews
 from listingloom.operators.details import usable_details
 from listingloom.profile import SiteProfile
 from listingloom.sources.tables import PAGE_FIELDS
 
 BASELINE_DAYS = 28
-# The ``card_pos`` of a unit that is a whole detail page.
-WHOLE_PAGE = -1
 
 
 def field_values(index_captures: DataFrame, detail_captures: DataFrame, profile: SiteProfile) -> DataFrame:
@@ -24,13 +22,13 @@ def field_values(index_captures: DataFrame, detail_captures: DataFrame, profile:
 
     def units(rows: DataFrame, kind: str, card_pos: Column, fields: Sequence[str]) -> DataFrame:
         values = F.create_map(*[part for name in fields for part in (F.lit(name), F.col(name))])
-        return rows.select(
-            F.lit(kind).alias("kind"), "capture_id", card_pos.alias("card_pos"), "url", "fetched_at", values.alias("values")
-        )
+        unit = [F.lit(kind).alias("kind"), "capture_id", card_pos.alias("card_pos")]
+        return rows.select(*unit, "url", "fetched_at", values.alias("values"))
 
     details = usable_details(detail_captures, profile, [*PAGE_FIELDS, "ajax_data"])
-    pages = units(details.withColumn("token_id", F.col("ajax_data.id")), "detail", F.lit(WHOLE_PAGE), [*PAGE_FIELDS, "token_id"])
-    return units(previews(index_captures, profile), "index", F.col("card_pos"), PREVIEW_FIELDS).unionByName(pages)
+    pages = details.withColumn("token_id", F.col("ajax_data.id"))
+    card_units = units(previews(index_captures, profile), "index", F.col("card_pos"), PREVIEW_FIELDS)
+    return card_units.unionByName(units(pages, "detail", F.lit(WHOLE_PAGE), [*PAGE_FIELDS, "token_id"]))
 
 
 def fill_rates(units: DataFrame) -> DataFrame:

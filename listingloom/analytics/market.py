@@ -90,4 +90,5 @@ def price_quantiles(records: DataFrame, rank_error: float = 0.001) -> DataFrame:
     wanted = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     quantiles = F.percentile_approx("per_m2", list(wanted.values()), round(1 / rank_error))
     groups = priced_listings(records, "city").groupBy("city", "deal")
-    return groups.agg(F.count("*").alias("listings"), *[quantiles[place].alias(name) for place, name in enumerate(wanted)])
+    estimates = [quantiles[place].alias(name) for place, name in enumerate(wanted)]
+    return groups.agg(F.count("*").alias("listings"), *estimates)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from math import log
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingloom.analytics.typed import PRICE_COLUMNS, current_listings, priced_listings
@@ -35,7 +35,7 @@ def comparables(records: DataFrame, count: int = 5) -> DataFrame:
     ranked = F.transform(
         F.flatten("nearby"),
         lambda other: F.struct(
-            F.abs(other["area_m2"] - F.col("area_m2")).cast("decimal(9,2)").alias("area_gap"),
+            _area_gap(other["area_m2"], F.col("area_m2")).alias("area_gap"),
             other["listing_id"].alias("comparable_id"),
             other["amount"].alias("comparable_amount"),
         ),
@@ -43,16 +43,20 @@ def comparables(records: DataFrame, count: int = 5) -> DataFrame:
     shortlists = nearby.select(*spot, F.slice(F.sort_array(ranked), 1, count + 1).alias("shortlist"))
 
     others = F.slice(F.filter("shortlist", lambda other: other["comparable_id"] != F.col("listing_id")), 1, count)
-    chosen = lookup(listings, shortlists, spot).select("listing_id", "amount", F.posexplode(others).alias("pos", "other"))
-    place = (F.col("pos") + 1).alias("place")
-    return chosen.select("listing_id", place, "amount", "other.comparable_id", "other.comparable_amount", "other.area_gap")
+    return (
+        lookup(listings, shortlists, spot)
+        .select("listing_id", "amount", F.posexplode(others))
+        .withColumn("place", F.col("pos") + 1)
+        .select("listing_id", "place", "amount", "col.comparable_id", "col.comparable_amount", "col.area_gap")
+    )
 
 
 def _first_listings(listings: DataFrame, key: list[str], count: int) -> DataFrame:
     """The ``count`` listings with the least ids for each key. Spark applies such a limit before the shuffle too."""
     rank = F.row_number().over(Window.partitionBy(*key).orderBy("listing_id"))
     firsts = listings.withColumn("rank", rank).where(F.col("rank") <= count)
-    return firsts.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("listing_id", "amount", "area_m2"))).alias("firsts"))
+    listed = F.sort_array(F.collect_list(F.struct("listing_id", "amount", "area_m2")))
+    return firsts.groupBy(*key).agg(listed.alias("firsts"))
 
 
 def repost_pairs(records: DataFrame, area_percent: int = 5) -> DataFrame:
@@ -74,11 +78,11 @@ def repost_pairs(records: DataFrame, area_percent: int = 5) -> DataFrame:
         )
     )
     one, other = F.col("listing"), F.col("visitor")
-    gap = F.abs(one["area_m2"] - other["area_m2"])
+    gap = _area_gap(one["area_m2"], other["area_m2"])
     pairs = (
         _band_neighbours(listings)
         .where(100 * gap <= area_percent * F.greatest(one["area_m2"], other["area_m2"]))
-        .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"), gap.cast("decimal(9,2)").alias("area_gap"))
+        .select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"), gap.alias("area_gap"))
     )
     same_money = (F.col("a.currency") == F.col("b.currency")) & (F.col("b.amount") > 0)
     return pairs.select(
@@ -94,9 +98,12 @@ def _band_neighbours(listings: DataFrame) -> DataFrame:
     cell = [*_PROPERTY, "band"]
     tiles = listings.groupBy(*cell).agg(F.ceil(F.count("*") / _LISTINGS_PER_TILE).alias("tiles"))
     hosts = lookup(listings, tiles, cell).select(*cell, "listing", F.pmod(F.xxhash64("listing"), "tiles").alias("tile"))
-    visits = listings.select(
-        *_PROPERTY, F.col("listing").alias("visitor"), F.posexplode(F.array("band", F.col("band") - 1)).alias("away", "band")
-    )
-    visitors = lookup(visits, tiles, cell, "inner").withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    bands = F.posexplode(F.array("band", F.col("band") - 1)).alias("away", "band")
+    visits = lookup(listings.select(*_PROPERTY, F.col("listing").alias("visitor"), bands), tiles, cell, "inner")
+    visitors = visits.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     met = join_null_safe(visitors, hosts, [*cell, "tile"], "inner")
     return met.where((F.col("away") == 1) | (F.col("visitor.listing_id") < F.col("listing.listing_id")))
+
+
+def _area_gap(one: Column, other: Column) -> Column:
+    return F.abs(one - other).cast("decimal(9,2)")

@@ -49,7 +49,8 @@ def seller_groups(records: DataFrame) -> DataFrame:
     anchors = uses.groupBy("listing_id").agg(F.min("phone_number").alias("anchor"))
     anchored = lookup(uses, anchors, ["listing_id"])
     # A listing is counted at its least number only, so that counts add up within a group.
-    numbers = anchored.groupBy("phone_number").agg(F.count_if(F.col("phone_number") == F.col("anchor")).alias("anchored"))
+    is_anchor = F.col("phone_number") == F.col("anchor")
+    numbers = anchored.groupBy("phone_number").agg(F.count_if(is_anchor).alias("anchored"))
     labelled = materialize(label_components(numbers, "phone_number", anchored.select("phone_number", "anchor")))
     sellers = labelled.groupBy("component").agg(
         F.min("phone_number").alias("seller_id"), F.count("*").alias("numbers"), F.sum("anchored").alias("listings")

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingloom.functions.labels import USUAL_LABELS, label_value
 from listingloom.functions.text import null_if_empty, without_whitespace
 from listingloom.functions.times import time_slot
 from listingloom.operators.captures import is_answered
-from listingloom.operators.details import read_details, usable_details
+from listingloom.operators.details import listed_price, read_details, usable_details
 from listingloom.operators.keys import first_per_key
 from listingloom.operators.sliced_window import TIME_SLICE, SlicedWindow
 from listingloom.profile import SiteProfile
@@ -22,7 +21,7 @@ def cards_as_of(previews: DataFrame, detail_captures: DataFrame, profile: SitePr
     Cards and captures share one timeline per URL, which is read backwards, so no pairs are formed.
     """
     details = read_details(detail_captures.where(is_answered()), profile, ["attrs"])
-    prices = details.select("url", *CAPTURE_ORDER, label_value(F.col("attrs"), USUAL_LABELS["listed_price"]).alias("price"))
+    prices = details.select("url", *CAPTURE_ORDER, listed_price().alias("price"))
     captures = first_per_key(prices, ["url", "fetched_at"], ["capture_id"]).select(
         "url", "fetched_at", F.struct(*CAPTURE_ORDER, "price").alias("capture")
     )

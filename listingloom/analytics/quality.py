@@ -71,5 +71,6 @@ def label_variants(records: DataFrame) -> DataFrame:
         .withColumn("folded", F.rtrim(F.ltrim(spaced), F.lit(" :")))
     )
     labels = materialize(labels)
-    preferred = labels.groupBy("folded").agg(F.min_by("label", F.struct(-F.col("listings"), "label")).alias("preferred"))
+    most_used = F.min_by("label", F.struct(-F.col("listings"), "label"))
+    preferred = labels.groupBy("folded").agg(most_used.alias("preferred"))
     return lookup(labels, preferred, ["folded"])

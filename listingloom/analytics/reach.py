@@ -15,7 +15,8 @@ def monthly_summaries(records: DataFrame) -> DataFrame:
     """Each UTC month's exact number of rows and a HyperLogLog sketch of its listing ids."""
     # Ids go in hashed because the sketch would skip an empty text.
     sketch = F.hll_sketch_agg(F.xxhash64("listing_id"), _LOG_REGISTERS)
-    return records.groupBy(utc_month("seen_at").alias("month")).agg(F.count("*").alias("received"), sketch.alias("sketch"))
+    months = records.groupBy(utc_month("seen_at").alias("month"))
+    return months.agg(F.count("*").alias("received"), sketch.alias("sketch"))
 
 
 def distinct_listings(summaries: DataFrame) -> DataFrame:

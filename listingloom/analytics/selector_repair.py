@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listingloom.analytics.layout_drift import WHOLE_PAGE, field_values, fill_rates
+from listingloom.analytics.layout_drift import field_values, fill_rates
 from listingloom.functions.text import is_filled, null_if_empty, trimmed
 from listingloom.functions.times import utc_day
-from listingloom.operators.cards import tidy_field
+from listingloom.operators.cards import WHOLE_PAGE, tidy_field
 from listingloom.operators.extract import PLACE, TAG, TEXT, TEXT_AFTER, Read, attribute, every, extract, first, record
 from listingloom.operators.keys import first_per_key, last_per_key, lookup
 from listingloom.profile import Selector, SiteProfile
@@ -47,7 +47,8 @@ def repair_fields(
     readings = materialize(_readings(gaps, elements, profile))
     selectors = _elect(readings).where((F.col("votes") >= min_votes) & (F.col("agreement") >= min_agreement))
     repaired = lookup(readings, selectors, [*_INCIDENT, "selector"], "inner")
-    return repaired.select(*_UNIT, "url", "fetched_at", "field", "value", "selector", "drift_start", "votes", "agreement")
+    evidence = ["selector", "drift_start", "votes", "agreement"]
+    return repaired.select(*_UNIT, "url", "fetched_at", "field", "value", *evidence)
 
 
 def _drift_days(units: DataFrame) -> DataFrame:

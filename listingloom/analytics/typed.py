@@ -66,8 +66,9 @@ def current_listings(records: DataFrame, *names: str, **totals: Column) -> DataF
 def typed_records(records: DataFrame) -> DataFrame:
     """One row per record with its typed values and whether it is its listing's current one."""
     current = current_listings(records).select("record_id", F.lit(True).alias("is_current"))
-    typed = _read(distinct_records(_sources(records, TYPED_COLUMNS)).join(current, "record_id", "left"), ["is_current", *TYPED_COLUMNS])
-    return typed.select("record_id", "listing_id", "seen_at", "is_current", *TYPED_COLUMNS).fillna({"is_current": False})
+    marked = distinct_records(_sources(records, TYPED_COLUMNS)).join(current, "record_id", "left")
+    typed = _read(marked.fillna({"is_current": False}), ["is_current", *TYPED_COLUMNS])
+    return typed.select("record_id", "listing_id", "seen_at", "is_current", *TYPED_COLUMNS)
 
 
 def on_the_market(typed: DataFrame) -> DataFrame:

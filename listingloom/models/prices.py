@@ -36,7 +36,7 @@ _MAX_LOG_AMOUNT = log(1e12)
 
 
 def estimate_prices(records: DataFrame, model_folder: Folder) -> DataFrame:
-    """Fit on the listings last seen before the final month, save the model, and score all listings with the saved one."""
+    """Fit on the listings last seen before the final month, save the model, and score all with the saved one."""
     listings = materialize(listing_features(records).withColumn("held_out", in_last_month("seen_at", records)))
     training = listings.where(~F.col("held_out"))
     if training.isEmpty():

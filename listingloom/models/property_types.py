@@ -28,9 +28,8 @@ def predict_types(records: DataFrame) -> DataFrame:
         .otherwise("train")
     )
     described = current_listings(records, "property_type", "description").where(is_filled(trimmed("description")))
-    listings = materialize(
-        described.select("listing_id", "property_type", split.alias("split"), distinct_words("description").alias("words"))
-    )
+    prepared = described.withColumns({"split": split, "words": distinct_words("description")})
+    listings = materialize(prepared.select("listing_id", "property_type", "split", "words"))
     training = listings.where(F.col("split") == "train")
     if training.isEmpty():
         predicted = listings.withColumn("predicted_type", F.lit(None).cast("string"))

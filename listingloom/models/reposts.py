@@ -38,7 +38,8 @@ def score_pairs(verdicts: DataFrame, records: DataFrame) -> DataFrame:
 def split_verdicts(verdicts: DataFrame) -> DataFrame:
     """Add the ``split``. All verdicts on a pair that was judged in the final month are held out, so none leaks."""
     unordered = verdicts.withColumn("pair", F.sort_array(F.array("listing_a", "listing_b")))
-    recent = unordered.where(in_last_month("reviewed_at", verdicts)).select("pair", F.lit(True).alias("recent")).distinct()
+    judged_last = unordered.where(in_last_month("reviewed_at", verdicts))
+    recent = judged_last.select("pair", F.lit(True).alias("recent")).distinct()
     split = F.when(F.col("same_property").isin(0, 1), F.when(F.col("recent"), "held_out").otherwise("train"))
     return lookup(unordered, recent, ["pair"]).select(*verdicts.columns, split.otherwise("undecided").alias("split"))
 
@@ -62,7 +63,8 @@ def compare_listings(pairs: DataFrame, records: DataFrame) -> DataFrame:
         *[_nearness(a[name].cast("double"), b[name].cast("double")) for name in _NEAR],
         *[_overlap(a[name], b[name]) for name in _OVERLAPPING],
     ]
-    return both.select(*pairs.columns, F.array(*[F.coalesce(measure, F.lit(0.0)) for measure in measures]).alias("likeness"))
+    likeness = F.array(*[F.coalesce(measure, F.lit(0.0)) for measure in measures])
+    return both.select(*pairs.columns, likeness.alias("likeness"))
 
 
 def _nearness(one: Column, other: Column) -> Column:

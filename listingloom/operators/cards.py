@@ -16,6 +16,8 @@ from listingloom.sources.tables import PAGE_KEY
 
 CARD_TEXTS = ("title", "category", "price")
 PREVIEW_FIELDS = (*CARD_TEXTS, "image_url")
+# The ``card_pos`` of a row that stands for a page rather than a card.
+WHOLE_PAGE = -1
 
 
 def card_reads(profile: SiteProfile) -> dict[str, Read]:
@@ -35,7 +37,8 @@ def raw_cards(captures: DataFrame, profile: SiteProfile, fields: Sequence[str],
     With ``keep_empty``, a capture without cards gives one row with a null ``card_pos``.
     """
     reads = card_reads(profile)
-    pages = read_bodies(captures, cards=every(profile.card, record(**{name: reads[name] for name in ("href", *fields)})))
+    card = record(**{name: reads[name] for name in ("href", *fields)})
+    pages = read_bodies(captures, cards=every(profile.card, card))
     explode = F.posexplode_outer if keep_empty else F.posexplode
     page_columns = pages.drop("cards").columns
     cards = pages.select(*page_columns, explode("cards").alias("card_pos", "card"))

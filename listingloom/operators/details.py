@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingloom.functions.labels import entry, last_value_wins
+from listingloom.functions.labels import USUAL_LABELS, entry, label_value, last_value_wins
 from listingloom.functions.text import trimmed
 from listingloom.functions.urls import absolute_url
 from listingloom.operators.captures import is_answered, latest_captures, read_bodies
@@ -66,6 +66,11 @@ def latest_details(captures: DataFrame, profile: SiteProfile, fields: Sequence[s
     return usable_details(latest_captures(captures, ["url"]), profile, fields)
 
 
+def listed_price() -> Column:
+    """The price that a page gives among its labels, just as written."""
+    return label_value(F.col("attrs"), USUAL_LABELS["listed_price"])
+
+
 def _tidy(name: str, profile: SiteProfile) -> Column:
     raw = F.col(name)
     if name == "attrs":

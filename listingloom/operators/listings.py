@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from listingloom.functions.labels import label_lines, labels_except, labels_named
 from listingloom.operators.captures import latest_captures
-from listingloom.operators.cards import CARD_TEXTS, raw_cards, tidy_cards
+from listingloom.operators.cards import CARD_TEXTS, WHOLE_PAGE, raw_cards, tidy_cards
 from listingloom.operators.details import read_details, usable_details
 from listingloom.operators.frontier import frontier, page_url
 from listingloom.operators.keys import first_per_key, lookup
@@ -158,8 +158,8 @@ def rejections(trace: DataFrame, profile: SiteProfile) -> DataFrame:
         .when(~F.col("usable").eqNullSafe(True), failure("detail", detail_reason, url))
         .when(calls_for_lookup() & F.col("phone").isNull(), failure("phone", phone_reason, url))
     )
-    failures = trace.select(*PAGE_KEY, F.coalesce("card_pos", F.lit(-1)).alias("card_pos"), first_failure.alias("failure"))
-    return failures.where(F.col("failure").isNotNull()).select(*CARD_KEY, "failure.*")
+    failures = trace.withColumn("failure", first_failure).dropna(subset="failure")
+    return failures.select(*CARD_KEY, "failure.*").fillna({"card_pos": WHOLE_PAGE})
 
 
 def answer_requests(

@@ -71,5 +71,7 @@ def lookup_keys(details: DataFrame, phone_captures: DataFrame) -> DataFrame:
     attempts = phone_captures.dropDuplicates(["capture_id"])
     replies = decode_replies(latest_captures(attempts, TOKEN_PARTS, F.count("*").alias("attempts")))
     return join_null_safe(wanted, replies, TOKEN_PARTS, "left").select(
-        *wanted.columns, F.coalesce("attempts", F.lit(0)).alias("attempts"), F.col("phone").isNotNull().alias("resolved")
+        *wanted.columns,
+        F.coalesce("attempts", F.lit(0)).alias("attempts"),
+        F.col("phone").isNotNull().alias("resolved"),
     )

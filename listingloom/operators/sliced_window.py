@@ -60,7 +60,8 @@ class SlicedWindow:
         Near the edge of a slice the list may hold up to ``2 * reach`` further values of the key.
         """
         near = F.collect_list(value)
-        local = rows.withColumn("_slice", self.slice).withColumn(name, near.over(self._inside().rowsBetween(-reach, reach)))
+        inside = self._inside().rowsBetween(-reach, reach)
+        local = rows.withColumn("_slice", self.slice).withColumn(name, near.over(inside))
         across = self._across(F.size(name) <= 2 * reach).rowsBetween(-reach, reach)
         return local.withColumn(name, F.array_union(name, near.over(across))).drop("_slice")
 

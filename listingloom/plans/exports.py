@@ -11,7 +11,13 @@ from listingloom.operators.listings import build_records
 from listingloom.profile import PROPERTY_SITE, SiteProfile
 from listingloom.sinks.exports import export_records
 from listingloom.sinks.tables import replace_table
-from listingloom.sources.exports import CELL_SCHEMA, count_exports, read_csv_cells, read_json_members, read_workbook_cells
+from listingloom.sources.exports import (
+    CELL_SCHEMA,
+    count_exports,
+    read_csv_cells,
+    read_json_members,
+    read_workbook_cells,
+)
 from listingloom.sources.tables import CARD_KEY, CRAWL_ORDER, RECORD_FIELDS, read_crawl, read_saved
 from listingloom.storage import Folder, output_folder
 
@@ -59,7 +65,8 @@ def widen_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     stored = {label: F.col(name) for label, name in records.wide_columns(wide).items()}
     wanted = {**{name: name for name in RECORD_FIELDS}, **USUAL_LABELS}
     usual = [stored.pop(label, absent).alias(name) for name, label in wanted.items()]
-    return wide.select("record_id", *usual, F.size(F.array_compact(F.array(absent, *stored.values()))).alias("other_labels"))
+    others = F.array_compact(F.array(absent, *stored.values()))
+    return wide.select("record_id", *usual, F.size(others).alias("other_labels"))
 
 
 def _export_saved(spark: SparkSession, data_dir: str, out_dir: str | None, export_format: str) -> Folder | None:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingloom.functions.labels import label_lines
 from listingloom.functions.urls import absolute_url
 from listingloom.operators import cards, listings, phones
 from listingloom.operators.captures import is_answered, latest_captures
@@ -79,11 +78,9 @@ def listing_ids(spark: SparkSession, data_dir: str, profile: SiteProfile = PROPE
 
 def clean_text(spark: SparkSession, data_dir: str, profile: SiteProfile = PROPERTY_SITE) -> DataFrame:
     """Show every text of every card as the page has it and as a record holds it."""
-    texts = [
-        F.struct(F.lit(name).alias("field"), F.col(name).alias("raw"), cards.tidy_field(name, F.col(name), profile).alias("clean"))
-        for name in cards.CARD_TEXTS
-    ]
-    return explode_cards(spark, data_dir, profile).select(*CARD_KEY, F.inline(F.array(*texts)))
+    texts = [F.struct(F.lit(name), name, cards.tidy_field(name, F.col(name), profile)) for name in cards.CARD_TEXTS]
+    named = [text.cast("struct<field:string,raw:string,clean:string>") for text in texts]
+    return explode_cards(spark, data_dir, profile).select(*CARD_KEY, F.inline(F.array(*named)))
 
 
 def nonempty_details(spark: SparkSession, data_dir: str, profile: SiteProfile = PROPERTY_SITE) -> DataFrame:
@@ -118,7 +115,8 @@ def lookup_tokens(spark: SparkSession, data_dir: str, profile: SiteProfile = PRO
 
 def join_phones(spark: SparkSession, data_dir: str, profile: SiteProfile = PROPERTY_SITE) -> DataFrame:
     """Give each listing page the phone that a crawl gets for it; a failed lookup loses no page."""
-    pages = phones.join_phones(_details(spark, data_dir, profile, "ajax_data"), read_table(spark, data_dir, "phone_captures"))
+    replies = read_table(spark, data_dir, "phone_captures")
+    pages = phones.join_phones(_details(spark, data_dir, profile, "ajax_data"), replies)
     attempted = phones.calls_for_lookup()
     return pages.select(
         "url", F.when(attempted, F.col("phone")).alias("phone"), phones.phone_status(attempted).alias("phone_status")
@@ -139,7 +137,8 @@ def merge_records(spark: SparkSession, data_dir: str, profile: SiteProfile = PRO
     pages = listings.listing_pages(crawl.detail_captures, profile, [*listings.DETAIL_FIELDS, "images"])
     previews = cards.latest_previews(crawl.index_captures, profile)
     merged = listings.merge_records(listings.join_details(previews, phones.join_phones(pages, crawl.phone_captures)))
-    return listings.flat_records(merged.withColumn("images", F.array_join("images", "\n")), *CARD_KEY, *listings.IMAGE_FIELDS)
+    with_gallery_as_text = merged.withColumn("images", F.array_join("images", "\n"))
+    return listings.flat_records(with_gallery_as_text, *CARD_KEY, *listings.IMAGE_FIELDS)
 
 
 def drop_images(spark: SparkSession, data_dir: str, profile: SiteProfile = PROPERTY_SITE) -> DataFrame:

@@ -25,12 +25,16 @@ class BatchTable:
     folder: Folder
     schema: str
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def next_batch(self) -> int:
         return max(self._numbers("batch"), default=-1) + 1
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as the given batch, and give them as stored."""
-        numbered = rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch).cast("bigint").alias("batch"))
+        numbered = rows.select(*self.columns, F.lit(batch).cast("bigint").alias("batch"))
         return replace_table(numbered, self._part("batch", batch)).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:

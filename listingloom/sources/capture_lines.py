@@ -56,7 +56,8 @@ def load_lines(lines: DataFrame, out: Folder) -> DataFrame:
 
     summary = {name: F.col(name) for name in ("kind", "capture_id", "fetched_at", "status")}
     summary["body_chars"] = F.length("body")
-    return outcomes.select("line_id", "outcome", *[F.when(is_loaded, value).alias(name) for name, value in summary.items()])
+    if_loaded = [F.when(is_loaded, value).alias(name) for name, value in summary.items()]
+    return outcomes.select("line_id", "outcome", *if_loaded)
 
 
 def _first_fault() -> Column:

@@ -32,7 +32,8 @@ def read_json_files(files: DataFrame) -> DataFrame:
     """
     file_fault = F.when(~is_filled("text"), "empty_file").when(F.col("elements").isNull(), "not_an_array")
     arrays = _texts(files, ".json").withColumn("elements", array_elements(F.col("text")))
-    elements = _one_row_each(arrays.select(*_FILE_COLUMNS, file_fault.alias("reason"), "elements"), "elements", "element")
+    checked = arrays.select(*_FILE_COLUMNS, file_fault.alias("reason"), "elements")
+    elements = _one_row_each(checked, "elements", "element")
     elements = elements.withColumn("members", last_value_wins(object_members(bare_value(F.col("element")))))
     given = F.filter("members", lambda found: (found["key"] != "ajax_data") & found["value"].isNotNull())
     token = bind(bare_value(member(F.col("members"), "ajax_data")), lambda text: bind(object_members(text), _token))

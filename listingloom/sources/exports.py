@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from listingloom.operators.records import MAX_FLAT_COLUMNS, stack_batches
-from listingloom.sinks.exports import FORMATS
 from listingloom.sinks.workbooks import SHEET_NAMESPACE, SHEET_PART, column_position
 from listingloom.storage import Folder, materialize
 
@@ -146,8 +145,8 @@ def _number_records(rows: DataFrame) -> DataFrame:
     splits = splits.toArrow().to_pandas().sort_values(["file", "split"])
     splits["shift"] = splits["rows"].cumsum() - splits["rows"] - splits["first"]
     shifts = pa.Table.from_pandas(splits[["file", "split", "shift"]], preserve_index=False)
-    placed = rows.join(rows.sparkSession.createDataFrame(shifts, "file string, split long, shift long"), ["file", "split"])
-    return placed.withColumn("record_no", F.col("line") + F.col("shift"))
+    shift_table = rows.sparkSession.createDataFrame(shifts, "file string, split bigint, shift bigint")
+    return rows.join(shift_table, ["file", "split"]).withColumn("record_no", F.col("line") + F.col("shift"))
 
 
 def _filled_cells(rows: DataFrame) -> DataFrame:

@@ -34,4 +34,5 @@ def replay(data_dir: str, table: str, out: Folder, batches: int) -> DataFrame:
             replace_table(read_table(spark, data_dir, table).repartition(batches * tasks), landing)
         source = landing
     files = spark.read.schema(SCHEMAS[table]).parquet(source.path).inputFiles()
-    return arriving_files(spark, source.path, table, max(1, min(ceil(len(files) / batches), cores * _MAX_FILES_PER_CORE)))
+    files_per_batch = min(ceil(len(files) / batches), cores * _MAX_FILES_PER_CORE)
+    return arriving_files(spark, source.path, table, max(files_per_batch, 1))

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.analytics.fetch_health import failure_counts, fetch_outcomes, mostly_failed
-from listingloom.functions.labels import USUAL_LABELS, label_value
 from listingloom.operators.captures import is_answered, is_withdrawn
-from listingloom.operators.details import read_details
+from listingloom.operators.details import listed_price, read_details
 from listingloom.profile import SiteProfile
 from listingloom.sinks.batch_tables import KeyedTable
 from listingloom.sources.tables import CAPTURE_ORDER, PAGE_FIELDS
@@ -36,8 +35,7 @@ class LatestDetails(LiveTable):
     def changes(self, detail_captures: DataFrame) -> DataFrame:
         telling = detail_captures.where(is_answered() | is_withdrawn())
         details = read_details(telling, self._profile, [*PAGE_FIELDS, "attrs"]).where(F.col("usable") | is_withdrawn())
-        price = label_value(F.col("attrs"), USUAL_LABELS["listed_price"])
-        return details.select("url", *CAPTURE_ORDER, *PAGE_FIELDS, price.alias("price"), is_withdrawn().alias("removed"))
+        return details.withColumns({"price": listed_price(), "removed": is_withdrawn()}).select(self._table.columns)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         self._table.write(self._table.winners(changes), batch)
@@ -51,7 +49,9 @@ class FetchHealth(LiveTable):
 
     output_mode = "update"
 
-    _SCHEMA = "window_start timestamp, window_end timestamp, fetches bigint, failures bigint, throttled bigint, alert boolean"
+    _SCHEMA = (
+        "window_start timestamp, window_end timestamp, fetches bigint, failures bigint, throttled bigint, alert boolean"
+    )
 
     def __init__(self, folder: Folder, length: str = "10 minutes", step: str = "5 minutes") -> None:
         super().__init__(folder)

@@ -29,7 +29,9 @@ class EnrichedListings(LiveTable):
         + f"phone_status string, attrs {LABELS_TYPE}, ajax_data {TOKEN_TYPE}"
     )
 
-    def __init__(self, folder: Folder, detail_captures: DataFrame, phone_captures: DataFrame, profile: SiteProfile) -> None:
+    def __init__(
+        self, folder: Folder, detail_captures: DataFrame, phone_captures: DataFrame, profile: SiteProfile
+    ) -> None:
         super().__init__(folder)
         self._profile = profile
         self._pages = materialize(join_phones(listing_pages(detail_captures, profile, DETAIL_FIELDS), phone_captures))

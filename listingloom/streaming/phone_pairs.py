@@ -49,10 +49,9 @@ class PhonePairs(LiveTable):
         details = usable_details(detail_captures, self._profile, ["ajax_data"]).where(calls_for_lookup())
         pages = details.select("ajax_data.*", *CAPTURE_ORDER, "url", slot.alias("slot"), F.lit(True).alias("is_page"))
         # A reply can serve the pages of its own slot and of the one before.
-        replies = decode_replies(phone_captures).select(
-            *TOKEN_PARTS, *CAPTURE_ORDER, "phone", F.lit(False).alias("is_page")
-        )
-        events = pages.unionByName(replies.withColumn("slot", F.explode(F.array(slot, slot - 1))), allowMissingColumns=True)
+        slots = F.explode(F.array(slot, slot - 1)).alias("slot")
+        replies = decode_replies(phone_captures).select(*TOKEN_PARTS, *CAPTURE_ORDER, "phone", slots)
+        events = pages.unionByName(replies.withColumn("is_page", F.lit(False)), allowMissingColumns=True)
         return events.withColumn("day", utc_day(slot_start(F.col("slot"), self._wait)))
 
     def apply(self, changes: DataFrame, batch: int) -> None:
@@ -72,7 +71,8 @@ class PhonePairs(LiveTable):
         passed = F.last(reply, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
         in_time = F.unix_micros("reply.fetched_at") - F.unix_micros("fetched_at") <= micros(self._wait)
         pages = events.withColumn("reply", passed).where("is_page").withColumn("reply", F.when(in_time, F.col("reply")))
-        status = F.when(F.col("reply").isNull(), "no_reply").when(F.col("reply.phone").isNull(), "failed").otherwise("ok")
+        outcome = F.when(F.col("reply.phone").isNull(), "failed").otherwise("ok")
+        status = F.when(F.col("reply").isNull(), "no_reply").otherwise(outcome)
         return pages.select(
             F.col("capture_id").alias("detail_capture_id"),
             "url",

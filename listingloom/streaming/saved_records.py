@@ -26,7 +26,10 @@ class PriceDrops(LiveTable):
     output_mode = "update"
 
     _ORDER = (*SIGHTING_ORDER, "peak_amount")
-    _SCHEMA = "listing_id string, amount bigint, currency string, deal string, seen_at timestamp, peak_amount bigint, record_id bigint"
+    _SCHEMA = (
+        "listing_id string, amount bigint, currency string, deal string, seen_at timestamp, peak_amount bigint, "
+        "record_id bigint"
+    )
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
@@ -46,7 +49,8 @@ class PriceDrops(LiveTable):
 
     def read(self) -> DataFrame:
         drop = F.col("peak_amount") - F.col("amount")
-        return self._table.read().where(drop > 0).drop("record_id").withColumn("drop_share", drop / F.col("peak_amount"))
+        fallen = self._table.read().where(drop > 0).drop("record_id")
+        return fallen.withColumn("drop_share", drop / F.col("peak_amount"))
 
 
 class ListingSpells(LiveTable):

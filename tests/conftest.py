@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from listingloom.cli import JOBS
 from listingloom.session import get_session
 from tests.support import awkward
 from tests.support.tables import write_tables
@@ -46,11 +49,23 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> dict[str, Future[pa.Table]]:
+    """The result of each ``job`` that the module's tests ask for. Jobs this small finish sooner side by side."""
+    tests = [test for test in request.session.items if test.module is request.module and "results" in test.fixturenames]
+
+    def run(job: str) -> pa.Table:
+        return JOBS[job](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {job: pool.submit(run, job) for job in {test.callspec.params["job"] for test in tests}}
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""

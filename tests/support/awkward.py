@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 from random import Random
 
+from listingloom.sources.tables import RECORD_FIELDS
 from tests.support.tables import ROOT, at, saved_record
 
 NBSP = "\N{NO-BREAK SPACE}"
@@ -30,8 +31,20 @@ ODD_TEXTS = [
     "_x0041_x0042_",
     "Срочно 🏠\N{LINE SEPARATOR}İ",
 ]
-PRICES = ["500 Azn/ Ay", f"5{NBSP}00 AZN/Ay", "450 Azn/ Ay", "60 Azn/ Gün", "90 000 Azn", "85 000 azn", "700 USD", "0 Azn"]
+PRICES = [
+    "500 Azn/ Ay",
+    f"5{NBSP}00 AZN/Ay",
+    "450 Azn/ Ay",
+    "60 Azn/ Gün",
+    "90 000 Azn",
+    "85 000 azn",
+    "700 USD",
+    "0 Azn",
+]
 BAD_PRICES = ["", " ", "ask", "1234567890123 Azn", "500 Azn/ ay", "٥٠٠ Azn"]
+# Some of these lie exactly 5% apart, and some just more.
+AREAS = ["95", "100", "100", "94,99", "105.26", "999.5", "1000", "47,5"]
+FURTHER_LABELS = ["Qiymət", "Qiymət:", "Sahə:", "Price", "a.b `c`", "record_id", *ODD_TEXTS]
 LABEL_LINES = [
     "<p><b>Şəhər</b>&nbsp;<i>Port &amp; Bay</i>\n</p>",
     "<p><b>K:</b> <A TITLE='a\"b' href=/x>v</A><br></p>",
@@ -42,10 +55,7 @@ LABEL_LINES = [
     "<p><b>open</b> outer",
     "<p><b>stray</b> a</i>b<!-- <b>not</b> --><u/></p>",
     "<p><b>Price</b> capital</p><p><b>a.b `c`</b> dotted</p><p><b>blank</b></p>",
-    *[
-        f"<p><b>{name}</b> labelled {name}</p>"
-        for name in "listing_id url title price listing_code full_title description date phone images image_url ajax_data".split()
-    ],
+    *[f"<p><b>{name}</b> labelled {name}</p>" for name in (*RECORD_FIELDS, "images", "image_url", "ajax_data")],
 ]
 REPLIES = [
     '{"ok":1,"tel":"0000001"}',
@@ -103,7 +113,21 @@ CSV_FILES = [
     "",
     None,
 ]
-LINKS = ["", "?p=2", "#top", "b.html", "./c", "/a/../b", "../../x/./y/..", "/a/b/.?q=/../#/..", "//cdn.example/a/../x", "..a/b..", "HTTP://Other.example/a/../b", "mailto:a@b.example", "/ə ü&amp;=1"]
+LINKS = [
+    "",
+    "?p=2",
+    "#top",
+    "b.html",
+    "./c",
+    "/a/../b",
+    "../../x/./y/..",
+    "/a/b/.?q=/../#/..",
+    "//cdn.example/a/../x",
+    "..a/b..",
+    "HTTP://Other.example/a/../b",
+    "mailto:a@b.example",
+    "/ə ü&amp;=1",
+]
 
 
 def tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -122,7 +146,9 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "lookup_requests": [
             {"request_id": number, "url": url, "requested_at": at(days=1)}
-            for number, url in enumerate([None, "", f" {_url(1)}", "/flat-2.html", _url(3), *map(_url, range(LISTINGS))])
+            for number, url in enumerate(
+                [None, "", f" {_url(1)}", "/flat-2.html", _url(3), *map(_url, range(LISTINGS))]
+            )
         ],
         "saved_listings": _with_copies(random, [_saved(random, number) for number in range(900)]),
         "export_files": [
@@ -165,7 +191,9 @@ def _captures(random: Random, responses: list[dict]) -> list[dict]:
     """The responses at few distinct times, many of them around midnight and exactly 30 seconds apart."""
     rows = []
     for number, response in enumerate(responses):
-        moment = at(days=random.choice([1, 2, 29, 30, 31]), seconds=random.choice([-61, -15, 0, 15, 15.000001, 45, 60, 300]))
+        moment = at(
+            days=random.choice([1, 2, 29, 30, 31]), seconds=random.choice([-61, -15, 0, 15, 15.000001, 45, 60, 300])
+        )
         status, body = _mostly(random, 200, 302, 399, 400, 404, 410, 429, 500, None), response["body"]
         if moment.minute in (59, 0) and moment.day in (1, 2) and random.random() < 0.7:
             status, body = random.choice([(429, body), (200, None), (None, None)])
@@ -175,15 +203,31 @@ def _captures(random: Random, responses: list[dict]) -> list[dict]:
 
 def _card(random: Random) -> str:
     path = f"flat-{_hot(random, LISTINGS + 5)}.html"
-    href = _mostly(random, random.choice(["/", "", "/x/../", "//listings.example/"]) + path, f"/{path}?a=1&amp;b-2", *LINKS)
+    href = _mostly(
+        random, random.choice(["/", "", "/x/../", "//listings.example/"]) + path, f"/{path}?a=1&amp;b-2", *LINKS
+    )
     return "".join(
         [
-            _mostly(random, '<div class="nobj prod">', "<DIV CLASS='nobj  prod' k=1>", '<div class="prod nobj">', '<div class="nobj prod vip">'),
-            _mostly(random, f'<a href="{href}"></a>', "<a name=off></a>", "<a href></a>", f"<a></a><a href=/{path}></a>"),
+            _mostly(
+                random,
+                '<div class="nobj prod">',
+                "<DIV CLASS='nobj  prod' k=1>",
+                '<div class="prod nobj">',
+                '<div class="nobj prod vip">',
+            ),
+            _mostly(
+                random, f'<a href="{href}"></a>', "<a name=off></a>", "<a href></a>", f"<a></a><a href=/{path}></a>"
+            ),
             _mostly(random, '<img src="t.jpg">', '<img><img src="/second.jpg">', '<img src="">', ""),
             _mostly(random, "<b> North r. </b>", "<b>&nbsp;a<i>b</i><!-- c -->\n</b>", "<B>&#601;</B>", ""),
-            _mostly(random, '<small class="catshwopen">Flat,\n2 rooms\n</small>', '<small class="catshwopen"><i>a</i> \n <i>b</i></small>'),
-            _mostly(random, f'<span class="big sprice">{random.choice(PRICES)}</span>', '<span class="Sprice">1</span>'),
+            _mostly(
+                random,
+                '<small class="catshwopen">Flat,\n2 rooms\n</small>',
+                '<small class="catshwopen"><i>a</i> \n <i>b</i></small>',
+            ),
+            _mostly(
+                random, f'<span class="big sprice">{random.choice(PRICES)}</span>', '<span class="Sprice">1</span>'
+            ),
             _mostly(random, "</div>\n", "", "</p></div>", "</div><script>'<div class=\"nobj prod\">'</script>"),
         ]
     )
@@ -191,7 +235,11 @@ def _card(random: Random) -> str:
 
 def _index_pages(random: Random) -> list[dict]:
     return [
-        {"crawl_id": run, "page_start": start, "body": "".join(_card(random) for _ in range(_mostly(random, 5, 0, 1, 2)))}
+        {
+            "crawl_id": run,
+            "page_start": start,
+            "body": "".join(_card(random) for _ in range(_mostly(random, 5, 0, 1, 2))),
+        }
         for run in range(13)
         for start in [-4, 0, 2, 4, 8, 12, 16, 20, 2**40]
         for _ in range(_mostly(random, 1, 0, 2, 3))
@@ -199,18 +247,33 @@ def _index_pages(random: Random) -> list[dict]:
 
 
 def _token(random: Random, listing: int) -> dict[str, str | None]:
-    return {"id": _mostly(random, str(listing % 30), ""), "t": "product", "h": "h", "rf": _mostly(random, None, "", "top")}
+    return {
+        "id": _mostly(random, str(listing % 30), ""),
+        "t": "product",
+        "h": "h",
+        "rf": _mostly(random, None, "", "top"),
+    }
 
 
 def _detail_page(random: Random, listing: int) -> str:
     token = " ".join(f'data-{part}="{value}"' for part, value in _token(random, listing).items() if value is not None)
-    slides = [f"/photo/{listing // 2}.jpg", _mostly(random, "", f"photo/{listing // 2 + 1}.jpg"), "/stock.jpg", "/stock.jpg"]
+    slides = [
+        f"/photo/{listing // 2}.jpg",
+        _mostly(random, "", f"photo/{listing // 2 + 1}.jpg"),
+        "/stock.jpg",
+        "/stock.jpg",
+    ]
     gallery = "".join(f'<a rel="nofollow slider" href="{href}"></a>' for href in slides)
     contact = _mostly(random, " Made Up <br>", "<i>element</i>", " <i>space</i>", "")
     article = [
         _mostly(random, f"<p><b>Qiymət</b> {random.choice(PRICES)}</p>", "<p><b>Qiymət</b></p>", ""),
         *random.sample(LABEL_LINES, 3),
-        _mostly(random, '<p class="infop100 fullteshow"> Bright &lt;flat&gt;\n</p>', '<p class="infop100 fullteshow"></p>', ""),
+        _mostly(
+            random,
+            '<p class="infop100 fullteshow"> Bright &lt;flat&gt;\n</p>',
+            '<p class="infop100 fullteshow"></p>',
+            "",
+        ),
         f'<div class="infocontact"><span class="glyphicon glyphicon-user"></span>{contact}</div>',
         _mostly(random, '<span class="viewsbb">01.02.2024</span>', ""),
     ]
@@ -249,7 +312,15 @@ def _lines() -> list[str | None]:
         {"kind": "phone", "id": "1", "capture_id": 0},
         *[
             {"fetched_at": text}
-            for text in ("2023-02-29T00:00:00Z", "2024-01-01T25:00:00Z", "2024-06-30T23:59:60Z", "2024-1-1T0:0:0Z", "2024-01-01T00:00:00Z\n", "0000-01-01T00:00:00Z", 5)
+            for text in (
+                "2023-02-29T00:00:00Z",
+                "2024-01-01T25:00:00Z",
+                "2024-06-30T23:59:60Z",
+                "2024-1-1T0:0:0Z",
+                "2024-01-01T00:00:00Z\n",
+                "0000-01-01T00:00:00Z",
+                5,
+            )
         ],
         *[{"status": status} for status in ("200", 200.0, 2**31, -(2**31), False)],
         {"url": None},
@@ -259,7 +330,19 @@ def _lines() -> list[str | None]:
     lines = [json.dumps({"capture_id": number, **base, **change}) for number, change in enumerate(changes)]
     whole = lines[0]
     repeated_member = whole.replace('"kind"', '"capture_id": 900, "kind": 5, "kind"')
-    return [*lines, repeated_member, whole.replace(": 0,", ": 1e3,"), whole, whole[:-1], whole * 2, f"[{whole}]", None, "", f" \t{NBSP}", "text"]
+    return [
+        *lines,
+        repeated_member,
+        whole.replace(": 0,", ": 1e3,"),
+        whole,
+        whole[:-1],
+        whole * 2,
+        f"[{whole}]",
+        None,
+        "",
+        f" \t{NBSP}",
+        "text",
+    ]
 
 
 def _listing_id(random: Random) -> str:
@@ -268,15 +351,18 @@ def _listing_id(random: Random) -> str:
 
 def _saved(random: Random, number: int) -> dict:
     listing_id = _listing_id(random)
+    area = random.choice([*AREAS, random.randrange(900, 1100)])
     labels = {
         "Kateqoriya": _mostly(random, "Flat", '<a href="/flat/">Flat</a>', "House", ""),
-        _mostly(random, "Şəhər", "Şəhər:", "şəhər", " Şəhər : "): _mostly(random, "Port", f"<i>Port</i>{NBSP}", "İnland", "<br/>"),
+        _mostly(random, "Şəhər", "Şəhər:", "şəhər", " Şəhər : "): _mostly(
+            random, "Port", f"<i>Port</i>{NBSP}", "İnland", "<br/>"
+        ),
         "Otaq Sayı": _mostly(random, "2", "0", "5+", "12345", "3"),
         "Mərtəbə": _mostly(random, "3", "12", "x"),
         "Mərtəbə sayı": "9",
-        "Sahə": _mostly(random, random.choice(["95", "100", "100", "94,99", "105.26", "999.5", "1000", "47,5", str(random.randrange(900, 1100))]) + " m²", "6 sot", "0 m²", "1.234 m²"),
+        "Sahə": _mostly(random, f"{area} m²", "6 sot", "0 m²", "1.234 m²"),
         "Ünvan": _mostly(random, "Made küç. 1", "MADE  küçəsi, 1", "İn küç 2", "küç."),
-        **{random.choice(["Qiymət", "Qiymət:", "Sahə:", "Price", "a.b `c`", "record_id", *ODD_TEXTS]): random.choice([*PRICES, *ODD_TEXTS]) for _ in range(2)},
+        **{random.choice(FURTHER_LABELS): random.choice([*PRICES, *ODD_TEXTS]) for _ in range(2)},
     }
     numbers = [f"000 {_hot(random, 400):04d}", f"(000) {random.randrange(400):04d}", "123456", "hidden"]
     return saved_record(
@@ -286,10 +372,17 @@ def _saved(random: Random, number: int) -> dict:
         crawl_id=random.randrange(14),
         page_start=4 * random.randrange(3),
         card_pos=random.randrange(4),
-        seen_at=at(days=random.choice([1, 15, 29, 30, 31, 35, 60, 91, 121]), microseconds=random.choice([0, 0, -1, 6e8, 12e8])),
+        seen_at=at(
+            days=random.choice([1, 15, 29, 30, 31, 35, 60, 91, 121]), microseconds=random.choice([0, 0, -1, 6e8, 12e8])
+        ),
         url=_mostly(random, f"{ROOT}/flat-{listing_id}.html", f"{ROOT}/other-{listing_id}.html"),
         title=_mostly(random, "North r., Harbour m.", f" South{NBSP} r. ,North r.", " r., m.", "north R.", NBSP, ""),
-        price=_mostly(random, _mostly(random, f"{random.randrange(8, 12)}0 000 Azn", "9 000 Azn", "900 000 Azn", *PRICES), *PRICES, *BAD_PRICES),
+        price=_mostly(
+            random,
+            _mostly(random, f"{random.randrange(8, 12)}0 000 Azn", "9 000 Azn", "900 000 Azn", *PRICES),
+            *PRICES,
+            *BAD_PRICES,
+        ),
         listing_code=_mostly(random, f"Elan kodu: {listing_id}", None, "no digits", "1 then 2 ."),
         full_title=random.choice([None, *ODD_TEXTS]),
         description="🏠" * 33_000 if number == 5 else random.choice([None, *ODD_TEXTS]),
@@ -308,6 +401,14 @@ def _other_pages() -> list[dict]:
         "",
         None,
     ]
-    urls = ["https://a.example/deep/path?q#f", "http://b.example:8080?x", "ftp://c.example", "https:///no-host", "a.example/x", "", None]
+    urls = [
+        "https://a.example/deep/path?q#f",
+        "http://b.example:8080?x",
+        "ftp://c.example",
+        "https:///no-host",
+        "a.example/x",
+        "",
+        None,
+    ]
     pages = [{"url": url, "html": html} for url in urls for html in bodies]
     return [{"page_id": number, **page} for number, page in enumerate(pages)]

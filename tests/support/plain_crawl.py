@@ -53,10 +53,14 @@ class PlainCrawl:
         self._index = latest(captures("index_captures"), "crawl_id", "page_start")
         self._cards = {page: cards_in(capture) for page, capture in self._index.items()}
         self._previews = [card for cards in self._cards.values() for card in cards if card["url"]]
-        self._all_previews = [card for capture in captures("index_captures") for card in cards_in(capture) if card["url"]]
+        self._all_previews = [
+            card for capture in captures("index_captures") for card in cards_in(capture) if card["url"]
+        ]
 
         self._fetches = grouped(captures("detail_captures"), "url")
-        self._all_details = {row["capture_id"]: found for row in captures("detail_captures") if (found := detail_in(row))}
+        self._all_details = {
+            row["capture_id"]: found for row in captures("detail_captures") if (found := detail_in(row))
+        }
         newest = {fetches[-1]["capture_id"] for fetches in self._fetches.values()}
         self._details = {detail["url"]: detail for number, detail in self._all_details.items() if number in newest}
 
@@ -65,6 +69,14 @@ class PlainCrawl:
     def preview_fields(self) -> Iterable[dict]:
         return (pick(card, *PLACE, "fetched_at", *CARD, "image_url") for card in self._previews)
 
+    def explode_cards(self) -> Iterable[dict]:
+        return ({**pick(card, *PLACE, "href"), **card["raw"]} for cards in self._cards.values() for card in cards)
+
+    def clean_text(self) -> Iterable[dict]:
+        for card in (card for cards in self._cards.values() for card in cards):
+            for field, raw in card["raw"].items():
+                yield {**pick(card, *PLACE), "field": field, "raw": raw, "clean": card[field]}
+
     def linked_cards(self) -> Iterable[dict]:
         return (pick(card, *PLACE, "href") for card in self._previews)
 
@@ -72,12 +84,19 @@ class PlainCrawl:
         return (pick(card, *PLACE, "href", "url") for card in self._previews)
 
     def listing_ids(self) -> Iterable[dict]:
-        return ({**pick(cards[0], "url", "listing_id"), "cards": len(cards)} for cards in grouped(self._previews, "url").values())
+        return (
+            {**pick(cards[0], "url", "listing_id"), "cards": len(cards)}
+            for cards in grouped(self._previews, "url").values()
+        )
 
     def detail_fields(self) -> Iterable[dict]:
         for detail in self._details.values():
             token = {f"token_{part}": value for part, value in zip(TOKEN, detail["token"] or [None] * 4)}
-            yield {**pick(detail, "url", "capture_id", "has_article", *PAGE), "has_token": bool(detail["token"]), **token}
+            yield {
+                **pick(detail, "url", "capture_id", "has_article", *PAGE),
+                "has_token": bool(detail["token"]),
+                **token,
+            }
 
     def detail_attributes(self) -> Iterable[dict]:
         for url, detail in self._details.items():
@@ -133,13 +152,19 @@ class PlainCrawl:
         return [{"runs": len(self._runs), "listings": len(self._kept())}]
 
     def incremental_listings(self) -> Iterable[dict]:
-        return ({"capture_id": card["capture_id"], **self._record(card)} for card in self._survivors(self._all_previews))
+        return (
+            {"capture_id": card["capture_id"], **self._record(card)} for card in self._survivors(self._all_previews)
+        )
 
     def export_all(self) -> Iterable[dict]:
         names, filled, tokens = set(), 0, False
         for card in self._kept():
             detail, fields = self._details[card["url"]], pick(self._record(card), *CARD, *PAGE, "phone")
-            labels = {name: value for name, value in detail["labels"].items() if name not in ("images", "image_url", "ajax_data")}
+            labels = {
+                name: value
+                for name, value in detail["labels"].items()
+                if name not in ("images", "image_url", "ajax_data")
+            }
             members = {name: value for name, value in (labels | fields).items() if value is not None}
             names |= {*members, *(["phone"] if has_lookup(detail) else [])}
             filled += sum(map(bool, members.values()))
@@ -184,14 +209,23 @@ class PlainCrawl:
         for page in (page for run in self._runs for page in self._pages(run)):
             if not page["cards"]:
                 url, reason = f"{ROOT}/homelist/?start={page['page_start']}", page["failure"] or "no_cards"
-                yield {**pick(page, "crawl_id", "page_start"), "card_pos": -1, "stage": "page", "reason": reason, "url": url}
+                yield {
+                    **pick(page, "crawl_id", "page_start"),
+                    "card_pos": -1,
+                    "stage": "page",
+                    "reason": reason,
+                    "url": url,
+                }
             for card in page["cards"]:
                 if failure := self._failure(card["url"]):
                     yield {**pick(card, *PLACE, "url"), "stage": failure[0], "reason": failure[1]}
 
     def upsert_current_listings(self) -> Iterable[dict]:
         saved = [{**row, "built": False} for row in self._saved]
-        built = [{**self._record(card), "seen_at": card["fetched_at"], "built": True, "record_id": 0} for card in self._kept()]
+        built = [
+            {**self._record(card), "seen_at": card["fetched_at"], "built": True, "record_id": 0}
+            for card in self._kept()
+        ]
         ordered = sorted(saved + built, key=itemgetter("seen_at", *PLACE, "built", "record_id"))
         for seen in grouped(ordered, "listing_id").values():
             yield {
@@ -258,22 +292,30 @@ class PlainCrawl:
             match = next(filter(answered, later), None)
             detail = match and self._all_details.get(match["capture_id"])
             price = detail and detail["labels"].get("Qiymət")
+            prices = [price, card["price"]]
             yield {
                 **pick(card, *PLACE, "url"),
                 "card_price": card["price"],
                 "detail_capture_id": match and match["capture_id"],
                 "lag_ms": match and (match["fetched_at"] - card["fetched_at"]) // timedelta(milliseconds=1),
                 "detail_price": price,
-                "same_price": "".join(price.split()) == "".join(card["price"].split()) if price and card["price"] else None,
+                "same_price": len({"".join(text.split()) for text in prices}) == 1 if all(prices) else None,
             }
 
     def detail_change_log(self) -> Iterable[dict]:
         for pages in grouped(self._all_details.values(), "url").values():
             for old, new in zip(pages, pages[1:]):
                 step = {**pick(new, "capture_id", "url", "fetched_at"), "previous_capture_id": old["capture_id"]}
-                for source, was, now in (("field", pick(old, *PAGE), pick(new, *PAGE)), ("label", old["labels"], new["labels"])):
+                sides = {"field": (pick(old, *PAGE), pick(new, *PAGE)), "label": (old["labels"], new["labels"])}
+                for source, (was, now) in sides.items():
                     for name in (name for name in was | now if was.get(name) != now.get(name)):
-                        yield {**step, "source": source, "name": name, "old_value": was.get(name), "new_value": now.get(name)}
+                        yield {
+                            **step,
+                            "source": source,
+                            "name": name,
+                            "old_value": was.get(name),
+                            "new_value": now.get(name),
+                        }
 
     def photo_clusters(self) -> Iterable[dict]:
         clusters = {url: {url} for url in self._details}
@@ -281,22 +323,32 @@ class PlainCrawl:
             if len(urls := {row["url"] for row in rows}) <= 20:
                 united = set().union(*(clusters[url] for url in urls))
                 clusters.update(dict.fromkeys(united, united))
-        return ({"url": url, "cluster_url": min(members), "cluster_size": len(members)} for url, members in clusters.items())
+        return (
+            {"url": url, "cluster_url": min(members), "cluster_size": len(members)} for url, members in clusters.items()
+        )
 
     def stream_new_listings(self) -> Iterable[dict]:
         for first, *_ in grouped(self._all_previews, "listing_id").values():
-            yield {**pick(first, "listing_id", "crawl_id", "page_start", "url", "title", "price"), "first_seen": first["fetched_at"]}
+            yield {
+                **pick(first, "listing_id", "crawl_id", "page_start", "url", "title", "price"),
+                "first_seen": first["fetched_at"],
+            }
 
     def stream_latest_details(self) -> Iterable[dict]:
         for fetches in self._fetches.values():
             telling = [row for row in fetches if row["capture_id"] in self._all_details or row["status"] in (404, 410)]
             if telling and (detail := self._all_details.get(telling[-1]["capture_id"])):
-                yield {**pick(detail, "url", "capture_id", "fetched_at", *PAGE), "price": detail["labels"].get("Qiymət")}
+                yield {
+                    **pick(detail, "url", "capture_id", "fetched_at", *PAGE),
+                    "price": detail["labels"].get("Qiymət"),
+                }
 
     def stream_detail_phone_join(self) -> Iterable[dict]:
         for page in filter(has_lookup, self._all_details.values()):
             replies = self._replies.get(page["token"], [])
-            timely = [reply for reply in replies if 0 <= (reply["fetched_at"] - page["fetched_at"]).total_seconds() <= 30]
+            timely = [
+                reply for reply in replies if 0 <= (reply["fetched_at"] - page["fetched_at"]).total_seconds() <= 30
+            ]
             reply = min(timely, key=lambda row: (row["fetched_at"], -row["capture_id"]), default=None)
             yield {
                 "detail_capture_id": page["capture_id"],
@@ -334,7 +386,10 @@ class PlainCrawl:
 
     def _phone(self, detail: dict, attempted: bool) -> dict:
         phone = self._reply(detail["token"])["phone"] if attempted else None
-        return {"phone": phone, "phone_status": "not_attempted" if not attempted else "failed" if phone is None else "ok"}
+        return {
+            "phone": phone,
+            "phone_status": "not_attempted" if not attempted else "failed" if phone is None else "ok",
+        }
 
     def _page_fields(self, detail: dict) -> dict:
         labelled = {name: detail["labels"].get(name, detail[name]) for name in PAGE}
@@ -355,7 +410,9 @@ class PlainCrawl:
     def _failure(self, url: str | None) -> tuple[str, str] | None:
         if url is None:
             return "card", "no_link"
+        if url not in self._fetches:
+            return "detail", "missing"
         if url not in self._details:
-            return "detail", "missing" if url not in self._fetches else "empty" if answered(self._fetches[url][-1]) else "failed"
+            return "detail", "empty" if answered(self._fetches[url][-1]) else "failed"
         outcome = self._reply(self._details[url]["token"])["outcome"]
         return ("phone", outcome) if has_lookup(self._details[url]) and outcome != "ok" else None

@@ -87,11 +87,15 @@ class PlainFiles:
         for file_id, text in self._files(".json"):
             elements = strict_json(text)
             for position, element in enumerate(elements if isinstance(elements, list) else []):
-                token = element.pop("ajax_data", None) if isinstance(element, dict) else None
-                given = {name: value for name, value in element.items() if value is not None} if isinstance(element, dict) else {}
+                members = element if isinstance(element, dict) else {}
+                token = members.pop("ajax_data", None)
+                given = {name: value for name, value in members.items() if value is not None}
                 if {"listing_id", "url"} <= given.keys() and all(isinstance(value, str) for value in given.values()):
                     token_id = token.get("id") if isinstance(token, dict) else None
-                    yield {**self._record(file_id, position, given), "token_id": token_id if isinstance(token_id, str) else None}
+                    yield {
+                        **self._record(file_id, position, given),
+                        "token_id": token_id if isinstance(token_id, str) else None,
+                    }
 
     def import_csv_exports(self) -> Iterable[dict]:
         for file_id, text in self._files(".csv"):
@@ -113,7 +117,14 @@ class PlainFiles:
         for source, rows in (("json", self.import_json_exports()), ("csv", self.import_csv_exports())):
             for row in rows:
                 file_id = row.pop("file_id")
-                yield {"source": source, "source_id": file_id, "as_of": written[file_id], "crawl_id": None, "token_id": None, **row}
+                yield {
+                    "source": source,
+                    "source_id": file_id,
+                    "as_of": written[file_id],
+                    "crawl_id": None,
+                    "token_id": None,
+                    **row,
+                }
 
     def profile_extract_pages(self) -> Iterable[dict]:
         for row in table_rows(self._data_dir, "pages"):
@@ -134,7 +145,13 @@ class PlainFiles:
             found = re.match(r"[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+", row["url"] or "")
             root = found and found[0]
             for pos, href in enumerate(link.attributes["href"] for link in parse(row["html"]).all("a", "href")):
-                yield {"page_id": row["page_id"], "pos": pos, "href": href, "site_root": root, "link": absolute(href, root)}
+                yield {
+                    "page_id": row["page_id"],
+                    "pos": pos,
+                    "href": href,
+                    "site_root": root,
+                    "link": absolute(href, root),
+                }
 
     def _files(self, ending: str) -> Iterable[tuple[int, str]]:
         for file in table_rows(self._data_dir, "export_files"):

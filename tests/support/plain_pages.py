@@ -10,6 +10,7 @@ from tests.support.tables import ROOT
 from tests.support.tree import Node, parse
 
 NOTHING = Node("")
+CARD_TEXTS = {"title": ["b"], "category": ["small", "class", "catshwopen"], "price": ["span", "class", "sprice"]}
 
 
 def text_of(node: Node | None) -> str | None:
@@ -41,9 +42,11 @@ def answered(capture: dict) -> bool:
 def cards_in(capture: dict) -> list[dict]:
     """All cards of an index capture; one without a link has no URL."""
     cards = []
-    for position, card in enumerate(parse(capture["body"]).all("div", "class", "nobj prod") if answered(capture) else []):
+    page = parse(capture["body"] if answered(capture) else None)
+    for position, card in enumerate(page.all("div", "class", "nobj prod")):
         link, source = card.one("a", "href"), (card.one("img") or NOTHING).attributes.get("src")
         url = link and absolute(link.attributes["href"])
+        texts = {name: card.one(*selector) for name, selector in CARD_TEXTS.items()}
         cards.append(
             {
                 **capture,
@@ -51,9 +54,10 @@ def cards_in(capture: dict) -> list[dict]:
                 "href": link and link.attributes["href"],
                 "url": url,
                 "listing_id": url and url.rpartition("-")[2].replace(".html", ""),
-                "title": text_of(card.one("b")) or "",
-                "category": (text_of(card.one("small", "class", "catshwopen")) or "").replace("\n", " "),
-                "price": text_of(card.one("span", "class", "sprice")) or "",
+                "raw": {name: node and node.text() for name, node in texts.items()},
+                "title": text_of(texts["title"]) or "",
+                "category": (text_of(texts["category"]) or "").replace("\n", " "),
+                "price": text_of(texts["price"]) or "",
                 "image_url": absolute(source) if source else "",
             }
         )
@@ -106,5 +110,11 @@ def reply_in(capture: dict) -> dict:
     elif (tel := body.get("tel")) is None:
         outcome = "no_tel"
     else:
-        outcome, phone = "ok", tel if isinstance(tel, str) else json.dumps(tel, separators=(",", ":"), ensure_ascii=False)
-    return {**capture, "token": tuple(capture[part] for part in ("id", "t", "h", "rf")), "outcome": outcome, "phone": phone}
+        outcome = "ok"
+        phone = tel if isinstance(tel, str) else json.dumps(tel, separators=(",", ":"), ensure_ascii=False)
+    return {
+        **capture,
+        "token": tuple(capture[part] for part in ("id", "t", "h", "rf")),
+        "outcome": outcome,
+        "phone": phone,
+    }

@@ -66,7 +66,9 @@ def test_hot_urls_among_far_more_urls_than_the_sketch_holds(spark):
 
 def test_the_price_index_equals_least_squares_over_all_pairs(spark, data_dir):
     typed = run_sql(data_dir, duckdb_sql("typed_listings")).to_pylist()
-    priced = sorted((row for row in typed if row["currency"] == "AZN" and row["amount"]), key=itemgetter("seen_at", "record_id"))
+    priced = sorted(
+        (row for row in typed if row["currency"] == "AZN" and row["amount"]), key=itemgetter("seen_at", "record_id")
+    )
     pairs = []
     for (_, deal), rows in grouped(priced, "listing_id", "deal").items():
         monthly = list({month_of(row): row["amount"] for row in rows}.items())
@@ -88,7 +90,10 @@ def test_the_price_index_equals_least_squares_over_all_pairs(spark, data_dir):
 
 def test_months_that_no_pair_links_to_the_first_have_no_index(spark):
     prices = [("a", 0, 100), ("a", 40, 110), ("b", 70, 100), ("b", 100, 50), ("slip", 40, 100), ("slip", 70, 1000)]
-    saved = [saved_record(n, listing, seen_at=at(days=day), price=f"{amount} Azn") for n, (listing, day, amount) in enumerate(prices)]
+    saved = [
+        saved_record(n, listing, seen_at=at(days=day), price=f"{amount} Azn")
+        for n, (listing, day, amount) in enumerate(prices)
+    ]
     index = repeat_price_index(frame(spark, "saved_listings", saved)).orderBy("month")
     assert [row.price_index for row in index.collect()] == [100, pytest.approx(110), None, None]
 

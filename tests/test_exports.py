@@ -8,7 +8,7 @@ from zipfile import ZipFile
 import pytest
 from pyspark.sql import functions as F
 
-from listingloom.operators.records import flat_header, wide_columns
+from listingloom.operators.records import wide_columns
 from listingloom.plans.exports import widen_listings
 from listingloom.sinks import exports, workbooks
 from listingloom.sinks.exports import export_records
@@ -76,7 +76,11 @@ def test_files_hold_the_records_in_order(spark, records, out, configure):
     assert list(sheets[0][2].items())[5:] == [("H3", AWKWARD_VALUE), ("I3", "=1+1"), ("J3", "no name"), ("L3", "007")]
 
     configure({"spark.sql.files.maxPartitionBytes": "700"})
-    for cells in (read_json_members(written["json"]), read_csv_cells(written["csv"]), read_workbook_cells(written["xlsx"])):
+    for cells in (
+        read_json_members(written["json"]),
+        read_csv_cells(written["csv"]),
+        read_workbook_cells(written["xlsx"]),
+    ):
         urls = {row["record_no"]: row["value"] for row in rows_of(cells.where(F.col("value").startswith(ROOT)))}
         assert urls == {number: record["url"] for number, record in enumerate(RECORDS)}
 

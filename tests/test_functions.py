@@ -118,7 +118,9 @@ def decoded(found):
 
 
 def test_objects_are_read_as_strictly_as_by_the_standard_library(evaluate):
-    texts = list(damaged('{"a": 1, "b": "1", "c": [2.5, {"d": null}], "e": "q\\"\\\\\\u0259", "a": true, "f": null}', 6000))
+    texts = list(
+        damaged('{"a": 1, "b": "1", "c": [2.5, {"d": null}], "e": "q\\"\\\\\\u0259", "a": true, "f": null}', 6000)
+    )
     for text, members in zip(texts, evaluate(object_members, texts)):
         expected = strict_json(text)
         actual = None if members is None else {found["key"]: decoded(found) for found in members}

@@ -28,7 +28,9 @@ SMALL_SKEW = {
 def rows(spark):
     """Half of the rows have the null key."""
     key = F.when(F.col("id") % 2 == 1, F.col("id") % 101)
-    return spark.range(ROWS, numPartitions=8).select("id", key.alias("key"), F.pmod(F.hash("id"), F.lit(97)).alias("value"))
+    return spark.range(ROWS, numPartitions=8).select(
+        "id", key.alias("key"), F.pmod(F.hash("id"), F.lit(97)).alias("value")
+    )
 
 
 def largest_task(result):
@@ -54,7 +56,8 @@ def test_lookup_shares_a_hot_key_among_tasks(rows, configure, settings):
 
 @pytest.mark.parametrize("slice_rows", [1, 50, ROWS])
 def test_sliced_windows_equal_plain_ones(rows, slice_rows):
-    sliced, plain = SlicedWindow(["key"], ["id"], F.floor(F.col("id") / slice_rows)), Window.partitionBy("key").orderBy("id")
+    sliced = SlicedWindow(["key"], ["id"], F.floor(F.col("id") / slice_rows))
+    plain = Window.partitionBy("key").orderBy("id")
     rare = F.when(F.col("value") < 2, F.col("id"))
     actual = sliced.lag(rows, "before", rare)
     actual = sliced.running_sum(actual, "sum", F.col("value"))
@@ -64,6 +67,11 @@ def test_sliced_windows_equal_plain_ones(rows, slice_rows):
     )
     assert_same_rows(rows_of(actual), rows_of(expected))
 
+    level = F.col("value") < 70
+    runs = rows.withColumn("before", F.lag(level).over(plain))
+    runs = runs.withColumn("run", F.count_if(~level.eqNullSafe(F.col("before"))).over(plain))
+    assert_same_rows(rows_of(sliced.number_runs(rows, "run", level, "before")), rows_of(runs))
+
     near = rows.withColumn("near", F.collect_list("id").over(plain.rowsBetween(-3, 3)))
     for row in rows_of(sliced.around(near, "around", F.col("id"), 3)):
         assert set(row["near"]) <= set(row["around"])
@@ -92,7 +100,13 @@ def test_medians_are_exact(spark):
     groups[-2] = [2.0] * 50 + [3.0] * 51
     values = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key int, value double")
     expected = [
-        {"key": key, "size": len(group), "least": min(group), "median": statistics.median(group), "greatest": max(group)}
+        {
+            "key": key,
+            "size": len(group),
+            "least": min(group),
+            "median": statistics.median(group),
+            "greatest": max(group),
+        }
         for key, group in groups.items()
     ]
     assert_same_rows(rows_of(exact_medians(values, ["key"], F.col("value"))), expected)

@@ -4,10 +4,9 @@ from functools import cache
 
 import pytest
 
-from listingloom.cli import JOBS
 from tests.support.plain_crawl import PlainCrawl, pick
 from tests.support.plain_files import PlainFiles
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows
 
 MODELS = {job: model for model in (PlainCrawl, PlainFiles) for job in vars(model) if not job.startswith("_")}
 
@@ -24,8 +23,8 @@ def expected_rows(job, data_dir):
 
 
 @pytest.mark.parametrize("job", MODELS)
-def test_job_equals_brute_force(spark, data_dir, job):
-    assert_same_rows(rows_of(JOBS[job](spark, data_dir)), expected_rows(job, data_dir))
+def test_job_equals_brute_force(results, data_dir, job):
+    assert_same_rows(results[job].result().to_pylist(), expected_rows(job, data_dir))
 
 
 @pytest.mark.parametrize(
@@ -38,6 +37,6 @@ def test_job_equals_brute_force(spark, data_dir, job):
         ("detail_date", ["date"]),
     ],
 )
-def test_a_field_extracted_alone_is_the_same(spark, awkward_dir, job, columns):
-    expected = [pick(row, "url", *columns) for row in expected_rows("detail_fields", awkward_dir)]
-    assert_same_rows(rows_of(JOBS[job](spark, awkward_dir)), expected)
+def test_a_field_extracted_alone_is_the_same(results, data_dir, job, columns):
+    expected = [pick(row, "url", *columns) for row in expected_rows("detail_fields", data_dir)]
+    assert_same_rows(results[job].result().to_pylist(), expected)

@@ -13,9 +13,9 @@ def columns(table):
 
 
 @pytest.mark.parametrize("job", [name for name in statement_names() if name in JOBS])
-def test_job_equals_its_sql(spark, data_dir, job):
+def test_job_equals_its_sql(results, data_dir, job):
     expected = run_sql(data_dir, duckdb_sql(job))
-    actual = JOBS[job](spark, data_dir).toArrow()
+    actual = results[job].result()
     assert expected.num_rows > 0
     assert columns(actual) == columns(expected)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

@@ -68,7 +68,9 @@ def test_every_record_is_either_clean_or_quarantined(spark, awkward_dir, tmp_pat
     validate_saved_listings(spark, awkward_dir, str(tmp_path))
     clean, flawed = stored(spark, tmp_path / "clean_listings"), stored(spark, tmp_path / "quarantined_listings")
     assert clean and all([row.pop("rules") for row in flawed])
-    assert_same_rows(clean + flawed, {row["record_id"]: row for row in table_rows(awkward_dir, "saved_listings")}.values())
+    assert_same_rows(
+        clean + flawed, {row["record_id"]: row for row in table_rows(awkward_dir, "saved_listings")}.values()
+    )
 
 
 # The phone numbers are made up.
@@ -77,7 +79,11 @@ RUNS = {
     2: [saved_record(0, "known", crawl_id=2, seen_at=at(days=2), phone="0000002"), saved_record(1, "new", crawl_id=2)],
     3: [saved_record(0, "known", crawl_id=3, seen_at=at(days=3), price="90 Azn")],
 }
-MERGED = {"known": (3, "90 Azn", None, "0000002"), "untouched": (1, "100 Azn", None, None), "new": (1, "100 Azn", None, None)}
+MERGED = {
+    "known": (3, "90 Azn", None, "0000002"),
+    "untouched": (1, "100 Azn", None, None),
+    "new": (1, "100 Azn", None, None),
+}
 
 
 def runs(spark, *numbers):

@@ -64,7 +64,9 @@ def test_what_the_end_of_the_page_cuts_off_is_no_text(ending):
     assert Page(f"<p>kept{ending}").text(PAGE) == "kept"
 
 
-@pytest.mark.parametrize("piece", ["<p><b>x", "<b></i>", "<a ", '<a x="', "<!--", "<script>", "<script ", "&#" + "9" * 50])
+@pytest.mark.parametrize(
+    "piece", ["<p><b>x", "<b></i>", "<a ", '<a x="', "<!--", "<script>", "<script ", "&#" + "9" * 50]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
     page = Page("<div>" + piece * 30_000)

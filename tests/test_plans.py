@@ -51,7 +51,9 @@ def test_python_runs_only_for_html_and_every_join_has_keys(spark, sample_dir, pl
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(steps)
 
 
-@pytest.mark.parametrize(("job", "unread"), [("approx_hot_urls", "body"), ("market_rollup", "description"), ("contact_portfolios", "attrs")])
+@pytest.mark.parametrize(
+    ("job", "unread"), [("approx_hot_urls", "body"), ("market_rollup", "description"), ("contact_portfolios", "attrs")]
+)
 def test_scans_leave_out_what_a_job_does_not_need(spark, sample_dir, plan_of, job, unread):
     schemas = re.findall(r"ReadSchema: (.*)", plan_of(JOBS[job](spark, sample_dir)))
     assert schemas and not any(unread in schema for schema in schemas)

@@ -5,7 +5,9 @@ from tests.support.plain_pages import cards_in, detail_in
 from tests.support.tables import ROOT, at, rows_of, table_rows, write_tables
 
 OLD_CARD = '<a href="/flat-{n}.html"><img src="/{n}.jpg"></a><b>Flat {n}</b><span class="sprice">{price}</span>'
-NEW_CARD = '<a href="/flat-{n}.html"><source src="/{n}.jpg"></a><b>Flat {n}</b><i>0 Azn</i><p><em class="a b">{price}</em></p>'
+NEW_CARD = (
+    '<a href="/flat-{n}.html"><source src="/{n}.jpg"></a><b>Flat {n}</b><i>0 Azn</i><p><em class="a b">{price}</em></p>'
+)
 THIRD_CARD = '<a href="/flat-{n}.html"><img src="/{n}.jpg"></a><b>Flat {n}</b><u id="cost">{price}</u>'
 OLD_PAGE = '<article><span class="viewsbb">day {n}</span></article><div id="telshow" data-id="{n}"></div>'
 NEW_PAGE = '<article><span>no date any more</span></article><button class="call" data-id="{n}"></button>'
@@ -20,9 +22,14 @@ def test_moved_fields_are_found_and_a_dropped_one_is_not_invented(spark, tmp_pat
         cards = "".join(f'<div class="nobj prod">{card.format(n=n, price=price)}</div>' for n, price in prices.items())
         fetched = {"fetched_at": at(days=day), "status": 200}
         index.append({"capture_id": day, "crawl_id": day, "page_start": 0, "body": cards, **fetched})
-        details += [{"capture_id": 10 * day + n, "url": f"{ROOT}/flat-{n}.html", "body": page.format(n=n), **fetched} for n in prices]
+        details += [
+            {"capture_id": 10 * day + n, "url": f"{ROOT}/flat-{n}.html", "body": page.format(n=n), **fetched}
+            for n in prices
+        ]
 
-    repaired = rows_of(selector_repair(spark, write_tables(tmp_path, index_captures=index * 2, detail_captures=details)))
+    repaired = rows_of(
+        selector_repair(spark, write_tables(tmp_path, index_captures=index * 2, detail_captures=details))
+    )
     assert sorted((row["fetched_at"], row["field"], row["selector"], row["value"]) for row in repaired) == sorted(
         (at(days=day), field, selector, value)
         for n in range(7)
@@ -42,7 +49,11 @@ def test_the_samples_renamed_classes_are_repaired(spark, large_sample_dir):
 
     cards = [card for capture in with_old_class("index_captures", "s-price", "sprice") for card in cards_in(capture)]
     pages = filter(None, map(detail_in, with_old_class("detail_captures", "views-bb", "viewsbb")))
-    lost = {("price", card["capture_id"], card["card_pos"], card["price"]) for card in cards if card["url"] and card["price"]}
+    lost = {
+        ("price", card["capture_id"], card["card_pos"], card["price"])
+        for card in cards
+        if card["url"] and card["price"]
+    }
     lost |= {("date", page["capture_id"], -1, page["date"]) for page in pages if page["date"]}
 
     repaired = selector_repair(spark, large_sample_dir).select("field", "capture_id", "card_pos", "value")

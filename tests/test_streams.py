@@ -34,11 +34,13 @@ def land(data_dir, table, name, rows):
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_a_restart_with_late_and_repeated_rows_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
+def test_a_restart_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch, job):
     data_dir, out_dir, late = str(tmp_path / "in"), str(tmp_path / "out"), {}
     for table, rows in awkward.tables().items():
         if table in STREAMED_TABLES[job]:
-            newest_first = sorted(rows, key=itemgetter("seen_at" if table == "saved_listings" else "fetched_at"), reverse=True)
+            newest_first = sorted(
+                rows, key=itemgetter("seen_at" if table == "saved_listings" else "fetched_at"), reverse=True
+            )
             rows = newest_first[: len(rows) // 3] + newest_first[::4]
             late[table] = newest_first[len(newest_first) // 3 :]
         land(data_dir, table, "first", rows)
@@ -66,6 +68,8 @@ def test_a_restart_with_late_and_repeated_rows_loses_and_doubles_nothing(spark,
 
 
 def test_a_single_file_is_replayed_in_batches_and_only_once(spark, awkward_dir, tmp_path):
-    first, second = (rows_of(JOBS["stream_fetch_health"](spark, awkward_dir, str(tmp_path), batches=4)) for _ in range(2))
+    first, second = (
+        rows_of(JOBS["stream_fetch_health"](spark, awkward_dir, str(tmp_path), batches=4)) for _ in range(2)
+    )
     assert_same_rows(first, second)
     assert len(list(tmp_path.glob("*/rows/batch-*"))) == 4
