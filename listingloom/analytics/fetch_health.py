@@ -18,11 +18,10 @@ _MINUTES_PER_DAY = 1440
 
 
 def fetch_outcomes(captures: DataFrame) -> DataFrame:
-    """One narrow row per capture, without its body. Copies of a capture count once."""
-    outcomes = captures.select(
+    """The captures as narrow rows, without their keys and bodies."""
+    return captures.select(
         "capture_id", "fetched_at", "status", is_answered().alias("answered"), F.octet_length("body").alias("bytes")
     )
-    return outcomes.dropDuplicates(["capture_id"])
 
 
 def failure_counts() -> list[Column]:
@@ -84,4 +83,6 @@ def hot_urls(captures: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def _pooled(captures: Mapping[str, DataFrame]) -> DataFrame:
-    return stack_batches(**{kind: fetch_outcomes(table) for kind, table in captures.items()})
+    """The outcomes of all kinds of capture. Copies of a capture count once."""
+    outcomes = stack_batches(**{kind: fetch_outcomes(table) for kind, table in captures.items()})
+    return outcomes.dropDuplicates(["source", "capture_id"])

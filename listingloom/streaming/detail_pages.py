@@ -12,6 +12,7 @@ from listingloom.profile import SiteProfile
 from listingloom.sinks.batch_tables import KeyedTable
 from listingloom.sources.tables import CAPTURE_ORDER, PAGE_FIELDS
 from listingloom.storage import Folder
+from listingloom.streaming.arrivals import first_arrivals
 from listingloom.streaming.live_table import LiveTable
 
 
@@ -59,7 +60,7 @@ class FetchHealth(LiveTable):
         self._table = KeyedTable(folder / "rows", self._SCHEMA, ["window_start"])
 
     def changes(self, captures: DataFrame) -> DataFrame:
-        counts = fetch_outcomes(captures).groupBy(self._window).agg(*failure_counts())
+        counts = first_arrivals(fetch_outcomes(captures), "capture_id").groupBy(self._window).agg(*failure_counts())
         return counts.withColumns(
             {"window_start": F.col("window.start"), "window_end": F.col("window.end"), "alert": mostly_failed()}
         )

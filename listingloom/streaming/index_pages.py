@@ -12,7 +12,8 @@ from listingloom.operators.phones import join_phones
 from listingloom.profile import SiteProfile
 from listingloom.sinks.batch_tables import BatchTable, KeyedTable
 from listingloom.sources.tables import LABELS_TYPE, RECORD_FIELDS, TOKEN_TYPE
-from listingloom.storage import Folder, cached, materialize
+from listingloom.storage import Folder, materialize
+from listingloom.streaming.arrivals import first_arrivals
 from listingloom.streaming.live_table import LiveTable
 
 
@@ -38,11 +39,11 @@ class EnrichedListings(LiveTable):
         self._table = BatchTable(folder / "rows", self._SCHEMA)
 
     def changes(self, index_captures: DataFrame) -> DataFrame:
-        return previews(index_captures.where(is_answered()).dropDuplicates(["capture_id"]), self._profile, CARD_TEXTS)
+        return previews(first_arrivals(index_captures.where(is_answered()), "capture_id"), self._profile, CARD_TEXTS)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        with cached(changes):
-            self._table.write(merge_records(join_details(changes, self._pages)), batch)
+        with self._held(changes) as cards:
+            self._table.write(merge_records(join_details(cards, self._pages)), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from listingloom.storage import Folder
+from listingloom.sinks.tables import stored_like
+from listingloom.storage import Folder, work_folder
 
 
 class LiveTable(ABC):
@@ -44,3 +47,14 @@ class LiveTable(ABC):
         """Take in all that has arrived so far, and give the table."""
         self.start(*streams).awaitTermination()
         return self.read()
+
+    @contextmanager
+    def _held(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Store part of a micro-batch for the length of the block.
+
+        The stream's stateful steps then run once however often the rows are used, and what follows is
+        planned adaptively and from their true size, which it would not be inside a stateful stream.
+        """
+        with work_folder(self.folder) as work:
+            rows.write.parquet((work / "rows").path)
+            yield stored_like(rows, work / "rows")

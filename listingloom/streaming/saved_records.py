@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from listingloom.analytics.typed import PRICE_COLUMNS, sightings
 from listingloom.functions.times import micros, time_slot
-from listingloom.operators.records import distinct_records
 from listingloom.sinks.batch_tables import KeyedTable
 from listingloom.sources.tables import SIGHTING_ORDER
-from listingloom.storage import Folder, cached
+from listingloom.storage import Folder
+from listingloom.streaming.arrivals import first_arrivals
 from listingloom.streaming.live_table import LiveTable
 
 
@@ -69,7 +69,7 @@ class ListingSpells(LiveTable):
         self._table = KeyedTable(folder / "rows", self._SCHEMA, ["listing_id"])
 
     def changes(self, records: DataFrame) -> DataFrame:
-        return distinct_records(sightings(records, "price"))
+        return first_arrivals(sightings(records, "price"), "record_id")
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         # Sightings within one slot as wide as the gap belong to the same spell, so they are summed up first.
@@ -77,7 +77,7 @@ class ListingSpells(LiveTable):
         pieces = changes.groupBy("listing_id", time_slot("seen_at", self._gap).alias("slot")).agg(
             F.min(sighting).alias("first"), F.max(sighting).alias("last"), F.count("*").alias("sightings")
         )
-        with cached(pieces.drop("slot")) as arrived:
+        with self._held(pieces.drop("slot")) as arrived:
             stored = self._table.read(before=batch, only=arrived).select("listing_id", F.inline("spells"))
             self._table.write(self._unite(arrived.unionByName(stored)), batch)
 
