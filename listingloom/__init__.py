@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from listingloom.profile import PROPERTY_SITE, Selector, SiteProfile
+from listingloom.site_profile import PROPERTY_SITE, Selector, SiteProfile
 
 __all__ = ["PROPERTY_SITE", "Selector", "SiteProfile"]
 

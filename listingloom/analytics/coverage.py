@@ -9,8 +9,9 @@ from listingloom.operators.captures import is_answered, is_withdrawn, latest_cap
 from listingloom.operators.details import read_details
 from listingloom.operators.keys import lookup
 from listingloom.operators.sliced_window import SlicedWindow
-from listingloom.profile import SiteProfile
+from listingloom.site_profile import SiteProfile
 from listingloom.sources.tables import CAPTURE_ORDER, PAGE_KEY
+from listingloom.storage import materialize
 
 _OFFSETS_PER_SLICE = 2**16
 
@@ -22,29 +23,31 @@ def refetch_queue(previews: DataFrame, detail_captures: DataFrame, profile: Site
         .groupBy("url")
         .agg(F.count("*").alias("cards"), F.max("fetched_at").alias("last_card_at"))
     )
-    latest = cards.join(latest_captures(detail_captures, ["url"]), "url", "left").where(~is_withdrawn())
+    last_answer = F.max(F.when(is_answered(), F.struct(*CAPTURE_ORDER))).alias("last_answer")
+    latest = cards.join(latest_captures(detail_captures, ["url"], last_answer), "url", "left").where(~is_withdrawn())
     reason = (
         F.when(F.col("capture_id").isNull(), "missing")
         .when(~F.col("answered"), "failed")
         .when(~F.col("usable"), "empty")
         .when(F.col("fetched_at") < F.col("last_card_at"), "stale")
     )
-    queue = (
-        read_details(latest, profile, [])
-        .select("url", reason.alias("reason"), "cards", "last_card_at", F.col("fetched_at").alias("last_fetched_at"))
-        .where(F.col("reason").isNotNull())
+    queue = materialize(read_details(latest, profile, []).withColumn("reason", reason).dropna(subset="reason"))
+    failures = _failures_since(queue.where(F.col("reason") == "failed").select("url", "last_answer"), detail_captures)
+    return queue.join(failures, "url", "left").select(
+        "url",
+        "reason",
+        "cards",
+        "last_card_at",
+        F.col("fetched_at").alias("last_fetched_at"),
+        F.coalesce("failures", F.lit(0)).alias("failures_in_row"),
     )
-    return queue.join(failures_in_row(detail_captures), "url", "left").fillna({"failures_in_row": 0})
 
 
-def failures_in_row(detail_captures: DataFrame) -> DataFrame:
-    """For each URL that is failing, its unanswered captures since the last answered one."""
-    order = F.struct(*CAPTURE_ORDER)
-    last_answers = detail_captures.where(is_answered()).groupBy("url").agg(F.max(order).alias("last_answer"))
-    failures = detail_captures.where(~is_answered()).select("url", *CAPTURE_ORDER)
-    is_later = F.col("last_answer").isNull() | (order > F.col("last_answer"))
-    since = lookup(failures, last_answers, ["url"]).where(is_later)
-    return since.groupBy("url").agg(F.count_distinct("capture_id").alias("failures_in_row"))
+def _failures_since(failing: DataFrame, detail_captures: DataFrame) -> DataFrame:
+    """Count each failing URL's captures after its ``last_answer``. All of them failed, so no body is read."""
+    is_later = F.col("last_answer").isNull() | (F.struct(*CAPTURE_ORDER) > F.col("last_answer"))
+    since = lookup(detail_captures.select("url", *CAPTURE_ORDER), failing, ["url"], "inner").where(is_later)
+    return since.groupBy("url").agg(F.count_distinct("capture_id").alias("failures"))
 
 
 def page_overlap(previews: DataFrame, profile: SiteProfile) -> DataFrame:

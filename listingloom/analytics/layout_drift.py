@@ -11,7 +11,7 @@ from listingloom.functions.text import is_filled
 from listingloom.functions.times import utc_day
 from listingloom.operators.cards import PREVIEW_FIELDS, WHOLE_PAGE, previews
 from listingloom.operators.details import usable_details
-from listingloom.profile import SiteProfile
+from listingloom.site_profile import SiteProfile
 from listingloom.sources.tables import PAGE_FIELDS
 
 BASELINE_DAYS = 28

@@ -11,7 +11,7 @@ from listingloom.operators.captures import is_answered
 from listingloom.operators.details import listed_price, read_details, usable_details
 from listingloom.operators.keys import first_per_key
 from listingloom.operators.sliced_window import TIME_SLICE, SlicedWindow
-from listingloom.profile import SiteProfile
+from listingloom.site_profile import SiteProfile
 from listingloom.sources.tables import CAPTURE_ORDER, CARD_KEY, PAGE_FIELDS
 
 

@@ -17,7 +17,7 @@ from listingloom.functions.times import utc_day
 from listingloom.operators.cards import WHOLE_PAGE, tidy_field
 from listingloom.operators.extract import PLACE, TAG, TEXT, TEXT_AFTER, Read, attribute, every, extract, first, record
 from listingloom.operators.keys import first_per_key, last_per_key, lookup
-from listingloom.profile import Selector, SiteProfile
+from listingloom.site_profile import Selector, SiteProfile
 from listingloom.storage import materialize
 
 _ANY = Selector("*")

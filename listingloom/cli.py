@@ -11,9 +11,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from listingloom.plans import crawl, exports, extraction, learning, loading, market, monitoring, records, steps, streams
-from listingloom.profile import SiteProfile
 from listingloom.session import get_session
 from listingloom.sinks.tables import replace_table
+from listingloom.site_profile import SiteProfile
 from listingloom.storage import Folder
 
 _PLANS = (crawl, exports, extraction, loading, streams, monitoring, records, market, learning, steps)

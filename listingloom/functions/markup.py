@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 from html import escape, unescape
 from itertools import accumulate
 
-from listingloom.profile import Selector
+from listingloom.site_profile import Selector
 
 PAGE = 0
 

@@ -11,7 +11,7 @@ from listingloom.functions.text import empty_if_null, null_if_empty, single_line
 from listingloom.functions.urls import absolute_url, listing_id
 from listingloom.operators.captures import is_answered, latest_captures, read_bodies
 from listingloom.operators.extract import TEXT, Read, attribute, every, first, record
-from listingloom.profile import SiteProfile
+from listingloom.site_profile import SiteProfile
 from listingloom.sources.tables import PAGE_KEY
 
 CARD_TEXTS = ("title", "category", "price")

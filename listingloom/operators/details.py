@@ -23,7 +23,7 @@ from listingloom.operators.extract import (
     markup_beside,
     record,
 )
-from listingloom.profile import SiteProfile
+from listingloom.site_profile import SiteProfile
 from listingloom.sources.tables import TOKEN_PARTS
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from listingloom.functions.markup import PAGE, Page, Token
-from listingloom.profile import Selector
+from listingloom.site_profile import Selector
 from listingloom.storage import spread_if_small
 
 _REMEMBERED_TAGS = 1024

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.operators.captures import is_answered, latest_captures
-from listingloom.profile import SiteProfile
+from listingloom.site_profile import SiteProfile
 from listingloom.sources.tables import PAGE_KEY
 
 _PAGES_PER_BLOCK = 4096

@@ -20,7 +20,7 @@ from listingloom.operators.details import read_details, usable_details
 from listingloom.operators.frontier import frontier, page_url
 from listingloom.operators.keys import first_per_key, lookup
 from listingloom.operators.phones import calls_for_lookup, join_phones, phone_status
-from listingloom.profile import SiteProfile
+from listingloom.site_profile import SiteProfile
 from listingloom.sources.tables import ARTICLE_FIELDS, CARD_KEY, PAGE_FIELDS, PAGE_KEY, RECORD_FIELDS, Crawl
 from listingloom.storage import materialize
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listingloom.functions.text import trimmed
 from listingloom.functions.urls import absolute_url, site_root
 from listingloom.operators.extract import HAS_TEXT, TEXT, attribute, every, extract, first, has_any, record, text_digest
-from listingloom.profile import SiteProfile
+from listingloom.site_profile import SiteProfile
 
 
 def summarize_pages(pages: DataFrame, profile: SiteProfile) -> DataFrame:

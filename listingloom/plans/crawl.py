@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from listingloom.functions.labels import label_lines
 from listingloom.operators import listings
-from listingloom.profile import PROPERTY_SITE, SiteProfile
 from listingloom.sinks.tables import replace_table, replace_tables
+from listingloom.site_profile import PROPERTY_SITE, SiteProfile
 from listingloom.sources.tables import CARD_KEY, read_crawl, read_table
 from listingloom.storage import materialize, output_folder
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from listingloom.functions.labels import USUAL_LABELS
 from listingloom.operators import records
 from listingloom.operators.listings import build_records
-from listingloom.profile import PROPERTY_SITE, SiteProfile
 from listingloom.sinks.exports import export_records
 from listingloom.sinks.tables import replace_table
+from listingloom.site_profile import PROPERTY_SITE, SiteProfile
 from listingloom.sources.exports import (
     CELL_SCHEMA,
     count_exports,

@@ -10,7 +10,7 @@ from listingloom.operators.details import latest_details
 from listingloom.operators.frontier import frontier_states
 from listingloom.operators.other_sites import page_links, summarize_pages
 from listingloom.operators.phones import latest_replies, lookup_keys
-from listingloom.profile import PLAIN_PAGES, PROPERTY_SITE, SiteProfile
+from listingloom.site_profile import PLAIN_PAGES, PROPERTY_SITE, SiteProfile
 from listingloom.sources.tables import (
     ARTICLE_FIELDS,
     CARD_FIELDS,

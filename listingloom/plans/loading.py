@@ -10,8 +10,8 @@ from listingloom.operators.captures import compact_captures
 from listingloom.operators.current import CurrentListings
 from listingloom.operators.listings import build_records
 from listingloom.operators.records import distinct_records, stack_batches
-from listingloom.profile import PROPERTY_SITE, SiteProfile
 from listingloom.sinks.tables import replace_table
+from listingloom.site_profile import PROPERTY_SITE, SiteProfile
 from listingloom.sources.capture_lines import load_lines
 from listingloom.sources.export_files import RECORD_KEY, accepted, import_rows, read_csv_files, read_json_files
 from listingloom.sources.tables import RECORD_FIELDS, read_crawl, read_saved, read_table

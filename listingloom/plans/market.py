@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listingloom.analytics import market, matching, networks, price_index
 from listingloom.operators.details import latest_details
-from listingloom.profile import PROPERTY_SITE, SiteProfile
+from listingloom.site_profile import PROPERTY_SITE, SiteProfile
 from listingloom.sources.tables import read_saved, read_table
 
 

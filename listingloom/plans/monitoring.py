@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from listingloom.analytics import coverage, fetch_health, layout_drift, page_history
 from listingloom.analytics.selector_repair import repair_fields
 from listingloom.operators.cards import latest_previews
-from listingloom.profile import PROPERTY_SITE, SiteProfile
 from listingloom.sinks.tables import replace_table
+from listingloom.site_profile import PROPERTY_SITE, SiteProfile
 from listingloom.sources.tables import read_captures, read_table
 from listingloom.storage import output_folder
 

@@ -12,7 +12,7 @@ from listingloom.operators.details import latest_details
 from listingloom.operators.frontier import planned_pages
 from listingloom.operators.records import stack_batches
 from listingloom.operators.sliced_window import sum_before
-from listingloom.profile import PROPERTY_SITE, SiteProfile
+from listingloom.site_profile import PROPERTY_SITE, SiteProfile
 from listingloom.sources.tables import (
     CAPTURE_ORDER,
     CARD_FIELDS,

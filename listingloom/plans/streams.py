@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from listingloom.operators.listings import flat_records
-from listingloom.profile import PROPERTY_SITE, SiteProfile
+from listingloom.site_profile import PROPERTY_SITE, SiteProfile
 from listingloom.sources.tables import CARD_KEY, read_crawl
 from listingloom.storage import output_folder
 from listingloom.streaming.arrivals import replay

@@ -10,15 +10,12 @@ from pyspark.sql import DataFrame
 
 from listingloom.operators.records import MAX_FLAT_COLUMNS, flat_header
 from listingloom.sinks import workbooks
-from listingloom.sinks.csv_files import write_csv_files
-from listingloom.sinks.json_lines import write_json_lines
+from listingloom.sinks.text_files import write_csv_files, write_json_lines
 from listingloom.storage import Folder, cached, staged
 
 FORMATS = ("json", "csv", "xlsx")
 
 _FLAT_WRITERS = {"csv": write_csv_files, "xlsx": workbooks.write_workbooks}
-# Spark numbers part files with five digits, so more than these would not sort by name.
-_MAX_FILES = 100_000
 
 _log = logging.getLogger(__name__)
 
@@ -34,7 +31,7 @@ def export_records(
     """
     if unknown := set(formats) - set(FORMATS):
         raise ValueError(f"Unknown export formats {sorted(unknown)}; choose among {FORMATS}.")
-    ordered = _in_file_order(records.dropDuplicates(list(order)) if drop_copies else records, order)
+    ordered = (records.dropDuplicates(list(order)) if drop_copies else records).orderBy(*order)
     with ExitStack() as unfinished:
         if len(formats) > 1:
             records = ordered = unfinished.enter_context(cached(ordered))
@@ -50,9 +47,3 @@ def export_records(
             else:
                 _FLAT_WRITERS[name](ordered, header, stage)
     return written
-
-
-def _in_file_order(records: DataFrame, order: Sequence[str]) -> DataFrame:
-    if int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES:
-        return records.repartitionByRange(_MAX_FILES, *order).sortWithinPartitions(*order)
-    return records.orderBy(*order)

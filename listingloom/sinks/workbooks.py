@@ -126,7 +126,7 @@ def _write_partition(
     files, folder = _open_folder(uri)
     rows = (row for batch in batches for row in batch.column(0).to_pylist())
     for number, first_row in enumerate(rows):
-        name = f"part-{TaskContext.get().partitionId():06d}-{number:05d}.xlsx"
+        name = f"part-{TaskContext.get().partitionId():08d}-{number:05d}.xlsx"
         attempt = f"{folder}/{attempts}/{uuid.uuid4().hex}"
         with files.open_output_stream(attempt) as stream:
             _write_workbook(stream, chain([header_row, first_row], rows), max_rows)

@@ -11,12 +11,13 @@ from xml.etree.ElementTree import iterparse
 from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from listingloom.operators.records import MAX_FLAT_COLUMNS, stack_batches
 from listingloom.sinks.workbooks import SHEET_NAMESPACE, SHEET_PART, column_position
+from listingloom.sources.positions import number_rows, with_place
 from listingloom.storage import Folder, materialize
 
 CELL_SCHEMA = "record_no bigint, column_no int, column_name string, value string"
@@ -37,20 +38,21 @@ _SHEET_ROW = pa.struct([("file", pa.string()), ("line", pa.int64()), ("width", p
 
 def read_json_members(folder: Folder) -> DataFrame:
     """One row per record and member, and one for each part of the token."""
-    members = _number_records(_json_rows(folder)).select("record_no", F.explode("members").alias("field", "text"))
+    records = number_rows(_json_rows(folder), "record_no")
+    members = records.select("record_no", F.explode("members").alias("field", "text"))
     token = F.from_json("text", "map<string,string>")
-    parts = F.when(F.col("field") == "ajax_data", token).otherwise(F.create_map(F.lit(""), "text"))
+    parts = F.coalesce(F.when(F.col("field") == "ajax_data", token), F.create_map(F.lit(""), "text"))
     return members.select("record_no", "field", F.explode(parts).alias("token_member", "value"))
 
 
 def read_csv_cells(folder: Folder) -> DataFrame:
     """One row per non-empty data cell."""
-    return _filled_cells(_number_records(_csv_rows(folder)))
+    return _filled_cells(_csv_rows(folder))
 
 
 def read_workbook_cells(folder: Folder) -> DataFrame:
     """One row per non-empty data cell."""
-    return _filled_cells(_number_records(materialize(_workbook_rows(folder))))
+    return _filled_cells(materialize(_workbook_rows(folder)))
 
 
 def count_exports(written: Mapping[str, Folder]) -> DataFrame:
@@ -81,7 +83,7 @@ def _count_flat_rows(rows: DataFrame) -> DataFrame:
 
 def _json_rows(folder: Folder) -> DataFrame:
     members = F.from_json("value", "map<string,string>")
-    return _with_place(folder.spark.read.text(folder.path), members.alias("members"))
+    return with_place(folder.spark.read.text(folder.path), members.alias("members"))
 
 
 def _csv_rows(folder: Folder) -> DataFrame:
@@ -94,7 +96,7 @@ def _csv_rows(folder: Folder) -> DataFrame:
         F.array(*lines.columns).alias("value"),
     )
     records = reader.schema(lines.schema).csv(folder.path, header=True)
-    return _with_place(records, F.lit(len(header)).alias("width"), cells.alias("cells"))
+    return with_place(records, F.lit(len(header)).alias("width"), cells.alias("cells"))
 
 
 def _workbook_rows(folder: Folder) -> DataFrame:
@@ -129,25 +131,5 @@ def _unescaped(text: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
-def _with_place(rows: DataFrame, *columns: Column) -> DataFrame:
-    """Note each row's file, the split of it that a task read, and a ``line`` that counts up within the split."""
-    return rows.select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        *columns,
-    )
-
-
-def _number_records(rows: DataFrame) -> DataFrame:
-    """Add ``record_no``, counting through the files in name order. Only one row per split leaves the executors."""
-    splits = rows.groupBy("file", "split").agg(F.min("line").alias("first"), F.count("*").alias("rows"))
-    splits = splits.toArrow().to_pandas().sort_values(["file", "split"])
-    splits["shift"] = splits["rows"].cumsum() - splits["rows"] - splits["first"]
-    shifts = pa.Table.from_pandas(splits[["file", "split", "shift"]], preserve_index=False)
-    shift_table = rows.sparkSession.createDataFrame(shifts, "file string, split bigint, shift bigint")
-    return rows.join(shift_table, ["file", "split"]).withColumn("record_no", F.col("line") + F.col("shift"))
-
-
 def _filled_cells(rows: DataFrame) -> DataFrame:
-    return rows.select("record_no", F.inline_outer("cells")).where(F.col("value") != "")
+    return number_rows(rows, "record_no").select("record_no", F.inline_outer("cells")).where(F.col("value") != "")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from listingloom.analytics.fetch_health import failure_counts, fetch_outcomes, mostly_failed
 from listingloom.operators.captures import is_answered, is_withdrawn
 from listingloom.operators.details import listed_price, read_details
-from listingloom.profile import SiteProfile
 from listingloom.sinks.batch_tables import KeyedTable
+from listingloom.site_profile import SiteProfile
 from listingloom.sources.tables import CAPTURE_ORDER, PAGE_FIELDS
 from listingloom.storage import Folder
 from listingloom.streaming.arrivals import first_arrivals

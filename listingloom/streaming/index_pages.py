@@ -9,8 +9,8 @@ from listingloom.operators.cards import CARD_TEXTS, previews
 from listingloom.operators.keys import first_per_key
 from listingloom.operators.listings import DETAIL_FIELDS, join_details, listing_pages, merge_records
 from listingloom.operators.phones import join_phones
-from listingloom.profile import SiteProfile
 from listingloom.sinks.batch_tables import BatchTable, KeyedTable
+from listingloom.site_profile import SiteProfile
 from listingloom.sources.tables import LABELS_TYPE, RECORD_FIELDS, TOKEN_TYPE
 from listingloom.storage import Folder, materialize
 from listingloom.streaming.arrivals import first_arrivals

@@ -11,8 +11,8 @@ from listingloom.functions.times import micros, slot_start, time_slot, utc_day
 from listingloom.operators.details import usable_details
 from listingloom.operators.keys import join_null_safe
 from listingloom.operators.phones import calls_for_lookup, decode_replies
-from listingloom.profile import SiteProfile
 from listingloom.sinks.batch_tables import BatchTable, KeyedTable
+from listingloom.site_profile import SiteProfile
 from listingloom.sources.tables import CAPTURE_ORDER, TOKEN_PARTS
 from listingloom.storage import Folder
 from listingloom.streaming.live_table import LiveTable

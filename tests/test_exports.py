@@ -28,7 +28,7 @@ IDS = [record["listing_id"] for record in RECORDS]
 
 
 def contents(folder):
-    return {file.name: file.read_bytes() for file in sorted(folder.glob("part-*"))}
+    return {file.name: file.read_bytes() for file in sorted(folder.glob(f"part-*.{folder.name}"))}
 
 
 def sheet_rows(workbook):

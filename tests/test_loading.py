@@ -9,11 +9,15 @@ from listingloom import PROPERTY_SITE
 from listingloom.operators.current import CurrentListings
 from listingloom.operators.details import latest_details
 from listingloom.plans import loading
+from listingloom.plans.exports import write_csv
 from listingloom.plans.records import validate_saved_listings
 from listingloom.sinks.batch_tables import KeyedTable
 from listingloom.sources.capture_lines import load_lines
-from listingloom.sources.tables import CAPTURE_TABLES, PAGE_FIELDS, SCHEMAS, read_table
+from listingloom.sources.export_files import read_csv_files
+from listingloom.sources.raw_files import capture_lines_in, export_files_in
+from listingloom.sources.tables import CAPTURE_TABLES, PAGE_FIELDS, RECORD_FIELDS, SCHEMAS, read_table
 from listingloom.storage import Folder
+from tests.support.plain_crawl import pick
 from tests.support.tables import assert_same_rows, at, frame, rows_of, saved_record, table_rows
 
 
@@ -57,6 +61,29 @@ def test_importing_files_again_adds_nothing(spark, awkward_dir, tmp_path, job, f
     assert Counter(row["reason"] for row in stored(spark, tmp_path / folder / "quarantine")) == reasons
 
 
+def test_lines_can_come_from_a_folder_of_files(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    files = {
+        name: [f"{name} {number}" if number % 7 else "" for number in range(40)] for name in ("a.jsonl", "b.jsonl")
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    listed = enumerate((name, line) for name, lines in files.items() for line in lines)
+    expected = [{"line_id": number, "file_name": name, "line_text": line} for number, (name, line) in listed]
+    assert_same_rows(rows_of(capture_lines_in(spark, str(tmp_path))), expected)
+
+
+def test_a_folder_of_exported_csv_imports_as_the_same_values(spark, awkward_dir, tmp_path):
+    def filled(record):
+        labels = {label["key"]: label["value"] for label in record["attrs"] or []}
+        return sorted(pair for pair in [*labels.items(), *pick(record, *RECORD_FIELDS).items()] if pair[1])
+
+    write_csv(spark, awkward_dir, str(tmp_path))
+    imported = rows_of(read_csv_files(export_files_in(spark, str(tmp_path))))
+    saved = {row["record_id"]: row for row in table_rows(awkward_dir, "saved_listings")}.values()
+    assert sorted(map(filled, imported)) == sorted(map(filled, saved))
+
+
 def test_the_compact_archive_gives_the_same_details(spark, awkward_dir, tmp_path):
     loading.compact_detail_captures(spark, awkward_dir, str(tmp_path))
     whole = read_table(spark, awkward_dir, "detail_captures")

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from listingloom.functions.markup import PAGE, Page
-from listingloom.profile import Selector
+from listingloom.site_profile import Selector
 from tests.support.tree import parse
 
 FRAGMENTS = [

@@ -6,7 +6,7 @@ import pytest
 
 from listingloom.cli import JOBS
 from listingloom.operators.listings import trace_outcomes
-from listingloom.profile import PROPERTY_SITE
+from listingloom.site_profile import PROPERTY_SITE
 from listingloom.sources.tables import read_crawl
 
 
