@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listingloom.analytics import history, quality, reach, typed
 from listingloom.sinks.tables import replace_table, replace_tables
 from listingloom.sources.tables import read_saved
-from listingloom.storage import cached, output_folder
+from listingloom.storage import checkpointed, output_folder
 
 
 def typed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +24,8 @@ def listing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_saved_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the records into ``clean_listings`` and ``quarantined_listings``, and list every broken rule."""
-    out = output_folder(spark, out_dir)
-    with cached(quality.check_records(read_saved(spark, data_dir))) as checked:
-        clean, flawed = quality.split_by_validity(checked)
-        _, quarantine = replace_tables(out, clean_listings=clean, quarantined_listings=flawed)
+    clean, flawed = quality.split_by_validity(checkpointed(quality.check_records(read_saved(spark, data_dir))))
+    _, quarantine = replace_tables(output_folder(spark, out_dir), clean_listings=clean, quarantined_listings=flawed)
     return quarantine.select("record_id", F.explode("rules").alias("rule"), "listing_id")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from listingloom.operators.records import MAX_FLAT_COLUMNS, flat_header
 from listingloom.sinks import workbooks
 from listingloom.sinks.text_files import write_csv_files, write_json_lines
-from listingloom.storage import Folder, cached, staged
+from listingloom.storage import Folder, checkpointed, staged
 
 FORMATS = ("json", "csv", "xlsx")
 
@@ -32,14 +32,14 @@ def export_records(
     if unknown := set(formats) - set(FORMATS):
         raise ValueError(f"Unknown export formats {sorted(unknown)}; choose among {FORMATS}.")
     ordered = (records.dropDuplicates(list(order)) if drop_copies else records).orderBy(*order)
-    with ExitStack() as unfinished:
-        if len(formats) > 1:
-            records = ordered = unfinished.enter_context(cached(ordered))
-            _log.info("Exporting %d listings", ordered.count())
-        max_columns = workbooks.MAX_COLUMNS if "xlsx" in formats else MAX_FLAT_COLUMNS
-        header = flat_header(records, order, max_columns) if _FLAT_WRITERS.keys() & formats else []
+    if len(formats) > 1:
+        records = ordered = checkpointed(ordered)
+        _log.info("Exporting %d listings", ordered.count())
+    max_columns = workbooks.MAX_COLUMNS if "xlsx" in formats else MAX_FLAT_COLUMNS
+    header = flat_header(records, order, max_columns) if _FLAT_WRITERS.keys() & formats else []
 
-        written = {name: out / name for name in formats if name == "json" or header}
+    written = {name: out / name for name in formats if name == "json" or header}
+    with ExitStack() as unfinished:
         for name, folder in written.items():
             stage = unfinished.enter_context(staged(folder))
             if name == "json":

@@ -15,7 +15,7 @@ from listingloom.functions.labels import entry, label_value, labels_except, last
 from listingloom.functions.text import is_filled, without_byte_order_mark
 from listingloom.sinks.tables import append_new
 from listingloom.sources.tables import RECORD_FIELDS, TOKEN_PARTS
-from listingloom.storage import Folder, cached, spread_if_small
+from listingloom.storage import Folder, checkpointed, spread_if_small
 
 RECORD_KEY = ("file_id", "record_pos")
 # The ``record_pos`` of a row that stands for a whole rejected file.
@@ -75,10 +75,10 @@ def accepted(rows: DataFrame) -> DataFrame:
 
 def import_rows(rows: DataFrame, out: Folder) -> DataFrame:
     """Add a reader's rows to ``records`` and ``quarantine`` in ``out``, unless they are there; give the records."""
-    with cached(rows):
-        rejected = rows.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "file_name", "reason")
-        append_new(rejected, out / "quarantine", RECORD_KEY)
-        return append_new(accepted(rows), out / "records", RECORD_KEY)
+    parsed = checkpointed(rows)
+    rejected = parsed.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "file_name", "reason")
+    append_new(rejected, out / "quarantine", RECORD_KEY)
+    return append_new(accepted(parsed), out / "records", RECORD_KEY)
 
 
 def _texts(files: DataFrame, ending: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +11,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listingloom.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # By default Spark cuts files into splits of at least this size.
@@ -69,18 +70,23 @@ class Folder:
             raise OSError(f"Cannot move {self.path} to {target.path}.")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A fresh path in the shared folder named by ``spark.checkpoint.dir``.
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
 
     Only a local session may fall back to a temporary folder, as executors could not see one.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        root = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not root and not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="listingloom-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return Folder(spark, f"{root}/listingloom/{purpose}-{uuid.uuid4().hex}")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="listingloom-"))
+    return spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A fresh path in the shared folder."""
+    return Folder(spark, f"{shared_root(spark)}/listingloom/{purpose}-{uuid.uuid4().hex}")
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
@@ -96,6 +102,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize` for rows that are read again whole, keeping their partitions and order."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal the rows out over the cores before costly per-row work, but only if their files are few and small.
 
@@ -111,16 +123,6 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the executors' cache for the actions inside the block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def work_folder(parent: Folder) -> Iterator[Folder]:
     """A new hidden folder inside ``parent``, which is removed after the block."""

@@ -6,12 +6,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from listingloom.session import is_local
 from listingloom.sinks.tables import stored_like
 from listingloom.storage import Folder, work_folder
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class LiveTable(ABC):
     """A stored table that follows one or more streams.
@@ -41,7 +44,8 @@ class LiveTable(ABC):
         """Resume from the checkpoint and follow the streams at an interval such as "1 minute", or else to their end."""
         writer = self.changes(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", (self.folder / "checkpoint").path).start()
+        with _state_sized_for_machine(self.folder.spark):
+            return writer.option("checkpointLocation", (self.folder / "checkpoint").path).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Take in all that has arrived so far, and give the table."""
@@ -58,3 +62,20 @@ class LiveTable(ABC):
         with work_folder(self.folder) as work:
             rows.write.parquet((work / "rows").path)
             yield stored_like(rows, work / "rows")
+
+
+@contextmanager
+def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
+    """On one machine, let a stream that starts in the block have no more state partitions than there are cores.
+
+    A stream copies the session's settings as it starts, and every batch then writes files for each partition.
+    """
+    partitions, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
+    if not is_local(spark) or partitions <= cores:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, partitions)

@@ -67,9 +67,10 @@ def test_a_restart_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monke
     assert len(list(Path(out_dir).glob("*/rows/batch-*"))) == 2
 
 
-def test_a_single_file_is_replayed_in_batches_and_only_once(spark, awkward_dir, tmp_path):
-    first, second = (
-        rows_of(JOBS["stream_fetch_health"](spark, awkward_dir, str(tmp_path), batches=4)) for _ in range(2)
-    )
-    assert_same_rows(first, second)
+def test_a_single_file_is_replayed_in_batches_and_only_once(spark, awkward_dir, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    first = rows_of(JOBS["stream_fetch_health"](spark, awkward_dir, str(tmp_path), batches=4))
+    assert_same_rows(rows_of(JOBS["stream_fetch_health"](spark, awkward_dir, str(tmp_path), batches=4)), first)
     assert len(list(tmp_path.glob("*/rows/batch-*"))) == 4
+    assert len(list(tmp_path.glob("*/checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
