@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from listingloom.analytics.typed import PRICE_COLUMNS, current_listings, sightings
 from listingloom.functions.times import utc_day, utc_week
 from listingloom.operators.keys import last_per_key
-from listingloom.operators.sliced_window import SlicedWindow
+from listingloom.operators.sliced_window import SlicedWindow, even_slices
 from listingloom.sources.tables import SIGHTING_ORDER
 
 _CHANGE = "struct<week_start:date,change:string,old_price:string,new_price:string>"
@@ -56,7 +56,8 @@ def price_periods(records: DataFrame) -> DataFrame:
     """One row for each stretch of successive sightings in which a listing asked the same price."""
     priced = sightings(records, *PRICE_COLUMNS).distinct().where(F.col("amount") > 0)
     price = F.struct(*PRICE_COLUMNS)
-    versioned = SlicedWindow.over_time(["listing_id"], SIGHTING_ORDER).number_runs(priced, "version", price, "before")
+    timeline = SlicedWindow(["listing_id"], SIGHTING_ORDER, even_slices(records, *SIGHTING_ORDER))
+    versioned = timeline.number_runs(priced, "version", price, "before")
 
     # The sighting that opens a period also closes the one before, so it is sent to both.
     opens = ~F.col("before").eqNullSafe(price)

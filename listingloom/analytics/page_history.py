@@ -6,33 +6,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.functions.text import null_if_empty, without_whitespace
-from listingloom.functions.times import time_slot
 from listingloom.operators.captures import is_answered
+from listingloom.operators.cards import latest_previews
 from listingloom.operators.details import listed_price, read_details, usable_details
 from listingloom.operators.keys import first_per_key
-from listingloom.operators.sliced_window import TIME_SLICE, SlicedWindow
+from listingloom.operators.sliced_window import SlicedWindow, even_slices
 from listingloom.site_profile import SiteProfile
 from listingloom.sources.tables import CAPTURE_ORDER, CARD_KEY, PAGE_FIELDS
 
 
-def cards_as_of(previews: DataFrame, detail_captures: DataFrame, profile: SiteProfile) -> DataFrame:
+def cards_as_of(index_captures: DataFrame, detail_captures: DataFrame, profile: SiteProfile) -> DataFrame:
     """Match each card with the first answered capture of its page from the card's time on, and compare the prices.
 
     Cards and captures share one timeline per URL, which is read backwards, so no pairs are formed.
     """
-    details = read_details(detail_captures.where(is_answered()), profile, ["attrs"])
-    prices = details.select("url", *CAPTURE_ORDER, listed_price().alias("price"))
-    captures = first_per_key(prices, ["url", "fetched_at"], ["capture_id"]).select(
-        "url", "fetched_at", F.struct(*CAPTURE_ORDER, "price").alias("capture")
-    )
-    cards = previews.select(*CARD_KEY, "url", "fetched_at", F.col("price").alias("card_price"))
-    is_card = F.col("capture").isNull()
-    backwards = SlicedWindow(["url"], [F.desc("fetched_at"), is_card], time_slot("fetched_at", TIME_SLICE))
-    timeline = backwards.last_known(cards.unionByName(captures, allowMissingColumns=True), "match", F.col("capture"))
+    # At the same instant a capture ranks after a card, so that it is passed first.
+    index = index_captures.withColumn("rank", F.lit(0))
+    answers = detail_captures.withColumn("rank", F.lit(1))
+    order = ["fetched_at", "rank", "capture_id"]
+    slices = even_slices(index.select(order).union(answers.select(order)), *order)
+    backwards = SlicedWindow(["url"], [F.desc(name) for name in order], slices)
+
+    details = read_details(answers.where(is_answered()), profile, ["attrs"])
+    prices = details.select("url", *order, F.struct(*CAPTURE_ORDER, listed_price().alias("price")).alias("capture"))
+    captures = first_per_key(prices, ["url", "fetched_at"], ["capture_id"])
+    cards = latest_previews(index, profile, ["price"]).select(*CARD_KEY, "url", *order, "price")
+    events = cards.withColumnRenamed("price", "card_price").unionByName(captures, allowMissingColumns=True)
+    timeline = backwards.last_known(events, "match", F.col("capture"))
 
     lag_micros = F.unix_micros("match.fetched_at") - F.unix_micros("fetched_at")
     card_price, detail_price = (without_whitespace(null_if_empty(name)) for name in ("card_price", "match.price"))
-    return timeline.where(is_card).select(
+    return timeline.where(F.col("capture").isNull()).select(
         *CARD_KEY,
         "url",
         "card_price",
@@ -47,7 +51,8 @@ def change_log(detail_captures: DataFrame, profile: SiteProfile) -> DataFrame:
     """One row for each field and label that differs between a usable capture and the usable one before it."""
     details = usable_details(detail_captures, profile, [*PAGE_FIELDS, "attrs"]).dropDuplicates(["capture_id"])
     versions = details.select("url", *CAPTURE_ORDER, F.struct("capture_id", *PAGE_FIELDS, "attrs").alias("new"))
-    steps = SlicedWindow.over_time(["url"], CAPTURE_ORDER).lag(versions, "old", F.col("new"))
+    timeline = SlicedWindow(["url"], CAPTURE_ORDER, even_slices(detail_captures, *CAPTURE_ORDER))
+    steps = timeline.lag(versions, "old", F.col("new"))
 
     old, new = F.col("old"), F.col("new")
     fields = F.array(*[_comparison("field", F.lit(name), old[name], new[name]) for name in PAGE_FIELDS])

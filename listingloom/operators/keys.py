@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listingloom.session import shuffle_partitions
+
 _SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
@@ -42,7 +44,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     settings = rows.sparkSession.conf
     if all(settings.get(name).lower() == "true" for name in _SKEW_SETTINGS):
         return join_null_safe(rows, table, key, how)
-    salts = int(settings.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
     copies = join_null_safe(salted.select(*key, "_salt").distinct(), table, key, "inner")
     return join_null_safe(salted, copies, [*key, "_salt"], how).drop("_salt")

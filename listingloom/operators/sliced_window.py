@@ -6,17 +6,16 @@ done inside each slice, and only the rows at the slices' edges meet to carry res
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from listingloom.functions.times import time_slot
+from listingloom.session import shuffle_partitions
 
-# Short enough that a hot key's slice fits a task, long enough that a year has only 52,704 of them.
-TIME_SLICE = timedelta(minutes=10)
+_SLICES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -27,11 +26,6 @@ class SlicedWindow:
     order: Sequence[Column | str]
     slice: Column
 
-    @classmethod
-    def over_time(cls, key: Sequence[str], order: Sequence[str]) -> SlicedWindow:
-        """A window whose order starts with a timestamp."""
-        return cls(key, order, time_slot(order[0], TIME_SLICE))
-
     def lag(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the ``value`` of the row before; null for a key's first row."""
         return self._lag_across(self._lag_inside(rows, name, value), name, value).select(*rows.columns, name)
@@ -117,6 +111,24 @@ class SlicedWindow:
         return F.lead(F.lit(True)).over(self._inside()).isNull()
 
 
+def even_slices(source: DataFrame, moment: str, *tie_breakers: str) -> Column:
+    """Slices of a timeline that each hold a small share of the rows of ``source``, even if many share one instant.
+
+    The boundaries are the places of a few randomly drawn rows for each shuffle partition, as in range
+    partitioning. They steer the work and never affect a result. The tie breakers must be integers.
+    """
+    place = F.array(F.unix_micros(moment), *tie_breakers)
+    share = _SLICES_PER_PARTITION * shuffle_partitions(source.sparkSession) / max(source.count(), 1)
+    drawn = sorted(row[0] for row in source.select(place).sample(min(share, 1.0), seed=0).collect())
+    boundaries = F.from_json(F.lit(json.dumps(drawn)), "array<array<bigint>>")
+
+    def search(passed: Column, step: Column) -> Column:
+        return F.when(F.get(boundaries, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    halving_steps = [2**power for power in range(len(drawn).bit_length(), -1, -1)]
+    return F.aggregate(F.lit(halving_steps), F.lit(0), search)
+
+
 def sum_before(rows: DataFrame, order: Sequence[str], name: str, value: Column) -> DataFrame:
     """Add the sum of ``value`` over all earlier rows of the whole table, whose slices are sorted partitions."""
     parts = rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())

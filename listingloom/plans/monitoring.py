@@ -44,8 +44,7 @@ def page_overlap(spark: SparkSession, data_dir: str, profile: SiteProfile = PROP
 
 def cards_with_detail_as_of(spark: SparkSession, data_dir: str, profile: SiteProfile = PROPERTY_SITE) -> DataFrame:
     """Replay each card against its page as it was then, and check that the two show the same price."""
-    previews = latest_previews(read_table(spark, data_dir, "index_captures"), profile, ["price"])
-    return page_history.cards_as_of(previews, read_table(spark, data_dir, "detail_captures"), profile)
+    return page_history.cards_as_of(*_html_captures(spark, data_dir), profile)
 
 
 def detail_change_log(spark: SparkSession, data_dir: str, profile: SiteProfile = PROPERTY_SITE) -> DataFrame:

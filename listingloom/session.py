@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The jobs themselves run on any session."""
+"""A Spark session for the command line, and what jobs ask of whichever session they are given."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,3 +27,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

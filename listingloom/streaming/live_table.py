@@ -9,12 +9,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from listingloom.session import is_local
+from listingloom.session import SHUFFLE_PARTITIONS, is_local, shuffle_partitions
 from listingloom.sinks.tables import stored_like
 from listingloom.storage import Folder, work_folder
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 class LiveTable(ABC):
     """A stored table that follows one or more streams.
@@ -70,12 +68,12 @@ def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
 
     A stream copies the session's settings as it starts, and every batch then writes files for each partition.
     """
-    partitions, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
+    partitions, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
     if not is_local(spark) or partitions <= cores:
         yield
         return
-    spark.conf.set(_PARTITIONS, cores)
+    spark.conf.set(SHUFFLE_PARTITIONS, cores)
     try:
         yield
     finally:
-        spark.conf.set(_PARTITIONS, partitions)
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions)

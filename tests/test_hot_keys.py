@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from listingloom.operators.components import label_components
 from listingloom.operators.keys import first_per_key, last_per_key, lookup
 from listingloom.operators.medians import exact_medians
-from listingloom.operators.sliced_window import SlicedWindow, sum_before
+from listingloom.operators.sliced_window import SlicedWindow, even_slices, sum_before
 from tests.support.plain_crawl import grouped
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -85,6 +85,14 @@ def test_a_sliced_window_shares_a_hot_key_among_tasks(rows, configure):
     assert largest_task(sliced.running_sum(rows, "sum", F.col("value"))) < ROWS / 4
 
 
+def test_even_slices_follow_the_order_and_cut_through_one_instant(rows):
+    timed = rows.withColumn("moment", F.timestamp_seconds(F.coalesce("key", F.lit(50))))
+    sliced = timed.withColumn("slice", even_slices(timed, "moment", "id")).orderBy("moment", "id")
+    slices = [row["slice"] for row in rows_of(sliced)]
+    assert slices == sorted(slices)
+    assert max(Counter(slices).values()) < ROWS / 8
+
+
 def test_numbering_a_whole_table(rows, configure):
     configure(NO_BROADCAST)
     ordered = sorted(rows_of(rows), key=lambda row: (row["value"], row["id"]))
