@@ -12,6 +12,9 @@ from listingloom.operators.captures import is_answered, latest_captures
 from listingloom.operators.keys import join_null_safe, lookup
 from listingloom.sources.tables import TOKEN_PARTS
 
+# Most replies look exactly like this, and need no JSON parser.
+_USUAL_REPLY = r'\A\{"ok":1,"tel":"([^"\\\x00-\x1f]*+)"\}\z'
+
 
 def calls_for_lookup() -> Column:
     """Whether a crawl looks up the row's phone, which takes a token with a non-empty id."""
@@ -28,11 +31,6 @@ def decode_replies(captures: DataFrame) -> DataFrame:
     The other outcomes are unanswered, bad_json, not_ok and no_tel. The site agrees with ``true`` or
     a number equal to 1, but not with the string "1".
     """
-
-    def read(members: Column) -> Column:
-        agreed = bind(member(members, "ok"), lambda ok: bare_value(ok).isin("true", "1", "1.0"))
-        return F.when(members.isNotNull(), F.struct(agreed.alias("ok"), member(members, "tel")["value"].alias("tel")))
-
     reply = F.col("_reply")
     outcome = (
         F.when(~is_answered(), "unanswered")
@@ -43,7 +41,7 @@ def decode_replies(captures: DataFrame) -> DataFrame:
     )
     return (
         captures.withColumn("body", trimmed("body"))
-        .withColumn("_reply", F.when(is_answered(), bind(object_members(F.col("body")), read)))
+        .withColumn("_reply", F.when(is_answered(), _read_reply(F.col("body"))))
         .withColumns({"outcome": outcome, "phone": F.when(reply["ok"], reply["tel"])})
         .drop("_reply", "status", "body")
     )
@@ -75,3 +73,17 @@ def lookup_keys(details: DataFrame, phone_captures: DataFrame) -> DataFrame:
         F.coalesce("attempts", F.lit(0)).alias("attempts"),
         F.col("phone").isNotNull().alias("resolved"),
     )
+
+
+def _read_reply(body: Column) -> Column:
+    """Whether a reply is ``ok``, and its ``tel``; null unless the body is exactly one JSON object."""
+
+    def reply(agreed: Column, tel: Column) -> Column:
+        return F.struct(agreed.alias("ok"), tel.alias("tel"))
+
+    def from_members(members: Column) -> Column:
+        agreed = bind(member(members, "ok"), lambda ok: bare_value(ok).isin("true", "1", "1.0"))
+        return F.when(members.isNotNull(), reply(agreed, member(members, "tel")["value"]))
+
+    usual = reply(F.lit(True), F.regexp_extract(body, _USUAL_REPLY, 1))
+    return F.when(body.rlike(_USUAL_REPLY), usual).otherwise(bind(object_members(body), from_members))

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from listingloom.functions.json_text import bare_value, integer_value, member, object_members, string_value
 from listingloom.functions.text import is_filled, trimmed
 from listingloom.operators.keys import first_per_key
 from listingloom.sinks.tables import append_new
-from listingloom.sources.tables import CAPTURE_TABLES, SCHEMAS
+from listingloom.sources.tables import CAPTURE_TABLES, table_columns
 from listingloom.storage import Folder, materialize, spread_if_small
 
 _INTEGER_MEMBERS = {"capture_id": "bigint", "crawl_id": "bigint", "page_start": "bigint", "status": "int"}
@@ -42,7 +41,7 @@ def load_lines(lines: DataFrame, out: Folder) -> DataFrame:
     checked = materialize(check_lines(lines))
     good = checked.where(F.col("fault").isNull())
     for kind, table in CAPTURE_TABLES.items():
-        captures = good.where(F.col("kind") == kind).select("line_id", *StructType.fromDDL(SCHEMAS[table]).names)
+        captures = good.where(F.col("kind") == kind).select("line_id", *table_columns(table))
         distinct = first_per_key(captures, ["capture_id"], ["line_id"]).drop("line_id")
         append_new(distinct, out / f"{table}.parquet", ["capture_id"])
 

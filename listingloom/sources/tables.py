@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CARD_FIELDS = ("listing_id", "url", "title", "category", "price")
 HEADER_FIELDS = ("listing_code", "full_title")
@@ -52,13 +53,17 @@ class Crawl(NamedTuple):
     phone_captures: DataFrame
 
 
+def table_columns(name: str) -> list[str]:
+    return StructType.fromDDL(SCHEMAS[name]).names
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with just its declared columns."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).select(table_columns(name))
 
 
 def read_saved(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._location).isFile()
 
+    def modified_millis(self) -> int:
+        return self._files.getFileStatus(self._location).getModificationTime()
+
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted; none if it does not exist."""
         if not self.exists():

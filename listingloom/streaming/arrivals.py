@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from listingloom.sinks.tables import replace_table
-from listingloom.sources.tables import SCHEMAS, read_table, table_path
+from listingloom.sources.tables import SCHEMAS, read_table, table_columns, table_path
 from listingloom.storage import Folder
 
 _BYTES_PER_REPLAY_FILE = 256 * 2**10
@@ -19,23 +19,24 @@ _MAX_FILES_PER_CORE = 4
 
 def arriving_files(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """Stream the files that land in ``folder``, with the declared schema of the named table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    files = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return files.select(table_columns(table))
 
 
 def replay(data_dir: str, table: str, out: Folder, batches: int) -> DataFrame:
     """Stream a stored table in about ``batches`` micro-batches, or in more where these would be very large.
 
     A folder is streamed in place, so a later run takes up only the files added since. A table held in
-    a single file cannot be cut into batches, so it is first dealt into several files below ``out``.
+    a single file cannot be cut into batches, so each version of it is first dealt into files below ``out``.
     """
     spark, source = out.spark, Folder(out.spark, table_path(data_dir, table))
     cores = spark.sparkContext.defaultParallelism
     if source.is_file():
-        landing = out / f"replayed/{table}"
+        landing = out / f"replayed/{table}/version={source.modified_millis()}-{source.size()}"
         if not landing.exists():
             tasks = min(cores, ceil(source.size() / batches / _BYTES_PER_REPLAY_FILE))
             replace_table(read_table(spark, data_dir, table).repartition(batches * tasks), landing)
-        source = landing
+        source = landing.parent
     files = spark.read.schema(SCHEMAS[table]).parquet(source.path).inputFiles()
     files_per_batch = min(ceil(len(files) / batches), cores * _MAX_FILES_PER_CORE)
     return arriving_files(spark, source.path, table, max(files_per_batch, 1))

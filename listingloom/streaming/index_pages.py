@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from listingloom.operators.captures import is_answered
@@ -35,7 +37,7 @@ class EnrichedListings(LiveTable):
     ) -> None:
         super().__init__(folder)
         self._profile = profile
-        self._pages = materialize(join_phones(listing_pages(detail_captures, profile, DETAIL_FIELDS), phone_captures))
+        self._details = join_phones(listing_pages(detail_captures, profile, DETAIL_FIELDS), phone_captures)
         self._table = BatchTable(folder / "rows", self._SCHEMA)
 
     def changes(self, index_captures: DataFrame) -> DataFrame:
@@ -48,6 +50,10 @@ class EnrichedListings(LiveTable):
     def read(self) -> DataFrame:
         return self._table.read()
 
+    @cached_property
+    def _pages(self) -> DataFrame:
+        return materialize(self._details)
+
 
 class NewListings(LiveTable):
     """Each listing's first sighting on a card. A late capture with an earlier sighting corrects the row."""

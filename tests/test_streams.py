@@ -12,9 +12,12 @@ from listingloom.cli import JOBS
 from listingloom.plans.sql import duckdb_sql, statement_names
 from listingloom.sinks.batch_tables import BatchTable
 from listingloom.sources.tables import table_path
+from listingloom.storage import Folder
+from listingloom.streaming.arrivals import arriving_files
+from listingloom.streaming.saved_records import PriceDrops
 from tests.support import awkward
 from tests.support.plain_crawl import PlainCrawl
-from tests.support.tables import arrow_table, assert_same_rows, rows_of, run_sql
+from tests.support.tables import arrow_table, assert_same_rows, at, rows_of, run_sql, saved_record, write_tables
 
 STREAMED_TABLES = {
     "incremental_listings": ["index_captures"],
@@ -30,7 +33,8 @@ STREAMED_TABLES = {
 def land(data_dir, table, name, rows):
     folder = Path(table_path(data_dir, table))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{name}.parquet")
+    pq.write_table(arrow_table(table, rows), folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"{name}.parquet")
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
@@ -74,3 +78,29 @@ def test_a_single_file_is_replayed_in_batches_and_only_once(spark, awkward_dir,
     assert len(list(tmp_path.glob("*/rows/batch-*"))) == 4
     assert len(list(tmp_path.glob("*/checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
+def test_a_single_file_that_was_rewritten_is_replayed_again(spark, tmp_path):
+    records = [saved_record(number, "1", seen_at=at(days=day)) for number, day in enumerate([0, 20, 10])]
+
+    def spells(saved):
+        data_dir = write_tables(tmp_path / "in", saved_listings=saved)
+        return [row.sightings for row in JOBS["stream_listing_spells"](spark, data_dir, str(tmp_path), 1).collect()]
+
+    assert spells(records[:2]) == [1, 1]
+    assert spells(records) == [3]
+
+
+def test_a_table_can_follow_a_folder_without_end(spark, tmp_path):
+    land(str(tmp_path), "saved_listings", "first", [saved_record(1, "1", price="100 Azn")])
+    drops = PriceDrops(Folder(spark, tmp_path / "drops"))
+    arrivals = arriving_files(spark, table_path(str(tmp_path), "saved_listings"), "saved_listings", files_per_batch=1)
+    query = drops.start(arrivals, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert drops.read().isEmpty()
+        land(str(tmp_path), "saved_listings", "second", [saved_record(2, "1", price="75 Azn")])
+        query.processAllAvailable()
+        assert [row.drop_share for row in drops.read().collect()] == [0.25]
+    finally:
+        query.stop()
