@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from listingloom.operators.sliced_window import SlicedWindow
 
 _MINUTE = timedelta(minutes=1)
 _MINUTES_PER_DAY = 1440
+_SKETCH_LANES = 1000
 
 
 def fetch_outcomes(captures: DataFrame) -> DataFrame:
@@ -72,14 +74,21 @@ def outage_windows(captures: Mapping[str, DataFrame]) -> DataFrame:
 def hot_urls(captures: DataFrame, share: float = 0.002) -> DataFrame:
     """Estimate the rows of every URL that holds ``share`` of all rows; none below half that share is reported.
 
-    One pass feeds a frequent-items sketch of fixed size, whose counts are off by less than a quarter
-    of ``share``, so no row is shuffled.
+    Tasks feed frequent-items sketches of fixed size, and only those are shuffled. They are merged in
+    lanes, so that no task gets them all. A lane's sketch and its list of top URLs each lose about a
+    tenth of ``share`` at worst, so the summed counts are off by less than a quarter of it.
     """
-    reported, tracked = int(2 / share) + 1, int(20 / share) + 1
-    sketch = F.call_function("approx_top_k", F.col("url"), F.lit(reported), F.lit(tracked))
-    top = captures.agg(sketch.alias("top"), F.count("*").alias("total_rows"))
-    estimates = top.select(F.inline("top").alias("url", "fetches"), "total_rows")
-    return estimates.where(F.col("fetches") >= 0.75 * share * F.col("total_rows"))
+    top_urls = F.call_function("approx_top_k", F.col("url"), F.lit(ceil(10 / share)), F.lit(ceil(20 / share)))
+    return (
+        captures.select("url", (F.spark_partition_id() % _SKETCH_LANES).alias("lane"))
+        .groupBy("lane")
+        .agg(top_urls.alias("top"))
+        .select(F.inline("top"))
+        .groupBy(F.col("item").alias("url"))
+        .agg(F.sum("count").alias("fetches"))
+        .withColumn("total_rows", captures.agg(F.count("*")).scalar())
+        .where(F.col("fetches") >= 0.75 * share * F.col("total_rows"))
+    )
 
 
 def _pooled(captures: Mapping[str, DataFrame]) -> DataFrame:

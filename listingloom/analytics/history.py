@@ -19,7 +19,7 @@ _CHANGE = "struct<week_start:date,change:string,old_price:string,new_price:strin
 
 
 def weekly_changes(records: DataFrame) -> DataFrame:
-    """The listings that are new, back, gone or changed in each week, judged by their last record of the week."""
+    """The listings that are new, back, gone or changed in each week, going by their last record of the week."""
     shown = records.select(
         "listing_id",
         utc_week("seen_at").alias("week"),

@@ -52,15 +52,27 @@ def repair_fields(
 
 
 def _drift_days(units: DataFrame) -> DataFrame:
-    """Each field's drifted days, with the first day of the incident that each belongs to."""
+    """The days on which each field needs repair, with the first day of the incident that each belongs to.
+
+    An incident lasts until the field is back to half its former rate, even once the moving baseline has
+    forgotten that rate. The days on either side are included, as layouts rarely change at midnight.
+    """
     days = Window.partitionBy("field").orderBy("day")
+    former_rate = F.max(F.when(F.col("drifted"), F.col("baseline_rate"))).over(days)
     continues = F.datediff("day", F.lag("day").over(days)) <= _INCIDENT_GAP_DAYS
-    starts = fill_rates(units).where("drifted").withColumn("start", F.when(continues, None).otherwise(F.col("day")))
-    return starts.select("field", "day", F.max("start").over(days).alias("drift_start"))
+    low_days = (
+        fill_rates(units)
+        .withColumn("former_rate", former_rate)
+        .where(2 * F.col("fill_rate") < F.col("former_rate"))
+        .withColumn("start", F.when(continues, None).otherwise(F.col("day")))
+        .withColumn("drift_start", F.max("start").over(days))
+    )
+    with_neighbours = F.explode(F.array(F.date_sub("day", 1), "day", F.date_add("day", 1)))
+    return low_days.select("field", with_neighbours.alias("day"), "drift_start").distinct()
 
 
 def _gaps(units: DataFrame, drift: DataFrame) -> DataFrame:
-    """The units that lack a field on a day when it drifted, with the ``expected`` value if the URL had one before."""
+    """The units that lack a field on a day of drift, with the ``expected`` value if the URL had one before."""
     values = units.select(*_UNIT, "url", "fetched_at", F.explode("values").alias("field", "value"))
     values = values.withColumn("day", utc_day("fetched_at"))
     gaps = lookup(values.where(~is_filled("value")), drift, ["field", "day"], "inner").drop("value", "day").distinct()

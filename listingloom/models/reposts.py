@@ -23,7 +23,7 @@ _RIDGE = 0.01
 
 
 def score_pairs(verdicts: DataFrame, records: DataFrame) -> DataFrame:
-    """Score every judged pair of known listings from 0 to 1, learning only from the training verdicts."""
+    """Score every labelled pair of known listings from 0 to 1, learning only from the training verdicts."""
     pairs = materialize(compare_listings(split_verdicts(verdicts), records))
     examples = pairs.withColumn("features", array_to_vector(F.col("likeness")))
     training = examples.where(F.col("split") == "train")
@@ -36,10 +36,10 @@ def score_pairs(verdicts: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def split_verdicts(verdicts: DataFrame) -> DataFrame:
-    """Add the ``split``. All verdicts on a pair that was judged in the final month are held out, so none leaks."""
+    """Add the ``split``. All verdicts on a pair that has one from the final month are held out, so none leaks."""
     unordered = verdicts.withColumn("pair", F.sort_array(F.array("listing_a", "listing_b")))
-    judged_last = unordered.where(in_last_month("reviewed_at", verdicts))
-    recent = judged_last.select("pair", F.lit(True).alias("recent")).distinct()
+    of_last_month = unordered.where(in_last_month("reviewed_at", verdicts))
+    recent = of_last_month.select("pair", F.lit(True).alias("recent")).distinct()
     split = F.when(F.col("same_property").isin(0, 1), F.when(F.col("recent"), "held_out").otherwise("train"))
     return lookup(unordered, recent, ["pair"]).select(*verdicts.columns, split.otherwise("undecided").alias("split"))
 

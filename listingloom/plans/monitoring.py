@@ -38,7 +38,7 @@ def refetch_queue(
 
 
 def page_overlap(spark: SparkSession, data_dir: str, profile: SiteProfile = PROPERTY_SITE) -> DataFrame:
-    """Measure how much each index page repeats earlier pages of its run, to judge the stride."""
+    """Measure how much each index page repeats earlier pages of its run, which shows whether the stride fits."""
     return coverage.page_overlap(latest_previews(read_table(spark, data_dir, "index_captures"), profile, []), profile)
 
 

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from listingloom.operators.components import label_components
 from listingloom.operators.keys import first_per_key, last_per_key, lookup
+from listingloom.operators.listings import trace_survival
 from listingloom.operators.medians import exact_medians
 from listingloom.operators.sliced_window import SlicedWindow, even_slices, sum_before
+from listingloom.site_profile import PROPERTY_SITE
+from listingloom.sources.tables import Crawl
 from tests.support.plain_crawl import grouped
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import ROOT, START, assert_same_rows, frame, rows_of
 
 ROWS = 6000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -54,6 +57,23 @@ def test_lookup_shares_a_hot_key_among_tasks(rows, configure, settings):
     assert largest_task(joined) < ROWS / 4
 
 
+def test_the_cards_of_a_pinned_listing_are_shared_among_tasks(spark, configure):
+    configure({**NO_BROADCAST, **SMALL_SKEW})
+    pages, card = ROWS // 2, '<div class="nobj prod"><a href="/{}"></a></div>'
+    answer = {"capture_id": 0, "fetched_at": START, "status": 200}
+    index = [
+        {**answer, "crawl_id": 1, "page_start": 4 * page, "body": card.format("pinned") + card.format(page)}
+        for page in range(pages)
+    ]
+    crawl = Crawl(
+        frame(spark, "crawl_runs", [{"crawl_id": 1, "max_pages": pages}]),
+        frame(spark, "index_captures", index).withColumn("capture_id", F.col("page_start")),
+        frame(spark, "detail_captures", [{**answer, "url": f"{ROOT}/pinned", "body": "<article>"}]),
+        frame(spark, "phone_captures", []),
+    )
+    assert largest_task(trace_survival(crawl, PROPERTY_SITE)) < ROWS / 4
+
+
 @pytest.mark.parametrize("slice_rows", [1, 50, ROWS])
 def test_sliced_windows_equal_plain_ones(rows, slice_rows):
     sliced = SlicedWindow(["key"], ["id"], F.floor(F.col("id") / slice_rows))

@@ -14,7 +14,14 @@ NEW_PAGE = '<article><span>no date any more</span></article><button class="call"
 
 
 def test_moved_fields_are_found_and_a_dropped_one_is_not_invented(spark, tmp_path):
-    layouts = {1: (OLD_CARD, OLD_PAGE), 2: (OLD_CARD, OLD_PAGE), 3: (NEW_CARD, NEW_PAGE), 20: (THIRD_CARD, OLD_PAGE)}
+    # The third layout stays for longer than the baseline of the fill rates reaches back.
+    layouts = {
+        1: (OLD_CARD, OLD_PAGE),
+        2: (OLD_CARD, OLD_PAGE),
+        3: (NEW_CARD, NEW_PAGE),
+        20: (THIRD_CARD, OLD_PAGE),
+        90: (THIRD_CARD, OLD_PAGE),
+    }
     index, details = [], []
     for day, (card, page) in layouts.items():
         # Listing 0 changes its price every day, and listing 6 is first seen under the new layout.
@@ -38,6 +45,7 @@ def test_moved_fields_are_found_and_a_dropped_one_is_not_invented(spark, tmp_pat
             (3, "image_url", "source", f"{ROOT}/{n}.jpg"),
             (3, "token_id", "button.call", str(n)),
             (20, "price", "u#cost", f"{100 + n if n else 20} Azn"),
+            (90, "price", "u#cost", f"{100 + n if n else 90} Azn"),
         ]
     )
 
