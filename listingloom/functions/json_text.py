@@ -61,6 +61,13 @@ def bare_value(found: Column) -> Column:
     return F.when(~found["is_string"], found["value"])
 
 
+def value_as_text(found: Column) -> Column:
+    """A string as it is and any other value as compact JSON, with large numbers up to 1e16 written out."""
+    value = found["value"]
+    written_out = F.regexp_replace(value.cast("decimal(38,17)").cast("string"), r"(?<=[0-9])0+\z", "")
+    return F.when(bare_value(found).rlike(r"\A-?[0-9.]+E([7-9]|1[0-5])\z"), written_out).otherwise(value)
+
+
 def integer_value(found: Column, integer_type: str = "bigint") -> Column:
     """The member's value if it is unquoted, has no fraction or exponent, and fits the type."""
     return bare_value(found).try_cast(integer_type)

@@ -29,7 +29,8 @@ def without_whitespace(text: Column | str) -> Column:
 
 def plain_text(markup: Column | str) -> Column:
     """The text without tags and trimmed; null if nothing remains."""
-    return null_if_empty(trimmed(F.regexp_replace(markup, "<[^>]*+>", "")))
+    # What follows a "<" that is never closed is put back in one piece, rather than searched again and again.
+    return null_if_empty(trimmed(F.regexp_replace(markup, "<[^>]*+>|(<[^>]*+)", "$1")))
 
 
 def without_byte_order_mark(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.functions.binding import bind
-from listingloom.functions.json_text import bare_value, member, object_members
+from listingloom.functions.json_text import bare_value, member, object_members, value_as_text
 from listingloom.functions.text import is_filled, trimmed
 from listingloom.operators.captures import is_answered, latest_captures
 from listingloom.operators.keys import join_null_safe, lookup
@@ -83,7 +83,7 @@ def _read_reply(body: Column) -> Column:
 
     def from_members(members: Column) -> Column:
         agreed = bind(member(members, "ok"), lambda ok: bare_value(ok).isin("true", "1", "1.0"))
-        return F.when(members.isNotNull(), reply(agreed, member(members, "tel")["value"]))
+        return F.when(members.isNotNull(), reply(agreed, bind(member(members, "tel"), value_as_text)))
 
     usual = reply(F.lit(True), F.regexp_extract(body, _USUAL_REPLY, 1))
     return F.when(body.rlike(_USUAL_REPLY), usual).otherwise(bind(object_members(body), from_members))

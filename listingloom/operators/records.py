@@ -75,7 +75,7 @@ def flat_header(records: DataFrame, order: Sequence[str], max_columns: int = MAX
 def filled_cells(header: Sequence[str]) -> Column:
     """A record's non-empty values as ``(position, value)`` under ``header``, from left to right.
 
-    A record fills few of the columns, so its cost does not grow with the header.
+    A record fills only a few of the columns, so the empty ones are never built.
     """
     positions = F.map_from_arrays(F.lit(list(header)), F.sequence(F.lit(0), F.lit(len(header) - 1)))
     names = F.concat(F.lit(list(RECORD_FIELDS)), F.coalesce("attrs.key", F.array()))

@@ -82,7 +82,7 @@ def _count_flat_rows(rows: DataFrame) -> DataFrame:
 
 
 def _json_rows(folder: Folder) -> DataFrame:
-    members = F.from_json("value", "map<string,string>")
+    members = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})
     return with_place(folder.spark.read.text(folder.path), members.alias("members"))
 
 

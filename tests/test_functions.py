@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from listingloom.functions import values
 from listingloom.functions.csv_text import csv_cells, csv_records
-from listingloom.functions.json_text import array_elements, object_members
+from listingloom.functions.json_text import array_elements, object_members, value_as_text
 from listingloom.functions.labels import last_value_wins
-from listingloom.functions.text import WHITESPACE, trimmed, without_whitespace
+from listingloom.functions.text import WHITESPACE, plain_text, trimmed, without_whitespace
 from listingloom.functions.times import utc_day, utc_month, utc_week
 from listingloom.functions.urls import absolute_url, listing_id, site_root
 from tests.support.plain_pages import strict_json
@@ -60,6 +60,7 @@ def test_links_resolve_as_the_standard_library_resolves_them(evaluate):
         ),
         (listing_id, {f"{ROOT}/a-b-12.html?x=1": "12?x=1", f"{ROOT}/12.html": f"{ROOT}/12", "a-.html.html": ""}),
         (site_root, {"HTTP://A.example:80/x": "HTTP://A.example:80", "https://a?b/c": "https://a", " https://a": None}),
+        (plain_text, {" <i>a</i> < b << c": "a < b << c", "a < b > c": "a  c", "<br/> ": None}),
         (values.price_amount, {"1 450 Azn/ Ay": 1450, "0 usd": 0, "9" * 13 + " Azn": None, "12": None, "5 Azn/": None}),
         (values.price_currency, {"5 Azn": "AZN", "5 usd/ Gün\n": "USD", "5 ₼": None}),
         (values.price_deal, {"5 Azn": "sale", "5 Azn / Ay": "month", "5 Azn/Gün": "day", "5 Azn/ay": None, "": None}),
@@ -135,6 +136,12 @@ def test_arrays_are_read_as_strictly_as_by_the_standard_library(evaluate):
         assert actual == (expected if isinstance(expected, list) else None), text
 
 
+def test_numbers_are_spelled_as_the_standard_library_spells_them(evaluate):
+    numbers = ["7", "1.50", "501234567.0", "-12345678.25", "1e7", "9.5e15", str(10**30)]
+    spelled = evaluate(lambda text: value_as_text(array_elements(text)[0]), [f"[{number}]" for number in numbers])
+    assert spelled == [json.dumps(json.loads(number)) for number in numbers]
+
+
 def test_csv_from_the_standard_library_splits_into_its_cells(evaluate):
     random = Random(3)
     tables, texts = [], []
