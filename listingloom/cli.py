@@ -17,6 +17,7 @@ from listingloom.site_profile import SiteProfile
 from listingloom.storage import Folder
 
 _PLANS = (crawl, exports, extraction, loading, streams, monitoring, records, market, learning, steps)
+_JOB_OPTIONS = ("out_dir", "profile", "batches", "keep_images", "keep_after_stop", "json_arrays")
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -32,10 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
 
-    settings = {"out_dir": options.out_dir, "batches": options.batches, "keep_images": options.keep_images}
-    if options.profile:
-        settings["profile"] = SiteProfile.from_json(options.profile.read_text(encoding="utf-8"))
-    settings = {name: value for name, value in settings.items() if value}
+    settings = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name))}
     if unknown := sorted(settings.keys() - accepted.keys()):
         parser.error(f"{options.job} does not take --{unknown[0].replace('_', '-')}")
     if "out_dir" in accepted and not options.out_dir:
@@ -59,8 +57,17 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("data_dir", help="the folder of the input tables")
     parser.add_argument("--out-dir", help="where a job that writes puts its tables and files")
     parser.add_argument("--result", help="also store the job's result as a Parquet table here")
-    parser.add_argument("--profile", type=Path, help="a JSON file with site settings")
+    parser.add_argument("--profile", type=_read_profile, help="a JSON file with site settings")
     parser.add_argument("--batches", type=int, help="the number of batches of a streaming or merging job")
     parser.add_argument("--keep-images", action="store_true", help="keep picture URLs in the listings table")
+    parser.add_argument("--keep-after-stop", action="store_true", help="go on past a run's first empty page")
+    parser.add_argument("--json-arrays", action="store_true", help="export JSON arrays rather than JSON Lines")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set one")
     return parser
+
+
+def _read_profile(path: str) -> SiteProfile:
+    try:
+        return SiteProfile.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error

@@ -45,17 +45,21 @@ def join_details(previews: DataFrame, pages: DataFrame) -> DataFrame:
     return lookup(previews, pages.where("usable").drop("answered", "usable"), ["url"], "inner")
 
 
-def build_records(crawl: Crawl, profile: SiteProfile, keep_images: bool = False) -> BuiltCrawl:
+def build_records(
+    crawl: Crawl, profile: SiteProfile, keep_images: bool = False, keep_after_stop: bool = False
+) -> BuiltCrawl:
     """The records that each run ends with, each seen when its index page was fetched, and the trace behind them.
 
     Pages and trace are stored once. The long texts of a page are joined last, and only to the cards
-    that are kept; images are not even extracted unless they are wanted.
+    that are kept; images are not even extracted unless they are wanted. With ``keep_after_stop``, one
+    failed page does not cost the pages after it.
     """
     thumbnail, gallery = (["image_url"], ["images"]) if keep_images else ([], [])
     pages = materialize(listing_pages(crawl.detail_captures, profile, [*DETAIL_FIELDS, *gallery]))
     outcomes = join_phones(pages.select("url", "answered", "usable", "ajax_data"), crawl.phone_captures)
     trace = materialize(_trace(crawl, outcomes, profile, [*CARD_TEXTS, *thumbnail]))
-    merged = merge_records(join_details(stop_at_empty_page(trace).drop("ajax_data"), pages))
+    kept = trace.where("usable") if keep_after_stop else stop_at_empty_page(trace)
+    merged = merge_records(join_details(kept.drop("ajax_data"), pages))
     records = merged.select(*CARD_KEY, F.col("fetched_at").alias("seen_at"), *LISTING_COLUMNS, *thumbnail, *gallery)
     return BuiltCrawl(records, trace)
 

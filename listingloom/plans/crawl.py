@@ -19,12 +19,13 @@ def build_listings(
     out_dir: str | None = None,
     profile: SiteProfile = PROPERTY_SITE,
     keep_images: bool = False,
+    keep_after_stop: bool = False,
 ) -> DataFrame:
     """Turn every run's captures into its final listing records.
 
     Writes the tables ``listings`` and ``rejected_rows``; neither is replaced until both are complete.
     """
-    built = listings.build_records(read_crawl(spark, data_dir), profile, keep_images)
+    built = listings.build_records(read_crawl(spark, data_dir), profile, keep_images, keep_after_stop)
     report = listings.rejections(built.trace, profile)
     records, _ = replace_tables(output_folder(spark, out_dir), listings=built.records, rejected_rows=report)
     return listings.flat_records(records, *CARD_KEY)

@@ -23,14 +23,18 @@ from listingloom.storage import Folder, output_folder
 
 
 def export_all(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, profile: SiteProfile = PROPERTY_SITE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    profile: SiteProfile = PROPERTY_SITE,
+    json_arrays: bool = False,
 ) -> DataFrame:
     """Build the listings from the captures and write them to the folders ``json``, ``csv`` and ``xlsx``.
 
     Logs the number of listings, and returns what each format holds when it is read back.
     """
     listings = build_records(read_crawl(spark, data_dir), profile).records
-    return count_exports(export_records(listings, CARD_KEY, output_folder(spark, out_dir)))
+    return count_exports(export_records(listings, CARD_KEY, output_folder(spark, out_dir), json_arrays=json_arrays))
 
 
 def write_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

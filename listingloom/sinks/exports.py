@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from listingloom.operators.records import MAX_FLAT_COLUMNS, flat_header
 from listingloom.sinks import workbooks
-from listingloom.sinks.text_files import write_csv_files, write_json_lines
+from listingloom.sinks.text_files import write_csv_files, write_json_files
 from listingloom.storage import Folder, checkpointed, staged
 
 FORMATS = ("json", "csv", "xlsx")
@@ -21,7 +21,12 @@ _log = logging.getLogger(__name__)
 
 
 def export_records(
-    records: DataFrame, order: Sequence[str], out: Folder, formats: Sequence[str] = FORMATS, drop_copies: bool = False
+    records: DataFrame,
+    order: Sequence[str],
+    out: Folder,
+    formats: Sequence[str] = FORMATS,
+    drop_copies: bool = False,
+    json_arrays: bool = False,
 ) -> dict[str, Folder]:
     """Write a folder below ``out`` for each format, and give the folders that were written.
 
@@ -43,7 +48,7 @@ def export_records(
         for name, folder in written.items():
             stage = unfinished.enter_context(staged(folder))
             if name == "json":
-                write_json_lines(ordered, stage)
+                write_json_files(ordered, stage, json_arrays)
             else:
                 _FLAT_WRITERS[name](ordered, header, stage)
     return written

@@ -1,10 +1,11 @@
-"""Records as UTF-8 text files: JSON Lines and flat CSV."""
+"""Records as UTF-8 text files: JSON and flat CSV."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +17,11 @@ from listingloom.storage import Folder
 _ROW_BITS = 33
 
 
-def write_json_lines(records: DataFrame, folder: Folder) -> None:
-    """Write one object per record into a new folder, with labels as top-level members and the token kept.
+def write_json_files(records: DataFrame, folder: Folder, as_arrays: bool = False) -> None:
+    """Write one object per line into a new folder, with labels as top-level members and the token kept.
 
-    Fields that a record lacks are left out, but a failed lookup shows as ``"phone": null``.
+    Fields that a record lacks are left out, but a failed lookup shows as ``"phone": null``. The files
+    are JSON Lines, or with ``as_arrays`` one JSON array each, for readers that load a file whole.
     """
     members = F.concat_ws(
         ",",
@@ -27,7 +29,8 @@ def write_json_lines(records: DataFrame, folder: Folder) -> None:
         F.when(F.col("ajax_data").isNotNull(), _members_of(F.struct("ajax_data"))),
         F.when(has_phone_member(), _members_of(F.struct("phone"))),
     )
-    _write_lines(records.select(F.concat(F.lit("{"), members, F.lit("}"))), folder, "json")
+    objects = records.select(F.concat(F.lit("{"), members, F.lit("}")).alias("line"))
+    _write_lines(_as_array_elements(objects) if as_arrays else objects, folder, "json")
 
 
 def write_csv_files(records: DataFrame, header: Sequence[str], folder: Folder) -> None:
@@ -36,12 +39,29 @@ def write_csv_files(records: DataFrame, header: Sequence[str], folder: Folder) -
     Lines are built from an array of cells. Spark's CSV writer would need a column per name, and it
     rewrites names that are blank.
     """
-    starts_file = F.monotonically_increasing_id() % 2**_ROW_BITS == 0
-    header_line = F.when(starts_file, csv_line(header_cells(header), len(header)))
+    header_line = F.when(_starts_file(), csv_line(header_cells(header), len(header)))
     lines = F.concat_ws("\n", header_line, csv_line(filled_cells(header), len(header)))
     _write_lines(records.select(lines), folder, "csv")
 
 
+def _starts_file() -> Column:
+    return F.monotonically_increasing_id() % 2**_ROW_BITS == 0
+
+
+def _as_array_elements(objects: DataFrame) -> DataFrame:
+    """Put commas between each partition's lines and brackets around them."""
+
+    def enclose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"line": ["["]})
+        yield from (pa.record_batch({"line": batch["line"]}) for batch in batches)
+        yield pa.record_batch({"line": ["]"]})
+
+    if objects.isEmpty():
+        return objects.sparkSession.range(1, numPartitions=1).select(F.lit("[]"))
+    separator = F.when(_starts_file(), " ").otherwise(",")
+    return objects.select(F.concat(separator, "line").alias("line")).mapInArrow(enclose, "line string")
+
+
 def _members_of(value: Column) -> Column:
     """A map or struct as JSON without its outer braces."""
     return F.regexp_extract(F.to_json(value, {"ignoreNullFields": "false"}), r"(?s)\A\{(.*)\}\z", 1)

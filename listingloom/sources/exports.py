@@ -82,8 +82,10 @@ def _count_flat_rows(rows: DataFrame) -> DataFrame:
 
 
 def _json_rows(folder: Folder) -> DataFrame:
-    members = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})
-    return with_place(folder.spark.read.text(folder.path), members.alias("members"))
+    """Each object stands on a line of its own, whether or not the file is an array."""
+    lines = folder.spark.read.text(folder.path).where(F.col("value").endswith("}"))
+    members = F.from_json(F.ltrim("value", F.lit(",")), "map<string,string>", {"mode": "FAILFAST"})
+    return with_place(lines, members.alias("members"))
 
 
 def _csv_rows(folder: Folder) -> DataFrame:

@@ -31,7 +31,11 @@ def test_a_profile_comes_from_a_file(spark, awkward_dir, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
-    [(["export_all", "in"], "needs --out-dir"), (["market_rollup", "in", "--batches", "2"], "does not take --batches")],
+    [
+        (["export_all", "in"], "needs --out-dir"),
+        (["market_rollup", "in", "--batches", "2"], "does not take --batches"),
+        (["detail_fields", "in", "--profile", "absent.json"], "No such file"),
+    ],
 )
 def test_options_must_fit_the_job(capsys, arguments, complaint):
     with pytest.raises(SystemExit):

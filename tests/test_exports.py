@@ -12,7 +12,9 @@ from listingloom.operators.records import wide_columns
 from listingloom.plans.exports import widen_listings
 from listingloom.sinks import exports, workbooks
 from listingloom.sinks.exports import export_records
+from listingloom.sources.export_files import read_json_files
 from listingloom.sources.exports import read_csv_cells, read_json_members, read_workbook_cells
+from listingloom.sources.raw_files import export_files_in
 from listingloom.sources.tables import CARD_FIELDS, CRAWL_ORDER
 from listingloom.storage import Folder
 from tests.support.tables import ROOT, frame, rows_of, saved_record, write_tables
@@ -85,6 +87,20 @@ def test_files_hold_the_records_in_order(spark, records, out, configure):
         assert urls == {number: record["url"] for number, record in enumerate(RECORDS)}
 
 
+def test_json_can_be_one_array_per_file(spark, records, out):
+    def arrays(rows):
+        export_records(rows, CRAWL_ORDER, Folder(spark, out), ["json"], json_arrays=True)
+        return [json.loads(text) for text in contents(out / "json").values()]
+
+    assert arrays(records.limit(0)) == [[]]
+    assert [record["listing_id"] for array in arrays(records) for record in array] == IDS
+
+    read_back = read_json_members(Folder(spark, out / "json")).where("field = 'listing_id'")
+    assert {row.record_no: row.value for row in read_back.collect()} == dict(enumerate(IDS))
+    imported = read_json_files(export_files_in(spark, str(out / "json")))
+    assert sorted(row.listing_id for row in imported.collect()) == sorted(IDS)
+
+
 def test_reruns_replace_output_only_when_they_succeed_and_have_records(spark, records, out, monkeypatch):
     def snapshot():
         return {name: contents(out / name) for name in exports.FORMATS}
