@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingloom.analytics.typed import PRICE_COLUMNS, current_listings, priced_listings
-from listingloom.operators.keys import join_null_safe, lookup
+from listingloom.operators.keys import lookup
 from listingloom.operators.sliced_window import SlicedWindow
+from listingloom.session import shuffle_partitions
 from listingloom.storage import materialize
 
 _SEGMENT = ("city", "district", "deal", "property_type", "rooms")
 _PROPERTY = ("city", "address", "deal", "property_type", "rooms", "floor")
+# Two listings that both lack one of these still agree on it; every other value must be known.
+_MAY_BE_UNKNOWN = ("rooms", "floor")
 
 # A slice of this many square metres holds at most 100,000 distinct areas.
 _AREA_SLICE = 1000
@@ -26,7 +29,7 @@ def comparables(records: DataFrame, count: int = 5) -> DataFrame:
     Listings of one area have the same candidates, and only the first ``count + 1`` ids of an area can
     be chosen at all. So a shortlist is made once per distinct area, from the areas next to it.
     """
-    known = priced_listings(records, "city", "district", "property_type", "rooms").dropna(subset=_SEGMENT[:-1])
+    known = _with_known(priced_listings(records, "city", "district", "property_type", "rooms"), _SEGMENT)
     listings = materialize(known.select(*_SEGMENT, "area_m2", "listing_id", "amount"))
     spot = [*_SEGMENT, "area_m2"]
 
@@ -69,7 +72,7 @@ def repost_pairs(records: DataFrame, area_percent: int = 5) -> DataFrame:
     current = current_listings(records, *PRICE_COLUMNS, "area_m2", "city", "address", "property_type", "rooms", "floor")
     band_width = -log(1 - area_percent / 100) + 1e-9
     listings = materialize(
-        current.dropna(subset=_PROPERTY[:-2])
+        _with_known(current, _PROPERTY)
         .where(F.col("area_m2") > 0)
         .select(
             *_PROPERTY,
@@ -101,9 +104,19 @@ def _band_neighbours(listings: DataFrame) -> DataFrame:
     bands = F.posexplode(F.array("band", F.col("band") - 1)).alias("away", "band")
     visits = lookup(listings.select(*_PROPERTY, F.col("listing").alias("visitor"), bands), tiles, cell, "inner")
     visitors = visits.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    met = join_null_safe(visitors, hosts, [*cell, "tile"], "inner")
+    key = F.struct(*cell, "tile").cast(hosts.select(*cell, "tile").schema.simpleString())
+
+    def by_tile(side: DataFrame, *columns: str) -> DataFrame:
+        """The number of partitions is fixed, as Spark would merge tiles by their size and not by their pairs."""
+        return side.select(key.alias("key"), *columns).repartition(shuffle_partitions(side.sparkSession), "key")
+
+    met = by_tile(visitors, "visitor", "away").join(by_tile(hosts, "listing"), "key")
     return met.where((F.col("away") == 1) | (F.col("visitor.listing_id") < F.col("listing.listing_id")))
 
 
+def _with_known(listings: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    return listings.dropna(subset=[name for name in key if name not in _MAY_BE_UNKNOWN])
+
+
 def _area_gap(one: Column, other: Column) -> Column:
     return F.abs(one - other).cast("decimal(9,2)")

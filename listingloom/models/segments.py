@@ -21,20 +21,27 @@ _SEED = 1
 def market_segments(records: DataFrame, segments: int = 8) -> DataFrame:
     """Put each listing for sale in the segment with the nearest centre, in log area and log price per square metre."""
     for_sale = priced_listings(records).where(F.col("deal") == "sale")
-    points = materialize(for_sale.select("listing_id", F.ln("area_m2").alias(_AXES[0]), F.ln("per_m2").alias(_AXES[1])))
+    logs = for_sale.withColumns({"log_area": F.ln("area_m2"), "log_per_m2": F.ln("per_m2")})
+    points = materialize(logs.select("listing_id", *_AXES))
+
     summary = points.agg(*[F.array(F.min(axis), F.max(axis), F.stddev_pop(axis)) for axis in _AXES]).head()
     lows, highs, deviations = zip(*summary)
     scales = [1.0 if low == high else deviation for low, high, deviation in zip(lows, highs, deviations)]
-    found = [] if None in lows else np.clip(_fit_centres(points, scales, segments), lows, highs).tolist()
-    centres = F.lit(sorted(found)).cast("array<array<double>>")
+    has_points = None not in lows
+    centres = np.clip(_fit_centres(points, scales, segments), lows, highs).tolist() if has_points else []
+    return _assign(points, sorted(centres), scales)
+
+
+def _assign(points: DataFrame, centres: list[list[float]], scales: list[float]) -> DataFrame:
+    """Add the number and coordinates of each point's nearest centre."""
 
     def candidate(centre: Column, number: Column) -> Column:
         across, up = ((F.col(axis) - centre[place]) / scales[place] for place, axis in enumerate(_AXES))
         coordinates = [centre[place].alias(f"centre_{axis}") for place, axis in enumerate(_AXES)]
         return F.struct(F.hypot(across, up).alias("distance"), number.alias("segment"), *coordinates)
 
-    nearest = points.withColumn("nearest", F.array_min(F.transform(centres, candidate)))
-    return nearest.select(*points.columns, "nearest.*").drop("distance")
+    nearest = F.array_min(F.transform(F.lit(centres).cast("array<array<double>>"), candidate))
+    return points.withColumn("nearest", nearest).select(*points.columns, "nearest.*").drop("distance")
 
 
 def _fit_centres(points: DataFrame, scales: list[float], segments: int) -> np.ndarray:

@@ -3,7 +3,8 @@ WITH uses AS (
 ), spellings AS (
     SELECT label, count(DISTINCT listing_id) AS listings, min(seen_at) AS first_seen, max(seen_at) AS last_seen,
            -- Unicode's default rules keep the dot of a capital dotted I, which lower() here would drop.
-           regexp_replace(regexp_replace(lower(replace(label, 'İ', 'i' || chr(775))), '[\t-\r\x1c-\x1f\x85\pZ]+', ' ', 'g'),
+           regexp_replace(regexp_replace(lower(replace(label, 'İ', 'i' || chr(775))),
+                                         '[\t-\r\x1c-\x1f\x85\pZ]+', ' ', 'g'),
                           '^ |[ :]+$', '', 'g') AS folded
     FROM uses
     GROUP BY label

@@ -3,7 +3,8 @@ WITH pieces AS (
            [regexp_replace(piece, '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')
                FOR piece IN string_split(title, ',')] AS title_pieces,
            -- Unicode's default rules keep the dot of a capital dotted I, which lower() here would drop.
-           regexp_split_to_array(lower(replace(plain['Ünvan'], 'İ', 'i' || chr(775))), '[\t-\r\x1c-\x1f\x85\pZ,.]') AS words
+           regexp_split_to_array(lower(replace(plain['Ünvan'], 'İ', 'i' || chr(775))),
+                                 '[\t-\r\x1c-\x1f\x85\pZ,.]') AS words
     FROM typed_listings
     JOIN plain_records USING (record_id)
     WHERE is_current

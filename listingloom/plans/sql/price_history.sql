@@ -10,6 +10,7 @@ WITH numbered AS (
 )
 SELECT listing_id, (row_number() OVER history)::INTEGER AS version, amount, currency, deal, valid_from,
        lead(valid_from) OVER history AS valid_to, sightings,
-       CASE WHEN lag([currency, deal]) OVER history = [currency, deal] THEN amount / lag(amount) OVER history END AS change_ratio
+       CASE WHEN lag([currency, deal]) OVER history = [currency, deal]
+            THEN amount / lag(amount) OVER history END AS change_ratio
 FROM stretches
 WINDOW history AS (PARTITION BY listing_id ORDER BY first_place)
