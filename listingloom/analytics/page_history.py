@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listingloom.functions.text import null_if_empty, without_whitespace
 from listingloom.operators.captures import is_answered
 from listingloom.operators.cards import latest_previews
-from listingloom.operators.details import listed_price, read_details, usable_details
+from listingloom.operators.details import read_details, usable_details
 from listingloom.operators.keys import first_per_key
 from listingloom.operators.sliced_window import SlicedWindow, even_slices
 from listingloom.site_profile import SiteProfile
@@ -27,8 +27,8 @@ def cards_as_of(index_captures: DataFrame, detail_captures: DataFrame, profile:
     slices = even_slices(index.select(order).union(answers.select(order)), *order)
     backwards = SlicedWindow(["url"], [F.desc(name) for name in order], slices)
 
-    details = read_details(answers.where(is_answered()), profile, ["attrs"])
-    prices = details.select("url", *order, F.struct(*CAPTURE_ORDER, listed_price().alias("price")).alias("capture"))
+    details = read_details(answers.where(is_answered()), profile, ["price"])
+    prices = details.select("url", *order, F.struct(*CAPTURE_ORDER, "price").alias("capture"))
     captures = first_per_key(prices, ["url", "fetched_at"], ["capture_id"])
     cards = latest_previews(index, profile, ["price"]).select(*CARD_KEY, "url", *order, "price")
     events = cards.withColumnRenamed("price", "card_price").unionByName(captures, allowMissingColumns=True)

@@ -42,6 +42,7 @@ def repeat_price_index(records: DataFrame) -> DataFrame:
 
 
 def _fit_index(links: pd.DataFrame) -> pd.DataFrame:
+    """Solve one deal's normal equations for the months that its first month reaches."""
     months, positions = np.unique(np.concatenate([links["earlier_month"], links["month"]]), return_inverse=True)
     earlier, later = positions.reshape(2, -1)
     pairs, changes = np.zeros((2, len(months), len(months)))

@@ -45,6 +45,7 @@ def source_text(source: str) -> Column:
 
 
 def typed_column(name: str) -> Column:
+    """One typed value, read straight from a record's columns."""
     source, read = _READINGS[name]
     return read(source_text(source))
 

@@ -28,6 +28,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the named job with the options that it takes, and show the start of its result."""
     parser = _parser()
     options = parser.parse_args(arguments)
     job = JOBS[options.job]

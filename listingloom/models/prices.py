@@ -64,6 +64,7 @@ def listing_features(records: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame) -> PipelineModel:
+    """Fit to rows of :func:`listing_features` twice, the second time without the slips that the first shows."""
     encoders = [
         term_counter(commonest(training, F.explode("effects"), _MAX_EFFECTS), "effects", "effect_flags"),
         VectorAssembler(inputCols=["effect_flags", "log_area", "years"], outputCol="features"),

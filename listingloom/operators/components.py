@@ -60,6 +60,7 @@ def _draw_mergers(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _offer_mergers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node in a chunk of edges, the node with the lowest lot that the chunk connects it with."""
     while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
         ends, end_lots = (
             pa.concat_arrays([batch[name] for name in names for batch in chunk])

@@ -70,6 +70,7 @@ def _as_rows(sightings: DataFrame) -> DataFrame:
 
 
 def _combine(rows: DataFrame) -> DataFrame:
+    """Fold table rows into one per listing. Folding in any order or grouping gives the same row."""
     totals = {
         "first_seen": F.min("first_seen"),
         "sightings": F.sum("sightings"),

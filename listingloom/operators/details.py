@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingloom.functions.labels import USUAL_LABELS, entry, label_value, last_value_wins
+from listingloom.functions.labels import USUAL_LABELS, entry, last_value_wins
 from listingloom.functions.text import trimmed
 from listingloom.functions.urls import absolute_url
 from listingloom.operators.captures import is_answered, latest_captures, read_bodies
@@ -22,6 +22,7 @@ from listingloom.operators.extract import (
     has_any,
     markup_beside,
     record,
+    text_is,
 )
 from listingloom.site_profile import SiteProfile
 from listingloom.sources.tables import TOKEN_PARTS
@@ -29,7 +30,9 @@ from listingloom.sources.tables import TOKEN_PARTS
 
 def detail_reads(profile: SiteProfile) -> dict[str, Read]:
     """Where a page keeps each value. A page is ``usable`` if it has an article, a title or a listing code."""
-    label_line = record(has_text=HAS_TEXT, key=first(profile.label, TEXT), value=markup_beside(profile.label))
+    value = markup_beside(profile.label)
+    label_line = record(has_text=HAS_TEXT, key=first(profile.label, TEXT), value=value)
+    is_price_line = first(profile.label, text_is(USUAL_LABELS["listed_price"]))
     token = record(**{part: attribute(f"data-{part}") for part in TOKEN_PARTS})
     return {
         "usable": has_any(profile.article, profile.full_title, profile.listing_code),
@@ -37,6 +40,7 @@ def detail_reads(profile: SiteProfile) -> dict[str, Read]:
         "listing_code": first(profile.listing_code, TEXT),
         "full_title": first(profile.full_title, TEXT),
         "attrs": first(profile.article, every(profile.label_line, label_line)),
+        "price": first(profile.article, every(profile.label_line, value, only=is_price_line)),
         "description": first(profile.article, first(profile.description, TEXT)),
         "contact_name": first(profile.article, first(profile.contact, first(profile.contact_icon, TEXT_AFTER))),
         "date": first(profile.article, first(profile.date, TEXT)),
@@ -48,7 +52,8 @@ def detail_reads(profile: SiteProfile) -> dict[str, Read]:
 def read_details(captures: DataFrame, profile: SiteProfile, fields: Sequence[str]) -> DataFrame:
     """Every capture with ``answered``, ``usable``, ``has_article`` and the ``fields`` in place of its body.
 
-    A missing text is null and a blank one is empty. Labels, gallery and token need an article.
+    A missing text is null and a blank one is empty. Labels, gallery and token need an article. ``price``
+    is the value of the price label alone, which is much cheaper to get than all ``attrs``.
     """
     reads = detail_reads(profile)
     raw = read_bodies(captures, **{name: reads[name] for name in ("usable", "has_article", *fields)})
@@ -66,16 +71,14 @@ def latest_details(captures: DataFrame, profile: SiteProfile, fields: Sequence[s
     return usable_details(latest_captures(captures, ["url"]), profile, fields)
 
 
-def listed_price() -> Column:
-    """The price that a page gives among its labels, just as written."""
-    return label_value(F.col("attrs"), USUAL_LABELS["listed_price"])
-
-
 def _tidy(name: str, profile: SiteProfile) -> Column:
+    """A raw value as a record holds it."""
     raw = F.col(name)
     if name == "attrs":
         lines = F.filter(F.coalesce(raw, F.array()), lambda line: line["has_text"] & line["key"].isNotNull())
         return last_value_wins(F.transform(lines, lambda line: entry(trimmed(line["key"]), trimmed(line["value"]))))
+    if name == "price":
+        return trimmed(F.try_element_at(raw, F.lit(-1)))
     if name == "images":
         links = F.filter(F.coalesce(F.when(F.col("has_article"), raw), F.array()), lambda href: href != "")
         return F.transform(links, lambda href: absolute_url(href, F.lit(profile.root)))

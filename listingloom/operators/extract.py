@@ -40,6 +40,10 @@ def attribute(name: str) -> Read:
     return Read(pa.string(), lambda page, element: page.attributes(element).get(name))
 
 
+def text_is(wanted: str) -> Read:
+    return Read(pa.bool_(), lambda page, element: page.text(element).strip() == wanted)
+
+
 def has_any(*selectors: Selector) -> Read:
     return Read(pa.bool_(), lambda page, element: any(page.first(selector, element) for selector in selectors))
 
@@ -54,11 +58,13 @@ def first(selector: Selector, read: Read) -> Read:
     return Read(read.type, run)
 
 
-def every(selector: Selector, read: Read) -> Read:
-    """``read`` of each match inside the element, nested ones too, in document order."""
-    return Read(
-        pa.list_(read.type), lambda page, element: [read.run(page, found) for found in page.every(selector, element)]
-    )
+def every(selector: Selector, read: Read, only: Read | None = None) -> Read:
+    """``read`` of each match inside the element, nested ones too, in document order, if ``only`` holds for it."""
+
+    def run(page: Page, element: int) -> list[Any]:
+        return [read.run(page, found) for found in page.every(selector, element) if not only or only.run(page, found)]
+
+    return Read(pa.list_(read.type), run)
 
 
 def record(**reads: Read) -> Read:

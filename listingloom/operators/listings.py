@@ -30,6 +30,8 @@ LISTING_COLUMNS = (*RECORD_FIELDS, "phone_status", "attrs", "ajax_data")
 
 
 class BuiltCrawl(NamedTuple):
+    """Final records, and the stored trace from which the reports on them are read."""
+
     records: DataFrame
     trace: DataFrame
 

@@ -111,6 +111,7 @@ def _row_xml(cells: Column, letters: Column) -> Column:
 
 
 def _cell_text(value: Column) -> Column:
+    """The value without characters that XML forbids, cut to a cell's limit and escaped."""
     text = F.substring(F.regexp_replace(value, f"[{_FORBIDDEN_IN_XML}]", ""), 1, MAX_CELL_CHARS)
     for character, entity in _ENTITIES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
@@ -123,6 +124,7 @@ def _cell_text(value: Column) -> Column:
 def _write_partition(
     uri: str, attempts: str, header_row: bytes, max_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Write a task's rows as one or more workbooks, and give their names."""
     files, folder = _open_folder(uri)
     rows = (row for batch in batches for row in batch.column(0).to_pylist())
     for number, first_row in enumerate(rows):

@@ -60,6 +60,7 @@ def load_lines(lines: DataFrame, out: Folder) -> DataFrame:
 
 
 def _first_fault() -> Column:
+    """Null for a good line. A member's column is null if it is mistyped, and ``_<member>`` holds it as found."""
     kind = F.col("kind")
     has_key = (
         F.when(kind == "index", F.col("crawl_id").isNotNull() & F.col("page_start").isNotNull())

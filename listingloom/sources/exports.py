@@ -89,6 +89,7 @@ def _json_rows(folder: Folder) -> DataFrame:
 
 
 def _csv_rows(folder: Folder) -> DataFrame:
+    """The data records, each with the ``width`` of the header and its named ``cells``."""
     reader = folder.spark.read.options(**_CSV_DIALECT)
     lines = reader.csv(folder.path)
     header = [name or "" for name in lines.head()]
@@ -108,6 +109,7 @@ def _workbook_rows(folder: Folder) -> DataFrame:
 
 
 def _read_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The data rows of each workbook, with their cells named by that workbook's own header."""
     for workbook in (workbook for batch in batches for workbook in batch.to_pylist()):
         sheet = _sheet_rows(workbook["content"])
         header = {letters: (column_position(letters), name) for letters, name in next(sheet)}

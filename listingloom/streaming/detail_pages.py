@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listingloom.analytics.fetch_health import failure_counts, fetch_outcomes, mostly_failed
 from listingloom.operators.captures import is_answered, is_withdrawn
-from listingloom.operators.details import listed_price, read_details
+from listingloom.operators.details import read_details
 from listingloom.sinks.batch_tables import KeyedTable
 from listingloom.site_profile import SiteProfile
 from listingloom.sources.tables import CAPTURE_ORDER, PAGE_FIELDS
@@ -35,8 +35,8 @@ class LatestDetails(LiveTable):
 
     def changes(self, detail_captures: DataFrame) -> DataFrame:
         telling = detail_captures.where(is_answered() | is_withdrawn())
-        details = read_details(telling, self._profile, [*PAGE_FIELDS, "attrs"]).where(F.col("usable") | is_withdrawn())
-        return details.withColumns({"price": listed_price(), "removed": is_withdrawn()}).select(self._table.columns)
+        details = read_details(telling, self._profile, [*PAGE_FIELDS, "price"]).where(F.col("usable") | is_withdrawn())
+        return details.withColumn("removed", is_withdrawn()).select(self._table.columns)
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         self._table.write(self._table.winners(changes), batch)

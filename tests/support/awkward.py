@@ -53,6 +53,7 @@ LABEL_LINES = [
     "<p><b></b> no label</p><p><b> </b></p><p> </p>",
     "<p><b>unclosed <p><b>inner</b> one</p>",
     "<p><b>open</b> outer",
+    "<p><b>&nbsp;Qiymət </b> revised</p><p><b>Qiymət:</b> another label</p>",
     "<p><b>stray</b> a</i>b<!-- <b>not</b> --><u/></p>",
     "<p><b>Price</b> capital</p><p><b>a.b `c`</b> dotted</p><p><b>blank</b></p>",
     *[f"<p><b>{name}</b> labelled {name}</p>" for name in (*RECORD_FIELDS, "images", "image_url", "ajax_data")],
