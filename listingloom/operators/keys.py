@@ -11,6 +11,10 @@ from listingloom.session import shuffle_partitions
 
 _SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+# What a row costs in a join's hash table, apart from its values.
+_ROW_OVERHEAD_BYTES = 48
+
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
     """Each key's last row in ``order``, with any further aggregates over all its rows.
@@ -50,6 +54,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return join_null_safe(salted, copies, [*key, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark a stored table for broadcast if its rows, of ``row_bytes`` each, add up to little; else joins shuffle it."""
+    size = table.agg(F.sum(F.lit(row_bytes) + _ROW_OVERHEAD_BYTES)).head()[0] or 0
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An inner, left or semi join on columns of the same names, in which null matches null."""
     renamed = {name: f"_right_{name}" for name in key}

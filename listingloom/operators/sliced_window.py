@@ -112,12 +112,17 @@ class SlicedWindow:
 
 
 def even_slices(source: DataFrame, moment: str, *tie_breakers: str) -> Column:
-    """Slices of a timeline that each hold a small share of the rows of ``source``, even if many share one instant.
+    """Slices of a timeline that each hold a small share of the rows of ``source``, even if many share one instant."""
+    return range_slices(source, F.unix_micros(moment), *tie_breakers)
+
+
+def range_slices(source: DataFrame, *order: Column | str) -> Column:
+    """Slices, numbered upwards in an ``order`` of integers, that each hold a small share of the rows of ``source``.
 
     The boundaries are the places of a few randomly drawn rows for each shuffle partition, as in range
-    partitioning. They steer the work and never affect a result. The tie breakers must be integers.
+    partitioning. They steer the work and never affect a result.
     """
-    place = F.array(F.unix_micros(moment), *tie_breakers)
+    place = F.array(*order)
     share = _SLICES_PER_PARTITION * shuffle_partitions(source.sparkSession) / max(source.count(), 1)
     drawn = sorted(row[0] for row in source.select(place).sample(min(share, 1.0), seed=0).collect())
     boundaries = F.from_json(F.lit(json.dumps(drawn)), "array<array<bigint>>")

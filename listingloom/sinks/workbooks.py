@@ -6,7 +6,6 @@ whenever one is full.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
@@ -15,13 +14,12 @@ from typing import BinaryIO
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.operators.records import filled_cells, header_cells
-from listingloom.storage import Folder, work_folder
+from listingloom.storage import Folder, open_in_task, work_folder
 
 # The limits of a worksheet.
 MAX_ROWS = 1_048_576
@@ -125,7 +123,7 @@ def _write_partition(
     uri: str, attempts: str, header_row: bytes, max_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's rows as one or more workbooks, and give their names."""
-    files, folder = _open_folder(uri)
+    files, folder = open_in_task(uri)
     rows = (row for batch in batches for row in batch.column(0).to_pylist())
     for number, first_row in enumerate(rows):
         name = f"part-{TaskContext.get().partitionId():08d}-{number:05d}.xlsx"
@@ -149,10 +147,3 @@ def _write_workbook(stream: BinaryIO, rows: Iterable[bytes], max_rows: int) -> N
                 if number > 1 and (number >= max_rows or size >= MAX_SHEET_BYTES):
                     break
             sheet.write(b"</sheetData></worksheet>")
-
-
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path by which a Python task reaches a folder that Spark has qualified."""
-    if uri.startswith("file:"):
-        return LocalFileSystem(), uri.removeprefix("file:")
-    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from urllib.parse import unquote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from listingloom.session import is_local
@@ -112,20 +113,26 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal the rows out over the cores before costly per-row work, but only if their files are few and small.
+    """Deal the rows out over the cores before costly per-row work, but only if the tables behind them are small.
 
     Spark sizes tasks by bytes, so it would leave such input to a single core. Larger input is not shuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(files) < cores:
+    if rows.isStreaming:
         return rows
-    size = sum(Folder(spark, unquote(file)).size() for file in files)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(tables.apply(number).stats().sizeInBytes())) for number in range(tables.size()))
     tasks = min(cores, size // _MIN_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
 
 
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a Python task reaches a path that Spark has qualified."""
+    if uri.startswith("file:"):
+        return LocalFileSystem(), uri.removeprefix("file:")
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
 @contextmanager
 def work_folder(parent: Folder) -> Iterator[Folder]:
     """A new hidden folder inside ``parent``, which is removed after the block."""
