@@ -25,6 +25,8 @@ _STEPS = 2
 _TOLERANCE = 0.001
 # Long pieces are the hard ones to place, so they start a little dearer per token.
 _LENGTH_PREMIUM = 0.002
+_MAX_SWEEPS = 10
+_CORRECTION = 0.25
 
 
 def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
@@ -47,10 +49,26 @@ def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
 
 
 def solve_relaxation(demand: np.ndarray) -> Counter[Configuration]:
-    """Fractional amounts of configurations that meet the demand, with a sum close to the least possible."""
-    capacity = len(demand) - 1
-    sizes = np.arange(capacity + 1) / capacity
+    """Fractional amounts of configurations that meet the demand, with a sum close to the least possible.
+
+    Where short pieces abound, one sweep leaves next to no room. Otherwise the lengths that ended up in cheap
+    configurations start dearer in the next sweep, and the best sweep counts.
+    """
+    sizes = np.arange(len(demand)) / (len(demand) - 1)
     prices = np.where(demand > 0, sizes * (1 + _LENGTH_PREMIUM * sizes), 0)
+    sweeps = [_sweep(demand, prices.copy())]
+    while len(sweeps) < _MAX_SWEEPS and sweeps[-1].total() > (1 + _TOLERANCE) * (demand @ sizes) + 1:
+        worth = np.zeros(len(demand))
+        for configuration, amount in sweeps[-1].items():
+            lengths, copies = np.array(configuration).T
+            worth[lengths] += (prices[lengths] @ copies) * amount * copies / demand[lengths]
+        prices *= np.exp(_CORRECTION * (1 - worth))
+        sweeps.append(_sweep(demand, prices.copy()))
+    return min(sweeps, key=Counter.total)
+
+
+def _sweep(demand: np.ndarray, prices: np.ndarray) -> Counter[Configuration]:
+    """Take the dearest configurations, lowering the prices, until every demand is met."""
     unmet, amounts = demand.astype(float), Counter()
     while prices.any():
         # Prices only fall, so the table stays an upper bound and vouches for several configurations in a row.
