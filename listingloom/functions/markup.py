@@ -101,6 +101,7 @@ class Page:
         self._ends = ends = list(range(len(tokens)))
         self._by_name = by_name = defaultdict(list)
         self._cut_short: set[int] = set()
+        self._stray: set[int] = set()
         self._matches: dict[Selector, list[int]] = {}
         self._whole_text: tuple[str, list[int]] | None = None
 
@@ -118,6 +119,8 @@ class Page:
                     ends[inner] = place
                     open_by_name[tokens[inner].opens].pop()
                     self._cut_short.add(inner)
+            elif token.closes:
+                self._stray.add(place)
         for element in stack:
             ends[element] = len(tokens)
         self._cut_short.update(stack)
@@ -143,15 +146,23 @@ class Page:
         end = self._ends[element]
         if end - element <= _FEW_TOKENS:
             return "".join([_text_node(source) for source in self._texts[element:end]])
+        text, start, stop = self.text_range(element)
+        return text[start:stop]
+
+    def text_range(self, element: int) -> tuple[str, int, int]:
+        """The page's whole text, and where the element's part of it starts and ends."""
         if self._whole_text is None:
             nodes = [_text_node(source) for source in self._texts]
             self._whole_text = "".join(nodes), [0, *accumulate(map(len, nodes))]
         text, offsets = self._whole_text
-        return text[offsets[element] : offsets[end]]
+        return text, offsets[element], offsets[self._ends[element]]
 
     def text_after(self, element: int) -> str | None:
-        """The sibling text node directly after the element, if there is one."""
-        return None if element in self._cut_short else _text_node(self._texts[self._ends[element]]) or None
+        """The sibling text directly after the element, if there is any. Stray end tags do not interrupt it."""
+        first = last = self._ends[element]
+        while last + 1 in self._stray:
+            last += 1
+        return None if element in self._cut_short else "".join(map(_text_node, self._texts[first : last + 1])) or None
 
     def children(self, element: int) -> Iterator[str]:
         """The direct children written out: text as it reads, elements as markup."""

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import escape
 from html.parser import HTMLParser
+from itertools import takewhile
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 CODE = {"script", "style"}
@@ -13,7 +14,7 @@ CODE = {"script", "style"}
 
 @dataclass(eq=False)
 class Node:
-    """An element. Its children are elements, texts, and ``None`` for each comment or stray end tag."""
+    """An element. Its children are elements, texts, ``None`` for each comment and an empty text for a stray tag."""
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
@@ -47,7 +48,7 @@ class Node:
 
     def text_after(self) -> str | None:
         following = self.parent.children[self.parent.children.index(self) + 1 :]
-        return _shrunk(following[0]) if following and isinstance(following[0], str) else None
+        return "".join(map(_shrunk, takewhile(lambda sibling: isinstance(sibling, str), following))) or None
 
     def written_children(self) -> list[str]:
         return [child.markup() if isinstance(child, Node) else _shrunk(child) for child in self.children]
@@ -89,11 +90,11 @@ class _Builder(HTMLParser):
         if node:
             self.open = node.parent
         else:
-            self.open.children.append(None)
+            self.open.children.append("")
 
     def handle_data(self, data: str) -> None:
         children = self.open.children
-        children.append(children.pop() + data if children and isinstance(children[-1], str) else data)
+        children.append(children.pop() + data if children and children[-1] and isinstance(children[-1], str) else data)
 
     def handle_comment(self, data: str) -> None:
         self.open.children.append(None)

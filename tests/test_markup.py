@@ -77,3 +77,12 @@ def test_hostile_pages_take_linear_time(piece):
 def test_an_absurd_entity_stays_as_written():
     entity = "&#" + "9" * 5000 + ";"
     assert Page(entity).text(PAGE) == entity
+
+
+@pytest.mark.parametrize(
+    ("following", "text"),
+    [("</i> Ali", " Ali"), ("</i></br>A</u>li<b>x", "Ali"), ("</i><b>Ali", None), ("</div>Ali", None), ("</i>", None)],
+)
+def test_stray_end_tags_do_not_hide_the_text_after_an_element(following, text):
+    page = Page(f"<div><span></span>{following}")
+    assert page.text_after(page.first(Selector("span"), PAGE)) == text
