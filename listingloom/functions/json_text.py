@@ -3,10 +3,15 @@
 ``from_json`` alone ignores whatever follows the first value and reads every scalar as text. So the
 text is parsed inside an array that must end in a checksum of it, and parsed again with every string
 emptied, which shows the values that were strings.
+
+That parser also refuses very long names and numbers and very deep nesting. A long text that it refuses
+is therefore cut into tokens by a pattern, and checked and split on those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +21,19 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _OBJECT = "map<string,string>"
 _ARRAY = "array<string>"
+_MEMBERS = "array<struct<key:string,value:string,is_string:boolean>>"
+_ELEMENTS = "array<struct<value:string,is_string:boolean>>"
+
+# No text of at most this many bytes reaches a limit of the parser.
+_WITHIN_LIMITS = 1000
+# A string or a name with its colon, a number, a word, or any other character but white space.
+_TOKEN = (
+    r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"(?:[ \t\n\r]*+:)?'
+    r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null|[^ \t\n\r]"
+)
+# Which tokens may follow each other, with n for a name and v for a plain value.
+_INNERMOST_VALUE = r"(?:\[(?!\])|\{n)*+(?:v|\[\]|\{\})[\]}]*+"
+_TOKEN_ORDER = rf"\A{_INNERMOST_VALUE}(?:,n?+{_INNERMOST_VALUE})*+\z"
 
 
 def object_members(text: Column) -> Column:
@@ -24,26 +42,33 @@ def object_members(text: Column) -> Column:
     A value that is not a string is given as compact JSON, and JSON's null as null.
     """
     quoted = F.transform(F.map_values(_outline(text, _OBJECT)), lambda value: value.eqNullSafe(""))
-    return bind(
-        _whole(text, _OBJECT, '{"":"%d"}'),
-        lambda members: F.when(
-            members.isNotNull(),
-            F.arrays_zip(F.map_keys(members), F.map_values(members), quoted).cast(
-                "array<struct<key:string,value:string,is_string:boolean>>"
-            ),
-        ),
-    )
+
+    def from_parsed(members: Column) -> Column:
+        listed = F.arrays_zip(F.map_keys(members), F.map_values(members), quoted).cast(_MEMBERS)
+        return F.when(members.isNotNull(), listed).otherwise(members_beyond_limits(text))
+
+    return bind(_whole(text, _OBJECT, '{"":"%d"}'), from_parsed)
+
+
+def members_beyond_limits(text: Column) -> Column:
+    """Like :func:`object_members`, for a text that Spark's parser has refused."""
+
+    def from_tokens(tokens: Column) -> Column:
+        name = _decoded(F.rtrim(tokens[0], F.lit(":")))
+        return F.struct(name, *_value_of(F.slice(tokens, 2, F.size(tokens))))
+
+    return _split_items(text, "{}", from_tokens).cast(_MEMBERS)
 
 
 def array_elements(text: Column) -> Column:
     """The ``(value, is_string)`` of each element; null unless the text is exactly one array."""
     quoted = F.transform(_outline(text, _ARRAY), lambda value: value.eqNullSafe(""))
-    return bind(
-        _whole(text, _ARRAY, '["%d"]'),
-        lambda elements: F.when(
-            elements.isNotNull(), F.arrays_zip(elements, quoted).cast("array<struct<value:string,is_string:boolean>>")
-        ),
-    )
+    beyond_limits = _split_items(text, "[]", lambda tokens: F.struct(*_value_of(tokens))).cast(_ELEMENTS)
+
+    def from_parsed(elements: Column) -> Column:
+        return F.when(elements.isNotNull(), F.arrays_zip(elements, quoted).cast(_ELEMENTS)).otherwise(beyond_limits)
+
+    return bind(_whole(text, _ARRAY, '["%d"]'), from_parsed)
 
 
 def member(members: Column, name: str) -> Column:
@@ -63,9 +88,13 @@ def bare_value(found: Column) -> Column:
 
 def value_as_text(found: Column) -> Column:
     """A string as it is and any other value as compact JSON, with large numbers up to 1e16 written out."""
-    value = found["value"]
-    written_out = F.regexp_replace(value.cast("decimal(38,17)").cast("string"), r"(?<=[0-9])0+\z", "")
-    return F.when(bare_value(found).rlike(r"\A-?[0-9.]+E([7-9]|1[0-5])\z"), written_out).otherwise(value)
+
+    def written_out(token: Column) -> Column:
+        in_full = F.regexp_replace(token.cast("decimal(38,17)").cast("string"), r"(?<=[0-9])0+\z", "")
+        return F.when(token.rlike(r"\A-?[0-9]\.[0-9]+E([7-9]|1[0-5])\z"), in_full).otherwise(token)
+
+    respelled = F.array_join(F.transform(F.regexp_extract_all(found["value"], F.lit(_TOKEN), 0), written_out), "")
+    return F.when(bare_value(found).contains("E"), respelled).otherwise(found["value"])
 
 
 def integer_value(found: Column, integer_type: str = "bigint") -> Column:
@@ -82,3 +111,53 @@ def _whole(text: Column, json_type: str, seal_format: str) -> Column:
 
 def _outline(text: Column, json_type: str) -> Column:
     return F.from_json(F.regexp_replace(text, _STRING, '""'), json_type, _STRICT)
+
+
+def _split_items(text: Column, brackets: str, read: Callable[[Column], Column]) -> Column:
+    """``read`` of the tokens of each item between the outer ``brackets``; null unless the text is long and sound."""
+
+    def kind(token: Column) -> Column:
+        is_value = (F.length(token) > 1) | token.between("0", "9")
+        return F.when(is_value, F.when(token.endswith(":"), "n").otherwise("v")).otherwise(F.upper(token))
+
+    def from_tokens(tokens: Column) -> Column:
+        def between(cuts: Column) -> Column:
+            ends = F.array_append(F.slice(cuts, 2, F.size(cuts)), F.size(tokens) - 1)
+            items = F.zip_with(cuts, ends, lambda cut, end: F.slice(tokens, cut + 2, end - cut - 1))
+            return F.transform(F.filter(items, lambda item: F.size(item) > 0), lambda item: read(item))
+
+        return bind(bind(F.transform(tokens, kind), _outer_cuts), between)
+
+    is_enclosed = text.rlike(rf"(?s)\A\s*+\{brackets[0]}.*\{brackets[1]}\s*+\z")
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.when((F.octet_length(text) > _WITHIN_LIMITS) & is_enclosed, bind(tokens, from_tokens))
+
+
+def _outer_cuts(kinds: Column) -> Column:
+    """The places of the first bracket and of the commas directly inside it; null unless the tokens form one value."""
+
+    def step(state: Column, place: Column) -> Column:
+        kind, awaited, cuts = kinds[place], state["awaited"], state["cuts"]
+        container = F.when(F.get(kinds, place + 1) == "n", "}").otherwise("]")
+        now_awaited = (
+            F.when(kind.isin("[", "{"), F.concat(F.translate(kind, "[{", "]}"), awaited))
+            .when(kind.isin("]", "}"), F.when(awaited.startswith(kind), F.substr(awaited, F.lit(2))))
+            .when((kind != ",") | awaited.startswith(container), awaited)
+        )
+        now_cuts = F.when((kind == ",") & (awaited == container), F.array_append(cuts, place)).otherwise(cuts)
+        return F.struct(now_awaited.alias("awaited"), now_cuts.alias("cuts"))
+
+    start = F.struct(F.lit(""), F.lit([0])).cast("struct<awaited:string,cuts:array<int>>")
+    places = F.sequence(F.lit(0), F.size(kinds) - 1)
+    walked = F.aggregate(places, start, step, lambda end: F.when(end["awaited"] == "", end["cuts"]))
+    return F.when(F.array_join(kinds, "").rlike(_TOKEN_ORDER), walked)
+
+
+def _value_of(tokens: Column) -> tuple[Column, Column]:
+    """A value's text, and whether it is a string."""
+    return F.when(tokens[0] != "null", _decoded(F.array_join(tokens, ""))), tokens[0].startswith('"')
+
+
+def _decoded(value: Column) -> Column:
+    """One value as the parser gives it, or as it is written if the parser refuses it."""
+    return F.coalesce(F.get(F.from_json(F.concat(F.lit("["), value, F.lit("]")), _ARRAY), 0), value)

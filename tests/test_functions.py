@@ -136,8 +136,31 @@ def test_arrays_are_read_as_strictly_as_by_the_standard_library(evaluate):
         assert actual == (expected if isinstance(expected, list) else None), text
 
 
+@pytest.mark.parametrize(
+    ("read", "template"), [(object_members, '{"big": %s, "a": REST, "": ":"}'), (array_elements, "[%s, REST, null]")]
+)
+def test_texts_beyond_the_parsers_limits_are_read_just_as_strictly(evaluate, read, template):
+    rests = damaged('{"b" : "1", "c": [-2.5e1, {}, [], {"d": null}], "e": "q\\"\\\\\\u0259", "n": [true, 0]}', 1500)
+    texts = [(template % ("9" * 1001)).replace("REST", rest) for rest in [*rests, "n", "v", "1],[2", '1},{"x":2']]
+    for text, items in zip(texts, evaluate(read, texts)):
+        values = items and list(map(decoded, items))
+        actual = dict(zip((item["key"] for item in items), values)) if items and read is object_members else values
+        assert actual == strict_json(text), text
+
+
+def test_long_names_and_deep_nesting_are_sound_json(evaluate):
+    name, deep = "n" * 55_000, "[" * 20_000 + "]" * 20_000
+    texts = [f'{{"{name}": "v", "ok": 1.00}}', f'{{"deep": {deep}}}', f'{{"deep": {deep[1:]}}}']
+    assert evaluate(object_members, texts) == [
+        [{"key": name, "value": "v", "is_string": True}, {"key": "ok", "value": "1.0", "is_string": False}],
+        [{"key": "deep", "value": deep, "is_string": False}],
+        None,
+    ]
+
+
 def test_numbers_are_spelled_as_the_standard_library_spells_them(evaluate):
     numbers = ["7", "1.50", "501234567.0", "-12345678.25", "1e7", "9.5e15", str(10**30)]
+    numbers += ["[994501234567.0]", '["1.0E7"]']
     spelled = evaluate(lambda text: value_as_text(array_elements(text)[0]), [f"[{number}]" for number in numbers])
     assert spelled == [json.dumps(json.loads(number)) for number in numbers]
 
