@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +38,18 @@ def _pick(
     return picked.select(*["_row.*" if name == "_row" else name for name in picked.columns])
 
 
+def thin_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the copies that lie close together, ahead of a shuffle that would send all copies of a row to one task."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(list(key)).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Add to each row the other columns of ``table``, which has one row per key. Null matches null.
+    """Join to each row the other columns of ``table``, which has one or a few rows per key. Null matches null.
 
     The rows of a hot key are shared among tasks. Adaptive execution does that where it is on: it
     needs both sides freshly shuffled, which null-safe keys ensure even right after an aggregation.
@@ -49,15 +60,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     if all(settings.get(name).lower() == "true" for name in _SKEW_SETTINGS):
         return join_null_safe(rows, table, key, how)
     salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), F.lit(salts)))
     copies = join_null_safe(salted.select(*key, "_salt").distinct(), table, key, "inner")
     return join_null_safe(salted, copies, [*key, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Mark a stored table for broadcast if its rows, of ``row_bytes`` each, add up to little; else joins shuffle it."""
-    size = table.agg(F.sum(F.lit(row_bytes) + _ROW_OVERHEAD_BYTES)).head()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    rows, value_bytes = table.agg(F.count("*"), F.sum(F.lit(row_bytes))).head()
+    return F.broadcast(table) if fits_broadcast(rows, value_bytes or 0) else table
+
+
+def fits_broadcast(rows: int, value_bytes: int) -> bool:
+    return rows * _ROW_OVERHEAD_BYTES + value_bytes <= MAX_BROADCAST_BYTES
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -120,11 +120,12 @@ def range_slices(source: DataFrame, *order: Column | str) -> Column:
     """Slices, numbered upwards in an ``order`` of integers, that each hold a small share of the rows of ``source``.
 
     The boundaries are the places of a few randomly drawn rows for each shuffle partition, as in range
-    partitioning. They steer the work and never affect a result.
+    partitioning. They steer the work and never affect a result. Null comes before any integer.
     """
     place = F.array(*order)
     share = _SLICES_PER_PARTITION * shuffle_partitions(source.sparkSession) / max(source.count(), 1)
-    drawn = sorted(row[0] for row in source.select(place).sample(min(share, 1.0), seed=0).collect())
+    drawn = [row[0] for row in source.select(place).sample(min(share, 1.0), seed=0).collect()]
+    drawn.sort(key=lambda parts: [(part is not None, part) for part in parts])
     boundaries = F.from_json(F.lit(json.dumps(drawn)), "array<array<bigint>>")
 
     def search(passed: Column, step: Column) -> Column:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
+from listingloom.operators.keys import thin_copies
 from listingloom.operators.records import MAX_FLAT_COLUMNS, flat_header
 from listingloom.sinks import workbooks
 from listingloom.sinks.text_files import write_csv_files, write_json_files
-from listingloom.storage import Folder, checkpointed, staged
+from listingloom.storage import Folder, checkpointed, staged_together
 
 FORMATS = ("json", "csv", "xlsx")
 
@@ -27,28 +27,34 @@ def export_records(
     formats: Sequence[str] = FORMATS,
     drop_copies: bool = False,
     json_arrays: bool = False,
+    max_columns: int = MAX_FLAT_COLUMNS,
 ) -> dict[str, Folder]:
     """Write a folder below ``out`` for each format, and give the folders that were written.
 
     Files taken in name order hold the records by ``order``, which must tell records apart; with
     ``drop_copies``, rows that are equal in it count once. Earlier output is replaced only when every
     format is complete. Without records the JSON is empty, and CSV and Excel are left as they were.
+    A flat format that would need more than ``max_columns`` is an error.
     """
     if unknown := set(formats) - set(FORMATS):
         raise ValueError(f"Unknown export formats {sorted(unknown)}; choose among {FORMATS}.")
-    ordered = (records.dropDuplicates(list(order)) if drop_copies else records).orderBy(*order)
+    if drop_copies:
+        ranges = thin_copies(records, order).repartitionByRange(*order)
+        ordered = ranges.dropDuplicates(list(order)).sortWithinPartitions(*order)
+    else:
+        ordered = records.orderBy(*order)
     if len(formats) > 1:
         records = ordered = checkpointed(ordered)
         _log.info("Exporting %d listings", ordered.count())
-    max_columns = workbooks.MAX_COLUMNS if "xlsx" in formats else MAX_FLAT_COLUMNS
+    if "xlsx" in formats:
+        max_columns = min(max_columns, workbooks.MAX_COLUMNS)
     header = flat_header(records, order, max_columns) if _FLAT_WRITERS.keys() & formats else []
 
     written = {name: out / name for name in formats if name == "json" or header}
-    with ExitStack() as unfinished:
-        for name, folder in written.items():
-            stage = unfinished.enter_context(staged(folder))
+    with staged_together(out, list(written)) as work:
+        for name in written:
             if name == "json":
-                write_json_files(ordered, stage, json_arrays)
+                write_json_files(ordered, work / name, json_arrays)
             else:
-                _FLAT_WRITERS[name](ordered, header, stage)
+                _FLAT_WRITERS[name](ordered, header, work / name)
     return written

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
-from listingloom.storage import Folder, staged
+from listingloom.storage import Folder, staged, staged_together
 
 
 def replace_table(rows: DataFrame, folder: Folder) -> DataFrame:
@@ -19,9 +18,9 @@ def replace_table(rows: DataFrame, folder: Folder) -> DataFrame:
 
 def replace_tables(out: Folder, **tables: DataFrame) -> list[DataFrame]:
     """Replace several tables below ``out``, but none before all are complete, and give the stored tables."""
-    with ExitStack() as unfinished:
+    with staged_together(out, list(tables)) as work:
         for name, rows in tables.items():
-            rows.write.parquet(unfinished.enter_context(staged(out / name)).path)
+            rows.write.parquet((work / name).path)
     return [stored_like(rows, out / name) for name, rows in tables.items()]
 
 

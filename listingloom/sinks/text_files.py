@@ -1,36 +1,51 @@
-"""Records as UTF-8 text files: JSON and flat CSV."""
+"""Records as UTF-8 text files: JSON and flat CSV.
+
+Spark builds the lines, and each task writes its own as one file under its final name, which Spark's writers
+cannot choose. The names tell the format, and any number of them sort by partition.
+"""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.functions.csv_text import csv_line
 from listingloom.operators.records import filled_cells, has_phone_member, header_cells, text_members
-from listingloom.storage import Folder
+from listingloom.storage import Folder, task_file, work_folder
+
+
+class _Layout(NamedTuple):
+    """What a file has before, between and after its lines."""
 
-# ``monotonically_increasing_id`` counts the rows of a partition in this many low bits.
-_ROW_BITS = 33
+    extension: str
+    opening: bytes = b""
+    separator: bytes = b"\n"
+    closing: bytes = b"\n"
 
 
 def write_json_files(records: DataFrame, folder: Folder, as_arrays: bool = False) -> None:
     """Write one object per line into a new folder, with labels as top-level members and the token kept.
 
-    Fields that a record lacks are left out, but a failed lookup shows as ``"phone": null``. The files
-    are JSON Lines, or with ``as_arrays`` one JSON array each, for readers that load a file whole.
+    Fields that a record lacks are left out, but a failed lookup shows as ``"phone": null``. Records that have
+    ``images`` keep them as an array. The files are JSON Lines, or with ``as_arrays`` one JSON array each, for
+    readers that load a file whole.
     """
+    nested = [name for name in ("images", "ajax_data") if name in records.columns]
     members = F.concat_ws(
         ",",
         _members_of(F.map_from_entries(text_members())),
-        F.when(F.col("ajax_data").isNotNull(), _members_of(F.struct("ajax_data"))),
+        *[F.when(F.col(name).isNotNull(), _members_of(F.struct(name))) for name in nested],
         F.when(has_phone_member(), _members_of(F.struct("phone"))),
     )
-    objects = records.select(F.concat(F.lit("{"), members, F.lit("}")).alias("line"))
-    _write_lines(_as_array_elements(objects) if as_arrays else objects, folder, "json")
+    layout = _Layout("json", b"[\n ", b"\n,", b"\n]\n") if as_arrays else _Layout("json")
+    if not _write_lines(records, F.concat(F.lit("{"), members, F.lit("}")), folder, layout):
+        (folder / _file_name(0, layout)).write_bytes(b"[]\n" if as_arrays else b"")
 
 
 def write_csv_files(records: DataFrame, header: Sequence[str], folder: Folder) -> None:
@@ -39,37 +54,37 @@ def write_csv_files(records: DataFrame, header: Sequence[str], folder: Folder) -
     Lines are built from an array of cells. Spark's CSV writer would need a column per name, and it
     rewrites names that are blank.
     """
-    header_line = F.when(_starts_file(), csv_line(header_cells(header), len(header)))
-    lines = F.concat_ws("\n", header_line, csv_line(filled_cells(header), len(header)))
-    _write_lines(records.select(lines), folder, "csv")
+    header_line = folder.spark.range(1, numPartitions=1).select(csv_line(header_cells(header), len(header))).head()[0]
+    layout = _Layout("csv", f"{header_line}\n".encode())
+    _write_lines(records, csv_line(filled_cells(header), len(header)), folder, layout)
 
 
-def _starts_file() -> Column:
-    return F.monotonically_increasing_id() % 2**_ROW_BITS == 0
-
-
-def _as_array_elements(objects: DataFrame) -> DataFrame:
-    """Put commas between each partition's lines and brackets around them."""
+def _members_of(value: Column) -> Column:
+    """A map or struct as JSON without its outer braces."""
+    return F.regexp_extract(F.to_json(value, {"ignoreNullFields": "false"}), r"(?s)\A\{(.*)\}\z", 1)
 
-    def enclose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"line": ["["]})
-        yield from (pa.record_batch({"line": batch["line"]}) for batch in batches)
-        yield pa.record_batch({"line": ["]"]})
 
-    if objects.isEmpty():
-        return objects.sparkSession.range(1, numPartitions=1).select(F.lit("[]"))
-    separator = F.when(_starts_file(), " ").otherwise(",")
-    return objects.select(F.concat(separator, "line").alias("line")).mapInArrow(enclose, "line string")
+def _write_lines(records: DataFrame, line: Column, folder: Folder, layout: _Layout) -> int:
+    """Write a file for each partition that has records, and give the number of files."""
+    with work_folder(folder) as attempts:
+        write = partial(_write_partition, folder.path, attempts.name, layout)
+        return records.select(line.cast("binary").alias("line")).mapInArrow(write, "file string").count()
 
 
-def _members_of(value: Column) -> Column:
-    """A map or struct as JSON without its outer braces."""
-    return F.regexp_extract(F.to_json(value, {"ignoreNullFields": "false"}), r"(?s)\A\{(.*)\}\z", 1)
+def _write_partition(
+    uri: str, attempts: str, layout: _Layout, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    blocks = (layout.separator.join(batch["line"].to_pylist()) for batch in batches if batch.num_rows)
+    if (first := next(blocks, None)) is None:
+        return
+    name = _file_name(TaskContext.get().partitionId(), layout)
+    with task_file(uri, attempts, name) as stream:
+        stream.writelines([layout.opening, first])
+        for block in blocks:
+            stream.writelines([layout.separator, block])
+        stream.write(layout.closing)
+    yield pa.record_batch({"file": [name]})
 
 
-def _write_lines(lines: DataFrame, folder: Folder, extension: str) -> None:
-    """Write a file per partition, named by its format and so that any number of them sort by partition."""
-    lines.write.option("maxRecordsPerFile", 0).text(folder.path, compression="none")
-    for name in folder.names():
-        if partition := re.match(r"part-(\d+)-", name):
-            (folder / name).move_to(folder / f"part-{int(partition[1]):08d}.{extension}")
+def _file_name(partition: int, layout: _Layout) -> str:
+    return f"part-{partition:08d}.{layout.extension}"

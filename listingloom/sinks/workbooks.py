@@ -6,7 +6,6 @@ whenever one is full.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.operators.records import filled_cells, header_cells
-from listingloom.storage import Folder, open_in_task, work_folder
+from listingloom.storage import Folder, task_file, work_folder
 
 # The limits of a worksheet.
 MAX_ROWS = 1_048_576
@@ -123,14 +122,11 @@ def _write_partition(
     uri: str, attempts: str, header_row: bytes, max_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's rows as one or more workbooks, and give their names."""
-    files, folder = open_in_task(uri)
     rows = (row for batch in batches for row in batch.column(0).to_pylist())
     for number, first_row in enumerate(rows):
         name = f"part-{TaskContext.get().partitionId():08d}-{number:05d}.xlsx"
-        attempt = f"{folder}/{attempts}/{uuid.uuid4().hex}"
-        with files.open_output_stream(attempt) as stream:
+        with task_file(uri, attempts, name) as stream:
             _write_workbook(stream, chain([header_row, first_row], rows), max_rows)
-        files.move(attempt, f"{folder}/{name}")
         yield pa.RecordBatch.from_pydict({"workbook": [name]})
 
 

@@ -1,14 +1,15 @@
-"""Folders on shared storage: scratch space, lineage cuts, and publishing output all at once."""
+"""Folders on shared storage: scratch space, lineage cuts, and publishing finished output."""
 
 from __future__ import annotations
 
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,14 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make the path a small file."""
+        stream = self._files.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: Folder) -> None:
         target.parent.create()
         if target.exists() or not self._files.rename(self._location, target._location):
@@ -98,14 +107,29 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> Folder:
     return Folder(spark, out_dir) if out_dir else scratch_folder(spark, "output")
 
 
+def temporary_folder(spark: SparkSession) -> Folder:
+    """A new folder in scratch space that goes when the application ends."""
+    folder = scratch_folder(spark, "step")
+    folder.create()
+    folder._files.deleteOnExit(folder._location)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table that outlives any executor and goes when the application ends."""
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder.path)
-    folder._files.deleteOnExit(folder._location)
+    folder = temporary_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let the executors drop the shuffle files of steps whose results are stored.
+
+    Spark does so once a step's plan is collected as garbage, which by itself it prompts only every half hour.
+    """
+    spark._jvm.System.gc()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize` for rows that are read again whole, keeping their partitions and order."""
     shared_root(rows.sparkSession)
@@ -119,13 +143,17 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(tables.apply(number).stats().sizeInBytes())) for number in range(tables.size()))
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
     tasks = min(cores, size // _MIN_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that the rows come from, as Spark knows it; huge where it does not."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(number).stats().sizeInBytes())) for number in range(tables.size()))
+
+
 def open_in_task(uri: str) -> tuple[FileSystem, str]:
     """The file system and path by which a Python task reaches a path that Spark has qualified."""
     if uri.startswith("file:"):
@@ -144,18 +172,39 @@ def work_folder(parent: Folder) -> Iterator[Folder]:
         folder._files.delete(folder._location, True)
 
 
+@contextmanager
+def task_file(uri: str, attempts: str, name: str) -> Iterator[NativeFile]:
+    """Let a task write a file that gets its ``name`` in the folder ``uri`` only once it is complete.
+
+    Until then it lies in the work folder ``attempts`` there. A retried task replaces the file of its earlier attempt.
+    """
+    files, folder = open_in_task(uri)
+    attempt = f"{folder}/{attempts}/{uuid.uuid4().hex}"
+    with files.open_output_stream(attempt) as stream:
+        yield stream
+    files.move(attempt, f"{folder}/{name}")
+
+
 @contextmanager
 def staged(target: Folder) -> Iterator[Folder]:
-    """Give a new path to write to, which takes the place of ``target`` once the block succeeds.
+    """Give a new path to write to, which takes the place of ``target`` once the block succeeds."""
+    with staged_together(target.parent, [target.name]) as work:
+        yield work / target.name
+
+
+@contextmanager
+def staged_together(parent: Folder, names: Sequence[str]) -> Iterator[Folder]:
+    """Give a folder to write the ``names`` into, which take the place of those in ``parent`` once the block succeeds.
 
-    Readers never see partial or mixed output. What stood at ``target`` is kept under ``_replaced``
-    beside it, so that a bad run or a mistyped path can be undone.
+    No half-written output is ever in place, and if a move fails, those before it are undone. What stood there is
+    kept under ``_replaced``, so that a bad run, a mistyped path or a kill between two moves can be undone too.
     """
-    parent = target.parent
     with work_folder(parent) as work:
-        stage = work / target.name
-        yield stage
-        if target.exists():
-            version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            target.move_to(parent / f"_replaced/{target.name}-{version}")
-        stage.move_to(target)
+        yield work
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        aside = [(parent / name, parent / f"_replaced/{name}-{version}") for name in names if (parent / name).exists()]
+        with ExitStack() as undo:
+            for source, target in [*aside, *((work / name, parent / name) for name in names)]:
+                source.move_to(target)
+                undo.callback(target.move_to, source)
+            undo.pop_all()
