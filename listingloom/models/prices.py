@@ -1,4 +1,8 @@
-"""A hedonic price model: ridge regression of the log price on place, kind, size, floor and time."""
+"""A hedonic price model: the log price as a sum of effects of place, kind, size, floor and time.
+
+Every value seen in training has an effect. The common ones are solved together by ridge regression. The long tail
+of rarer ones is a table, fitted to what the regression leaves unexplained and applied by a join.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 
 from listingloom.analytics.typed import priced_listings
 from listingloom.models.features import commonest, in_last_month, term_counter
+from listingloom.operators.keys import lookup
 from listingloom.storage import Folder, materialize, staged
 
 # Each combination of values of these columns has an effect of its own.
@@ -27,7 +32,9 @@ _EFFECTS = (
     ("storey",),
 )
 # Few enough for the normal equations, which are summed in one pass over the training rows.
-_MAX_EFFECTS = 2000
+_JOINT_EFFECTS = 2000
+_TAIL_PASSES = 4
+_TAIL_SCHEMA = "effect string, shift double"
 _RIDGE = 1e-3
 # A training price this many times off the first fit is taken for a typing slip and all but ignored in the second.
 _SLIP_FACTOR = 3
@@ -43,7 +50,9 @@ def estimate_prices(records: DataFrame, model_folder: Folder) -> DataFrame:
         scored = listings.withColumn("predicted_amount", F.lit(None).cast("double"))
     else:
         with staged(model_folder) as stage:
-            fit(training).save(stage.path)
+            model = fit(training)
+            model.save((stage / "regression").path)
+            fit_tail(training, model).write.parquet((stage / "tail").path)
         scored = score(listings, model_folder)
     return scored.select("listing_id", "deal", "amount", "held_out", "predicted_amount")
 
@@ -66,7 +75,7 @@ def listing_features(records: DataFrame) -> DataFrame:
 def fit(training: DataFrame) -> PipelineModel:
     """Fit to rows of :func:`listing_features` twice, the second time without the slips that the first shows."""
     encoders = [
-        term_counter(commonest(training, F.explode("effects"), _MAX_EFFECTS), "effects", "effect_flags"),
+        term_counter(commonest(training, F.explode("effects"), _JOINT_EFFECTS), "effects", "effect_flags"),
         VectorAssembler(inputCols=["effect_flags", "log_area", "years"], outputCol="features"),
     ]
     examples = PipelineModel(encoders).transform(training).select("features", F.ln("amount").alias("label"))
@@ -77,12 +86,38 @@ def fit(training: DataFrame) -> PipelineModel:
     return PipelineModel([*encoders, regression.fit(weighted)])
 
 
+def fit_tail(training: DataFrame, model: PipelineModel) -> DataFrame:
+    """The ``shift`` in log price of each ``effect`` that the regression has no term for.
+
+    In each pass a listing's residual is shared among its rare effects, and an effect moves by the median of its
+    shares, which a slipped digit does not sway.
+    """
+    rare = F.filter("effects", lambda effect: ~effect.isin(model.stages[0].vocabulary)).alias("effects")
+    residual = (F.ln("amount") - F.col("prediction")).alias("residual")
+    rows = materialize(model.transform(training).select("listing_id", rare, residual).where(F.size("effects") > 0))
+    tail = training.sparkSession.createDataFrame([], _TAIL_SCHEMA)
+    for _ in range(0 if rows.isEmpty() else _TAIL_PASSES):
+        share = ((F.col("residual") - F.col("shift")) / F.size("effects")).alias("share")
+        shares = _with_shift(rows, tail).select(F.explode("effects").alias("effect"), share)
+        moves = shares.groupBy("effect").agg(F.percentile_approx("share", 0.5))
+        tail = materialize(tail.union(moves).groupBy("effect").agg(F.sum("shift").alias("shift")))
+    return tail
+
+
 def score(listings: DataFrame, model_folder: Folder) -> DataFrame:
     """Add ``predicted_amount`` to rows of :func:`listing_features`, held within what a price can be."""
-    predicted = PipelineModel.load(model_folder.path).transform(listings)
-    log_amount = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_AMOUNT))
+    tail = listings.sparkSession.read.schema(_TAIL_SCHEMA).parquet((model_folder / "tail").path)
+    predicted = PipelineModel.load((model_folder / "regression").path).transform(_with_shift(listings, tail))
+    log_amount = F.least(F.greatest(F.col("prediction") + F.col("shift"), F.lit(0.0)), F.lit(_MAX_LOG_AMOUNT))
     return predicted.select(*listings.columns, F.exp(log_amount).alias("predicted_amount"))
 
 
+def _with_shift(listings: DataFrame, tail: DataFrame) -> DataFrame:
+    """Add the summed ``shift`` of each listing's rare effects."""
+    own = lookup(listings.select("listing_id", F.explode("effects").alias("effect")), tail, ["effect"], "inner")
+    shifts = own.groupBy("listing_id").agg(F.sum("shift").alias("shift"))
+    return listings.join(shifts, "listing_id", "left").fillna({"shift": 0.0})
+
+
 def _effect(names: tuple[str, ...]) -> Column:
     return F.concat_ws("|", *[F.concat_ws("=", F.lit(name), name) for name in names])

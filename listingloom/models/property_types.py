@@ -1,23 +1,31 @@
-"""Tell a listing's property type from the words of its description."""
+"""Tell a listing's property type from the words of its description.
+
+The model is naive Bayes, kept as a table of weights for every word and type that occur together, and applied by a
+join. Most words say nothing about the type and would only add noise, so each is weighted by the probability that
+it is spread over the types in a way of its own.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame
+from math import log
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.analytics.typed import current_listings
 from listingloom.functions.text import distinct_words, is_filled, trimmed
-from listingloom.models.features import commonest, in_last_month, term_counter
+from listingloom.models.features import in_last_month
+from listingloom.operators.keys import lookup
 from listingloom.storage import materialize
 
-# The model holds a weight for each of the commonest types and words.
-_MAX_TYPES = 128
-_MAX_WORDS = 2**14
-# A word is kept if its test statistic is this many times what chance alone gives on average.
-_TIMES_CHANCE = 3
+# Stands in every description, and carries the shares of the types.
+_ANY_TEXT = ""
+# A word's counts are smoothed with this many uses that are spread like the types themselves.
+_SMOOTHING = 5.0
+# The odds that a word tells types apart, before its counts are seen.
+_TELLING_ODDS = 0.01
+# Weights are whole numbers of this fraction, so that sums do not depend on their order and reruns agree.
+_WEIGHT_UNIT = 1e-6
 
 
 def predict_types(records: DataFrame) -> DataFrame:
@@ -30,38 +38,45 @@ def predict_types(records: DataFrame) -> DataFrame:
     described = current_listings(records, "property_type", "description").where(is_filled(trimmed("description")))
     prepared = described.withColumns({"split": split, "words": distinct_words("description")})
     listings = materialize(prepared.select("listing_id", "property_type", "split", "words"))
-    training = listings.where(F.col("split") == "train")
-    if training.isEmpty():
-        predicted = listings.withColumn("predicted_type", F.lit(None).cast("string"))
-    else:
-        predicted = fit(training).transform(listings)
-    return predicted.select("listing_id", "property_type", "split", "predicted_type")
-
-
-def fit(training: DataFrame) -> PipelineModel:
-    """Naive Bayes from ``words`` to ``property_type``. It rests on whole-number counts, so reruns agree."""
-    types = commonest(training, F.col("property_type"), _MAX_TYPES)
-    numbering = StringIndexerModel.from_labels(list(types), "property_type", "label", handleInvalid="skip")
-    examples = numbering.transform(training)
-    stages = [
-        term_counter(_telling_words(examples, list(types.values())), "words", "features"),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=list(types)),
-    ]
-    return Pipeline(stages=stages).fit(examples)
-
-
-def _telling_words(examples: DataFrame, type_sizes: list[int]) -> list[str]:
-    """The words that a G-test finds spread unevenly over the types. The many others would only add noise."""
-    uses = F.col("count")
-    share = F.lit([size / sum(type_sizes) for size in type_sizes])[F.col("label").cast("int")]
-    statistic = 2 * (F.sum(uses * F.ln(uses / share)) - F.sum(uses) * F.ln(F.sum(uses)))
-    words = (
-        examples.select("label", F.explode("words").alias("word"))
-        .groupBy("word", "label")
-        .count()
-        .groupBy("word")
-        .agg(F.round(statistic, 3).alias("statistic"))
-        .where(F.col("statistic") > _TIMES_CHANCE * (len(type_sizes) - 1))
+    weights = materialize(fit(listings.where(F.col("split") == "train")))
+    return listings.drop("words").join(likeliest_types(listings, weights), "listing_id", "left")
+
+
+def fit(training: DataFrame) -> DataFrame:
+    """The ``weight`` that each ``word`` adds to the score of each ``property_type`` that it was seen with."""
+    total = training.agg(F.count("*")).scalar()
+    shares = training.groupBy("property_type").count().select("property_type", (F.col("count") / total).alias("share"))
+    counted = training.withColumn("word", F.explode("words")).groupBy("word", "property_type").count()
+    counts = materialize(lookup(counted, shares, ["property_type"], "inner"))
+
+    uses, expected = F.col("count"), _SMOOTHING * F.col("share")
+    as_own = F.sum(_log_rising(expected, uses)) - _log_rising(F.lit(_SMOOTHING), F.sum(uses))
+    log_odds = log(_TELLING_ODDS) + as_own - F.sum(uses * F.ln("share"))
+    trust = counts.groupBy("word").agg((0.5 + 0.5 * F.tanh(F.round(log_odds, 3) / 2)).alias("trust"))
+
+    evidence = F.col("trust") * F.log1p(uses / expected)
+    of_words = lookup(counts, trust, ["word"]).select("word", "property_type", evidence)
+    weights = of_words.union(shares.select(F.lit(_ANY_TEXT), "property_type", F.ln("share")))
+    in_units = F.round(F.col("weight") / _WEIGHT_UNIT).cast("bigint")
+    return weights.toDF("word", "property_type", "weight").withColumn("weight", in_units)
+
+
+def likeliest_types(listings: DataFrame, weights: DataFrame) -> DataFrame:
+    """The ``predicted_type`` of each ``listing_id`` from its ``words``; of equally likely types, the last by name."""
+    words = listings.select("listing_id", F.explode(F.array_append("words", _ANY_TEXT)).alias("word"))
+    return (
+        lookup(words, weights, ["word"], "inner")
+        .groupBy("listing_id", "property_type")
+        .agg(F.sum("weight").alias("score"))
+        .groupBy("listing_id")
+        .agg(F.max(F.struct("score", "property_type"))["property_type"].alias("predicted_type"))
     )
-    return [row.word for row in words.orderBy(F.desc("statistic"), "word").take(_MAX_WORDS)]
+
+
+def _log_rising(start: Column, steps: Column) -> Column:
+    """The logarithm of start * (start + 1) * ... over so many steps, by Stirling's series."""
+
+    def log_gamma(x: Column) -> Column:
+        return (x + 0.5) * F.log1p(x) - x + 1 / (12 * (x + 1)) - F.ln(x)
+
+    return log_gamma(start + steps) - log_gamma(start)
