@@ -36,7 +36,8 @@ def load_lines(lines: DataFrame, out: Folder) -> DataFrame:
     """Add good lines to the capture tables in ``out`` and all others to its ``quarantine``; give each line's outcome.
 
     Of the good lines with one kind and capture id, the first is loaded and the others are repeats.
-    Captures and lines that the tables hold already are not added again.
+    Captures and lines that the tables hold already are not added again. A line is known by its file and its
+    ``line_no`` in it, or by its ``line_id`` in a table without such numbers.
     """
     checked = materialize(check_lines(lines))
     good = checked.where(F.col("fault").isNull())
@@ -51,7 +52,8 @@ def load_lines(lines: DataFrame, out: Folder) -> DataFrame:
 
     is_loaded = F.col("outcome") == "loaded"
     reasons = outcomes.where(~is_loaded).select("line_id", F.col("outcome").alias("reason"))
-    append_new(lines.join(reasons, "line_id"), out / "quarantine", ["file_name", "line_id"])
+    place = "line_no" if "line_no" in lines.columns else "line_id"
+    append_new(lines.join(reasons, "line_id"), out / "quarantine", ["file_name", place])
 
     summary = {name: F.col(name) for name in ("kind", "capture_id", "fetched_at", "status")}
     summary["body_chars"] = F.length("body")

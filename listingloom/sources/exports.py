@@ -15,44 +15,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from listingloom.functions.json_text import members_beyond_limits
 from listingloom.operators.records import MAX_FLAT_COLUMNS, stack_batches
 from listingloom.sinks.workbooks import SHEET_NAMESPACE, SHEET_PART, column_position
 from listingloom.sources.positions import number_rows, with_place
-from listingloom.storage import Folder, materialize
+from listingloom.storage import Folder
 
 CELL_SCHEMA = "record_no bigint, column_no int, column_name string, value string"
 
 # Quotes are doubled and line breaks inside cells stay as they are.
-_CSV_DIALECT = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "multiLine": True,
-    "lineSep": "\n",
-    "maxColumns": MAX_FLAT_COLUMNS,
-}
+_CSV_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True, "lineSep": "\n"}
 _ROWS_PER_BATCH = 2048
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 _CELL = pa.struct([("column_no", pa.int32()), ("column_name", pa.string()), ("value", pa.string())])
 _SHEET_ROW = pa.struct([("file", pa.string()), ("line", pa.int64()), ("width", pa.int64()), ("cells", pa.list_(_CELL))])
 
 
-def read_json_members(folder: Folder) -> DataFrame:
-    """One row per record and member, and one for each part of the token."""
+def read_json_members(folder: Folder, with_images: bool = False) -> DataFrame:
+    """One row per record and member, one for each part of the token, and ``with_images`` one for each picture."""
     records = number_rows(_json_rows(folder), "record_no")
     members = records.select("record_no", F.explode("members").alias("field", "text"))
-    token = F.from_json("text", "map<string,string>")
-    parts = F.coalesce(F.when(F.col("field") == "ajax_data", token), F.create_map(F.lit(""), "text"))
+    nested = F.when(F.col("field") == "ajax_data", F.from_json("text", "map<string,string>"))
+    if with_images:
+        links = F.from_json("text", "array<string>")
+        gallery = F.map_from_arrays(F.transform(links, lambda link, place: place.cast("string")), links)
+        no_pictures = F.create_map(F.lit(""), F.lit(None).cast("string"))
+        nested = nested.when(F.col("field") == "images", F.when(F.col("text") == "[]", no_pictures).otherwise(gallery))
+    parts = F.coalesce(nested, F.create_map(F.lit(""), "text"))
     return members.select("record_no", "field", F.explode(parts).alias("token_member", "value"))
 
 
-def read_csv_cells(folder: Folder) -> DataFrame:
+def read_csv_cells(folder: Folder, max_columns: int = MAX_FLAT_COLUMNS) -> DataFrame:
     """One row per non-empty data cell."""
-    return _filled_cells(_csv_rows(folder))
+    return _filled_cells(_csv_rows(folder, max_columns))
 
 
 def read_workbook_cells(folder: Folder) -> DataFrame:
     """One row per non-empty data cell."""
-    return _filled_cells(materialize(_workbook_rows(folder)))
+    return _filled_cells(_workbook_rows(folder))
 
 
 def count_exports(written: Mapping[str, Folder]) -> DataFrame:
@@ -84,13 +84,16 @@ def _count_flat_rows(rows: DataFrame) -> DataFrame:
 def _json_rows(folder: Folder) -> DataFrame:
     """Each object stands on a line of its own, whether or not the file is an array."""
     lines = folder.spark.read.text(folder.path).where(F.col("value").endswith("}"))
-    members = F.from_json(F.ltrim("value", F.lit(",")), "map<string,string>", {"mode": "FAILFAST"})
+    text = F.ltrim("value", F.lit(","))
+    oversized = F.transform(members_beyond_limits(text), lambda found: found.dropFields("is_string"))
+    broken = F.raise_error(F.concat(F.lit("An exported line is no JSON object: "), F.left(text, F.lit(200))))
+    members = F.coalesce(F.from_json(text, "map<string,string>"), F.map_from_entries(oversized), broken)
     return with_place(lines, members.alias("members"))
 
 
-def _csv_rows(folder: Folder) -> DataFrame:
+def _csv_rows(folder: Folder, max_columns: int = MAX_FLAT_COLUMNS) -> DataFrame:
     """The data records, each with the ``width`` of the header and its named ``cells``."""
-    reader = folder.spark.read.options(**_CSV_DIALECT)
+    reader = folder.spark.read.options(**_CSV_DIALECT, maxColumns=max_columns)
     lines = reader.csv(folder.path)
     header = [name or "" for name in lines.head()]
     cells = F.arrays_zip(

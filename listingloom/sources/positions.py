@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listingloom.operators.keys import broadcast_if_small
+from listingloom.operators.sliced_window import sum_before
+from listingloom.storage import materialize
+
 
 def with_place(scan: DataFrame, *columns: Column) -> DataFrame:
     """The ``columns`` with each row's ``file``, the ``split`` of it that a task read, and a ``line`` that counts up."""
@@ -18,12 +21,19 @@ def with_place(scan: DataFrame, *columns: Column) -> DataFrame:
 
 
 def number_rows(placed: DataFrame, name: str) -> DataFrame:
-    """Add each row's position over all files, from 0. Only one count per split is fetched to work it out."""
-    counts = placed.groupBy("file", "split").agg(F.min("line").alias("first"), F.count("*").alias("rows"))
-    splits = counts.toArrow().to_pandas().sort_values(["file", "split"])
-    splits["shift"] = splits["rows"].cumsum() - splits["rows"] - splits["first"]
-    shifts = placed.sparkSession.createDataFrame(
-        pa.Table.from_pandas(splits[["file", "split", "shift"]], preserve_index=False),
-        "file string, split bigint, shift bigint",
+    """Add each row's position over all files as ``name``, and that in its own file as ``line_no``, both from 0.
+
+    The rows are stored first, because each scan of the files may cut and pack their splits in another way.
+    """
+    stored = materialize(placed)
+    counts = stored.groupBy("file", "split").agg(F.min("line").alias("first"), F.count("*").alias("rows"))
+    splits = sum_before(counts, ["file", "split"], "earlier", F.col("rows"))
+    shifts = splits.select(
+        "file",
+        "split",
+        (F.col("earlier") - F.col("first")).alias("shift"),
+        F.min("earlier").over(Window.partitionBy("file")).alias("file_start"),
     )
-    return placed.join(shifts, ["file", "split"]).withColumn(name, F.col("line") + F.col("shift"))
+    position = F.col("line") + F.col("shift")
+    numbered = stored.join(broadcast_if_small(materialize(shifts), F.octet_length("file") + 32), ["file", "split"])
+    return numbered.withColumns({name: position, "line_no": position - F.col("file_start")})

@@ -9,9 +9,12 @@ from listingloom.sources.positions import number_rows, with_place
 
 
 def capture_lines_in(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder of JSON Lines as ``capture_lines``, numbered through the files in name order."""
+    """The lines of a folder of JSON Lines as ``capture_lines``, numbered through the files in name order.
+
+    A new file can shift the ``line_id`` of others, so each line also has its ``line_no`` within its own file.
+    """
     lines = number_rows(with_place(spark.read.text(folder), F.col("value")), "line_id")
-    return lines.select("line_id", F.col("file").alias("file_name"), F.col("value").alias("line_text"))
+    return lines.select("line_id", F.col("file").alias("file_name"), F.col("value").alias("line_text"), "line_no")
 
 
 def export_files_in(spark: SparkSession, folder: str) -> DataFrame:
