@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.operators.extract import Read, extract
-from listingloom.operators.keys import last_per_key
+from listingloom.operators.keys import fits_broadcast, join_null_safe, last_per_key
 from listingloom.sources.tables import CAPTURE_ORDER
 
 # The statuses by which the site says that a listing is gone, and that it wants fewer requests.
@@ -30,6 +30,22 @@ def latest_captures(captures: DataFrame, key: Sequence[str], *totals: Column) ->
     return last_per_key(captures, key, CAPTURE_ORDER, *totals)
 
 
+def latest_captures_of(captures: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The latest capture of each ``url`` in the stored table ``wanted``, chosen before any body is touched."""
+    heads = captures.select("url", *CAPTURE_ORDER)
+    asked_for = join_null_safe(heads, wanted.select("url").distinct(), ["url"], "left_semi")
+    return fetch_captures(captures, latest_captures(asked_for, ["url"]), wanted.count())
+
+
+def fetch_captures(captures: DataFrame, chosen: DataFrame, at_most: int) -> DataFrame:
+    """One copy of each capture whose id is in ``chosen``, which is known to have ``at_most`` so many rows.
+
+    Few ids are broadcast, so that all other bodies end in the scan. Many are joined by hash, which sorts no bodies.
+    """
+    ids = chosen.select("capture_id").hint("broadcast" if fits_broadcast(at_most, 8 * at_most) else "shuffle_hash")
+    return join_null_safe(captures, ids, ["capture_id"], "left_semi").dropDuplicates(["capture_id"])
+
+
 def read_bodies(captures: DataFrame, **reads: Read) -> DataFrame:
     """Replace each capture's body by ``answered`` and the reads. An unanswered capture reads as an empty page."""
     keep = [name for name in captures.columns if name != "body"]

@@ -52,8 +52,8 @@ def detail_reads(profile: SiteProfile) -> dict[str, Read]:
 def read_details(captures: DataFrame, profile: SiteProfile, fields: Sequence[str]) -> DataFrame:
     """Every capture with ``answered``, ``usable``, ``has_article`` and the ``fields`` in place of its body.
 
-    A missing text is null and a blank one is empty. Labels, gallery and token need an article. ``price``
-    is the value of the price label alone, which is much cheaper to get than all ``attrs``.
+    A missing text is null and a blank one is empty. Without an article there are no labels, and gallery and token
+    are null. ``price`` is the value of the price label alone, which is much cheaper to get than all ``attrs``.
     """
     reads = detail_reads(profile)
     raw = read_bodies(captures, **{name: reads[name] for name in ("usable", "has_article", *fields)})
@@ -80,7 +80,7 @@ def _tidy(name: str, profile: SiteProfile) -> Column:
     if name == "price":
         return trimmed(F.try_element_at(raw, F.lit(-1)))
     if name == "images":
-        links = F.filter(F.coalesce(F.when(F.col("has_article"), raw), F.array()), lambda href: href != "")
+        links = F.filter(F.when(F.col("has_article"), raw), lambda href: href != "")
         return F.transform(links, lambda href: absolute_url(href, F.lit(profile.root)))
     if name == "ajax_data":
         return F.when(F.col("has_article"), raw)

@@ -1,17 +1,39 @@
-"""The frontier: the index pages that each run should fetch."""
+"""The frontier: the runs to build, and the index pages that each of them should fetch."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.operators.captures import is_answered, latest_captures
 from listingloom.site_profile import SiteProfile
-from listingloom.sources.tables import PAGE_KEY
+from listingloom.sources.tables import PAGE_KEY, Crawl
 
 _PAGES_PER_BLOCK = 4096
 
 
+def choose_runs(
+    crawl: Crawl, ids: Sequence[int] | None = None, since: datetime | None = None, until: datetime | None = None
+) -> Crawl:
+    """The crawl of just the runs with those ``ids`` that started from ``since`` and before ``until``, where given."""
+    if ids is not None:
+        named = F.col("crawl_id").isin(list(ids))
+        crawl = crawl._replace(runs=crawl.runs.where(named), index_captures=crawl.index_captures.where(named))
+    runs = crawl.runs.where(F.col("started_at") >= since) if since else crawl.runs
+    runs = runs.where(F.col("started_at") < until) if until else runs
+    return only_runs(crawl, runs) if since or until else crawl
+
+
+def only_runs(crawl: Crawl, runs: DataFrame) -> Crawl:
+    """The crawl of some of its runs. The range of their ids goes into the scan of the index captures."""
+    lowest, highest = runs.agg(F.min("crawl_id"), F.max("crawl_id")).head()
+    in_range = crawl.index_captures.where(F.col("crawl_id").between(lowest, highest))
+    return crawl._replace(runs=runs, index_captures=in_range)
+
+
 def page_url(profile: SiteProfile) -> Column:
     return F.concat(F.lit(profile.root + profile.index_path), F.col("page_start").cast("string"))
 

@@ -14,19 +14,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.functions.labels import label_lines, labels_except, labels_named
-from listingloom.operators.captures import latest_captures
+from listingloom.operators.captures import latest_captures, latest_captures_of
 from listingloom.operators.cards import CARD_TEXTS, WHOLE_PAGE, raw_cards, tidy_cards
 from listingloom.operators.details import read_details, usable_details
 from listingloom.operators.frontier import frontier, page_url
 from listingloom.operators.keys import first_per_key, lookup
 from listingloom.operators.phones import calls_for_lookup, join_phones, phone_status
 from listingloom.site_profile import SiteProfile
-from listingloom.sources.tables import ARTICLE_FIELDS, CARD_KEY, PAGE_FIELDS, PAGE_KEY, RECORD_FIELDS, Crawl
+from listingloom.sources.tables import (
+    ARTICLE_FIELDS,
+    CARD_KEY,
+    LABELS_TYPE,
+    PAGE_FIELDS,
+    PAGE_KEY,
+    RECORD_FIELDS,
+    TOKEN_TYPE,
+    Crawl,
+)
 from listingloom.storage import materialize
 
 IMAGE_FIELDS = ("image_url", "images")
 DETAIL_FIELDS = (*PAGE_FIELDS, "attrs", "ajax_data")
 LISTING_COLUMNS = (*RECORD_FIELDS, "phone_status", "attrs", "ajax_data")
+LISTING_SCHEMA = (
+    "".join(f"{name} string, " for name in RECORD_FIELDS)
+    + f"phone_status string, attrs {LABELS_TYPE}, ajax_data {TOKEN_TYPE}"
+)
 
 
 class BuiltCrawl(NamedTuple):
@@ -36,10 +49,21 @@ class BuiltCrawl(NamedTuple):
     trace: DataFrame
 
 
-def listing_pages(detail_captures: DataFrame, profile: SiteProfile, fields: Sequence[str]) -> DataFrame:
-    """One row per captured URL with the ``fields`` of its latest capture and whether that is answered and usable."""
-    details = read_details(latest_captures(detail_captures, ["url"]), profile, fields)
-    return details.select("url", "answered", "usable", *fields)
+def planned_cards(crawl: Crawl, profile: SiteProfile, fields: Sequence[str]) -> DataFrame:
+    """The cards on all planned pages with their ``fields``, and one row for each planned page without cards."""
+    planned = frontier(crawl.runs, crawl.index_captures, profile).drop("capture_id")
+    return tidy_cards(raw_cards(planned, profile, fields, keep_empty=True), profile).drop("href", "status", "answered")
+
+
+def listing_pages(
+    detail_captures: DataFrame, profile: SiteProfile, fields: Sequence[str], only: DataFrame | None = None
+) -> DataFrame:
+    """One row per captured URL with the ``fields`` of its latest capture and whether that is answered and usable.
+
+    With a stored table as ``only``, no page is sorted or parsed unless that table has its ``url``.
+    """
+    latest = latest_captures(detail_captures, ["url"]) if only is None else latest_captures_of(detail_captures, only)
+    return read_details(latest, profile, fields).select("url", "answered", "usable", *fields)
 
 
 def join_details(previews: DataFrame, pages: DataFrame) -> DataFrame:
@@ -52,14 +76,15 @@ def build_records(
 ) -> BuiltCrawl:
     """The records that each run ends with, each seen when its index page was fetched, and the trace behind them.
 
-    Pages and trace are stored once. The long texts of a page are joined last, and only to the cards
-    that are kept; images are not even extracted unless they are wanted. With ``keep_after_stop``, one
-    failed page does not cost the pages after it.
+    Only the pages that these runs' cards lead to are parsed. Their long texts are joined last, and only
+    to the cards that are kept; images are not even extracted unless they are wanted. With
+    ``keep_after_stop``, one failed page does not cost the pages after it.
     """
     thumbnail, gallery = (["image_url"], ["images"]) if keep_images else ([], [])
-    pages = materialize(listing_pages(crawl.detail_captures, profile, [*DETAIL_FIELDS, *gallery]))
+    cards = materialize(planned_cards(crawl, profile, [*CARD_TEXTS, *thumbnail]))
+    pages = materialize(listing_pages(crawl.detail_captures, profile, [*DETAIL_FIELDS, *gallery], only=cards))
     outcomes = join_phones(pages.select("url", "answered", "usable", "ajax_data"), crawl.phone_captures)
-    trace = materialize(_trace(crawl, outcomes, profile, [*CARD_TEXTS, *thumbnail]))
+    trace = materialize(lookup(cards, outcomes, ["url"]))
     kept = trace.where("usable") if keep_after_stop else stop_at_empty_page(trace)
     merged = merge_records(join_details(kept.drop("ajax_data"), pages))
     records = merged.select(*CARD_KEY, F.col("fetched_at").alias("seen_at"), *LISTING_COLUMNS, *thumbnail, *gallery)
@@ -69,18 +94,12 @@ def build_records(
 def trace_outcomes(crawl: Crawl, profile: SiteProfile) -> DataFrame:
     """A trace with just enough for the rejections."""
     pages = join_phones(listing_pages(crawl.detail_captures, profile, ["ajax_data"]), crawl.phone_captures)
-    return _trace(crawl, pages, profile, [])
+    return lookup(planned_cards(crawl, profile, []), pages, ["url"])
 
 
 def trace_survival(crawl: Crawl, profile: SiteProfile) -> DataFrame:
     """A trace with just enough for page counts and stops."""
-    return _trace(crawl, listing_pages(crawl.detail_captures, profile, []), profile, [])
-
-
-def _trace(crawl: Crawl, pages: DataFrame, profile: SiteProfile, card_fields: Sequence[str]) -> DataFrame:
-    planned = frontier(crawl.runs, crawl.index_captures, profile).drop("capture_id")
-    cards = tidy_cards(raw_cards(planned, profile, card_fields, keep_empty=True), profile)
-    return lookup(cards.drop("href", "status", "answered"), pages, ["url"])
+    return lookup(planned_cards(crawl, profile, []), listing_pages(crawl.detail_captures, profile, []), ["url"])
 
 
 def overlay_labels(rows: DataFrame, fields: Sequence[str], ignored: Sequence[str]) -> DataFrame:
@@ -175,14 +194,14 @@ def answer_requests(
 
     Unlike a crawl, a request looks up the phone for any token, even one without an id.
     """
-    asked_for = latest_captures(detail_captures, ["url"]).join(requests.select("url").distinct(), "url", "left_semi")
+    asked_for = latest_captures_of(detail_captures, requests)
     details = join_phones(usable_details(asked_for, profile, (*DETAIL_FIELDS, "images")), phone_captures)
     answers = overlay_labels(details, PAGE_FIELDS, ["images", "ajax_data"]).select(
         "url",
         F.lit(True).alias("found"),
         *PAGE_FIELDS,
         "attrs",
-        "images",
+        F.coalesce("images", F.array()).alias("images"),
         "phone",
         phone_status(F.col("ajax_data").isNotNull()).alias("phone_status"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,17 +135,14 @@ def join_details(spark: SparkSession, data_dir: str, profile: SiteProfile = PROP
 
 def merge_records(spark: SparkSession, data_dir: str, profile: SiteProfile = PROPERTY_SITE) -> DataFrame:
     """Merge card, page, labels and phone into one record with its pictures, with no page limit or stop."""
-    crawl = read_crawl(spark, data_dir)
-    pages = listings.listing_pages(crawl.detail_captures, profile, [*listings.DETAIL_FIELDS, "images"])
-    previews = cards.latest_previews(crawl.index_captures, profile)
-    merged = listings.merge_records(listings.join_details(previews, phones.join_phones(pages, crawl.phone_captures)))
-    with_gallery_as_text = merged.withColumn("images", F.array_join("images", "\n"))
+    merged = _merged(spark, data_dir, profile, cards.PREVIEW_FIELDS, (*listings.DETAIL_FIELDS, "images"))
+    with_gallery_as_text = merged.withColumn("images", F.concat_ws("\n", "images"))
     return listings.flat_records(with_gallery_as_text, *CARD_KEY, *listings.IMAGE_FIELDS)
 
 
 def drop_images(spark: SparkSession, data_dir: str, profile: SiteProfile = PROPERTY_SITE) -> DataFrame:
     """Give the merged records without their picture fields, which is the shape that exports have."""
-    return merge_records(spark, data_dir, profile).drop(*listings.IMAGE_FIELDS)
+    return listings.flat_records(_merged(spark, data_dir, profile, cards.CARD_TEXTS, listings.DETAIL_FIELDS), *CARD_KEY)
 
 
 def stop_at_empty_page(spark: SparkSession, data_dir: str, profile: SiteProfile = PROPERTY_SITE) -> DataFrame:
@@ -157,6 +156,15 @@ def crawl_order(spark: SparkSession, data_dir: str, profile: SiteProfile = PROPE
     return sum_before(stop_at_empty_page(spark, data_dir, profile), CARD_KEY, "record_no", F.lit(1))
 
 
+def _merged(
+    spark: SparkSession, data_dir: str, profile: SiteProfile, card_fields: Sequence[str], page_fields: Sequence[str]
+) -> DataFrame:
+    crawl = read_crawl(spark, data_dir)
+    pages = listings.listing_pages(crawl.detail_captures, profile, page_fields)
+    previews = cards.latest_previews(crawl.index_captures, profile, card_fields)
+    return listings.merge_records(listings.join_details(previews, phones.join_phones(pages, crawl.phone_captures)))
+
+
 def _index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_captures(read_table(spark, data_dir, "index_captures"), PAGE_KEY)
 
