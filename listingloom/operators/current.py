@@ -37,13 +37,17 @@ class CurrentListings:
             distinct = saved.dropDuplicates(["record_id"]).withColumn("built", F.lit(False))
             self._listings.write(_combine(_as_rows(distinct)), 0)
 
+    def unmerged(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``crawl_id`` has not been merged so far."""
+        merged = self._ledger.read(before=self._listings.next_batch())
+        return lookup(rows, merged, ["crawl_id"]).where(F.col("sightings").isNull()).drop("sightings")
+
     def merge_runs(self, records: DataFrame) -> None:
         """Merge the records of whole runs as one batch, skipping the runs that were merged before."""
         batch = self._listings.next_batch()
         if batch == 0:
             raise RuntimeError("Create the table of current listings before merging runs into it.")
-        known = lookup(records, self._ledger.read(before=batch), ["crawl_id"])
-        fresh = known.where(F.col("sightings").isNull()).drop("sightings")
+        fresh = self.unmerged(records)
         if fresh.isEmpty():
             return
         rows = _as_rows(fresh.withColumns({"built": F.lit(True), "record_id": F.lit(0).cast("bigint")}))

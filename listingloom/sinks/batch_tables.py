@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listingloom.operators.keys import last_per_key
+from listingloom.sinks.buckets import Buckets, bucket_folders
 from listingloom.sinks.tables import replace_table
 from listingloom.storage import Folder
 
@@ -57,13 +58,15 @@ class KeyedTable(BatchTable):
     """One row per ``key``: where rows share one, ``pick`` chooses by ``order``, by default the latest batch's.
 
     A batch writes only its own rows, so its cost does not grow with the table. Every so often the
-    whole table is written as a snapshot, which bounds the batches that a reader has to merge.
+    key buckets that recent batches touched are written as a snapshot. A reader merges the newest snapshot
+    of each bucket that it needs with the few batches since. A table must keep its number of ``buckets``.
     """
 
     key: Sequence[str]
     order: Sequence[str] = ("batch",)
     pick: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = last_per_key
     batches_per_snapshot: int = 32
+    buckets: int = 1024
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The one row per key that the table would keep of ``rows``."""
@@ -73,18 +76,30 @@ class KeyedTable(BatchTable):
         """Insert or update ``rows``, which must have distinct keys, as the given batch."""
         stored = super().write(rows, batch)
         if (batch + 1) % self.batches_per_snapshot == 0:
-            replace_table(self._merged(batch + 1, None), self._part("snapshot", batch))
+            # A snapshot that an earlier attempt at this batch left is neither read nor kept.
+            snapshots, buckets = self._numbers("snapshot", batch), Buckets(self.key, self.buckets)
+            recent = self._batches_after(snapshots, batch + 1)
+            parts = recent + self._newest_buckets(snapshots, buckets.touched_by(self._scan(recent)))
+            buckets.write(self.winners(self._scan(parts)), self._part("snapshot", batch))
         return stored
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table, as it was ``before`` a batch and ``only`` for the keys in that frame, if these are given."""
-        return self._merged(before, only).drop("batch")
-
-    def _merged(self, before: int | None, only: DataFrame | None) -> DataFrame:
-        snapshot = max(self._numbers("snapshot", before), default=-1)
-        parts = [self._part("batch", number) for number in self._numbers("batch", before) if number > snapshot]
-        if snapshot >= 0:
-            parts.append(self._part("snapshot", snapshot))
-        stored = self._scan(parts)
+        snapshots = self._numbers("snapshot", before)
+        recent = self._batches_after(snapshots, before)
+        is_pruned = only is not None and snapshots
+        wanted = Buckets(self.key, self.buckets).touched_by(only) if is_pruned else set(range(self.buckets))
+        stored = self._scan(recent + self._newest_buckets(snapshots, wanted))
         rows = stored if only is None else stored.join(only.select(*self.key).distinct(), list(self.key), "left_semi")
-        return (self.winners(rows) if len(parts) > 1 else rows).select(stored.columns)
+        return (self.winners(rows) if len(recent) + bool(snapshots) > 1 else rows).select(self.columns)
+
+    def _batches_after(self, snapshots: Sequence[int], before: int | None) -> list[Folder]:
+        newest = max(snapshots, default=-1)
+        return [self._part("batch", number) for number in self._numbers("batch", before) if number > newest]
+
+    def _newest_buckets(self, snapshots: Sequence[int], wanted: set[int]) -> list[Folder]:
+        found: dict[int, Folder] = {}
+        for number in reversed(snapshots):
+            if missing := wanted - found.keys():
+                found |= bucket_folders(self._part("snapshot", number), missing)
+        return list(found.values())

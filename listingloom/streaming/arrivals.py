@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from math import ceil
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from listingloom.operators.keys import thin_copies
 from listingloom.sinks.tables import replace_table
 from listingloom.sources.tables import SCHEMAS, read_table, table_columns, table_path
 from listingloom.storage import Folder
@@ -37,20 +35,15 @@ def replay(data_dir: str, table: str, out: Folder, batches: int) -> DataFrame:
             tasks = min(cores, ceil(source.size() / batches / _BYTES_PER_REPLAY_FILE))
             replace_table(read_table(spark, data_dir, table).repartition(batches * tasks), landing)
         source = landing.parent
-    files = spark.read.schema(SCHEMAS[table]).parquet(source.path).inputFiles()
-    files_per_batch = min(ceil(len(files) / batches), cores * _MAX_FILES_PER_CORE)
+    # The list of files stays in the JVM.
+    files = len(spark.read.schema(SCHEMAS[table]).parquet(source.path)._jdf.inputFiles())
+    files_per_batch = min(ceil(files / batches), cores * _MAX_FILES_PER_CORE)
     return arriving_files(spark, source.path, table, max(files_per_batch, 1))
 
 
-def first_arrivals(stream: DataFrame, row_id: str) -> DataFrame:
+def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
     """Each row once, however many copies arrive and in whichever batches.
 
     A stream's ``dropDuplicates`` sends all copies of a row to one task, so each task thins its own first.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[row_id], return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([row_id])
+    return thin_copies(stream, key).dropDuplicates(list(key))

@@ -6,31 +6,30 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from listingloom.operators.captures import is_answered
 from listingloom.operators.cards import CARD_TEXTS, previews
 from listingloom.operators.keys import first_per_key
-from listingloom.operators.listings import DETAIL_FIELDS, join_details, listing_pages, merge_records
+from listingloom.operators.listings import DETAIL_FIELDS, LISTING_SCHEMA, join_details, listing_pages, merge_records
 from listingloom.operators.phones import join_phones
 from listingloom.sinks.batch_tables import BatchTable, KeyedTable
+from listingloom.sinks.buckets import Buckets, bucket_folders
 from listingloom.site_profile import SiteProfile
-from listingloom.sources.tables import LABELS_TYPE, RECORD_FIELDS, TOKEN_TYPE
-from listingloom.storage import Folder, materialize
+from listingloom.storage import Folder, input_bytes, temporary_folder
 from listingloom.streaming.arrivals import first_arrivals
 from listingloom.streaming.live_table import LiveTable
 
+CAPTURE_BYTES_PER_BUCKET = 256 * 2**20
+_MAX_BUCKETS = 2**16
+
 
 class EnrichedListings(LiveTable):
     """The listings of every answered index capture, appended as the captures arrive.
 
-    Details and phone replies must have landed before; they are parsed once, not per batch. There is
-    no page limit and no stop at an empty page, as neither can be decided while pages are on their way.
+    Details and phone replies must have landed before. They are parsed once into buckets by URL, and a batch
+    reads only the buckets of its cards. There is no page limit and no stop at an empty page, as neither can
+    be decided while pages are on their way.
     """
 
-    _SCHEMA = (
-        "capture_id bigint, crawl_id bigint, page_start bigint, card_pos int, "
-        + "".join(f"{name} string, " for name in RECORD_FIELDS)
-        + f"phone_status string, attrs {LABELS_TYPE}, ajax_data {TOKEN_TYPE}"
-    )
+    _SCHEMA = f"capture_id bigint, crawl_id bigint, page_start bigint, card_pos int, {LISTING_SCHEMA}"
 
     def __init__(
         self, folder: Folder, detail_captures: DataFrame, phone_captures: DataFrame, profile: SiteProfile
@@ -38,21 +37,27 @@ class EnrichedListings(LiveTable):
         super().__init__(folder)
         self._profile = profile
         self._details = join_phones(listing_pages(detail_captures, profile, DETAIL_FIELDS), phone_captures)
+        buckets = input_bytes(detail_captures) // CAPTURE_BYTES_PER_BUCKET + 1
+        self._buckets = Buckets(["url"], min(buckets, _MAX_BUCKETS))
         self._table = BatchTable(folder / "rows", self._SCHEMA)
 
     def changes(self, index_captures: DataFrame) -> DataFrame:
-        return previews(first_arrivals(index_captures.where(is_answered()), "capture_id"), self._profile, CARD_TEXTS)
+        return first_arrivals(previews(index_captures, self._profile, CARD_TEXTS), "capture_id", "card_pos")
 
     def apply(self, changes: DataFrame, batch: int) -> None:
         with self._held(changes) as cards:
-            self._table.write(merge_records(join_details(cards, self._pages)), batch)
+            paths = [bucket.path for bucket in bucket_folders(self._pages, self._buckets.touched_by(cards)).values()]
+            pages = self.folder.spark.read.schema(self._details.schema).parquet(*paths)
+            self._table.write(merge_records(join_details(cards, pages)), batch)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     @cached_property
-    def _pages(self) -> DataFrame:
-        return materialize(self._details)
+    def _pages(self) -> Folder:
+        folder = temporary_folder(self.folder.spark) / "pages"
+        self._buckets.write(self._details, folder)
+        return folder
 
 
 class NewListings(LiveTable):

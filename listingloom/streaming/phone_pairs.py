@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.functions.times import micros, slot_start, time_slot, utc_day
 from listingloom.operators.details import usable_details
 from listingloom.operators.keys import join_null_safe
 from listingloom.operators.phones import calls_for_lookup, decode_replies
-from listingloom.sinks.batch_tables import BatchTable, KeyedTable
+from listingloom.operators.sliced_window import SlicedWindow, range_slices
+from listingloom.sinks.batch_tables import KeyedTable
 from listingloom.site_profile import SiteProfile
 from listingloom.sources.tables import CAPTURE_ORDER, TOKEN_PARTS
 from listingloom.storage import Folder
@@ -24,12 +25,13 @@ class PhonePairs(LiveTable):
     """Each page that calls for a lookup, with the earliest reply to its token within ``wait`` after it.
 
     A stream-stream outer join would need a bound on lateness, and would pair every page of a hot token
-    with every reply. Instead both sides are stored by token and time slot, and each batch works out
-    again the few slots that it touches, reading only the days that these lie in.
+    with every reply. Instead both sides are stored by token and time slot, in a folder per day, and
+    each batch works out again the few slots that it touches, reading only the days that these lie in.
+    A repeated batch appends its events again, which is harmless as copies count once.
     """
 
     _EVENTS = (
-        "id string, t string, h string, rf string, slot bigint, day date, is_page boolean, "
+        "id string, t string, h string, rf string, slot bigint, is_page boolean, "
         "fetched_at timestamp, capture_id bigint, url string, phone string"
     )
     _PAIRS = (
@@ -41,7 +43,7 @@ class PhonePairs(LiveTable):
         super().__init__(folder)
         self._profile = profile
         self._wait = wait
-        self._events = BatchTable(folder / "events", self._EVENTS)
+        self._events = folder / "events"
         self._pairs = KeyedTable(folder / "rows", self._PAIRS, ["detail_capture_id"])
 
     def changes(self, detail_captures: DataFrame, phone_captures: DataFrame) -> DataFrame:
@@ -55,22 +57,24 @@ class PhonePairs(LiveTable):
         return events.withColumn("day", utc_day(slot_start(F.col("slot"), self._wait)))
 
     def apply(self, changes: DataFrame, batch: int) -> None:
-        arrived = self._events.write(changes, batch)
-        days = [row.day for row in arrived.select("day").distinct().collect()]
-        stored = self._events.read(before=batch + 1).where(F.col("day").isin(days))
-        touched = join_null_safe(stored, arrived.select(*_MEETING).distinct(), _MEETING, "left_semi")
-        self._pairs.write(self._pair(touched.distinct()), batch)
+        with self._held(changes) as arrived:
+            arrived.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self._events.path)
+            days = [f"{self._events.path}/day={row.day}" for row in arrived.select("day").distinct().collect()]
+            stored = self.folder.spark.read.schema(self._EVENTS).parquet(*days)
+            touched = join_null_safe(stored, arrived.select(*_MEETING).distinct(), _MEETING, "left_semi")
+            with self._held(touched.distinct()) as events:
+                self._pairs.write(self._pair(events), batch)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
     def _pair(self, events: DataFrame) -> DataFrame:
         """Walk each slot backwards in time, so that the last reply passed is a page's earliest."""
-        backwards = Window.partitionBy(*_MEETING).orderBy(F.desc("fetched_at"), "is_page", "capture_id")
-        reply = F.when(~F.col("is_page"), F.struct(*CAPTURE_ORDER, "phone"))
-        passed = F.last(reply, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+        order = [-F.unix_micros("fetched_at"), F.col("is_page").cast("bigint"), F.col("capture_id")]
+        backwards = SlicedWindow(_MEETING, order, range_slices(events, *order))
+        passed = backwards.last_known(events, "reply", F.when(~F.col("is_page"), F.struct(*CAPTURE_ORDER, "phone")))
         in_time = F.unix_micros("reply.fetched_at") - F.unix_micros("fetched_at") <= micros(self._wait)
-        pages = events.withColumn("reply", passed).where("is_page").withColumn("reply", F.when(in_time, F.col("reply")))
+        pages = passed.where("is_page").withColumn("reply", F.when(in_time, F.col("reply")))
         outcome = F.when(F.col("reply.phone").isNull(), "failed").otherwise("ok")
         status = F.when(F.col("reply").isNull(), "no_reply").otherwise(outcome)
         return pages.select(

@@ -6,12 +6,12 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from listingloom.cli import JOBS
 from listingloom.session import get_session
 from tests.support import awkward
-from tests.support.tables import write_tables
+from tests.support.tables import plan_text, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,14 +29,20 @@ def spark() -> SparkSession:
     return session
 
 
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -79,3 +85,16 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
     yield change
     for name, value in before.items():
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of every table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_text(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

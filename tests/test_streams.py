@@ -1,5 +1,6 @@
 """Stream-fed tables under the worst arrival: newest rows first, copies in later batches, and a crash in between."""
 
+import re
 from itertools import count
 from operator import itemgetter
 from pathlib import Path
@@ -13,11 +14,12 @@ from listingloom.plans.sql import duckdb_sql, statement_names
 from listingloom.sinks.batch_tables import BatchTable
 from listingloom.sources.tables import table_path
 from listingloom.storage import Folder
+from listingloom.streaming import index_pages
 from listingloom.streaming.arrivals import arriving_files
 from listingloom.streaming.saved_records import PriceDrops
 from tests.support import awkward
 from tests.support.plain_crawl import PlainCrawl
-from tests.support.tables import arrow_table, assert_same_rows, at, rows_of, run_sql, saved_record, write_tables
+from tests.support.tables import ROOT, arrow_table, assert_same_rows, at, rows_of, run_sql, saved_record, write_tables
 
 STREAMED_TABLES = {
     "incremental_listings": ["index_captures"],
@@ -72,12 +74,12 @@ def test_a_restart_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monke
 
 
 def test_a_single_file_is_replayed_in_batches_and_only_once(spark, awkward_dir, tmp_path, configure):
-    configure({"spark.sql.shuffle.partitions": "2000"})
+    configure({"spark.sql.shuffle.partitions": "3"})
     first = rows_of(JOBS["stream_fetch_health"](spark, awkward_dir, str(tmp_path), batches=4))
     assert_same_rows(rows_of(JOBS["stream_fetch_health"](spark, awkward_dir, str(tmp_path), batches=4)), first)
     assert len(list(tmp_path.glob("*/rows/batch-*"))) == 4
-    assert len(list(tmp_path.glob("*/checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert len(list(tmp_path.glob("*/checkpoint/state/0/[0-9]*"))) == 3
+    assert list(tmp_path.glob("*/checkpoint/state/0/0/*.changelog"))
 
 
 def test_a_single_file_that_was_rewritten_is_replayed_again(spark, tmp_path):
@@ -104,3 +106,32 @@ def test_a_table_can_follow_a_folder_without_end(spark, tmp_path):
         assert [row.drop_share for row in drops.read().collect()] == [0.25]
     finally:
         query.stop()
+
+
+def answer(number, body, day=0, **key):
+    return {"capture_id": number, "fetched_at": at(days=day), "status": 200, "body": body, **key}
+
+
+def test_a_batch_of_cards_reads_only_the_buckets_of_their_pages(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(index_pages, "CAPTURE_BYTES_PER_BUCKET", 200)
+    data_dir = write_tables(
+        tmp_path / "in",
+        index_captures=[answer(1, '<div class="nobj prod"><a href="/7">', crawl_id=1, page_start=0)],
+        detail_captures=[answer(number, f"<h1>{number}", url=f"{ROOT}/{number}") for number in range(50)],
+    )
+    assert [row.full_title for row in JOBS["incremental_listings"](spark, data_dir, batches=1).collect()] == ["7"]
+    assert re.search(r"InMemoryFileIndex \[[^,]*/pages/bucket=\d+\]", written_plans[-1])
+
+
+def test_a_batch_of_replies_reads_only_the_events_of_its_day(spark, tmp_path, written_plans):
+    data_dir, out_dir = str(tmp_path / "in"), str(tmp_path / "out")
+    page = '<article></article><div id="telshow" data-id="1">'
+    land(data_dir, "detail_captures", "first", [answer(day, page, day + 0.5, url=ROOT) for day in range(3)])
+    land(data_dir, "phone_captures", "first", [])
+    JOBS["stream_detail_phone_join"](spark, data_dir, out_dir)
+
+    # The phone number is made up.
+    land(data_dir, "phone_captures", "late", [answer(9, '{"ok":1,"tel":"0000001"}', 1.5, id="1")])
+    pairs = JOBS["stream_detail_phone_join"](spark, data_dir, out_dir)
+    assert {row.detail_capture_id: row.phone for row in pairs.collect()} == {0: None, 1: "0000001", 2: None}
+    assert re.findall(r"InMemoryFileIndex \[[^,]*/events/day=([\d-]+)\]", "".join(written_plans)) == ["2024-01-02"]
