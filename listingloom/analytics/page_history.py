@@ -9,10 +9,11 @@ from listingloom.functions.text import null_if_empty, without_whitespace
 from listingloom.operators.captures import is_answered
 from listingloom.operators.cards import latest_previews
 from listingloom.operators.details import read_details, usable_details
-from listingloom.operators.keys import first_per_key
+from listingloom.operators.keys import first_per_key, lookup
 from listingloom.operators.sliced_window import SlicedWindow, even_slices
 from listingloom.site_profile import SiteProfile
 from listingloom.sources.tables import CAPTURE_ORDER, CARD_KEY, PAGE_FIELDS
+from listingloom.storage import materialize
 
 
 def cards_as_of(index_captures: DataFrame, detail_captures: DataFrame, profile: SiteProfile) -> DataFrame:
@@ -48,11 +49,21 @@ def cards_as_of(index_captures: DataFrame, detail_captures: DataFrame, profile:
 
 
 def change_log(detail_captures: DataFrame, profile: SiteProfile) -> DataFrame:
-    """One row for each field and label that differs between a usable capture and the usable one before it."""
-    details = usable_details(detail_captures, profile, [*PAGE_FIELDS, "attrs"]).dropDuplicates(["capture_id"])
-    versions = details.select("url", *CAPTURE_ORDER, F.struct("capture_id", *PAGE_FIELDS, "attrs").alias("new"))
-    timeline = SlicedWindow(["url"], CAPTURE_ORDER, even_slices(detail_captures, *CAPTURE_ORDER))
-    steps = timeline.lag(versions, "old", F.col("new"))
+    """One row for each field and label that differs between a usable capture and the usable one before it.
+
+    The timeline holds only a digest of each capture's content, and texts are joined to the steps where that changes.
+    """
+    details = usable_details(detail_captures, profile, [*PAGE_FIELDS, "attrs"])
+    content = F.struct(*PAGE_FIELDS, "attrs")
+    digest = F.unhex(F.sha2(F.to_json(content), 256))
+    versions = materialize(details.select("url", *CAPTURE_ORDER, digest.alias("new_digest"), content.alias("content")))
+
+    timeline = SlicedWindow(["url"], CAPTURE_ORDER, even_slices(versions, *CAPTURE_ORDER))
+    lagged = timeline.lag(versions.drop("content").distinct(), "previous", F.struct("capture_id", "new_digest"))
+    steps = lagged.withColumn("old_digest", F.col("previous.new_digest")).where("old_digest != new_digest")
+    contents = materialize(versions.select("new_digest", "content").dropDuplicates(["new_digest"]))
+    for side in ("old", "new"):
+        steps = lookup(steps, contents.toDF(f"{side}_digest", side), [f"{side}_digest"], "inner")
 
     old, new = F.col("old"), F.col("new")
     fields = F.array(*[_comparison("field", F.lit(name), old[name], new[name]) for name in PAGE_FIELDS])
@@ -63,8 +74,8 @@ def change_log(detail_captures: DataFrame, profile: SiteProfile) -> DataFrame:
     )
     changes = F.filter(F.concat(fields, F.map_values(labels)), lambda c: ~c["old_value"].eqNullSafe(c["new_value"]))
     return (
-        steps.where(old.isNotNull())
-        .select("url", *CAPTURE_ORDER, old["capture_id"].alias("previous_capture_id"), F.inline(changes))
+        steps.withColumn("previous_capture_id", F.col("previous.capture_id"))
+        .select("url", *CAPTURE_ORDER, "previous_capture_id", F.inline(changes))
         .select("capture_id", "source", "name", "url", "fetched_at", "previous_capture_id", "old_value", "new_value")
     )
 

@@ -8,14 +8,33 @@ all units of those days that lack the field, known before or not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Collection
+from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingloom.analytics.layout_drift import field_values, fill_rates
+from listingloom.functions.binding import settled
 from listingloom.functions.text import is_filled, null_if_empty, trimmed
 from listingloom.functions.times import utc_day
+from listingloom.operators.captures import fetch_captures
 from listingloom.operators.cards import WHOLE_PAGE, tidy_field
-from listingloom.operators.extract import PLACE, TAG, TEXT, TEXT_AFTER, Read, attribute, every, extract, first, record
+from listingloom.operators.extract import (
+    PLACE,
+    TAG,
+    TEXT,
+    TEXT_AFTER,
+    Read,
+    attribute,
+    every,
+    extract,
+    first,
+    record,
+    text_span,
+)
 from listingloom.operators.keys import first_per_key, last_per_key, lookup
 from listingloom.site_profile import Selector, SiteProfile
 from listingloom.storage import materialize
@@ -42,13 +61,33 @@ def repair_fields(
     units = materialize(field_values(index_captures, detail_captures, profile))
     drift = materialize(_drift_days(units))
     gaps = materialize(_gaps(units, drift))
-    on_those_days = utc_day("fetched_at").isin([row.day for row in drift.select("day").distinct().collect()])
-    elements = _elements(index_captures.where(on_those_days), detail_captures.where(on_those_days), profile)
-    readings = materialize(_readings(gaps, elements, profile))
-    selectors = _elect(readings).where((F.col("votes") >= min_votes) & (F.col("agreement") >= min_agreement))
-    repaired = lookup(readings, selectors, [*_INCIDENT, "selector"], "inner")
+    on_those_days = _fetched_on([row.day for row in drift.select("day").distinct().collect()])
+    index, details = (
+        _with_gaps(captures.where(on_those_days), gaps.where(F.col("kind") == kind))
+        for kind, captures in (("index", index_captures), ("detail", detail_captures))
+    )
+    inventories = materialize(gaps.join(_elements(index, details, profile), list(_UNIT)))
+    elected = _elect(_trials(inventories, profile))
+    selectors = elected.where((F.col("votes") >= min_votes) & (F.col("agreement") >= min_agreement))
+
+    matches = F.filter("elements", lambda element: _selector(element) == F.col("selector"))
+    value = F.get(F.transform(F.slice(matches, 1, 1), lambda element: _value(element, profile)), 0)
+    repaired = lookup(inventories, selectors, _INCIDENT, "inner").withColumn("value", value)
     evidence = ["selector", "drift_start", "votes", "agreement"]
-    return repaired.select(*_UNIT, "url", "fetched_at", "field", "value", *evidence)
+    return settled(repaired.select(*_UNIT, "url", "fetched_at", "field", "value", *evidence)).where(is_filled("value"))
+
+
+def _fetched_on(days: Collection[date]) -> Column:
+    """A filter that a scan can use: one range of ``fetched_at`` for each run of consecutive UTC days."""
+    midnights, one_day = {datetime.combine(day, time(), UTC) for day in days}, timedelta(days=1)
+    starts = sorted(midnight for midnight in midnights if midnight - one_day not in midnights)
+    ends = sorted(midnight + one_day for midnight in midnights if midnight + one_day not in midnights)
+    fetched = F.col("fetched_at")
+    return reduce(or_, [(fetched >= start) & (fetched < end) for start, end in zip(starts, ends)], F.lit(False))
+
+
+def _with_gaps(captures: DataFrame, gaps: DataFrame) -> DataFrame:
+    return fetch_captures(captures, gaps, gaps.count())
 
 
 def _drift_days(units: DataFrame) -> DataFrame:
@@ -89,50 +128,59 @@ def _gaps(units: DataFrame, drift: DataFrame) -> DataFrame:
 
 
 def _elements(index_captures: DataFrame, detail_captures: DataFrame, profile: SiteProfile) -> DataFrame:
-    """All elements of every card and detail page."""
+    """All ``elements`` of every card and detail page, and the ``text`` of the capture that their spans lie in."""
     attributes = {"classes": "class", "id": "id", "src": "src", "token_id": "data-id"}
     reads = {name: attribute(written) for name, written in attributes.items()}
-    inventory = every(_ANY, record(place=PLACE, tag=TAG, text=TEXT, text_after=TEXT_AFTER, **reads))
+    inventory = every(_ANY, record(place=PLACE, tag=TAG, span=text_span(), text_after=TEXT_AFTER, **reads))
 
     def parse(captures: DataFrame, kind: str, **wanted: Read) -> DataFrame:
-        distinct = captures.dropDuplicates(["capture_id"]).withColumn("kind", F.lit(kind))
-        return extract(distinct, F.col("body"), ["kind", "capture_id"], **wanted)
+        named = captures.withColumn("kind", F.lit(kind))
+        return extract(named, F.col("body"), ["kind", "capture_id"], text=TEXT, **wanted)
 
     cards = parse(index_captures, "index", cards=every(profile.card, inventory))
     pages = parse(detail_captures, "detail", elements=inventory, in_article=first(profile.article, every(_ANY, PLACE)))
-    return cards.select("kind", "capture_id", F.posexplode("cards").alias("card_pos", "elements")).unionByName(
+    return cards.select("kind", "capture_id", "text", F.posexplode("cards").alias("card_pos", "elements")).unionByName(
         pages.withColumn("card_pos", F.lit(WHOLE_PAGE)), allowMissingColumns=True
     )
 
 
-def _readings(gaps: DataFrame, elements: DataFrame, profile: SiteProfile) -> DataFrame:
-    """What each candidate selector would read for each gap: like any selector, its first match in the unit."""
-    scope = F.when(F.array_contains("in_article", F.col("place")), "article ")
-    classes = F.array_join(F.regexp_extract_all("classes", F.lit(r"\S+"), 0), ".")
-    qualifier = F.when(classes != "", F.concat(F.lit("."), classes)).otherwise(F.concat(F.lit("#"), "id"))
-    selector = F.concat_ws("", scope, "tag", qualifier)
-    field = F.col("field")
-    value = (
-        F.when(field == "token_id", F.col("token_id"))
-        .when(field == "image_url", tidy_field("image_url", F.col("src"), profile))
-        .when(field == "category", tidy_field("category", F.col("text"), profile))
-        .when(field == "contact_name", F.coalesce(null_if_empty(trimmed("text")), trimmed("text_after")))
-        .otherwise(trimmed("text"))
-    )
-    candidates = (
-        gaps.join(elements, list(_UNIT))
-        .select(*gaps.columns, "in_article", F.inline("elements"))
-        .select(*gaps.columns, "place", selector.alias("selector"), value.alias("value"))
+def _selector(element: Column) -> Column:
+    scope = F.when(F.array_contains("in_article", element["place"]), "article ")
+    classes = F.array_join(F.regexp_extract_all(element["classes"], F.lit(r"\S+"), 0), ".")
+    qualifier = F.when(classes != "", F.concat(F.lit("."), classes)).otherwise(F.concat(F.lit("#"), element["id"]))
+    return F.concat_ws("", scope, element["tag"], qualifier)
+
+
+def _value(element: Column, profile: SiteProfile, max_chars: Column | None = None) -> Column:
+    """What the element holds for the gap's ``field``, of whose text no more than ``max_chars`` need be read."""
+    length = F.least(element["span"]["length"], F.lit(max_chars))
+    field, text = F.col("field"), F.substring("text", element["span"]["start"] + 1, length)
+    return (
+        F.when(field == "token_id", element["token_id"])
+        .when(field == "image_url", tidy_field("image_url", element["src"], profile))
+        .when(field == "category", F.translate(text, "\n", " "))
+        .when((field == "contact_name") & (length == 0), trimmed(element["text_after"]))
+        .otherwise(text)
     )
-    return first_per_key(candidates, [*_UNIT, "field", "selector"], ["place"]).where(is_filled("value"))
 
 
-def _elect(readings: DataFrame) -> DataFrame:
+def _trials(inventories: DataFrame, profile: SiteProfile) -> DataFrame:
+    """Whether each selector that reads anything, by its first match in the unit, is ``right`` about a known value."""
+
+    def trial(element: Column) -> Column:
+        # One character more than was expected is enough to be wrong.
+        right = null_if_empty(_value(element, profile, F.length("expected") + 1)) == F.col("expected")
+        return F.struct(element["place"].alias("place"), _selector(element).alias("selector"), right.alias("right"))
+
+    known = inventories.where(F.col("expected").isNotNull())
+    trials = known.select(*_UNIT, *_INCIDENT, "url", F.inline(F.transform("elements", trial)))
+    return first_per_key(trials, [*_UNIT, "field", "selector"], ["place"]).where(F.col("right").isNotNull())
+
+
+def _elect(trials: DataFrame) -> DataFrame:
     """Each incident's selector with the most votes. Of a wrapper and the element in it, the later one wins."""
-    by_url = (
-        readings.where(F.col("expected").isNotNull())
-        .groupBy(*_INCIDENT, "selector", "url")
-        .agg(F.max(F.col("value") == F.col("expected")).alias("right"), F.min("place").alias("place"))
+    by_url = trials.groupBy(*_INCIDENT, "selector", "url").agg(
+        F.max("right").alias("right"), F.min("place").alias("place")
     )
     tally = by_url.groupBy(*_INCIDENT, "selector").agg(
         F.count_if("right").alias("votes"),

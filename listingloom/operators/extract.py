@@ -96,6 +96,20 @@ def text_digest() -> Read:
     return Read(pa.string(), run)
 
 
+def text_span() -> Read:
+    """Where the trimmed text lies in the page's text. The texts of nested elements would add up to far more."""
+
+    def run(page: Page, element: int) -> tuple[int, int]:
+        text, start, end = page.text_range(element)
+        while start < end and text[start].isspace():
+            start += 1
+        while start < end and text[end - 1].isspace():
+            end -= 1
+        return start, end - start
+
+    return Read(pa.struct({"start": pa.int32(), "length": pa.int32()}), run)
+
+
 def extract(pages: DataFrame, html: Column, keep: list[str], **reads: Read) -> DataFrame:
     """One row per page with the ``keep`` columns and a column for each read. Null HTML is an empty page."""
     source = spread_if_small(pages.select(*keep, html.cast("binary").alias("_html")))
