@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingloom.functions.labels import label_lines
 from listingloom.operators import listings
+from listingloom.operators.backfill import RunRecords
+from listingloom.operators.frontier import choose_runs, only_runs
 from listingloom.sinks.tables import replace_table, replace_tables
 from listingloom.site_profile import PROPERTY_SITE, SiteProfile
 from listingloom.sources.tables import CARD_KEY, read_crawl, read_table
@@ -20,17 +25,43 @@ def build_listings(
     profile: SiteProfile = PROPERTY_SITE,
     keep_images: bool = False,
     keep_after_stop: bool = False,
+    runs: Sequence[int] | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
     """Turn every run's captures into its final listing records.
 
     Writes the tables ``listings`` and ``rejected_rows``; neither is replaced until both are complete.
+    Runs can be chosen by their ids and by when they started.
     """
-    built = listings.build_records(read_crawl(spark, data_dir), profile, keep_images, keep_after_stop)
+    crawl = choose_runs(read_crawl(spark, data_dir), runs, since, until)
+    built = listings.build_records(crawl, profile, keep_images, keep_after_stop)
     report = listings.rejections(built.trace, profile)
     records, _ = replace_tables(output_folder(spark, out_dir), listings=built.records, rejected_rows=report)
     return listings.flat_records(records, *CARD_KEY)
 
 
+def backfill_runs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    profile: SiteProfile = PROPERTY_SITE,
+    runs: Sequence[int] | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
+    """Build or redo the chosen runs from the pages as they were then, and give the whole table ``run_records``.
+
+    The newest run is built on its own and first, so that it need not wait for the older ones.
+    """
+    crawl = choose_runs(read_crawl(spark, data_dir), runs, since, until)
+    table = RunRecords(output_folder(spark, out_dir) / "run_records")
+    newest = crawl.runs.agg(F.max_by("crawl_id", F.struct("started_at", "crawl_id"))).head()[0]
+    for part in (F.col("crawl_id") == newest, F.col("crawl_id") != newest):
+        table.build(only_runs(crawl, crawl.runs.where(part)), profile)
+    return listings.flat_records(table.read(), *CARD_KEY, "detail_capture_id", "phone_capture_id")
+
+
 def rejected_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, profile: SiteProfile = PROPERTY_SITE
 ) -> DataFrame:

@@ -5,19 +5,17 @@ import re
 import pytest
 
 from listingloom.cli import JOBS
+from listingloom.operators import keys
 from listingloom.operators.listings import trace_outcomes
 from listingloom.site_profile import PROPERTY_SITE
 from listingloom.sources.tables import read_crawl
+from tests.support.tables import plan_text
 
 
 @pytest.fixture
-def plan_of(capsys):
-    def explain(result):
-        capsys.readouterr()
-        result.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
+def plan_of(written_plans):
+    """The plans of a result and of all the steps that were stored on the way to it."""
+    return lambda result: "".join([*written_plans, plan_text(result)])
 
 
 def operators(plan):
@@ -65,3 +63,37 @@ def test_failed_captures_are_filtered_in_the_scan(spark, sample_dir, plan_of):
 
 def test_listings_of_equal_area_are_cut_down_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"row_number\(\), 6, Partial", plan_of(JOBS["comparable_listings"](spark, sample_dir)))
+
+
+@pytest.mark.parametrize(("max_broadcast", "join"), [(2**20, "BroadcastHashJoin"), (-1, "ShuffledHashJoin")])
+@pytest.mark.parametrize("job", ["lookup_listings", "build_listings"])
+def test_wanted_pages_are_chosen_without_their_bodies(
+    spark, sample_dir, written_plans, configure, monkeypatch, job, max_broadcast, join
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", max_broadcast)
+    result = JOBS[job](spark, sample_dir)
+    (plan,) = [plan for plan in [*written_plans, plan_text(result)] if "detail_captures" in plan]
+    steps = [step for step in operators(plan) if re.search("Join|SortAggregate|Arrow", step)]
+    assert steps[:4] == ["SortMergeJoin", "SortAggregate", "SortAggregate", join]
+    assert "body" not in re.search(r"Functions \[1\]: \[partial_max_by.*", plan)[0]
+
+
+def test_chosen_runs_are_filtered_in_the_scan(spark, sample_dir, plan_of):
+    plan = plan_of(JOBS["build_listings"](spark, sample_dir, runs=[3, 5]))
+    assert re.search(r"index_captures.parquet\]\nPushedFilters: .*In\(crawl_id, \[3,5\]\)", plan)
+
+
+def test_dropped_pictures_are_never_extracted(spark, sample_dir, plan_of):
+    assert not re.search(r"(images|image_url)#", plan_of(JOBS["drop_images"](spark, sample_dir)))
+
+
+def test_the_change_log_keeps_texts_out_of_its_windows(spark, sample_dir, plan_of):
+    plan = plan_of(JOBS["detail_change_log"](spark, sample_dir))
+    windows = re.findall(r"^\(\d+\) Window\nInput.*", plan, re.MULTILINE)
+    assert windows and not re.search(r"\b(content|old|new|description|attrs)#", "".join(windows))
+
+
+def test_repairs_read_only_the_days_of_drift_again(spark, large_sample_dir, plan_of):
+    plan = plan_of(JOBS["selector_repair"](spark, large_sample_dir))
+    assert len(re.findall(r"_captures.parquet\]\nPushedFilters: .*GreaterThanOrEqual\(fetched_at", plan)) == 2
