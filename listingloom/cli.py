@@ -6,18 +6,21 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from listingloom.plans import crawl, exports, extraction, learning, loading, market, monitoring, records, steps, streams
 from listingloom.session import get_session
+from listingloom.sinks.exports import FORMATS
 from listingloom.sinks.tables import replace_table
 from listingloom.site_profile import SiteProfile
 from listingloom.storage import Folder
 
 _PLANS = (crawl, exports, extraction, loading, streams, monitoring, records, market, learning, steps)
-_JOB_OPTIONS = ("out_dir", "profile", "batches", "keep_images", "keep_after_stop", "json_arrays")
+# All other options are passed on to the job.
+_OWN_OPTIONS = ("job", "data_dir", "result", "master")
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -34,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
 
-    settings = {name: value for name in _JOB_OPTIONS if (value := getattr(options, name))}
+    settings = {name: value for name, value in vars(options).items() if value and name not in _OWN_OPTIONS}
     if unknown := sorted(settings.keys() - accepted.keys()):
         parser.error(f"{options.job} does not take --{unknown[0].replace('_', '-')}")
     if "out_dir" in accepted and not options.out_dir:
@@ -60,13 +63,23 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--result", help="also store the job's result as a Parquet table here")
     parser.add_argument("--profile", type=_read_profile, help="a JSON file with site settings")
     parser.add_argument("--batches", type=int, help="the number of batches of a streaming or merging job")
-    parser.add_argument("--keep-images", action="store_true", help="keep picture URLs in the listings table")
+    parser.add_argument("--runs", type=int, nargs="+", metavar="ID", help="build only the runs with these ids")
+    parser.add_argument("--since", type=_utc_time, help="build only the runs that started then or later (ISO, UTC)")
+    parser.add_argument("--until", type=_utc_time, help="build only the runs that started before then (ISO, UTC)")
+    parser.add_argument("--export-format", choices=FORMATS, help="the format in which to export a stored table")
+    parser.add_argument("--max-columns", type=int, help="the most columns that a flat table may have")
+    parser.add_argument("--keep-images", action="store_true", help="keep picture URLs in the listings and in JSON")
     parser.add_argument("--keep-after-stop", action="store_true", help="go on past a run's first empty page")
     parser.add_argument("--json-arrays", action="store_true", help="export JSON arrays rather than JSON Lines")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set one")
     return parser
 
 
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _read_profile(path: str) -> SiteProfile:
     try:
         return SiteProfile.from_json(Path(path).read_text(encoding="utf-8"))

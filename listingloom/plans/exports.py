@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingloom.functions.labels import USUAL_LABELS
 from listingloom.operators import records
-from listingloom.operators.listings import build_records
+from listingloom.operators.frontier import choose_runs
+from listingloom.operators.listings import IMAGE_FIELDS, build_records
 from listingloom.sinks.exports import export_records
 from listingloom.sinks.tables import replace_table
 from listingloom.site_profile import PROPERTY_SITE, SiteProfile
@@ -28,24 +32,72 @@ def export_all(
     out_dir: str | None = None,
     profile: SiteProfile = PROPERTY_SITE,
     json_arrays: bool = False,
+    keep_images: bool = False,
+    keep_after_stop: bool = False,
+    runs: Sequence[int] | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
     """Build the listings from the captures and write them to the folders ``json``, ``csv`` and ``xlsx``.
 
-    Logs the number of listings, and returns what each format holds when it is read back.
+    Logs the number of listings, and returns what each format holds when it is read back. Runs can be chosen
+    by their ids and by when they started. Only JSON can keep the pictures.
     """
-    listings = build_records(read_crawl(spark, data_dir), profile).records
+    crawl = choose_runs(read_crawl(spark, data_dir), runs, since, until)
+    listings = build_records(crawl, profile, keep_images, keep_after_stop).records
     return count_exports(export_records(listings, CARD_KEY, output_folder(spark, out_dir), json_arrays=json_arrays))
 
 
+def export_listings(
+    spark: SparkSession,
+    table_dir: str,
+    out_dir: str | None = None,
+    export_format: str = "json",
+    keep_images: bool = False,
+    json_arrays: bool = False,
+) -> DataFrame:
+    """Export a stored ``listings`` table, given in place of the input folder, in one format and without parsing.
+
+    Replaces only that format's folder, and returns each ``field`` of each record as it is read back. Parts of the
+    token and pictures, which only JSON can keep, are told apart by ``item``.
+    """
+    listings = spark.read.parquet(table_dir)
+    if keep_images and "images" not in listings.columns:
+        raise ValueError(f"{table_dir} has no pictures; build it with keep_images.")
+    exported = listings if keep_images else listings.drop(*IMAGE_FIELDS)
+    out = output_folder(spark, out_dir)
+    folder = export_records(exported, CARD_KEY, out, [export_format], json_arrays=json_arrays).get(export_format)
+    if export_format == "json":
+        values = read_json_members(folder, keep_images)
+    else:
+        read_cells = read_csv_cells if export_format == "csv" else read_workbook_cells
+        cells = read_cells(folder) if folder else spark.createDataFrame([], CELL_SCHEMA)
+        values = cells.select("record_no", "column_name", F.lit(""), "value")
+    return values.select(F.lit(export_format), "*").toDF("format", "record_no", "field", "item", "value")
+
+
+def export_stored_listings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, profile: SiteProfile = PROPERTY_SITE
+) -> DataFrame:
+    """Build the table ``listings`` once, and export it as JSON with pictures and then as CSV."""
+    out = output_folder(spark, out_dir)
+    table = out / "listings"
+    replace_table(build_records(read_crawl(spark, data_dir), profile, keep_images=True).records, table)
+    as_json = export_listings(spark, table.path, out.path, "json", keep_images=True)
+    return as_json.union(export_listings(spark, table.path, out.path, "csv"))
+
+
 def write_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the saved records in crawl order to the folder ``json``, and return its members as read back."""
     return read_json_members(_export_saved(spark, data_dir, out_dir, "json"))
 
 
-def write_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_columns: int = records.MAX_FLAT_COLUMNS
+) -> DataFrame:
     """Export the saved records in crawl order to the folder ``csv``, and return its cells as read back."""
-    folder = _export_saved(spark, data_dir, out_dir, "csv")
-    return read_csv_cells(folder) if folder else spark.createDataFrame([], CELL_SCHEMA)
+    folder = _export_saved(spark, data_dir, out_dir, "csv", max_columns)
+    return read_csv_cells(folder, max_columns) if folder else spark.createDataFrame([], CELL_SCHEMA)
 
 
 def write_xlsx_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,10 +111,13 @@ def discover_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.discover_columns(read_saved(spark, data_dir), CRAWL_ORDER)
 
 
-def widen_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def widen_listings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_columns: int = records.MAX_FLAT_COLUMNS
+) -> DataFrame:
     """Write the table ``wide_listings``, with a text column for each field or label, and return its usual columns."""
     saved = read_saved(spark, data_dir)
-    flat = records.widen(records.distinct_records(saved), records.flat_header(saved, CRAWL_ORDER), "record_id")
+    header = records.flat_header(saved, CRAWL_ORDER, max_columns)
+    flat = records.widen(records.distinct_records(saved), header, "record_id")
     wide = replace_table(flat, output_folder(spark, out_dir) / "wide_listings")
 
     absent = F.lit(None).cast("string")
@@ -73,7 +128,8 @@ def widen_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return wide.select("record_id", *usual, F.size(others).alias("other_labels"))
 
 
-def _export_saved(spark: SparkSession, data_dir: str, out_dir: str | None, export_format: str) -> Folder | None:
-    saved = read_saved(spark, data_dir)
-    out = output_folder(spark, out_dir)
-    return export_records(saved, CRAWL_ORDER, out, [export_format], drop_copies=True).get(export_format)
+def _export_saved(
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, max_columns: int = records.MAX_FLAT_COLUMNS
+) -> Folder | None:
+    saved, out = read_saved(spark, data_dir), output_folder(spark, out_dir)
+    return export_records(saved, CRAWL_ORDER, out, [name], drop_copies=True, max_columns=max_columns).get(name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from datetime import timedelta
+from itertools import chain, takewhile
 from operator import itemgetter
 
 from tests.support.plain_pages import answered, cards_in, detail_in, reply_in
@@ -148,6 +149,22 @@ class PlainCrawl:
     def build_listings(self) -> Iterable[dict]:
         return map(self._record, self._kept())
 
+    def backfill_runs(self) -> Iterable[dict]:
+        def as_crawled(card: dict) -> dict | None:
+            later = (row for row in self._fetches.get(card["url"], []) if row["fetched_at"] >= card["fetched_at"])
+            match = next(filter(answered, later), None)
+            if not (detail := match and self._all_details.get(match["capture_id"])):
+                return None
+            replies = self._replies.get(detail["token"], []) if has_lookup(detail) else []
+            answers = (r for r in replies if r["outcome"] != "unanswered" and r["fetched_at"] >= detail["fetched_at"])
+            reply = next(answers, {"capture_id": None, "phone": None})
+            sources = {"detail_capture_id": detail["capture_id"], "phone_capture_id": reply["capture_id"]}
+            return {**self._record(card, detail, reply), **sources}
+
+        for run in self._runs:
+            pages = (list(filter(None, map(as_crawled, page["previews"]))) for page in self._pages(run))
+            yield from chain.from_iterable(takewhile(bool, pages))
+
     def total_listings(self) -> Iterable[dict]:
         return [{"runs": len(self._runs), "listings": len(self._kept())}]
 
@@ -159,13 +176,7 @@ class PlainCrawl:
     def export_all(self) -> Iterable[dict]:
         names, filled, tokens = set(), 0, False
         for card in self._kept():
-            detail, fields = self._details[card["url"]], pick(self._record(card), *CARD, *PAGE, "phone")
-            labels = {
-                name: value
-                for name, value in detail["labels"].items()
-                if name not in ("images", "image_url", "ajax_data")
-            }
-            members = {name: value for name, value in (labels | fields).items() if value is not None}
+            detail, members = self._details[card["url"]], self._members(card)
             names |= {*members, *(["phone"] if has_lookup(detail) else [])}
             filled += sum(map(bool, members.values()))
             tokens |= bool(detail["token"])
@@ -173,6 +184,19 @@ class PlainCrawl:
             field_names = len(names) + (name == "json" and tokens)
             yield {"format": name, "records": len(self._kept()), "field_names": field_names, "filled_values": filled}
 
+    def export_stored_listings(self) -> Iterable[dict]:
+        for number, card in enumerate(sorted(self._kept(), key=itemgetter(*PLACE))):
+            detail, members = self._details[card["url"]], self._members(card)
+            rows = [("csv", name, "", value) for name, value in members.items() if value]
+            if has_lookup(detail):
+                members.setdefault("phone", None)
+            rows += [("json", name, "", value) for name, value in members.items()]
+            rows += [("json", "ajax_data", *part) for part in zip(TOKEN, detail["token"] or [])]
+            if detail["has_article"]:
+                pictures = [(str(place), link) for place, link in enumerate(detail["images"])]
+                rows += [("json", "images", *picture) for picture in pictures or [("", None)]]
+            yield from ({"record_no": number, **dict(zip(("format", "field", "item", "value"), row))} for row in rows)
+
     def lookup_listings(self) -> Iterable[dict]:
         for request in self._requests:
             answer = dict.fromkeys([*PAGE, "attrs", "images", "phone", "phone_status"])
@@ -384,8 +408,8 @@ class PlainCrawl:
     def _reply(self, token: tuple) -> dict:
         return self._replies.get(token, [{"outcome": "missing", "phone": None}])[-1]
 
-    def _phone(self, detail: dict, attempted: bool) -> dict:
-        phone = self._reply(detail["token"])["phone"] if attempted else None
+    def _phone(self, detail: dict, attempted: bool, reply: dict | None = None) -> dict:
+        phone = (reply or self._reply(detail["token"]))["phone"] if attempted else None
         return {
             "phone": phone,
             "phone_status": "not_attempted" if not attempted else "failed" if phone is None else "ok",
@@ -395,9 +419,9 @@ class PlainCrawl:
         labelled = {name: detail["labels"].get(name, detail[name]) for name in PAGE}
         return labelled | {name: detail[name] for name in PAGE[2:] if detail[name] is not None}
 
-    def _record(self, card: dict) -> dict:
-        detail = self._details[card["url"]]
-        labels, phone = detail["labels"], self._phone(detail, has_lookup(detail))
+    def _record(self, card: dict, detail: dict | None = None, reply: dict | None = None) -> dict:
+        detail = detail or self._details[card["url"]]
+        labels, phone = detail["labels"], self._phone(detail, has_lookup(detail), reply)
         return {
             **pick(card, *PLACE),
             **{name: labels.get(name, card[name]) for name in CARD},
@@ -407,6 +431,11 @@ class PlainCrawl:
             "attrs": lines(labels, [*CARD, *PAGE, "phone", "images", "image_url", "ajax_data"]),
         }
 
+    def _members(self, card: dict) -> dict[str, str]:
+        values = self._details[card["url"]]["labels"] | pick(self._record(card), *CARD, *PAGE, "phone")
+        ignored = ("images", "image_url", "ajax_data")
+        return {name: value for name, value in values.items() if value is not None and name not in ignored}
+
     def _failure(self, url: str | None) -> tuple[str, str] | None:
         if url is None:
             return "card", "no_link"

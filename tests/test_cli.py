@@ -1,10 +1,13 @@
 """The command line."""
 
+import json
 import logging
 
 import pytest
 
 from listingloom.cli import JOBS, main
+from tests.support.plain_crawl import PlainCrawl
+from tests.support.tables import table_rows
 
 
 def test_help_names_every_job(capsys):
@@ -22,6 +25,32 @@ def test_export_all_writes_three_folders_and_reports_the_total(spark, awkward_di
     assert f"{total} listings" in caplog.text
 
 
+def exported_objects(folder):
+    return [json.loads(line) for file in sorted((folder / "json").iterdir()) for line in file.read_bytes().splitlines()]
+
+
+def test_chosen_runs_are_built_once_and_exported_in_chosen_formats(spark, sample_dir, tmp_path):
+    runs = sorted(table_rows(sample_dir, "crawl_runs"), key=lambda run: run["started_at"])
+    chosen = {run["crawl_id"] for run in runs[5:12]}
+    expected = [record for record in PlainCrawl(sample_dir).build_listings() if record["crawl_id"] in chosen]
+    since, until = (run["started_at"].replace(tzinfo=None).isoformat() for run in (runs[5], runs[12]))
+    out = ["--out-dir", str(tmp_path)]
+
+    main(["build_listings", sample_dir, *out, "--since", since, "--until", until, "--keep-images"])
+    main(["export_listings", str(tmp_path / "listings"), *out])
+    plain = exported_objects(tmp_path)
+    assert expected and sorted(record["url"] for record in plain) == sorted(record["url"] for record in expected)
+    assert not any("images" in record for record in plain)
+
+    main(["export_listings", str(tmp_path / "listings"), *out, "--keep-images"])
+    main(["export_listings", str(tmp_path / "listings"), *out, "--export-format", "xlsx"])
+    assert {entry.name for entry in tmp_path.iterdir()} == {"listings", "rejected_rows", "json", "xlsx", "_replaced"}
+    assert any(record.get("images") for record in exported_objects(tmp_path))
+
+    main(["export_all", sample_dir, "--out-dir", str(tmp_path / "all"), "--keep-images", "--runs", *map(str, chosen)])
+    assert exported_objects(tmp_path / "all") == exported_objects(tmp_path)
+
+
 def test_a_profile_comes_from_a_file(spark, awkward_dir, tmp_path, capsys):
     profile = tmp_path / "site.json"
     profile.write_text('{"text_fields": {"first_item": ["li"]}}')

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from itertools import count
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from listingloom.operators.records import wide_columns
-from listingloom.plans.exports import widen_listings
+from listingloom.plans import loading
+from listingloom.plans.exports import export_all, widen_listings, write_csv, write_json
 from listingloom.sinks import exports, workbooks
 from listingloom.sinks.exports import export_records
 from listingloom.sources.export_files import read_json_files
@@ -17,7 +19,7 @@ from listingloom.sources.exports import read_csv_cells, read_json_members, read_
 from listingloom.sources.raw_files import export_files_in
 from listingloom.sources.tables import CARD_FIELDS, CRAWL_ORDER
 from listingloom.storage import Folder
-from tests.support.tables import ROOT, frame, rows_of, saved_record, write_tables
+from tests.support.tables import ROOT, START, assert_same_rows, frame, rows_of, saved_record, write_tables
 
 AWKWARD_VALUE = ' a,"b"\r\n\\ə '
 LABELS = {"Şəhər": AWKWARD_VALUE, "Price": "=1+1", "": "no name", "'a.b'": "", "`x`": "007"}
@@ -155,3 +157,50 @@ def test_the_wide_table_remembers_each_label(spark, tmp_path):
     assert list(columns) == HEADER
     assert wide.columns == ["record_id", *columns.values()]
     assert {label: second[columns[label]] for label in ["X", *LABELS]} == {"X": None, **LABELS}
+
+
+def test_a_failure_at_any_move_leaves_the_earlier_export_whole(spark, records, tmp_path, monkeypatch):
+    def snapshot():
+        return {name: contents(tmp_path / name) for name in exports.FORMATS}
+
+    export_records(records, CRAWL_ORDER, Folder(spark, tmp_path))
+    before, move = snapshot(), Folder.move_to
+    for failing in range(2 * len(exports.FORMATS)):
+        moves = count(-failing)
+        monkeypatch.setattr(Folder, "move_to", lambda source, target: move(source, target if next(moves) else source))
+        with pytest.raises(OSError, match="Cannot move"):
+            export_records(records.where("record_id = 0"), CRAWL_ORDER, Folder(spark, tmp_path))
+        assert snapshot() == before
+
+
+@pytest.mark.parametrize("job", [write_json, write_csv])
+def test_records_keep_their_numbers_when_the_parallelism_changes_before_they_are_read(spark, out, configure, job):
+    data_dir = write_tables(out.parent / "in", saved_listings=RECORDS)
+    configure({"spark.sql.leafNodeDefaultParallelism": "4", "spark.sql.files.openCostInBytes": "100"})
+    result = job(spark, data_dir, str(out))
+    expected = [{"record_no": number, "value": record["url"]} for number, record in enumerate(RECORDS)]
+    for parallelism in ("16", "2"):
+        configure({"spark.sql.leafNodeDefaultParallelism": parallelism})
+        assert_same_rows(rows_of(result.where(F.col("value").startswith(ROOT)).select("record_no", "value")), expected)
+
+
+def test_a_very_long_label_is_exported_and_imported(spark, tmp_path):
+    label, answer = "L" * 55_000, {"capture_id": 1, "fetched_at": START, "status": 200}
+    exported = json.dumps([{"listing_id": "1", "url": "u", label: "x"}, {"listing_id": "2", "url": "u"}], indent=2)
+    data_dir = write_tables(
+        tmp_path,
+        crawl_runs=[{"crawl_id": 1, "max_pages": 1}],
+        index_captures=[{**answer, "crawl_id": 1, "page_start": 0, "body": '<div class="nobj prod"><a href="/a">'}],
+        detail_captures=[{**answer, "url": f"{ROOT}/a", "body": f"<article><p>x<b>{label}"}],
+        saved_listings=[saved_record(0, "0", {label: "x"})],
+        export_files=[{"file_id": 1, "file_name": "a.json", "written_at": START, "file_text": exported}],
+    )
+    assert {tuple(row)[1:] for row in export_all(spark, data_dir).collect()} == {(1, 6, 3)}
+    assert {row.field: row.value for row in write_json(spark, data_dir).collect()}[label] == "x"
+    assert sorted(row.attrs for row in loading.import_json_exports(spark, data_dir).collect()) == ["", f"{label}=x"]
+    assert sorted(row.attrs for row in loading.union_batches(spark, data_dir).collect()) == ["", *[f"{label}=x"] * 2]
+
+
+def test_the_limit_on_columns_is_a_setting(spark, tmp_path):
+    with pytest.raises(ValueError, match="more than 6 columns"):
+        write_csv(spark, write_tables(tmp_path, saved_listings=RECORDS), max_columns=6)
