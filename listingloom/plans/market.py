@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingloom.analytics import market, matching, networks, price_index
+from listingloom.analytics import catalog, market, matching, networks, price_index
 from listingloom.operators.details import latest_details
+from listingloom.sinks.tables import replace_tables
 from listingloom.site_profile import PROPERTY_SITE, SiteProfile
 from listingloom.sources.tables import read_saved, read_table
+from listingloom.storage import output_folder
 
 
 def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +52,16 @@ def repost_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.repost_pairs(read_saved(spark, data_dir))
 
 
+def property_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge reposted listings into one record per property, with people's verdicts overruling the matching rule.
+
+    Writes the tables ``properties`` and ``property_listings``, which gives every listing its property.
+    """
+    verdicts = read_table(spark, data_dir, "repost_labels")
+    properties, members = catalog.catalog_properties(read_saved(spark, data_dir), verdicts)
+    return replace_tables(output_folder(spark, out_dir), properties=properties, property_listings=members)[0]
+
+
 def contact_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the listings behind each advertised phone number, to tell agencies from private sellers."""
     return networks.contact_portfolios(read_saved(spark, data_dir))
