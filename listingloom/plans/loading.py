@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listingloom.analytics.reconciliation import reconcile
 from listingloom.functions.labels import label_lines
 from listingloom.operators.captures import compact_captures
 from listingloom.operators.current import CurrentListings
+from listingloom.operators.frontier import only_runs
 from listingloom.operators.listings import build_records
 from listingloom.operators.records import distinct_records, stack_batches
 from listingloom.sinks.tables import replace_table
@@ -49,6 +51,13 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_text(stacked, "source", "source_id", "record_pos", "crawl_id", "as_of")
 
 
+def reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check exported records against the saved ones: which listings are new, and which values conflict or fill gaps."""
+    files = read_table(spark, data_dir, "export_files")
+    imported = stack_batches(json=accepted(read_json_files(files)), csv=accepted(read_csv_files(files)))
+    return reconcile(imported, read_saved(spark, data_dir))
+
+
 def upsert_current_listings(
     spark: SparkSession,
     data_dir: str,
@@ -58,13 +67,16 @@ def upsert_current_listings(
 ) -> DataFrame:
     """Keep one row per listing in ``current_listings``: start from the saved records and merge in the captured runs.
 
-    The runs are dealt into ``batches`` merges, each of which is a point that a restart resumes from.
+    Only the runs that have added no records yet are built. They are dealt into ``batches`` merges, each of
+    which is a point that a restart resumes from.
     """
     current = CurrentListings(output_folder(spark, out_dir) / "current_listings")
     current.create(read_saved(spark, data_dir))
-    built = materialize(build_records(read_crawl(spark, data_dir), profile).records)
-    for batch in range(batches):
-        current.merge_runs(built.where(F.pmod(F.xxhash64("crawl_id"), F.lit(batches)) == batch))
+    crawl = read_crawl(spark, data_dir)
+    if not (new_runs := current.unmerged(crawl.runs)).isEmpty():
+        built = materialize(build_records(only_runs(crawl, new_runs), profile).records)
+        for batch in range(batches):
+            current.merge_runs(built.where(F.pmod(F.xxhash64("crawl_id"), F.lit(batches)) == batch))
     return current.read()
 
 

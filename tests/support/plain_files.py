@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from datetime import datetime
 from operator import itemgetter
 
-from tests.support.plain_crawl import CARD, PAGE, lines, pick
+from tests.support.plain_crawl import CARD, PAGE, grouped, lines, pick
 from tests.support.plain_pages import NOTHING, absolute, labels_in, strict_json, text_of
 from tests.support.tables import table_rows
 from tests.support.tree import parse
@@ -126,6 +126,23 @@ class PlainFiles:
                     **row,
                 }
 
+    def reconcile_exports(self) -> Iterable[dict]:
+        saved = grouped(table_rows(self._data_dir, "saved_listings"), "listing_id")
+        for row in (row for row in self.union_batches() if row["source"] != "saved"):
+            earlier = [record for record in saved.get(row["listing_id"], []) if record["seen_at"] <= row["as_of"]]
+            ours = max(earlier, key=itemgetter("seen_at", "record_id"), default=None)
+            differing = [name for name in FIELDS[1:] if ours and row[name] and row[name] != ours[name]]
+            conflicts, gains = ([name for name in differing if bool(ours[name]) == has] for has in (True, False))
+            cases = {"unknown": row["listing_id"] not in saved, "ahead": not ours, "conflict": conflicts, "adds": gains}
+            yield {
+                "file_id": row["source_id"],
+                **pick(row, "record_pos", "listing_id"),
+                "record_id": ours and ours["record_id"],
+                "outcome": next((outcome for outcome, applies in cases.items() if applies), "agrees"),
+                "conflicts": ours and ",".join(conflicts),
+                "gains": ours and ",".join(gains),
+            }
+
     def profile_extract_pages(self) -> Iterable[dict]:
         for row in table_rows(self._data_dir, "pages"):
             page = parse(row["html"])

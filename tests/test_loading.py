@@ -1,5 +1,6 @@
 """Loads and merges: what they store, and that repeating or interrupting them does no harm."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -18,7 +19,7 @@ from listingloom.sources.raw_files import capture_lines_in, export_files_in
 from listingloom.sources.tables import CAPTURE_TABLES, PAGE_FIELDS, RECORD_FIELDS, SCHEMAS, read_table
 from listingloom.storage import Folder
 from tests.support.plain_crawl import pick
-from tests.support.tables import assert_same_rows, at, frame, rows_of, saved_record, table_rows
+from tests.support.tables import ROOT, assert_same_rows, at, frame, rows_of, saved_record, table_rows, write_tables
 
 
 def stored(spark, folder):
@@ -69,8 +70,19 @@ def test_lines_can_come_from_a_folder_of_files(spark, tmp_path, configure):
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines))
     listed = enumerate((name, line) for name, lines in files.items() for line in lines)
-    expected = [{"line_id": number, "file_name": name, "line_text": line} for number, (name, line) in listed]
-    assert_same_rows(rows_of(capture_lines_in(spark, str(tmp_path))), expected)
+    expected = [{"line_id": n, "file_name": name, "line_text": line, "line_no": n % 40} for n, (name, line) in listed]
+    numbered = capture_lines_in(spark, str(tmp_path))
+    configure({"spark.sql.files.maxPartitionBytes": "70"})
+    assert_same_rows(rows_of(numbered), expected)
+
+
+def test_reloading_a_folder_with_a_new_earlier_file_doubles_nothing(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    for name in ("b.jsonl", "a.jsonl"):
+        (tmp_path / "raw" / name).write_text("not json\nnot json\n")
+        load_lines(capture_lines_in(spark, str(tmp_path / "raw")), Folder(spark, tmp_path))
+    places = sorted((row["file_name"], row["line_no"]) for row in stored(spark, tmp_path / "quarantine"))
+    assert places == [("a.jsonl", 0), ("a.jsonl", 1), ("b.jsonl", 0), ("b.jsonl", 1)]
 
 
 def test_a_folder_of_exported_csv_imports_as_the_same_values(spark, awkward_dir, tmp_path):
@@ -161,4 +173,26 @@ def test_snapshots_bound_what_a_keyed_table_reads(spark, tmp_path):
         table.write(spark.createDataFrame([(-1, batch), (batch, batch)], table.schema).coalesce(1), batch)
     assert dict(table.read().collect()) == {-1: 4, 0: 0, 1: 1, 2: 2, 3: 3, 4: 4}
     assert dict(table.read(before=3).collect()) == {-1: 2, 0: 0, 1: 1, 2: 2}
-    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"snapshot-000000003", "batch-000000004"}
+
+    def parts(rows):
+        return sorted(re.search(r"(snapshot|batch)-0*(\d+)", file).expand(r"\1 \2") for file in rows.inputFiles())
+
+    # One bucket for each key: the second snapshot rewrote only those of the keys -1, 2 and 3.
+    assert parts(table.read()) == ["batch 4", *["snapshot 1"] * 2, *["snapshot 3"] * 3]
+    one_key = table.read(only=spark.createDataFrame([(1,)], "key int"))
+    assert parts(one_key) == ["batch 4", "snapshot 1"] and dict(one_key.collect()) == {1: 1}
+
+
+def test_an_upsert_without_new_runs_parses_nothing(spark, tmp_path, written_plans):
+    answer = {"capture_id": 1, "fetched_at": at(), "status": 200}
+    data_dir = write_tables(
+        tmp_path / "in",
+        crawl_runs=[{"crawl_id": 1, "max_pages": 1}],
+        index_captures=[{**answer, "crawl_id": 1, "page_start": 0, "body": '<div class="nobj prod"><a href="/a">'}],
+        detail_captures=[{**answer, "url": f"{ROOT}/a", "body": "<article>"}],
+    )
+    for parses in (2, 0):
+        written_plans.clear()
+        table = loading.upsert_current_listings(spark, data_dir, str(tmp_path))
+        assert [row.sightings for row in table.collect()] == [1]
+        assert sum("MapInArrow" in plan for plan in written_plans) == parses
