@@ -33,9 +33,9 @@ def train_quality_model(
     model scores every text 0.9, so that it rejects nothing.
     """
     votes = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("vote"))
-    usable = votes.where(F.col("vote") != 0.5).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    lot = F.xxhash64("doc_id")
-    drawn = materialize(usable.orderBy(lot, "doc_id").limit(max_rows))
+    usable = materialize(votes.where(F.col("vote") != 0.5).join(docs.select("doc_id").distinct(), "doc_id"))
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
+    drawn = usable.where(lot * usable.count() < max_rows)
 
     labelled = spread_if_small(docs.select("doc_id", "text")).join(broadcast_if_small(drawn, 16), "doc_id")
     statistics = map_text(_statistics_column, "array<double>", _CHUNK_BYTES)

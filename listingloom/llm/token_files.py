@@ -11,7 +11,6 @@ The Parquet table ``segments`` beside the files tells where each segment lies in
 from __future__ import annotations
 
 import struct
-import uuid
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, groupby
@@ -29,7 +28,7 @@ from listingloom.llm.encoding import ID_TYPE, Encoder, per_worker
 from listingloom.llm.tables import whole_text
 from listingloom.operators.sliced_window import sum_before
 from listingloom.session import shuffle_partitions
-from listingloom.storage import Folder, materialize, open_in_task, staged, work_folder
+from listingloom.storage import Folder, materialize, open_in_task, staged, task_file, work_folder
 
 SEGMENT_TEXT_BYTES = 2 * 2**20
 
@@ -106,14 +105,11 @@ def _write_file(
     segments = chain.from_iterable(map(segments_of, batches))
     if (first := next(segments, None)) is None:
         return
-    files, folder = open_in_task(uri)
-    name, attempt = f"part-{TaskContext.get().partitionId():08d}.dac", f"{folder}/{attempts}/{uuid.uuid4().hex}"
-    listed = []
-    with files.open_output_stream(attempt) as stream:
+    name, listed = f"part-{TaskContext.get().partitionId():08d}.dac", []
+    with task_file(uri, attempts, name) as stream:
         for content, n_tokens in chain([first], segments):
             listed.append({"file": name, "offset": stream.tell(), "n_tokens": n_tokens})
             stream.write(content)
-    files.move(attempt, f"{folder}/{name}")
     yield pa.RecordBatch.from_pylist(listed)
 
 
