@@ -1,9 +1,9 @@
 """Link documents whose sets of word shingles are similar, exactly, and find the groups that the links form.
 
 1. Documents with equal sets collapse into one set, so copies are never paired.
-2. A look at each set's lowest hashes shows that most sets have too much to themselves to be like any other.
+2. A look at each set's longest shingles shows that most sets have too much to themselves to be like any other.
 3. The others are grouped by prefix, and pairs of groups are filtered and expanded (``prefix_groups``).
-4. Each remaining pair is verified on its whole sets. Shingles are compared by their 64-bit hashes.
+4. Each remaining pair is verified on its whole sets. Shingles are compared by their 64-bit codes.
 
 No step can lose a link. To find groups, each set is first verified against a few likely partners, and the
 join then skips all pairs that those links have connected already.
@@ -25,7 +25,7 @@ from listingloom.llm.shingles import BITMAP_WORDS, parity_bitmaps, set_digests,
 from listingloom.llm.tables import having_key, lacking_key, spare_name
 from listingloom.operators.components import label_components
 from listingloom.operators.keys import broadcast_if_small, lookup
-from listingloom.storage import materialize, spread_if_small
+from listingloom.storage import materialize, release_shuffles, spread_if_small
 
 _CHUNK_BYTES = 2**20
 
@@ -86,9 +86,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATES) ->
     can have n squared links, so prefer :func:`similarity_components` where groups are all that is needed.
     """
     rows = _sketch(docs, similarity)
-    sets = _full_sets(docs, _sociable_sets(rows), similarity)
-    members = materialize(group_by_prefix(sets, similarity.percent)).withColumn("component", F.lit(None).cast("bigint"))
-    links = _verified(open_pairs(members, similarity.percent), sets, similarity.percent)
+    sets, members = _grouped_sets(docs, rows, similarity)
+    unconnected = members.withColumn("component", F.lit(None).cast("bigint"))
+    links = _verified(open_pairs(unconnected, similarity.percent), sets, similarity.percent)
     numbers = rows.where(F.col("size") > 0).groupBy("digest").agg(F.min("row_no").alias("set_no"))
     return links, lookup(rows.select("row.doc_id", "digest"), numbers, ["digest"], "inner").drop("digest")
 
@@ -106,9 +106,9 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sketches(similarity: Similarity, texts: pa.Array) -> pa.Array:
-    """Each set's digest, its size, its lowest hashes as ``head``, and how many of those may be in no other head.
+    """Each set's digest, its size, its first shingles as ``head``, and how many of those may be in no other head.
 
-    A set lacks in a partner at most its ``spare`` shingles, so its first ``spare + k`` hold their k lowest common
+    A set lacks in a partner at most its ``spare`` shingles, so its first ``spare + k`` hold their first k common
     ones. The heads of linked sets therefore share as many shingles as the smaller of their two margins k.
     """
 
@@ -116,7 +116,7 @@ def _sketches(similarity: Similarity, texts: pa.Array) -> pa.Array:
         return -(-sizes * similarity.percent // 100)
 
     def margin(sizes: np.ndarray) -> np.ndarray:
-        return np.minimum(2 + (sizes - min_overlap(sizes)) // 4, min_overlap(sizes))
+        return np.minimum(2 + sizes // 20, min_overlap(sizes))
 
     shingles, offsets = shingle_sets(texts, similarity.words)
     sizes = np.diff(offsets)
@@ -129,6 +129,15 @@ def _sketches(similarity: Similarity, texts: pa.Array) -> pa.Array:
     )
 
 
+def _grouped_sets(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of the sets that may have a partner, whole and by prefix. Each step takes much scratch space."""
+    sets = _full_sets(docs, _sociable_sets(rows), similarity)
+    release_shuffles(docs.sparkSession)
+    members = materialize(group_by_prefix(sets, similarity.percent))
+    release_shuffles(docs.sparkSession)
+    return sets, members
+
+
 def _sociable_sets(rows: DataFrame) -> DataFrame:
     """``set_no`` and one ``row`` of each distinct set that shares enough of its head with others to have a partner."""
     rows = rows.where(F.col("size") > 0)
@@ -175,8 +184,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _components(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
     """``set_no`` and ``component`` of at least the sets that have a link; the label is one of the component's sets."""
     percent = similarity.percent
-    sets = _full_sets(docs, _sociable_sets(rows), similarity)
-    members = materialize(group_by_prefix(sets, percent))
+    sets, members = _grouped_sets(docs, rows, similarity)
 
     likely = materialize(_verified(leader_pairs(members, percent), sets, percent).drop("jaccard"))
     linked = likely.select(F.explode(F.array("one", "other")).alias("set_no")).distinct()
@@ -192,7 +200,8 @@ def _components(docs: DataFrame, rows: DataFrame, similarity: Similarity) -> Dat
 
 def _per_component(rows: DataFrame, components: DataFrame, value: Column) -> DataFrame:
     """For the ``digest`` of each set with words, the smallest ``value`` among its component's rows, as ``chosen``."""
-    sets = rows.where(F.col("size") > 0).groupBy("digest").agg(F.min("row_no").alias("set_no"), F.min(value).alias("own"))
+    worded = rows.where(F.col("size") > 0)
+    sets = worded.groupBy("digest").agg(F.min("row_no").alias("set_no"), F.min(value).alias("own"))
     labelled = materialize(
         sets.join(components, "set_no", "left").withColumn("component", F.coalesce("component", "set_no"))
     )

@@ -56,9 +56,10 @@ def leader_pairs(members: DataFrame, percent: int) -> DataFrame:
     sketch = F.struct("set_no", "size", "bitmap")
     keys = F.posexplode(F.array_append("prefix", F.col("group"))).alias("place", "key")
     earliest = F.struct(F.col("size") - F.col("n_shared") + F.col("place"), "set_no")
-    leaders = members.select("*", keys).groupBy("key").agg(F.min_by(sketch, earliest).alias("other"))
+    leaders = members.select("*", keys).groupBy("key").agg(F.min(earliest)["set_no"].alias("leader"))
     own_keys = F.array("group", F.element_at("prefix", 1), F.element_at("prefix", -1))
-    paired = lookup(members.select(sketch.alias("one"), F.explode(own_keys).alias("key")), leaders, ["key"], "inner")
+    led = lookup(members.select(sketch.alias("one"), F.explode(own_keys).alias("key")), leaders, ["key"], "inner")
+    paired = lookup(led, members.select("set_no", sketch).toDF("leader", "other"), ["leader"], "inner")
     return _set_numbers(paired.where(_may_be_similar(percent)))
 
 
@@ -75,7 +76,7 @@ def open_pairs(members: DataFrame, percent: int) -> DataFrame:
     )
 
     def expand(pairs: DataFrame, side: str) -> DataFrame:
-        lanes = pairs.select("one", "other", F.col(side)["cell"].alias("cell"), _each_lane(f"{side}.lanes").alias("lane"))
+        lanes = pairs.select("one", "other", f"{side}.cell", _each_lane(f"{side}.lanes").alias("lane"))
         return lanes.join(laned, ["cell", "lane"]).withColumn(side, F.col("member"))
 
     pairs = reduce(expand, ("one", "other"), _cell_pairs(cells, percent))

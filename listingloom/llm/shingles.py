@@ -6,35 +6,44 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from listingloom.llm.batches import offsets_of, owners_of, split_words
 
 BITMAP_WORDS = 8
 
+_LENGTH_BITS = 7
 _MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles as ascending 64-bit hashes, and the offsets of the texts among them.
+    """Each text's distinct shingles as ascending 64-bit codes, and the offsets of the texts among them.
 
+    A code is a hash under a few bits that put longer shingles first, since those tend to be the rare ones.
     A text of fewer than ``width`` words is a single shingle, and one without words has none.
     """
     words, word_offsets = split_words(texts)
-    spellings = words.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.indices.to_numpy()]
+    spellings, used = words.dictionary.view(pa.binary()), words.indices.to_numpy()
+    word_hashes = np.fromiter(map(xxh3_64_intdigest, spellings.to_numpy(zero_copy_only=False)), np.uint64)
 
     # Blanks fill a short text up to one whole shingle.
     n_words = np.diff(word_offsets)
     blanks = np.where(n_words > 0, np.maximum(width - n_words, 0), 0)
-    padded = np.append(np.insert(word_hashes, np.repeat(word_offsets[1:], blanks), 0), np.zeros(width, np.uint64))
-    hashes = np.zeros(len(padded) - width, np.uint64)
-    for place in range(width):
-        hashes ^= padded[place : place + len(hashes)]
+
+    def by_place(values: np.ndarray) -> list[np.ndarray]:
+        """The values of all shingles' first words, of their second words, and so on."""
+        padded = np.pad(np.insert(values[used], np.repeat(word_offsets[1:], blanks), 0), (0, width))
+        return [padded[place : place - width] for place in range(width)]
+
+    hashes = np.zeros(len(used) + blanks.sum(), np.uint64)
+    for word in by_place(word_hashes):
+        hashes ^= word
         hashes *= _MULTIPLIER
         hashes ^= hashes >> np.uint64(29)
+    lengths = np.minimum(sum(by_place(pc.binary_length(spellings).to_numpy())), 2**_LENGTH_BITS - 1)
+    hashes = (hashes >> np.uint64(_LENGTH_BITS + 1)).view(np.int64) - (lengths.astype(np.int64) << 63 - _LENGTH_BITS)
 
-    hashes = hashes.view(np.int64)
     kept = np.zeros(len(hashes), bool)
     text_offsets = offsets_of(n_words + blanks)
     for start, end in pairwise(text_offsets.tolist()):
