@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,15 +13,19 @@ _PRIOR = 0.9
 
 @dataclass(frozen=True)
 class Boosting:
-    """How trees are grown. ``min_gain`` and ``shrinkage`` keep a few wrong labels from getting leaves of their own."""
+    """How trees are grown. ``min_gain`` and ``shrinkage`` keep a few wrong labels from getting leaves of their own.
 
-    trees: int = 60
+    Each tree sees only a ``feature_share`` of the features, so that the model does not rest on a few of them.
+    """
+
+    trees: int = 80
     depth: int = 4
     bins: int = 128
     learning_rate: float = 0.2
     shrinkage: float = 1.0
-    min_gain: float = 8.0
+    min_gain: float = 2.0
     min_leaf_rows: int = 3
+    feature_share: float = 0.4
 
 
 @dataclass(frozen=True)
@@ -66,13 +71,15 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting) -> Fore
     edges = np.stack([_bin_edges(values, settings.bins) for values in rows.T])
     binned = np.stack([np.searchsorted(*feature) for feature in zip(edges, rows.T)]).astype(np.uint16)
     log_odds, everyone = np.full(len(labels), forest.bias), np.arange(len(labels))
+    draw = np.random.default_rng(0)
     for tree in range(n_trees):
+        offered = draw.permutation(len(binned))[: math.ceil(settings.feature_share * len(binned))]
         predicted = logistic(log_odds)
         residuals, curvatures = labels - predicted, predicted * (1 - predicted)
         nodes = np.zeros(len(labels), np.intp)
         for level in range(settings.depth):
-            features, last_bins = _best_splits(binned, nodes, 2**level, residuals, curvatures, settings)
-            places = slice(2**level - 1, 2 ** (level + 1) - 1)
+            chosen, last_bins = _best_splits(binned[offered], nodes, 2**level, residuals, curvatures, settings)
+            features, places = offered[chosen], slice(2**level - 1, 2 ** (level + 1) - 1)
             forest.features[tree, places], forest.thresholds[tree, places] = features, edges[features, last_bins]
             nodes = 2 * nodes + (binned[features[nodes], everyone] > last_bins[nodes])
         residual, curvature = (np.bincount(nodes, values, inner_nodes + 1) for values in (residuals, curvatures))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from listingloom.llm.batches import flat_view, nonempty_parts, owners_of, split_words
+from listingloom.llm.batches import flat_view, nonempty_parts, offsets_of, owners_of, split_words
 
 _BYTE_CLASSES = {
     "lower_share": string.ascii_lowercase.encode(),
@@ -22,6 +22,8 @@ _BYTE_CLASSES = {
     "non_ascii_share": bytes(range(128, 256)),
 }
 _SHORT_WORD_BYTES = 3
+# Variety is measured in passages of this many words, since over a whole text it falls with the length.
+_PASSAGE_WORDS = 128
 
 STATISTICS = (
     *_BYTE_CLASSES,
@@ -29,6 +31,7 @@ STATISTICS = (
     "words",
     "mean_word_bytes",
     "short_word_share",
+    "echoed_word_share",
     "distinct_word_share",
     "top_word_share",
     "distinct_pair_share",
@@ -45,8 +48,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     owners, n_words = owners_of(word_offsets), np.diff(word_offsets)
     codes = words.indices.to_numpy().astype(np.int64)
     word_bytes = pc.binary_length(words.dictionary).to_numpy()[codes]
-    in_one_text = owners[:-1] == owners[1:]
-    pairs = (codes[:-1] * len(words.dictionary) + codes[1:])[in_one_text]
+    pairs = (codes[:-1] * len(words.dictionary) + codes[1:])[owners[:-1] == owners[1:]]
 
     def per_word(values: np.ndarray) -> np.ndarray:
         return np.bincount(owners, values, len(texts)) / np.maximum(n_words, 1)
@@ -57,10 +59,11 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
             n_words,
             per_word(word_bytes),
             per_word(word_bytes <= _SHORT_WORD_BYTES),
-            *_variety(codes, owners, len(texts)),
-            *_variety(pairs, owners[:-1][in_one_text], len(texts)),
+            per_word(_echoes(codes, owners, 1) | _echoes(codes, owners, 2)),
+            *_variety(codes, word_offsets, _PASSAGE_WORDS),
+            *_variety(pairs, offsets_of(np.maximum(n_words - 1, 0)), _PASSAGE_WORDS),
             n_words / np.maximum(np.diff(line_offsets), 1),
-            _variety(lines.indices.to_numpy(), owners_of(line_offsets), len(texts))[0],
+            _variety(lines.indices.to_numpy(), line_offsets, len(lines) + 1)[0],
         ]
     )
 
@@ -74,11 +77,20 @@ def _byte_statistics(texts: pa.Array) -> list[np.ndarray]:
     return [*(counts[:, list(members)].sum(axis=1) / lengths for members in _BYTE_CLASSES.values()), entropy]
 
 
-def _variety(codes: np.ndarray, owners: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, the share of its codes that are distinct, and the share that the commonest takes."""
-    span = int(codes.max(initial=0)) + 1
-    distinct, counts = np.unique(owners * span + codes, return_counts=True)
-    commonest = np.zeros(n_texts, np.int64)
-    np.maximum.at(commonest, distinct // span, counts)
-    totals = np.maximum(np.bincount(owners, minlength=n_texts), 1)
-    return np.bincount(distinct // span, minlength=n_texts) / totals, commonest / totals
+def _echoes(codes: np.ndarray, owners: np.ndarray, distance: int) -> np.ndarray:
+    """Whether each word equals the one that far before it in its text."""
+    echoes = np.zeros(len(codes), bool)
+    echoes[distance:] = (codes[distance:] == codes[:-distance]) & (owners[distance:] == owners[:-distance])
+    return echoes
+
+
+def _variety(codes: np.ndarray, offsets: np.ndarray, passage: int) -> list[np.ndarray]:
+    """For each text, the share of its codes that are distinct in their passage, and that of each one's commonest."""
+    owners, span = owners_of(offsets), int(codes.max(initial=0)) + 1
+    passage_offsets = offsets_of(-(-np.diff(offsets) // passage))
+    passages = passage_offsets[owners] + (np.arange(len(codes)) - offsets[owners]) // passage
+    keys, counts = np.unique(passages * span + codes, return_counts=True)
+    commonest = np.zeros(passage_offsets[-1], np.int64)
+    np.maximum.at(commonest, keys // span, counts)
+    per_passage = (np.bincount(keys // span), commonest)
+    return [np.diff(offsets_of(values)[passage_offsets]) / np.maximum(np.diff(offsets), 1) for values in per_passage]

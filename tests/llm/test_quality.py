@@ -34,6 +34,7 @@ def test_statistics_of_a_small_text():
         "emphasis_share": 1 / 31,
         "mean_word_bytes": 23 / 9,
         "short_word_share": 8 / 9,
+        "echoed_word_share": 4 / 9,
         "distinct_word_share": 3 / 9,
         "top_word_share": 4 / 9,
         "distinct_pair_share": 4 / 8,
