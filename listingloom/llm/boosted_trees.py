@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,7 @@ _PRIOR = 0.9
 class Boosting:
     """How trees are grown. ``min_gain`` and ``shrinkage`` keep a few wrong labels from getting leaves of their own.
 
-    Each tree sees only a ``feature_share`` of the features, so that the model does not rest on a few of them.
+    Each level of a tree chooses among ``features_per_level`` drawn features, so that no few carry the whole model.
     """
 
     trees: int = 80
@@ -25,7 +24,7 @@ class Boosting:
     shrinkage: float = 1.0
     min_gain: float = 2.0
     min_leaf_rows: int = 3
-    feature_share: float = 0.4
+    features_per_level: int = 8
 
 
 @dataclass(frozen=True)
@@ -73,11 +72,11 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting) -> Fore
     log_odds, everyone = np.full(len(labels), forest.bias), np.arange(len(labels))
     draw = np.random.default_rng(0)
     for tree in range(n_trees):
-        offered = draw.permutation(len(binned))[: math.ceil(settings.feature_share * len(binned))]
         predicted = logistic(log_odds)
         residuals, curvatures = labels - predicted, predicted * (1 - predicted)
         nodes = np.zeros(len(labels), np.intp)
         for level in range(settings.depth):
+            offered = draw.permutation(len(binned))[: settings.features_per_level]
             chosen, last_bins = _best_splits(binned[offered], nodes, 2**level, residuals, curvatures, settings)
             features, places = offered[chosen], slice(2**level - 1, 2 ** (level + 1) - 1)
             forest.features[tree, places], forest.thresholds[tree, places] = features, edges[features, last_bins]
