@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from listingloom.functions.binding import bind
 from listingloom.llm.spans import attach_spans, redacted
 from listingloom.llm.tables import content_id, spare_name, whole_text
-from listingloom.operators.keys import broadcast_if_small
+from listingloom.operators.keys import fits_broadcast
 from listingloom.storage import Folder, materialize, output_folder, staged
 
+_ID_BYTES = 40
 _LEDGER_SCHEMA = (
     "content_id binary, rules array<string>, findings array<struct<rule:string,kind:string,start:int,end:int>>"
 )
@@ -106,8 +107,11 @@ class SecretLedger:
         applied = self.entries().groupBy("content_id").agg(F.flatten(F.collect_list("rules")).alias("applied"))
         known = blobs.select("content_id").distinct().join(applied, "content_id", "left")
         lacking = known.select("content_id", F.coalesce(F.array_except(current, "applied"), current).alias("rules"))
-        due = broadcast_if_small(materialize(lacking.where(F.size("rules") > 0)), 32 * (F.size("rules") + 1))
-        return blobs.join(due, "content_id").dropDuplicates(["content_id"])
+        due = materialize(lacking.where(F.size("rules") > 0))
+        if fits_broadcast(n_due := due.count(), _ID_BYTES * n_due):
+            # Then the texts that were seen before end in the scan, and are never shuffled.
+            blobs = blobs.join(F.broadcast(due.select("content_id")), "content_id", "left_semi")
+        return blobs.dropDuplicates(["content_id"]).join(due, "content_id")
 
     def _scan(self, blobs: DataFrame) -> DataFrame:
         """Spark's patterns tell no positions, so a match ends at the summed lengths of the gaps and matches so far."""

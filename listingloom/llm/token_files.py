@@ -51,8 +51,9 @@ def write_token_files(
     """
     encoder = per_worker(docs.sparkSession, tokenizer_path, Encoder)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    order = ("doc_id", F.xxhash64("text"))
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The last two keys let many rows with one id, and even many equal rows, be shared among tasks.
+    order = ("doc_id", F.xxhash64("text"), "origin")
+    ordered = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order).sortWithinPartitions(*order)
     with staged(folder) as stage:
         with work_folder(stage) as attempts:
             segments_of = partial(_segments, encoder, end_id, segment_bytes)
