@@ -150,8 +150,9 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the tables that the rows come from, as Spark knows it; huge where it does not."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(tables.apply(number).stats().sizeInBytes())) for number in range(tables.size()))
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = [leaves.apply(number) for number in range(leaves.size())]
+    return sum(int(str(table.stats().sizeInBytes())) for table in tables if table.nodeName() != "LocalRelation")
 
 
 def open_in_task(uri: str) -> tuple[FileSystem, str]:

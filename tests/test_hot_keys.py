@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from listingloom.operators.as_of import match_as_of
 from listingloom.operators.components import label_components
 from listingloom.operators.keys import first_per_key, last_per_key, lookup
 from listingloom.operators.listings import trace_survival
@@ -15,6 +16,8 @@ from listingloom.operators.medians import exact_medians
 from listingloom.operators.sliced_window import SlicedWindow, even_slices, sum_before
 from listingloom.site_profile import PROPERTY_SITE
 from listingloom.sources.tables import Crawl
+from listingloom.storage import Folder, materialize
+from listingloom.streaming.phone_pairs import PhonePairs
 from tests.support.plain_crawl import grouped
 from tests.support.tables import ROOT, START, assert_same_rows, frame, rows_of
 
@@ -113,6 +116,32 @@ def test_even_slices_follow_the_order_and_cut_through_one_instant(rows):
     assert max(Counter(slices).values()) < ROWS / 8
 
 
+@pytest.mark.parametrize("forwards", [False, True])
+def test_as_of_matches_equal_a_plain_search(rows, forwards):
+    timed = rows.select("id", "key", F.timestamp_seconds("value").alias("at"))
+    events, asking = timed.where("id % 7 = 0"), timed.where("id % 11 = 0").withColumnRenamed("id", "row")
+    by_key = grouped(rows_of(events), "key")
+
+    def nearest(row):
+        timeline = sorted(((event["at"], event["id"]) for event in by_key[row["key"]]), reverse=not forwards)
+        return next((id for at, id in timeline if (at >= row["at"] if forwards else at <= row["at"])), None)
+
+    matched = match_as_of(asking, "at", events.union(events), ["key"], ["at", "id"], forwards)
+    assert_same_rows(rows_of(matched), [{**row, "id": nearest(row)} for row in rows_of(asking)])
+
+
+def test_the_pages_of_one_token_and_instant_are_paired_in_many_tasks(spark, tmp_path, configure):
+    configure(NO_BROADCAST)
+    answer = {"fetched_at": START, "status": 200, "url": ROOT, "id": "1"}
+    pages = [{**answer, "capture_id": n, "body": '<article><div id="telshow" data-id="1">'} for n in range(ROWS)]
+    replies = [{**answer, "capture_id": 7, "body": "{}"}]
+    table = PhonePairs(Folder(spark, tmp_path), PROPERTY_SITE)
+    events = table.changes(frame(spark, "detail_captures", pages), frame(spark, "phone_captures", replies))
+    pairs = table._pair(materialize(events))
+    assert Counter(row["phone_capture_id"] for row in rows_of(pairs)) == {7: ROWS}
+    assert largest_task(pairs) < ROWS / 3
+
+
 def test_numbering_a_whole_table(rows, configure):
     configure(NO_BROADCAST)
     ordered = sorted(rows_of(rows), key=lambda row: (row["value"], row["id"]))

@@ -11,6 +11,7 @@ from listingloom.operators.current import CurrentListings
 from listingloom.operators.details import latest_details
 from listingloom.plans import loading
 from listingloom.plans.exports import write_csv
+from listingloom.plans.extraction import decode_phone_replies
 from listingloom.plans.records import validate_saved_listings
 from listingloom.sinks.batch_tables import KeyedTable
 from listingloom.sources.capture_lines import load_lines
@@ -85,6 +86,21 @@ def test_reloading_a_folder_with_a_new_earlier_file_doubles_nothing(spark, tmp_p
     assert places == [("a.jsonl", 0), ("a.jsonl", 1), ("b.jsonl", 0), ("b.jsonl", 1)]
 
 
+def test_long_names_long_numbers_and_deep_members_are_not_bad_json(spark, tmp_path):
+    extras = [f'"{"n" * 55_000}": 1', f'"x": {"9" * 1001}', f'"x": {"[" * 1001}{"]" * 1001}']
+    line = '{"kind": "detail", "capture_id": %d, "url": "u", "fetched_at": "2024-11-05T08:30:00Z", %s}'
+    # The phone number is made up.
+    reply = {"fetched_at": at(), "status": 200, "body": '{"ok": 1, "tel": "0000001", %s}'}
+    numbered = list(enumerate(extras))
+    data_dir = write_tables(
+        tmp_path,
+        capture_lines=[{"line_id": n, "file_name": "a", "line_text": line % (n, extra)} for n, extra in numbered],
+        phone_captures=[{**reply, "capture_id": n, "id": str(n), "body": reply["body"] % more} for n, more in numbered],
+    )
+    assert [row.outcome for row in loading.ingest_capture_lines(spark, data_dir).collect()] == ["loaded"] * 3
+    assert [row.phone for row in decode_phone_replies(spark, data_dir).collect()] == ["0000001"] * 3
+
+
 def test_a_folder_of_exported_csv_imports_as_the_same_values(spark, awkward_dir, tmp_path):
     def filled(record):
         labels = {label["key"]: label["value"] for label in record["attrs"] or []}
