@@ -63,7 +63,7 @@ def repair_fields(
     gaps = materialize(_gaps(units, drift))
     on_those_days = _fetched_on([row.day for row in drift.select("day").distinct().collect()])
     index, details = (
-        _with_gaps(captures.where(on_those_days), gaps.where(F.col("kind") == kind))
+        fetch_captures(captures.where(on_those_days), gaps.where(F.col("kind") == kind))
         for kind, captures in (("index", index_captures), ("detail", detail_captures))
     )
     inventories = materialize(gaps.join(_elements(index, details, profile), list(_UNIT)))
@@ -86,10 +86,6 @@ def _fetched_on(days: Collection[date]) -> Column:
     return reduce(or_, [(fetched >= start) & (fetched < end) for start, end in zip(starts, ends)], F.lit(False))
 
 
-def _with_gaps(captures: DataFrame, gaps: DataFrame) -> DataFrame:
-    return fetch_captures(captures, gaps, gaps.count())
-
-
 def _drift_days(units: DataFrame) -> DataFrame:
     """The days on which each field needs repair, with the first day of the incident that each belongs to.
 

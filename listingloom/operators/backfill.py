@@ -63,10 +63,10 @@ def records_as_crawled(crawl: Crawl, profile: SiteProfile) -> DataFrame:
     details, replies = crawl.detail_captures.where(could_match), crawl.phone_captures.where(could_match)
 
     matched = materialize(match_as_of(cards, "fetched_at", details, ["url"], CAPTURE_ORDER, forwards=True))
-    pages = materialize(usable_details(_named_by(matched, details), profile, DETAIL_FIELDS))
+    pages = materialize(usable_details(fetch_captures(details, matched), profile, DETAIL_FIELDS))
     lookups = pages.where(calls_for_lookup()).select(F.col("capture_id").alias("page"), "fetched_at", "ajax_data.*")
     answered = materialize(match_as_of(lookups, "fetched_at", replies, TOKEN_PARTS, CAPTURE_ORDER, forwards=True))
-    decoded = decode_replies(_named_by(answered, replies)).select("capture_id", "phone")
+    decoded = decode_replies(fetch_captures(replies, answered)).select("capture_id", "phone")
     phones = lookup(answered.select("page", "capture_id"), decoded, ["capture_id"])
 
     kept = stop_at_empty_page(lookup(matched, pages.select("capture_id", F.lit(True).alias("usable")), ["capture_id"]))
@@ -75,7 +75,3 @@ def records_as_crawled(crawl: Crawl, profile: SiteProfile) -> DataFrame:
     )
     records = merge_records(lookup(kept, contents, ["capture_id"], "inner"))
     return records.withColumnRenamed("capture_id", "detail_capture_id")
-
-
-def _named_by(matches: DataFrame, captures: DataFrame) -> DataFrame:
-    return fetch_captures(captures, matches.select("capture_id").distinct(), matches.count())

@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.operators.extract import Read, extract
-from listingloom.operators.keys import fits_broadcast, join_null_safe, last_per_key
+from listingloom.operators.keys import MAX_BROADCAST_BYTES, join_null_safe, last_per_key
 from listingloom.sources.tables import CAPTURE_ORDER
 
 # The statuses by which the site says that a listing is gone, and that it wants fewer requests.
 WITHDRAWN_STATUSES = (404, 410)
 THROTTLED_STATUS = 429
 
+# One of Spark's bitmaps holds 2 ** 15 bits.
+_BITMAP_SHIFT = 15
+SIEVE_BITMAPS = 8 * MAX_BROADCAST_BYTES >> _BITMAP_SHIFT
+
 
 def is_answered() -> Column:
     """Whether a capture has a body and a status below 400; never null."""
@@ -31,19 +35,25 @@ def latest_captures(captures: DataFrame, key: Sequence[str], *totals: Column) ->
 
 
 def latest_captures_of(captures: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The latest capture of each ``url`` in the stored table ``wanted``, chosen before any body is touched."""
+    """The latest capture of each ``url`` in ``wanted``, chosen before any body is touched."""
     heads = captures.select("url", *CAPTURE_ORDER)
     asked_for = join_null_safe(heads, wanted.select("url").distinct(), ["url"], "left_semi")
-    return fetch_captures(captures, latest_captures(asked_for, ["url"]), wanted.count())
+    return fetch_captures(captures, latest_captures(asked_for, ["url"]))
 
 
-def fetch_captures(captures: DataFrame, chosen: DataFrame, at_most: int) -> DataFrame:
-    """One copy of each capture whose id is in ``chosen``, which is known to have ``at_most`` so many rows.
+def fetch_captures(captures: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One copy of each capture whose id is in ``chosen``.
 
-    Few ids are broadcast, so that all other bodies end in the scan. Many are joined by hash, which sorts no bodies.
+    A plain join would shuffle every body. So the ids are first folded into a bitmap of bounded size, which is
+    broadcast and stops the unwanted bodies in the scan, but for those whose id shares a bit with a wanted one.
     """
-    ids = chosen.select("capture_id").hint("broadcast" if fits_broadcast(at_most, 8 * at_most) else "shuffle_hash")
-    return join_null_safe(captures, ids, ["capture_id"], "left_semi").dropDuplicates(["capture_id"])
+    ids = chosen.select("capture_id").distinct()
+    bit = F.pmod("capture_id", F.lit(2**_BITMAP_SHIFT))
+    page = F.pmod(F.shiftright("capture_id", _BITMAP_SHIFT), F.lit(SIEVE_BITMAPS))
+    sieve = ids.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, 1)), 16, 10).cast("int")
+    sieved = captures.join(F.broadcast(sieve), (page == F.col("_page")) & (F.getbit(byte, bit % 8) == 1), "left_semi")
+    return sieved.dropDuplicates(["capture_id"]).join(ids, "capture_id", "left_semi")
 
 
 def read_bodies(captures: DataFrame, **reads: Read) -> DataFrame:

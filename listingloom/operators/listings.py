@@ -60,7 +60,7 @@ def listing_pages(
 ) -> DataFrame:
     """One row per captured URL with the ``fields`` of its latest capture and whether that is answered and usable.
 
-    With a stored table as ``only``, no page is sorted or parsed unless that table has its ``url``.
+    With a table as ``only``, no page is sorted or parsed unless that table has its ``url``.
     """
     latest = latest_captures(detail_captures, ["url"]) if only is None else latest_captures_of(detail_captures, only)
     return read_details(latest, profile, fields).select("url", "answered", "usable", *fields)

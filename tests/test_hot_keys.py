@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from listingloom.operators import captures
 from listingloom.operators.as_of import match_as_of
 from listingloom.operators.components import label_components
 from listingloom.operators.keys import first_per_key, last_per_key, lookup
@@ -142,6 +143,15 @@ def test_the_pages_of_one_token_and_instant_are_paired_in_many_tasks(spark, tmp_
     assert largest_task(pairs) < ROWS / 3
 
 
+def test_fetching_by_id_is_exact_when_ids_share_a_bit_of_the_sieve(spark, monkeypatch):
+    monkeypatch.setattr(captures, "SIEVE_BITMAPS", 2)
+    ids = [-(2**63), 2**63 - 1, *range(-20, 20), *range(2**15, 2**20, 2**15)]
+    stored = spark.createDataFrame([(number, str(number)) for number in ids * 3], "capture_id bigint, body string")
+    chosen = spark.createDataFrame([(number,) for number in [*ids[::3], *ids[::3], None, 77]], "capture_id bigint")
+    fetched = rows_of(captures.fetch_captures(stored, chosen))
+    assert_same_rows(fetched, [{"capture_id": number, "body": str(number)} for number in ids[::3]])
+
+
 def test_numbering_a_whole_table(rows, configure):
     configure(NO_BROADCAST)
     ordered = sorted(rows_of(rows), key=lambda row: (row["value"], row["id"]))

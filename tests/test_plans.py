@@ -5,7 +5,6 @@ import re
 import pytest
 
 from listingloom.cli import JOBS
-from listingloom.operators import keys
 from listingloom.operators.listings import trace_outcomes
 from listingloom.site_profile import PROPERTY_SITE
 from listingloom.sources.tables import read_crawl
@@ -65,17 +64,13 @@ def test_listings_of_equal_area_are_cut_down_before_the_shuffle(spark, sample_di
     assert re.search(r"row_number\(\), 6, Partial", plan_of(JOBS["comparable_listings"](spark, sample_dir)))
 
 
-@pytest.mark.parametrize(("max_broadcast", "join"), [(2**20, "BroadcastHashJoin"), (-1, "ShuffledHashJoin")])
 @pytest.mark.parametrize("job", ["lookup_listings", "build_listings"])
-def test_wanted_pages_are_chosen_without_their_bodies(
-    spark, sample_dir, written_plans, configure, monkeypatch, job, max_broadcast, join
-):
+def test_wanted_pages_are_chosen_and_sieved_before_any_body_is_sorted(spark, sample_dir, written_plans, configure, job):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", max_broadcast)
     result = JOBS[job](spark, sample_dir)
     (plan,) = [plan for plan in [*written_plans, plan_text(result)] if "detail_captures" in plan]
     steps = [step for step in operators(plan) if re.search("Join|SortAggregate|Arrow", step)]
-    assert steps[:4] == ["SortMergeJoin", "SortAggregate", "SortAggregate", join]
+    assert steps[:5] == ["SortMergeJoin", "SortAggregate", "SortAggregate", "BroadcastHashJoin", "SortAggregate"]
     assert "body" not in re.search(r"Functions \[1\]: \[partial_max_by.*", plan)[0]
 
 
