@@ -80,7 +80,7 @@ def _tidy(name: str, profile: SiteProfile) -> Column:
     if name == "price":
         return trimmed(F.try_element_at(raw, F.lit(-1)))
     if name == "images":
-        links = F.filter(F.when(F.col("has_article"), raw), lambda href: href != "")
+        links = F.filter(F.when(F.col("has_article"), F.coalesce(raw, F.array())), lambda href: href != "")
         return F.transform(links, lambda href: absolute_url(href, F.lit(profile.root)))
     if name == "ajax_data":
         return F.when(F.col("has_article"), raw)

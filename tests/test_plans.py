@@ -69,9 +69,14 @@ def test_wanted_pages_are_chosen_and_sieved_before_any_body_is_sorted(spark, sam
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = JOBS[job](spark, sample_dir)
     (plan,) = [plan for plan in [*written_plans, plan_text(result)] if "detail_captures" in plan]
-    steps = [step for step in operators(plan) if re.search("Join|SortAggregate|Arrow", step)]
-    assert steps[:5] == ["SortMergeJoin", "SortAggregate", "SortAggregate", "BroadcastHashJoin", "SortAggregate"]
-    assert "body" not in re.search(r"Functions \[1\]: \[partial_max_by.*", plan)[0]
+    in_order = [
+        r"\) SortMergeJoin\nLeft keys .*url.*\n.*\nJoin type: LeftSemi",
+        r"Functions \[1\]: \[partial_max_by(?!.*body)",
+        r"\) BroadcastHashJoin\n.*\n.*_page.*\nJoin type: LeftSemi",
+        r"\) (Sort|Exchange)\nInput .*body",
+    ]
+    places = [re.search(step, plan).start() for step in in_order]
+    assert places == sorted(places)
 
 
 def test_chosen_runs_are_filtered_in_the_scan(spark, sample_dir, plan_of):
