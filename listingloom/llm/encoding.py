@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -19,6 +21,7 @@ from listingloom.llm.word_cache import WordCache
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\x01"
 # Has every kind of place at which the word cache cuts a text.
@@ -80,6 +83,9 @@ class Encoder:
         self._separating = load_tokenizer(definition)
         self._separating.model = self._tokenizer.model
         self._separating.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        spaces, letters = _spellings(self._tokenizer, "", " \n"), _spellings(self._tokenizer, "a", _LATIN_LETTERS)
+        self._spelling = str.maketrans(spaces | letters)
+        self._plain_word = re.compile(f"(?:{'|'.join(spaces)})?[{''.join(letters)}]+" if letters else "(?!)")
         self._cache = WordCache(self._encode_words)
         self._by_word = self._cache.concatenated(pa.array([_PROBE]))[0].as_py() == self._encode(_PROBE)
 
@@ -92,6 +98,17 @@ class Encoder:
         return _ids(self._tokenizer, text).tobytes()
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Normalising and splitting cost the most, so a plain run of letters goes straight to the model."""
+        others = [word for word in words if not self._plain_word.fullmatch(word)]
+        encoded, tokenize = dict(zip(others, self._encode_together(others))), self._tokenizer.model.tokenize
+        for word in words:
+            if word in encoded:
+                yield encoded[word]
+            else:
+                ids = [token.id for token in tokenize(word.translate(self._spelling))]
+                yield struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_together(self, words: list[str]) -> Iterator[bytes]:
         """A call costs more than a word, so many words share one, with a special token between them."""
         separator_id = self._separating.token_to_id(_SEPARATOR)
         for start in range(0, len(words), _WORDS_PER_CALL):
@@ -106,5 +123,19 @@ class Encoder:
                 yield packed[(before + 1) * ID_BYTES : after * ID_BYTES]
 
 
+def _spellings(tokenizer: Tokenizer, before: str, characters: str) -> dict[str, str]:
+    """How the model gets to see each of the characters that stay in one piece with ``before`` and a letter after."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(re.fullmatch(r"[\w\s]+", token.content) for token in added):
+        return {}
+    normalize = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
+    spellings = {}
+    for character in characters:
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normalize(f"{before}{character}a"))
+        if len(pieces) == 1 and (whole := re.fullmatch(f"{before}(.*)a", pieces[0][0])):
+            spellings[character] = whole[1]
+    return spellings
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)

@@ -62,6 +62,23 @@ def test_every_prefix_count_equals_encoding_that_prefix(byte_tokenizer, counter,
     assert counter(pa.array(texts, pa.string())).to_pylist() == [_every_prefix(byte_tokenizer, text) for text in texts]
 
 
+def test_words_of_any_latin_letters_encode_as_in_the_library(tokenizer_and_encoder):
+    tokenizer, encoder = tokenizer_and_encoder
+    texts = [f"{letter} the{letter}{letter}s\n{letter}é" for letter in map(chr, range(0x320))]
+    assert encoder(pa.array(texts)).to_pylist() == [packed(_ids(tokenizer, text)) for text in texts]
+
+
+def test_an_added_word_stays_one_token(byte_tokenizer):
+    extended = Tokenizer.from_str(byte_tokenizer.to_str())
+    extended.add_tokens(["loomish"])
+    assert Encoder(extended.to_str())(pa.array(["a loomish"])).to_pylist() == [packed(_ids(extended, "a loomish"))]
+
+
+def test_every_prefix_of_sample_texts(byte_tokenizer, counter, sample_texts):
+    texts = [text[:250] for text in list(sample_texts.values())[:25]]
+    assert counter(pa.array(texts)).to_pylist() == [_every_prefix(byte_tokenizer, text) for text in texts]
+
+
 def test_a_tokenizer_that_looks_across_words_is_run_on_whole_texts(byte_tokenizer):
     prefixing = Tokenizer.from_str(byte_tokenizer.to_str())
     prefixing.pre_tokenizer = ByteLevel(add_prefix_space=True)
