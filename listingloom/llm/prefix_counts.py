@@ -1,9 +1,8 @@
 """The exact token count of every prefix of a text, by dynamic programming.
 
-Cutting a text can change its last tokens, so token offsets do not tell what a prefix costs. But a sequence
-of BPE tokens is the encoding of its text exactly if each two neighbours are the encoding of theirs. So just
-one token that ends at a position can follow the last token of the prefix before it, and the count there is
-that prefix's count plus one. Questions of truncation and budget then are lookups in the stored counts.
+Cutting a text can change its last tokens, so token offsets do not tell what a prefix costs. ``last_tokens`` works
+that out inside each piece of a word, and the pieces' counts add up along the text. Questions of truncation and
+budget then are lookups in the stored counts.
 """
 
 from __future__ import annotations
@@ -11,8 +10,6 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
 from itertools import permutations
 from operator import sub
 
@@ -24,6 +21,7 @@ from tokenizers.pre_tokenizers import PreTokenizer
 
 from listingloom.llm.batches import flat_view, list_rows, map_text
 from listingloom.llm.encoding import load_tokenizer, per_worker
+from listingloom.llm.last_tokens import LastTokens
 from listingloom.llm.tables import whole_text
 from listingloom.llm.word_cache import WordCache
 from listingloom.storage import spread_if_small
@@ -33,9 +31,8 @@ _PIECE = re.compile(
     r"'[stmd]|(?P<contraction>'(?:re|ve|ll))| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|(?P<spaces>\s+(?=\s\S))|\s+",
     re.ASCII,
 )
-# The bytes that a byte-level vocabulary writes as themselves; the others follow from U+0100 on.
-_PRINTABLE_BYTES = (*range(33, 127), *range(161, 173), *range(174, 256))
-_REMEMBERED_PAIRS = 2**18
+# Most words are a single short piece, and are counted in bulk.
+_PLAIN_WORD = re.compile(r" ?[A-Za-z]{1,32}")
 
 
 def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -78,15 +75,10 @@ class PrefixCounter:
         settings = json.loads(definition)
         _require_byte_level_bpe(settings)
         tokenizer = load_tokenizer(definition)
-        self._model = tokenizer.model
+        self._last_tokens = LastTokens(tokenizer.model, settings["model"]["vocab"])
         self._stand_ins = _StandIns(tokenizer.pre_tokenizer)
-
-        others = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-        to_byte = dict(enumerate(others, start=256))
-        self._tokens = {token.translate(to_byte).encode("latin-1"): token for token in settings["model"]["vocab"]}
         specials = "|".join(re.escape(token["content"]) for token in settings["added_tokens"])
         self._special = re.compile(specials or "(?!)")
-        self._can_follow = lru_cache(_REMEMBERED_PAIRS)(self._encodes_as_pair)
         self._cache = WordCache(self._steps)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -95,46 +87,37 @@ class PrefixCounter:
         offsets = offsets + np.arange(len(offsets))
         return list_rows(counts - np.repeat(counts[offsets[:-1]], np.diff(offsets)), offsets)
 
-    def _steps(self, words: list[str]) -> Iterator[bytes]:
-        """For each word, how the count changes with every code point. An unfinished special string is plain text."""
-        for word in words:
-            counts, start = [0], 0
-            for special in self._special.finditer(word):
-                self._extend(counts, word[start : special.end() - 1])
-                counts.append(counts[special.start()] + 1)
-                start = special.end()
-            self._extend(counts, word[start:])
-            yield array("h", map(sub, counts[1:], counts)).tobytes()
+    def _steps(self, words: list[str]) -> list[bytes]:
+        """For each word, how the count changes with every code point."""
+        plain = [word for word in words if _PLAIN_WORD.fullmatch(self._shape(word)) and not self._special.search(word)]
+        in_bulk = self._last_tokens.steps(pa.array(plain, pa.string()))
+        known = dict(zip(plain, in_bulk.to_numpy(zero_copy_only=False)))
+        return [known.get(word) or self._steps_of(word) for word in words]
+
+    def _steps_of(self, word: str) -> bytes:
+        """A special string is plain text until it is complete."""
+        counts, start = [0], 0
+        for special in self._special.finditer(word):
+            self._extend(counts, word[start : special.end() - 1])
+            counts.append(counts[special.start()] + 1)
+            start = special.end()
+        self._extend(counts, word[start:])
+        return array("h", map(sub, counts[1:], counts)).tobytes()
 
     def _extend(self, counts: list[int], text: str) -> None:
         """Append the counts at each code point of plain text, heeding the two cases where a cut changes the pieces."""
         origin, before = len(counts), counts[-1]
-        for piece in _PIECE.finditer(text if text.isascii() else text.translate(self._stand_ins)):
+        for piece in _PIECE.finditer(self._shape(text)):
             start, end = piece.span()
             # A run of white space gives its last character to the next piece only once that piece has begun.
-            inside = self._piece_counts(text[start : end + (piece.lastgroup == "spaces")], before)
+            inside = self._last_tokens.counts(text[start : end + (piece.lastgroup == "spaces")], before)
             if piece.lastgroup == "contraction":
                 inside[1] = before + 2
             counts += inside[len(counts) - origin - start :]
             before = inside[end - start - 1]
 
-    def _piece_counts(self, piece: str, before: int) -> list[int]:
-        """The dynamic program over one piece's bytes, read off where its code points end."""
-        content, find, can_follow = piece.encode(), self._tokens.get, self._can_follow
-        last_tokens, counts = [""], [before]
-        for end in range(1, len(content) + 1):
-            start = end - 1
-            while not ((token := find(content[start:end])) and can_follow(last_tokens[start], token)):
-                start -= 1
-            last_tokens.append(token)
-            counts.append(counts[start] + 1)
-        if len(content) == len(piece):
-            return counts[1:]
-        return [count for count, following in zip(counts[1:], content[1:] + b"\0") if following & 0xC0 != 0x80]
-
-    def _encodes_as_pair(self, first: str, second: str) -> bool:
-        """Whether ``second`` stays a token after ``first``, which is empty at the start of a piece."""
-        return self._model.tokenize(first + second)[-1].value == second
+    def _shape(self, text: str) -> str:
+        return text if text.isascii() else text.translate(self._stand_ins)
 
 
 class _StandIns(dict):
