@@ -8,17 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.operators.extract import Read, extract
-from listingloom.operators.keys import MAX_BROADCAST_BYTES, join_null_safe, last_per_key
+from listingloom.operators.keys import join_null_safe, last_per_key
+from listingloom.operators.sieve import build_sieve, sift
 from listingloom.sources.tables import CAPTURE_ORDER
 
 # The statuses by which the site says that a listing is gone, and that it wants fewer requests.
 WITHDRAWN_STATUSES = (404, 410)
 THROTTLED_STATUS = 429
 
-# One of Spark's bitmaps holds 2 ** 15 bits.
-_BITMAP_SHIFT = 15
-SIEVE_BITMAPS = 8 * MAX_BROADCAST_BYTES >> _BITMAP_SHIFT
-
 
 def is_answered() -> Column:
     """Whether a capture has a body and a status below 400; never null."""
@@ -44,15 +41,10 @@ def latest_captures_of(captures: DataFrame, wanted: DataFrame) -> DataFrame:
 def fetch_captures(captures: DataFrame, chosen: DataFrame) -> DataFrame:
     """One copy of each capture whose id is in ``chosen``.
 
-    A plain join would shuffle every body. So the ids are first folded into a bitmap of bounded size, which is
-    broadcast and stops the unwanted bodies in the scan, but for those whose id shares a bit with a wanted one.
+    A plain join would shuffle every body, so a sieve of the ids first stops the unwanted ones in the scan.
     """
     ids = chosen.select("capture_id").distinct()
-    bit = F.pmod("capture_id", F.lit(2**_BITMAP_SHIFT))
-    page = F.pmod(F.shiftright("capture_id", _BITMAP_SHIFT), F.lit(SIEVE_BITMAPS))
-    sieve = ids.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
-    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, 1)), 16, 10).cast("int")
-    sieved = captures.join(F.broadcast(sieve), (page == F.col("_page")) & (F.getbit(byte, bit % 8) == 1), "left_semi")
+    sieved = sift(captures, F.col("capture_id"), build_sieve(ids, F.col("capture_id")))
     return sieved.dropDuplicates(["capture_id"]).join(ids, "capture_id", "left_semi")
 
 

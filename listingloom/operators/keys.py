@@ -67,8 +67,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
 
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Mark a stored table for broadcast if its rows, of ``row_bytes`` each, add up to little; else joins shuffle it."""
+    return F.broadcast(table) if fits_broadcast(*table_size(table, row_bytes)) else table
+
+
+def table_size(table: DataFrame, row_bytes: Column | int) -> tuple[int, int]:
+    """The number of rows, and the sum of their ``row_bytes``."""
     rows, value_bytes = table.agg(F.count("*"), F.sum(F.lit(row_bytes))).head()
-    return F.broadcast(table) if fits_broadcast(rows, value_bytes or 0) else table
+    return rows, value_bytes or 0
 
 
 def fits_broadcast(rows: int, value_bytes: int) -> bool:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from listingloom.operators import captures
+from listingloom.operators import captures, sieve
 from listingloom.operators.as_of import match_as_of
 from listingloom.operators.components import label_components
 from listingloom.operators.keys import first_per_key, last_per_key, lookup
@@ -144,7 +144,7 @@ def test_the_pages_of_one_token_and_instant_are_paired_in_many_tasks(spark, tmp_
 
 
 def test_fetching_by_id_is_exact_when_ids_share_a_bit_of_the_sieve(spark, monkeypatch):
-    monkeypatch.setattr(captures, "SIEVE_BITMAPS", 2)
+    monkeypatch.setattr(sieve, "SIEVE_BITMAPS", 2)
     ids = [-(2**63), 2**63 - 1, *range(-20, 20), *range(2**15, 2**20, 2**15)]
     stored = spark.createDataFrame([(number, str(number)) for number in ids * 3], "capture_id bigint, body string")
     chosen = spark.createDataFrame([(number,) for number in [*ids[::3], *ids[::3], None, 77]], "capture_id bigint")
@@ -152,6 +152,16 @@ def test_fetching_by_id_is_exact_when_ids_share_a_bit_of_the_sieve(spark, monkey
     assert_same_rows(fetched, [{"capture_id": number, "body": str(number)} for number in ids[::3]])
 
 
+def test_a_sieve_passes_every_wanted_row_and_stops_those_with_other_bits(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "SIEVE_BITMAPS", 2)
+    wanted, sharing_a_bit, others = [-3, 0, 7, 2**15], [7 + 2**16], [None, -4, 1, 8, 7 + 2**15]
+    numbers = spark.createDataFrame([(number,) for number in [*wanted, *sharing_a_bit, *others] * 2], "page bigint")
+    bitmaps = sieve.build_sieve(numbers.where(F.col("page").isin(wanted)), F.col("page"))
+    for passing, expected in [(True, wanted + sharing_a_bit), (False, others)]:
+        sifted = rows_of(sieve.sift(numbers, F.col("page"), bitmaps, passing))
+        assert_same_rows(sifted, [{"page": number} for number in expected * 2])
+
+
 def test_numbering_a_whole_table(rows, configure):
     configure(NO_BROADCAST)
     ordered = sorted(rows_of(rows), key=lambda row: (row["value"], row["id"]))
