@@ -12,6 +12,8 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 
@@ -23,9 +25,10 @@ _DECAY = 0.002
 _STEPS = 2
 # A configuration within this share of the dearest is taken without pricing anew.
 _TOLERANCE = 0.001
-# Long pieces are the hard ones to place, so they start a little dearer per token.
-_LENGTH_PREMIUM = 0.002
-_MAX_SWEEPS = 10
+# Long pieces are the hard ones to place, so they start dearer per token: a little, or much where short ones are few.
+_SLIGHT_PREMIUM = 0.002
+_STEEP_PREMIUM = 5
+_MAX_SWEEPS = 11
 _CORRECTION = 0.25
 
 
@@ -51,20 +54,48 @@ def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
 def solve_relaxation(demand: np.ndarray) -> Counter[Configuration]:
     """Fractional amounts of configurations that meet the demand, with a sum close to the least possible.
 
-    Where short pieces abound, one sweep leaves next to no room. Otherwise the lengths that ended up in cheap
-    configurations start dearer in the next sweep, and the best sweep counts.
+    Sweeps from different starting prices are made until one comes close to the lower bound, and the best counts.
     """
-    sizes = np.arange(len(demand)) / (len(demand) - 1)
-    prices = np.where(demand > 0, sizes * (1 + _LENGTH_PREMIUM * sizes), 0)
-    sweeps = [_sweep(demand, prices.copy())]
-    while len(sweeps) < _MAX_SWEEPS and sweeps[-1].total() > (1 + _TOLERANCE) * (demand @ sizes) + 1:
+    sweeps, close_enough = [], (1 + _TOLERANCE) * lower_bound(demand) + 1
+    for amounts in islice(_sweeps(demand), _MAX_SWEEPS):
+        sweeps.append(amounts)
+        if amounts.total() <= close_enough:
+            break
+    return min(sweeps, key=Counter.total)
+
+
+def lower_bound(demand: np.ndarray) -> float:
+    """The sequences that even a fractional plan needs, after Martello and Toth (1990).
+
+    For any k up to half the capacity, leave out the pieces under k. Those with less than k to spare then each need a
+    sequence to themselves. The rest need room for their tokens, and a sequence for each that is over half.
+    """
+    capacity = len(demand) - 1
+    pieces_under = np.append(0, np.cumsum(demand))
+    tokens_under = np.append(0, np.cumsum(demand * np.arange(len(demand))))
+    shortest = np.arange(capacity // 2 + 1)
+    alone = pieces_under[-1] - pieces_under[capacity - shortest + 1]
+    shared = (tokens_under[capacity - shortest + 1] - tokens_under[shortest]) / capacity
+    return float(max((alone + shared).max(), pieces_under[-1] - pieces_under[capacity // 2 + 1]))
+
+
+def _sweeps(demand: np.ndarray) -> Iterator[Counter[Configuration]]:
+    """Solutions from one set of starting prices after another, without end.
+
+    Where short pieces abound, nearly even prices per token leave next to no room. Where they are few, steep prices
+    save them for the long pieces. After that, lengths that ended up in cheap configurations start dearer each time.
+    """
+    sizes = np.arange(len(demand)) / (len(demand) - 1) * (demand > 0)
+    prices = sizes * (1 + _SLIGHT_PREMIUM * sizes)
+    yield (amounts := _sweep(demand, prices.copy()))
+    yield _sweep(demand, sizes * (1 + _STEEP_PREMIUM * sizes))
+    while True:
         worth = np.zeros(len(demand))
-        for configuration, amount in sweeps[-1].items():
+        for configuration, amount in amounts.items():
             lengths, copies = np.array(configuration).T
             worth[lengths] += (prices[lengths] @ copies) * amount * copies / demand[lengths]
         prices *= np.exp(_CORRECTION * (1 - worth))
-        sweeps.append(_sweep(demand, prices.copy()))
-    return min(sweeps, key=Counter.total)
+        yield (amounts := _sweep(demand, prices.copy()))
 
 
 def _sweep(demand: np.ndarray, prices: np.ndarray) -> Counter[Configuration]:

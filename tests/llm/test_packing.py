@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from listingloom.llm.configurations import plan_sequences, solve_relaxation
+from listingloom.llm.configurations import lower_bound, plan_sequences, solve_relaxation
 from listingloom.llm.encoding import tokenizer_file
 from listingloom.llm.jobs import TRAINING_TOKENIZER, packed_pieces
 from listingloom.llm.packing import assemble_sequences, pack_pieces, token_pieces
@@ -31,7 +31,9 @@ def _pieces(doc_id, ids, capacity):
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 3, 17, 10**10]), min_size=1, max_size=30))
 def test_the_plan_has_exactly_one_place_for_every_piece(counts):
     demand = np.array([0, *counts])
-    assert _places(solve_relaxation(demand), len(counts)) == pytest.approx(demand)
+    amounts = solve_relaxation(demand)
+    assert _places(amounts, len(counts)) == pytest.approx(demand)
+    assert lower_bound(demand) <= amounts.total() * (1 + 1e-9)
     assert np.array_equal(_places(plan_sequences(demand), len(counts)), demand)
 
 
@@ -51,6 +53,17 @@ def test_further_sweeps_pack_middling_lengths_tightly():
     assert plan_sequences(np.bincount(lengths, minlength=513)).total() <= 1.003 * lengths.sum() / 512
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(1, 512), (128, 400)])
+def test_scarce_short_pieces_are_saved_for_the_long_ones(shortest, longest):
+    demand = np.bincount(np.random.default_rng(0).integers(shortest, longest + 1, 12_000), minlength=513)
+    assert plan_sequences(demand).total() <= 1.001 * lower_bound(demand) + 1
+
+
+def test_the_lower_bound_counts_room_that_nothing_can_fill():
+    assert lower_bound(np.bincount([6, 6, 6], minlength=11)) == 3
+    assert lower_bound(np.bincount([7, 7, 4, 4, 4, 4, 4], minlength=11)) == 4
+
+
 def test_odd_rows_are_cut_packed_and_assembled(odd_docs, word_tokenizer):
     placed = pack_pieces(token_pieces(odd_docs, tokenizer_file(TRAINING_TOKENIZER), 1, 128), 128)
     rows = rows_of(placed)
