@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.functions.binding import bind, settled
-from listingloom.llm.tables import attach, content_id, having_key, lacking_key, whole_text
+from listingloom.llm.tables import attach, content_id, having_key, join_sides, lacking_key, whole_text
 from listingloom.operators.keys import broadcast_if_small
 from listingloom.storage import materialize, spread_if_small
 
@@ -85,8 +85,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, design: SeedDesign
     texts = spread_if_small(docs.select("doc_id", "text")).withColumn("text_key", F.xxhash64("text"))
     alignments = materialize(_alignments(texts, items, design))
 
-    hit_keys = broadcast_if_small(alignments.select("text_key").distinct(), 8)
-    hit = having_key(texts, F.col("text_key"), hit_keys)
+    hit = having_key(texts, F.col("text_key"), alignments.select("text_key").distinct(), 8)
     item_bytes = F.octet_length(F.array_join("item_words", "")) + 16 * F.size("item_words")
     aligned = (
         hit.select("doc_id", "text_key", content_id().alias("content_id"), _words().alias("words"))
@@ -129,7 +128,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, design: SeedDesi
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, design: SeedDesign = DEFAULT_DESIGN) -> DataFrame:
     """The rows that overlap no item, with all their columns. An empty benchmark keeps every row."""
     found = materialize(benchmark_overlaps(docs, benchmark, design).select("content_id").distinct())
-    return lacking_key(docs, content_id(), broadcast_if_small(found, 40))
+    return lacking_key(docs, content_id(), found, 40)
 
 
 def _words() -> Column:
@@ -156,10 +155,11 @@ def _alignments(texts: DataFrame, items: DataFrame, design: SeedDesign) -> DataF
     item_words = items.select("item_no", F.size("item_words").alias("length"), F.col("item_words").alias("words"))
     item_seeds = _seeds(item_words, design.masks, 1).withColumnRenamed("place", "item_place")
     text_seeds = _seeds(texts.select("text_key", _words().alias("words")), design.masks, design.stride)
+    sides = join_sides(text_seeds, F.col("seed"), item_seeds.select("seed", "item_no", "length", "item_place"), 32)
     shift = F.col("place") - F.col("item_place")
     first, skipped = F.greatest(shift, F.lit(0)), F.greatest(-shift, F.lit(0))
     return (
-        text_seeds.join(broadcast_if_small(item_seeds, 32), "seed")
+        sides.candidates.join(sides.table, "seed")
         .withColumns({"first": first, "skipped": skipped, "length": F.col("length") - skipped})
         .select("text_key", "item_no", "first", "skipped", "length")
         .distinct()

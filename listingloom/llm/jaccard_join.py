@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from listingloom.llm.batches import list_rows, map_text, offsets_of
 from listingloom.llm.prefix_groups import group_by_prefix, leader_pairs, open_pairs
 from listingloom.llm.shingles import BITMAP_WORDS, parity_bitmaps, set_digests, shingle_sets
-from listingloom.llm.tables import having_key, lacking_key, spare_name
+from listingloom.llm.tables import having_key, join_sides, lacking_key, spare_name
 from listingloom.operators.components import label_components
-from listingloom.operators.keys import broadcast_if_small, lookup
+from listingloom.operators.keys import lookup
 from listingloom.storage import materialize, release_shuffles, spread_if_small
 
 _CHUNK_BYTES = 2**20
@@ -73,8 +73,8 @@ def keep_one_per_component(docs: DataFrame, similarity: Similarity = NEAR_DUPLIC
     stays = F.col("row") == F.col("chosen")
     affected = materialize(counted.where(~stays | (F.col("count") > 1)).select("row", stays.alias("stays")))
 
-    untouched = lacking_key(docs, _row_key(), broadcast_if_small(affected.select("row"), 32))
-    repeated = having_key(docs, _row_key(), broadcast_if_small(affected.where("stays").select("row"), 32))
+    untouched = lacking_key(docs, _row_key(), affected.select("row"), 32)
+    repeated = having_key(docs, _row_key(), affected.where("stays").select("row"), 32)
     name = spare_name()
     return untouched.union(repeated.withColumn(name, _row_key()).dropDuplicates([name]).drop(name))
 
@@ -157,7 +157,9 @@ def _sociable_sets(rows: DataFrame) -> DataFrame:
 
 def _full_sets(docs: DataFrame, chosen: DataFrame, similarity: Similarity) -> DataFrame:
     """A stored table of the chosen sets: ``set_no``, ``size``, ``bitmap`` and all ``shingles``."""
-    texts = lookup(docs.select(_row_key().alias("row"), "text"), broadcast_if_small(chosen, 40), ["row"], "inner")
+    keyed = docs.select(_row_key().alias("row"), "text")
+    sides = join_sides(keyed, F.col("row"), chosen.select("row", "set_no"), 40)
+    texts = lookup(sides.candidates, sides.table, ["row"], "inner")
     fields = "size bigint, bitmap array<bigint>, shingles array<bigint>"
     whole = map_text(partial(_whole_sets, similarity), fields, _CHUNK_BYTES)
     sets = texts.select("set_no", "text").dropDuplicates(["set_no"]).select("set_no", whole.alias("set"))

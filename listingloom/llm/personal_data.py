@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from listingloom.llm.batches import map_text
 from listingloom.llm.identifiers import KINDS, MENTIONS_TYPE, mentions_column
-from listingloom.llm.spans import attach_spans, redacted
-from listingloom.llm.tables import content_id, spare_name
+from listingloom.llm.spans import attach_spans, redact_spans
+from listingloom.llm.tables import content_id
 from listingloom.operators.keys import lookup
 from listingloom.storage import materialize, spread_if_small
 
@@ -46,6 +46,18 @@ def with_personal_data(
     evidence, but all get their spans. A null or empty text has none, and texts of any length are read whole.
     Other columns are kept and may be null; one called ``name`` is replaced.
     """
+    return attach_spans(docs, _findings(docs, bootstrap), name)
+
+
+def redact_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP, mark: str = "[PERSONAL]"
+) -> DataFrame:
+    """The same rows and columns, with ``mark`` in place of personal data. A text without any, or null, is unchanged."""
+    return redact_spans(docs, _findings(docs, bootstrap), mark)
+
+
+def _findings(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """``content_id`` and ``spans`` of the texts that hold personal data."""
     texts = spread_if_small(docs.select("text"))
     read = texts.select(content_id().alias("content_id"), map_text(mentions_column, MENTIONS_TYPE).alias("mentions"))
     mentions = materialize(read.select("content_id", F.inline("mentions")))
@@ -57,16 +69,7 @@ def with_personal_data(
         lookup(places.where(F.col("kind").isNull()).drop("kind"), discovered, ["instance"], "inner")
     )
     spans = F.sort_array(F.collect_set(F.struct("kind", "start", "end")))
-    return attach_spans(docs, marked.groupBy("content_id").agg(spans.alias("spans")), name)
-
-
-def redact_personal_data(
-    docs: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP, mark: str = "[PERSONAL]"
-) -> DataFrame:
-    """The same rows and columns, with ``mark`` in place of personal data. A text without any, or null, is unchanged."""
-    name = spare_name()
-    marked = with_personal_data(docs, bootstrap, name)
-    return marked.withColumn("text", redacted(F.col("text"), F.col(name), mark)).drop(name)
+    return marked.groupBy("content_id").agg(spans.alias("spans"))
 
 
 def discover_identifiers(mentions: DataFrame, bootstrap: Bootstrap = DEFAULT_BOOTSTRAP) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingloom.functions.binding import bind
-from listingloom.llm.spans import attach_spans, redacted
-from listingloom.llm.tables import content_id, spare_name, whole_text
+from listingloom.llm.spans import attach_spans, redact_spans
+from listingloom.llm.tables import content_id, whole_text
 from listingloom.operators.keys import fits_broadcast
+from listingloom.operators.sieve import build_sieve, fits_sieve, sift
 from listingloom.storage import Folder, materialize, output_folder, staged
 
 _ID_BYTES = 40
@@ -108,9 +109,11 @@ class SecretLedger:
         known = blobs.select("content_id").distinct().join(applied, "content_id", "left")
         lacking = known.select("content_id", F.coalesce(F.array_except(current, "applied"), current).alias("rules"))
         due = materialize(lacking.where(F.size("rules") > 0))
+        # Either way, texts that were seen before end in the scan and are not shuffled.
         if fits_broadcast(n_due := due.count(), _ID_BYTES * n_due):
-            # Then the texts that were seen before end in the scan, and are never shuffled.
             blobs = blobs.join(F.broadcast(due.select("content_id")), "content_id", "left_semi")
+        elif fits_sieve(n_due):
+            blobs = sift(blobs, F.xxhash64("content_id"), build_sieve(due, F.xxhash64("content_id")))
         return blobs.dropDuplicates(["content_id"]).join(due, "content_id")
 
     def _scan(self, blobs: DataFrame) -> DataFrame:
@@ -140,9 +143,7 @@ def with_secrets(
     Repeated rows all get their spans, a null or empty text has none, and texts of any length are scanned whole.
     Without ``ledger_dir`` the ledger is a new one in scratch space.
     """
-    ledger = SecretLedger(output_folder(versions.sparkSession, ledger_dir), rules)
-    ledger.update(versions)
-    return attach_spans(versions, ledger.findings(), name)
+    return attach_spans(versions, _current_findings(versions, ledger_dir, rules), name)
 
 
 def redact_secrets(
@@ -152,9 +153,13 @@ def redact_secrets(
     mark: str = "[REDACTED]",
 ) -> DataFrame:
     """The same rows and columns, with ``mark`` in place of each secret. A text without any, or null, stays as it is."""
-    name = spare_name()
-    scanned = with_secrets(versions, ledger_dir, rules, name)
-    return scanned.withColumn("text", redacted(F.col("text"), F.col(name), mark)).drop(name)
+    return redact_spans(versions, _current_findings(versions, ledger_dir, rules), mark)
+
+
+def _current_findings(versions: DataFrame, ledger_dir: str | None, rules: Sequence[SecretRule]) -> DataFrame:
+    ledger = SecretLedger(output_folder(versions.sparkSession, ledger_dir), rules)
+    ledger.update(versions)
+    return ledger.findings()
 
 
 def _matches(rule: SecretRule) -> Column:

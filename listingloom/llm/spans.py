@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.functions.binding import bind
-from listingloom.llm.tables import attach, content_id
+from listingloom.llm.tables import attach, content_id, join_sides, spare_name
 from listingloom.operators.keys import broadcast_if_small
 from listingloom.storage import materialize
 
@@ -18,10 +18,18 @@ _SPAN_BYTES = 64
 
 def attach_spans(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
     """Add as ``name`` the ``spans`` that ``found`` has for each text's ``content_id``, or else none."""
-    table = broadcast_if_small(materialize(found.select("content_id", "spans")), (F.size("spans") + 1) * _SPAN_BYTES)
+    table = broadcast_if_small(materialize(found.select("content_id", "spans")), _row_bytes())
     return attach(docs, content_id(), table, name).withColumn(name, F.coalesce(name, F.array().cast(SPANS_TYPE)))
 
 
+def redact_spans(docs: DataFrame, found: DataFrame, mark: str) -> DataFrame:
+    """The same rows and columns, with ``mark`` over the ``spans`` that ``found`` has for each text's ``content_id``."""
+    sides = join_sides(docs, content_id(), materialize(found.select("content_id", "spans")), _row_bytes())
+    name = spare_name()
+    marked = attach(sides.candidates, content_id(), sides.table, name)
+    return marked.withColumn("text", redacted(F.col("text"), F.col(name), mark)).drop(name).union(sides.others)
+
+
 def of_kinds(spans: Column, kinds: Sequence[str]) -> Column:
     return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
@@ -53,3 +61,7 @@ def redacted(text: Column, spans: Column, mark: str) -> Column:
 
     # A substring costs as much as all the text before it, whereas a slice of characters does not.
     return F.when(F.size(spans) > 0, bind(F.split(text, ""), joined)).otherwise(text)
+
+
+def _row_bytes() -> Column:
+    return (F.size("spans") + 1) * _SPAN_BYTES

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listingloom.operators.keys import lookup
+from listingloom.operators.keys import fits_broadcast, lookup, table_size
+from listingloom.operators.sieve import build_sieve, fits_sieve, sift
 from listingloom.sources.tables import table_path
+from listingloom.storage import materialize
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -44,14 +47,39 @@ def attach(docs: DataFrame, key: Column, table: DataFrame, name: str) -> DataFra
     return lookup(docs.withColumn(key_name, key).drop(name), table.toDF(key_name, name), [key_name]).drop(key_name)
 
 
-def having_key(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """The documents whose ``key`` is in a one-column table."""
-    return _filter_by_key(docs, key, keys, "left_semi")
+class JoinSides(NamedTuple):
+    """The ``candidates`` that have to be joined to the ``table``, and the ``others``, which match none of its rows."""
 
+    candidates: DataFrame
+    others: DataFrame
+    table: DataFrame
 
-def lacking_key(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """The documents whose ``key`` is not in a one-column table."""
-    return _filter_by_key(docs, key, keys, "left_anti")
+
+def join_sides(docs: DataFrame, key: Column, table: DataFrame, row_bytes: Column | int) -> JoinSides:
+    """Prepare a join of ``key`` to a stored table's first column, of the same type, that shuffles few texts.
+
+    A table whose rows of ``row_bytes`` add up to little is broadcast. A larger one is represented by a sieve, and
+    only the documents that pass it are shuffled. All of them are if the table has too many keys even for that.
+    """
+    rows, value_bytes = table_size(table, row_bytes)
+    if fits_broadcast(rows, value_bytes):
+        return JoinSides(docs, docs.where(F.lit(False)), F.broadcast(table))
+    if not fits_sieve(rows):
+        return JoinSides(docs, docs.where(F.lit(False)), table)
+    sieve, number = materialize(build_sieve(table, F.xxhash64(table[0]))), F.xxhash64(key)
+    return JoinSides(sift(docs, number, sieve), sift(docs, number, sieve, passing=False), table)
+
+
+def having_key(docs: DataFrame, key: Column, keys: DataFrame, key_bytes: int) -> DataFrame:
+    """The documents whose ``key``, of ``key_bytes``, is in a stored one-column table."""
+    sides = join_sides(docs, key, keys, key_bytes)
+    return _filter_by_key(sides.candidates, key, sides.table, "left_semi")
+
+
+def lacking_key(docs: DataFrame, key: Column, keys: DataFrame, key_bytes: int) -> DataFrame:
+    """The documents whose ``key``, of ``key_bytes``, is not in a stored one-column table."""
+    sides = join_sides(docs, key, keys, key_bytes)
+    return _filter_by_key(sides.candidates, key, sides.table, "left_anti").union(sides.others)
 
 
 def _filter_by_key(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:

@@ -4,10 +4,12 @@ import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from listingloom.llm.jobs import secret_findings
 from listingloom.llm.secret_scan import BASE_RULES, SecretLedger, SecretRule, redact_secrets, with_secrets
+from listingloom.operators import keys
 from listingloom.storage import Folder
 from tests.llm.support import (
     ODD_ROWS,
@@ -42,7 +44,9 @@ def test_spans_equal_plain_searches_and_need_no_python(spark, written_plans):
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", plans)
 
 
-def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
+@pytest.mark.parametrize("max_broadcast", [keys.MAX_BROADCAST_BYTES, -1])
+def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", max_broadcast)
     folder = Folder(spark, tmp_path)
 
     def scan(history, rules):
