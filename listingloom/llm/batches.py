@@ -25,6 +25,8 @@ def map_text(
         for texts in batches:
             for rows in row_chunks(texts, chunk_bytes):
                 yield compute(texts[rows].cast(pa.string()))
+            # Workers outlive their tasks, and Arrow would keep what they freed all through the steps that follow.
+            pa.default_memory_pool().release_unused()
 
     # Otherwise a filter on the result would be planned with a second copy of the call.
     return F.arrow_udf(in_chunks, result_type).asNondeterministic()(F.coalesce(text, F.lit("")))

@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from listingloom.llm.batches import binary_rows, flat_view
 
-CACHE_BYTES = 96 * 2**20
+CACHE_BYTES = 48 * 2**20
 _ENTRY_BYTES = 130
 
 _IS_SPACE, _IS_LETTER, _IS_MARK = (
