@@ -31,7 +31,7 @@ def build_sieve(keys: DataFrame, number: Column) -> DataFrame:
 
 def sift(rows: DataFrame, number: Column, sieve: DataFrame, passing: bool = True) -> DataFrame:
     """The rows whose ``number`` may be among the sieve's or, if not ``passing``, all the other rows."""
-    own, page, bits = (f"_{uuid.uuid4().hex}" for _ in range(3))
+    own, page, bits = (f"_{name}_{uuid.uuid4().hex}" for name in ("number", "page", "bits"))
     bit = _bit(F.col(own))
     byte = F.conv(F.hex(F.substring(bits, F.shiftright(bit, 3).cast("int") + 1, 1)), 16, 10).cast("int")
     is_set = (_page(F.col(own)) == F.col(page)) & (F.getbit(byte, bit % 8) == 1)
