@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingloom.operators.records import filled_cells, header_cells
+from listingloom.pieces import batch_pieces
 from listingloom.storage import Folder, task_file, work_folder
 
 # The limits of a worksheet.
@@ -122,7 +123,7 @@ def _write_partition(
     uri: str, attempts: str, header_row: bytes, max_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's rows as one or more workbooks, and give their names."""
-    rows = (row for batch in batches for row in batch.column(0).to_pylist())
+    rows = (row for piece in batch_pieces(batches, "row") for row in piece["row"].to_pylist())
     for number, first_row in enumerate(rows):
         name = f"part-{TaskContext.get().partitionId():08d}-{number:05d}.xlsx"
         with task_file(uri, attempts, name) as stream:

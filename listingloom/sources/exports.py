@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
-from io import BytesIO
-from itertools import islice
+from itertools import chain, pairwise
 from string import digits
 from xml.etree.ElementTree import iterparse
 from zipfile import ZipFile
@@ -17,15 +16,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from listingloom.functions.json_text import members_beyond_limits
 from listingloom.operators.records import MAX_FLAT_COLUMNS, stack_batches
+from listingloom.pieces import VALUE_OVERHEAD_BYTES, row_pieces
 from listingloom.sinks.workbooks import SHEET_NAMESPACE, SHEET_PART, column_position
 from listingloom.sources.positions import number_rows, with_place
-from listingloom.storage import Folder
+from listingloom.storage import Folder, open_in_task
 
 CELL_SCHEMA = "record_no bigint, column_no int, column_name string, value string"
 
 # Quotes are doubled and line breaks inside cells stay as they are.
 _CSV_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True, "lineSep": "\n"}
-_ROWS_PER_BATCH = 2048
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 _CELL = pa.struct([("column_no", pa.int32()), ("column_name", pa.string()), ("value", pa.string())])
 _SHEET_ROW = pa.struct([("file", pa.string()), ("line", pa.int64()), ("width", pa.int64()), ("cells", pa.list_(_CELL))])
@@ -106,32 +105,42 @@ def _csv_rows(folder: Folder, max_columns: int = MAX_FLAT_COLUMNS) -> DataFrame:
 
 
 def _workbook_rows(folder: Folder) -> DataFrame:
+    """Tasks get only the paths and stream the files, so no workbook is ever held whole."""
     files = folder.spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder.path)
-    rows = files.select("path", "content").mapInArrow(_read_workbooks, from_arrow_type(_SHEET_ROW))
+    rows = files.select("path").mapInArrow(_read_workbooks, from_arrow_type(_SHEET_ROW))
     return rows.withColumn("split", F.lit(0))
 
 
 def _read_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The data rows of each workbook, with their cells named by that workbook's own header."""
-    for workbook in (workbook for batch in batches for workbook in batch.to_pylist()):
-        sheet = _sheet_rows(workbook["content"])
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        sheet = _sheet_rows(path)
         header = {letters: (column_position(letters), name) for letters, name in next(sheet)}
         rows = (
-            (workbook["path"], line, len(header), [(*header[letters], text) for letters, text in cells])
+            (path, line, len(header), [(*header[letters], text) for letters, text in cells])
             for line, cells in enumerate(sheet)
         )
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, _SHEET_ROW))
+        for piece in row_pieces(rows, _row_size):
+            yield pa.RecordBatch.from_struct_array(pa.array(piece, _SHEET_ROW))
 
 
-def _sheet_rows(workbook: bytes) -> Iterator[list[tuple[str, str]]]:
+def _row_size(row: tuple[str, int, int, list[tuple[int, str, str]]]) -> int:
+    path, _, _, cells = row
+    return len(path) + VALUE_OVERHEAD_BYTES * len(cells) + sum([len(name) + len(text) for _, name, text in cells])
+
+
+def _sheet_rows(uri: str) -> Iterator[list[tuple[str, str]]]:
     """The column letters and texts in each row of a workbook with inline text cells."""
-    row_tag = f"{{{SHEET_NAMESPACE}}}row"
-    with ZipFile(BytesIO(workbook)) as package, package.open(SHEET_PART) as sheet:
-        for _, element in iterparse(sheet):
-            if element.tag == row_tag:
-                yield [(cell.get("r").rstrip(digits), _unescaped(cell[0][0].text or "")) for cell in element]
-                element.clear()
+    table_tag, row_tag = f"{{{SHEET_NAMESPACE}}}sheetData", f"{{{SHEET_NAMESPACE}}}row"
+    files, path = open_in_task(uri)
+    with files.open_input_file(path) as workbook, ZipFile(workbook) as package, package.open(SHEET_PART) as sheet:
+        begun = iterparse(sheet, ["start"])
+        table = next(element for _, element in begun if element.tag == table_tag)
+        rows = (element for _, element in begun if element.tag == row_tag)
+        # A row is complete once the next one has begun or the sheet has ended.
+        for row, _ in pairwise(chain(rows, [None])):
+            yield [(cell.get("r").rstrip(digits), _unescaped(cell[0][0].text or "")) for cell in row]
+            table.remove(row)
 
 
 def _unescaped(text: str) -> str:
