@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from listingloom.functions.markup import PAGE, Page, Token
+from listingloom.pieces import batch_pieces
 from listingloom.site_profile import Selector
 from listingloom.storage import spread_if_small
 
@@ -117,7 +118,7 @@ def extract(pages: DataFrame, html: Column, keep: list[str], **reads: Read) -> D
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read_token = lru_cache(_REMEMBERED_TAGS)(Token)
-        for batch in batches:
+        for batch in batch_pieces(batches, "_html"):
             texts = ((body or b"").decode(errors="replace") for body in batch.column("_html").to_pylist())
             values = pa.array([page_read.run(Page(text, read_token), PAGE) for text in texts], page_read.type)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *values.flatten()], [*keep, *reads])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from listingloom.functions.csv_text import csv_line
 from listingloom.operators.records import filled_cells, has_phone_member, header_cells, text_members
+from listingloom.pieces import batch_pieces
 from listingloom.storage import Folder, task_file, work_folder
 
 
@@ -74,7 +75,7 @@ def _write_lines(records: DataFrame, line: Column, folder: Folder, layout: _Layo
 def _write_partition(
     uri: str, attempts: str, layout: _Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    blocks = (layout.separator.join(batch["line"].to_pylist()) for batch in batches if batch.num_rows)
+    blocks = (layout.separator.join(piece["line"].to_pylist()) for piece in batch_pieces(batches, "line"))
     if (first := next(blocks, None)) is None:
         return
     name = _file_name(TaskContext.get().partitionId(), layout)

@@ -1,5 +1,7 @@
 """Python tasks hold little beyond the batch that Spark hands them. All texts are made up for the tests."""
 
+import csv
+import json
 import tracemalloc
 from importlib import import_module
 
@@ -7,8 +9,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from listingloom.operators.extract import TEXT, extract, first
 from listingloom.pieces import PIECE_BYTES, batch_pieces
+from listingloom.sinks.text_files import write_csv_files, write_json_files
 from listingloom.sinks.workbooks import write_workbooks
+from listingloom.site_profile import Selector
 from listingloom.sources.exports import read_workbook_cells
 from listingloom.sources.tables import LABELS_TYPE, RECORD_FIELDS, TOKEN_TYPE
 from listingloom.storage import Folder
@@ -82,3 +87,24 @@ def test_the_rows_of_a_long_sheet_are_let_go_once_read(spark, tmp_path, peaks):
     write_workbooks(records_in_one_task(spark, count, F.lit("")), HEADER, folder)
     assert read_workbook_cells(folder).where(F.col("value") == F.col("record_no").cast("string")).count() == count
     assert 0 < peaks[-1].value < SPARE_BYTES
+
+
+def test_large_text_files_are_written_in_pieces(spark, tmp_path, peaks):
+    records = records_in_one_task(spark, ROWS, F.rpad(F.col("id").cast("string"), TEXT_BYTES, "x"))
+    write_json_files(records, Folder(spark, tmp_path), as_arrays=True)
+    write_csv_files(records, HEADER, Folder(spark, tmp_path))
+
+    expected = [{"listing_id": name, "description": name.ljust(TEXT_BYTES, "x")} for name in map(str, range(ROWS))]
+    as_csv, as_json = (file.read_text() for file in sorted(tmp_path.iterdir()))
+    assert json.loads(as_json) == expected
+    assert list(csv.DictReader(as_csv.splitlines())) == expected
+    assert [0 < peak.value < ROWS * TEXT_BYTES + SPARE_BYTES for peak in peaks] == [True, True]
+
+
+def test_a_batch_of_long_pages_is_parsed_in_pieces(spark, peaks):
+    pages = spark.range(ROWS, numPartitions=1).withColumn("name", F.when(F.col("id") % 70 > 0, F.hex("id")))
+    text = F.rpad("name", TEXT_BYTES, "x")
+    parsed = extract(pages, F.concat(F.lit("<p>"), text), ["id", "name"], text=first(Selector("p"), TEXT))
+    rows = parsed.select("id", F.col("text").eqNullSafe(text)).collect()
+    assert rows == [(number, True) for number in range(ROWS)]
+    assert 0 < peaks[0].value < ROWS * TEXT_BYTES + SPARE_BYTES
