Read CSV exports back without storing a copy (export_stored_listings)

Symptom: export_stored_listings wrote all of its CSV output again as a scratch table and scanned that twice, only to number the records.
Evidence: On 0.05 GB the 104,471 CSV records were read three times, and the scratch copy took 30 MB. Each numbering also shuffled once for a per-file line number that exports never use.
Fix: Plan the scan of the files once, so that counting and numbering see the same splits without a copy, and work out the per-file number only where it is selected. The result now reads the export folder, so use it before exporting there again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1318 -> 1071 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 5.26 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 150 -> 150 MB; at 6 GB of input CPU 5205 -> 3583 s, shuffle 13.38 -> 13.38 GB, spill 0.00 -> 0.00 GB, read 25.44 -> 31.72 GB, longest task 50 -> 36 s, peak JVM execution memory of a task 508 -> 508 MB; with hot keys, at 1 GB of input CPU 1056 -> 836 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.55 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 155 -> 155 MB.

@@ -1,4 +1,4 @@
-"""Read export folders back in parallel, to confirm what was written."""
+"""Read export folders back in parallel, to confirm what was written. Use a result before its folder is replaced."""
 
 from __future__ import annotations
 
@@ -46,12 +46,12 @@ def read_json_members(folder: Folder, with_images: bool = False) -> DataFrame:
 
 def read_csv_cells(folder: Folder, max_columns: int = MAX_FLAT_COLUMNS) -> DataFrame:
     """One row per non-empty data cell."""
-    return _filled_cells(_csv_rows(folder, max_columns))
+    return _filled_cells(_csv_rows(folder, max_columns, numbered=True))
 
 
 def read_workbook_cells(folder: Folder) -> DataFrame:
     """One row per non-empty data cell."""
-    return _filled_cells(_workbook_rows(folder))
+    return _filled_cells(number_rows(_workbook_rows(folder), "record_no"))
 
 
 def count_exports(written: Mapping[str, Folder]) -> DataFrame:
@@ -90,18 +90,20 @@ def _json_rows(folder: Folder) -> DataFrame:
     return with_place(lines, members.alias("members"))
 
 
-def _csv_rows(folder: Folder, max_columns: int = MAX_FLAT_COLUMNS) -> DataFrame:
-    """The data records, each with the ``width`` of the header and its named ``cells``."""
+def _csv_rows(folder: Folder, max_columns: int = MAX_FLAT_COLUMNS, numbered: bool = False) -> DataFrame:
+    """The data records with the header's ``width``, their named ``cells`` and, if ``numbered``, a ``record_no``."""
     reader = folder.spark.read.options(**_CSV_DIALECT, maxColumns=max_columns)
     lines = reader.csv(folder.path)
     header = [name or "" for name in lines.head()]
     cells = F.arrays_zip(
         F.sequence(F.lit(0), F.lit(len(header) - 1)).alias("column_no"),
         F.lit(header).alias("column_name"),
-        F.array(*lines.columns).alias("value"),
+        F.col("values").alias("value"),
     )
     records = reader.schema(lines.schema).csv(folder.path, header=True)
-    return with_place(records, F.lit(len(header)).alias("width"), cells.alias("cells"))
+    placed = with_place(records, F.array(*lines.columns).alias("values"))
+    rows = number_rows(placed, "record_no", store=False) if numbered else placed
+    return rows.withColumns({"width": F.lit(len(header)), "cells": cells})
 
 
 def _workbook_rows(folder: Folder) -> DataFrame:
@@ -148,4 +150,4 @@ def _unescaped(text: str) -> str:
 
 
 def _filled_cells(rows: DataFrame) -> DataFrame:
-    return number_rows(rows, "record_no").select("record_no", F.inline_outer("cells")).where(F.col("value") != "")
+    return rows.select("record_no", F.inline_outer("cells")).where(F.col("value") != "")

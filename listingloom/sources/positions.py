@@ -20,14 +20,15 @@ def with_place(scan: DataFrame, *columns: Column) -> DataFrame:
     )
 
 
-def number_rows(placed: DataFrame, name: str) -> DataFrame:
+def number_rows(placed: DataFrame, name: str, store: bool = True) -> DataFrame:
     """Add each row's position over all files as ``name``, and that in its own file as ``line_no``, both from 0.
 
-    The rows are stored first, because each scan of the files may cut and pack their splits in another way.
+    The rows are counted before they are numbered, by default from a stored copy. Without ``store`` both passes
+    read the files themselves, which suits files that are cheap to read and do not change while the result is in use.
     """
-    stored = materialize(placed)
-    counts = stored.groupBy("file", "split").agg(F.min("line").alias("first"), F.count("*").alias("rows"))
-    splits = sum_before(counts, ["file", "split"], "earlier", F.col("rows"))
+    rows = materialize(placed) if store else _with_fixed_splits(placed)
+    counts = rows.groupBy("file", "split").agg(F.min("line").alias("first"), F.count("*").alias("rows"))
+    splits = materialize(sum_before(counts, ["file", "split"], "earlier", F.col("rows")))
     shifts = splits.select(
         "file",
         "split",
@@ -35,5 +36,14 @@ def number_rows(placed: DataFrame, name: str) -> DataFrame:
         F.min("earlier").over(Window.partitionBy("file")).alias("file_start"),
     )
     position = F.col("line") + F.col("shift")
-    numbered = stored.join(broadcast_if_small(materialize(shifts), F.octet_length("file") + 32), ["file", "split"])
+    numbered = rows.join(broadcast_if_small(shifts, F.octet_length("file") + 32), ["file", "split"])
     return numbered.withColumns({name: position, "line_no": position - F.col("file_start")})
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The scan planned once, so that every action gives each task the same splits and each row the same ``line``.
+
+    Spark otherwise cuts and packs the files anew for each action, by the cores and settings of that moment.
+    """
+    spark, rows = scan.sparkSession, scan._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, scan._jdf.schema(), False), spark)

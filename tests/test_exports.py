@@ -7,6 +7,7 @@ from xml.etree import ElementTree
 from zipfile import ZipFile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from listingloom.operators.records import wide_columns
@@ -29,6 +30,19 @@ RECORDS = [
     *[saved_record(number, str(number), LABELS) for number in range(1, 60)],
 ]
 IDS = [record["listing_id"] for record in RECORDS]
+# In crawl order, where null comes first. The first has no member at all, and two are of the same listing.
+ODD_RECORDS = [
+    {"record_id": 0},
+    saved_record(1, None, crawl_id=None),
+    saved_record(2, "7", price=""),
+    saved_record(3, "7", title=None, price=AWKWARD_VALUE),
+]
+ODD_VALUES = [
+    (number, name, record[name])
+    for number, record in enumerate(ODD_RECORDS)
+    for name in CARD_FIELDS
+    if record.get(name) is not None
+]
 
 
 def contents(folder):
@@ -57,6 +71,19 @@ def out(spark, tmp_path, configure):
     return tmp_path / "out put%20ə"
 
 
+@pytest.fixture
+def stored_columns(monkeypatch):
+    """The columns of all tables that are written during the test."""
+    columns, write = set(), DataFrameWriter.parquet
+
+    def recording(writer, path):
+        columns.update(writer._df.columns)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return columns
+
+
 def test_files_hold_the_records_in_order(spark, records, out, configure):
     written = export_records(records.union(records), CRAWL_ORDER, Folder(spark, out), drop_copies=True)
     assert all(len(contents(out / name)) > 1 for name in written)
@@ -184,6 +211,13 @@ def test_records_keep_their_numbers_when_the_parallelism_changes_before_they_are
         assert_same_rows(rows_of(result.where(F.col("value").startswith(ROOT)).select("record_no", "value")), expected)
 
 
+def test_csv_is_read_back_without_a_stored_copy(spark, out, stored_columns):
+    cells = write_csv(spark, write_tables(out.parent / "in", saved_listings=ODD_RECORDS[::-1] * 2), str(out))
+    filled = [(number, name, value) for number, name, value in ODD_VALUES if value]
+    assert sorted(cells.select("record_no", "column_name", "value").collect()) == sorted(filled)
+    assert stored_columns == {"file", "split", "first", "rows", "earlier"}
+
+
 def test_a_very_long_label_is_exported_and_imported(spark, tmp_path):
     label, answer = "L" * 55_000, {"capture_id": 1, "fetched_at": START, "status": 200}
     exported = json.dumps([{"listing_id": "1", "url": "u", label: "x"}, {"listing_id": "2", "url": "u"}], indent=2)
