@@ -10,7 +10,7 @@ from xml.etree.ElementTree import iterparse
 from zipfile import ZipFile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -32,8 +32,8 @@ _SHEET_ROW = pa.struct([("file", pa.string()), ("line", pa.int64()), ("width", p
 
 def read_json_members(folder: Folder, with_images: bool = False) -> DataFrame:
     """One row per record and member, one for each part of the token, and ``with_images`` one for each picture."""
-    records = number_rows(_json_rows(folder), "record_no")
-    members = records.select("record_no", F.explode("members").alias("field", "text"))
+    records = number_rows(_json_rows(folder), "record_no", store=False)
+    members = records.select("record_no", F.explode(_json_members()).alias("field", "text"))
     nested = F.when(F.col("field") == "ajax_data", F.from_json("text", "map<string,string>"))
     if with_images:
         links = F.from_json("text", "array<string>")
@@ -67,7 +67,7 @@ def count_exports(written: Mapping[str, Folder]) -> DataFrame:
 
 
 def _count_objects(rows: DataFrame) -> DataFrame:
-    members = rows.select(F.posexplode("members").alias("pos", "name", "value"))
+    members = rows.select(F.posexplode(_json_members()).alias("pos", "name", "value"))
     return members.agg(
         F.count_if(F.col("pos") == 0).alias("records"),
         F.count_distinct("name").alias("names"),
@@ -83,11 +83,15 @@ def _count_flat_rows(rows: DataFrame) -> DataFrame:
 def _json_rows(folder: Folder) -> DataFrame:
     """Each object stands on a line of its own, whether or not the file is an array."""
     lines = folder.spark.read.text(folder.path).where(F.col("value").endswith("}"))
+    return with_place(lines, F.col("value"))
+
+
+def _json_members() -> Column:
+    """The members of the object on such a line, by name."""
     text = F.ltrim("value", F.lit(","))
     oversized = F.transform(members_beyond_limits(text), lambda found: found.dropFields("is_string"))
     broken = F.raise_error(F.concat(F.lit("An exported line is no JSON object: "), F.left(text, F.lit(200))))
-    members = F.coalesce(F.from_json(text, "map<string,string>"), F.map_from_entries(oversized), broken)
-    return with_place(lines, members.alias("members"))
+    return F.coalesce(F.from_json(text, "map<string,string>"), F.map_from_entries(oversized), broken)
 
 
 def _csv_rows(folder: Folder, max_columns: int = MAX_FLAT_COLUMNS, numbered: bool = False) -> DataFrame:

@@ -20,7 +20,7 @@ from listingloom.sources.exports import read_csv_cells, read_json_members, read_
 from listingloom.sources.raw_files import export_files_in
 from listingloom.sources.tables import CARD_FIELDS, CRAWL_ORDER
 from listingloom.storage import Folder
-from tests.support.tables import ROOT, START, assert_same_rows, frame, rows_of, saved_record, write_tables
+from tests.support.tables import ROOT, START, assert_same_rows, frame, plan_text, rows_of, saved_record, write_tables
 
 AWKWARD_VALUE = ' a,"b"\r\n\\ə '
 LABELS = {"Şəhər": AWKWARD_VALUE, "Price": "=1+1", "": "no name", "'a.b'": "", "`x`": "007"}
@@ -218,6 +218,23 @@ def test_csv_is_read_back_without_a_stored_copy(spark, out, stored_columns):
     assert stored_columns == {"file", "split", "first", "rows", "earlier"}
 
 
+def test_json_is_read_back_without_a_stored_copy_and_parsed_once(spark, out, stored_columns):
+    members = write_json(spark, write_tables(out.parent / "in", saved_listings=ODD_RECORDS[::-1] * 2), str(out))
+    assert sorted(members.select("record_no", "field", "value").collect()) == sorted(ODD_VALUES)
+    assert stored_columns == {"file", "split", "first", "rows", "earlier"}
+    assert plan_text(members).count("An exported line is no JSON object") == 1
+
+
+def test_json_lines_keep_their_numbers_when_the_split_size_changes_before_they_are_read(spark, tmp_path, configure):
+    for name, ids in [("a.json", IDS[:20]), ("b.json", []), ("c.json", IDS[20:])]:
+        (tmp_path / name).write_text("".join(json.dumps({"listing_id": listing}) + "\n" for listing in ids))
+    configure({"spark.sql.files.maxPartitionBytes": "150"})
+    members = read_json_members(Folder(spark, tmp_path))
+    for size in ("70", "1m"):
+        configure({"spark.sql.files.maxPartitionBytes": size})
+        assert sorted(members.select("record_no", "value").collect()) == list(enumerate(IDS))
+
+
 def test_a_very_long_label_is_exported_and_imported(spark, tmp_path):
     label, answer = "L" * 55_000, {"capture_id": 1, "fetched_at": START, "status": 200}
     exported = json.dumps([{"listing_id": "1", "url": "u", label: "x"}, {"listing_id": "2", "url": "u"}], indent=2)
